@@ -1,0 +1,76 @@
+"""The stored layers, from archived batches to the published report."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
+
+from closebook import schemas
+from closebook.session import fresh_name, work_folder
+from closebook.sources.archive import BatchArchive
+from closebook.sources.layouts import ByHash, ByMonth, Layout
+from closebook.sources.table import Table
+
+BUCKETS_SETTING = "spark.closebook.symbolBuckets"
+DEFAULT_BUCKETS = 8
+
+
+class Warehouse:
+    """The tables under `root`, by default a new folder under the session's shared folder.
+
+    Layers that change by date range are partitioned by month. Those that change by symbol are
+    hashed into buckets; choose their number, once, so that rewriting a bucket is cheap.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None = None) -> None:
+        self.spark = spark
+        self.root = root or work_folder(spark)
+        self.buckets = int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+
+    @property
+    def archive(self) -> BatchArchive:
+        return BatchArchive(self.spark, f"{self.root}/archive", self.buckets)
+
+    @property
+    def snapshots(self) -> Table:
+        """Every loaded batch, typed, under its name."""
+        return self.hashed("snapshots", "batch_name", schemas.BATCH_BARS)
+
+    @property
+    def raw(self) -> Table:
+        return self.monthly("raw", "date", schemas.RAW_HISTORY)
+
+    @property
+    def staging(self) -> Table:
+        return self.monthly("staging", "report_date", schemas.STAGED_BARS)
+
+    @property
+    def mart(self) -> Table:
+        return self.hashed("mart", "ticker", schemas.CLOSING_METRICS)
+
+    @property
+    def report(self) -> Table:
+        return self.monthly("report", "report_date", schemas.REPORT_SHEET)
+
+    def quarantine(self, name: str) -> Table:
+        """Rows that a job set aside for someone to look at."""
+        return self.table(f"quarantine/{name}")
+
+    def table(
+        self, name: str, schema: StructType | None = None, layout: Layout | None = None
+    ) -> Table:
+        return Table(self.spark, f"{self.root}/{name}", schema, layout)
+
+    def monthly(self, name: str, date_column: str, schema: StructType | None = None) -> Table:
+        return self.table(name, schema, ByMonth(date_column, sort_by=("ticker",)))
+
+    def hashed(self, name: str, column: str, schema: StructType | None = None) -> Table:
+        return self.table(name, schema, ByHash(column, self.buckets, sort_by=(column,)))
+
+    def new_export_folder(self, name: str) -> str:
+        """Where the next export of this name goes. Earlier exports stay as they are."""
+        return f"{self.root}/exports/{name}/{fresh_name()}"
+
+    def progress_folder(self, stream: str) -> str:
+        """Where a stream keeps its checkpoint."""
+        return f"{self.root}/progress/{stream}"

@@ -1,0 +1,49 @@
+"""Comparing a Spark result with what a SQL statement gives on the same input tables."""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+import duckdb
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from closebook.schemas import INPUTS
+
+
+def run_sql(statement: str, data_dir: str) -> pa.Table:
+    with duckdb.connect() as connection:
+        connection.execute("SET TimeZone = 'UTC'")
+        for name in INPUTS:
+            path = Path(data_dir, f"{name}.parquet")
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+        return connection.execute(statement).to_arrow_table()
+
+
+def assert_same_rows(result: DataFrame, expected: pa.Table) -> None:
+    """Same columns, types and rows, in any order. Floats may differ by rounding noise."""
+    actual = result.toArrow()
+    assert _columns(actual) == _columns(expected)
+    assert actual.num_rows == expected.num_rows
+
+    exact_first = sorted(actual.schema, key=lambda column: pa.types.is_floating(column.type))
+    order = [(column.name, "ascending") for column in exact_first]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
+    for name, _ in order:
+        ours = actual[name]
+        theirs = expected[name].cast(ours.type)
+        if pa.types.is_floating(ours.type):
+            assert ours.is_null().equals(theirs.is_null()), f"nulls differ in {name}"
+            np.testing.assert_allclose(ours, theirs, rtol=1e-9, atol=1e-12, err_msg=name)
+        elif not ours.equals(theirs):
+            row = next(n for n, pair in enumerate(zip(ours, theirs)) if pair[0] != pair[1])
+            raise AssertionError(
+                f"{actual.slice(row, 1).to_pylist()} != {expected.slice(row, 1).to_pylist()}"
+            )
+
+
+def _columns(table: pa.Table) -> list[tuple[str, str]]:
+    """Names and types, leaving out the zone in which instants are shown."""
+    return [(column.name, str(column.type).split(", tz=")[0]) for column in table.schema]
