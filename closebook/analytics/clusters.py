@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.operators.components import contract_to_stars, with_root
+from closebook.operators.components import contract_to_stars, lowest_connected, with_root
 from closebook.operators.daily import read_daily_closes
 from closebook.operators.series import (
     BLOCK_SERIES,
@@ -39,7 +39,7 @@ def linked_clusters(
         row, column = np.nonzero(alike & distinct_pairs(rows, columns))
         ends = rows[row], columns[column]
         links = np.bincount(np.concatenate(ends), minlength=tile.num_rows)
-        hubs = tile["ticker"].take(_lowest_connected(*ends, tile.num_rows))
+        hubs = tile["ticker"].take(lowest_connected(*ends, tile.num_rows))
         return pa.table({"ticker": tile["ticker"], "hub": hubs, "links": links}).filter(links > 0)
 
     market = materialize(profiles.withColumn("market", F.lit(0)))
@@ -57,14 +57,3 @@ def linked_clusters(
 def correlation_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the whole market by chains of return correlations of at least 0.6."""
     return linked_clusters(return_profiles(read_daily_closes(spark, data_dir)))
-
-
-def _lowest_connected(one: np.ndarray, other: np.ndarray, size: int) -> np.ndarray:
-    """For each of `size` positions, the lowest one that the links `one[i]`-`other[i]` lead to."""
-    lowest = np.arange(size)
-    while (lowest[one] != lowest[other]).any():
-        lower = np.minimum(lowest[one], lowest[other])
-        np.minimum.at(lowest, one, lower)
-        np.minimum.at(lowest, other, lower)
-        lowest = lowest[lowest]
-    return lowest

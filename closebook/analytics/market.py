@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from closebook.defaults import INDEX_TICKER, LONG_FRAME, SHORT_FRAME
-from closebook.functions.prices import exact_ratio, relative_change
+from closebook.functions.prices import ratio_order, relative_change
 from closebook.operators.daily import (
     close_price,
+    daily_closes,
     daily_returns,
     history_order,
     last_close,
@@ -30,16 +31,15 @@ def movers(closes: DataFrame, listings: DataFrame, places: int = 10) -> DataFram
     costs no more there than a small one.
     """
     moves = with_exchange(daily_returns(closes).where("cents != previous_cents"), listings)
-    ratio = exact_ratio(F.col("cents"), F.col("previous_cents"))
-    rose = F.expr("cents > previous_cents")
     moves = moves.withColumns(
         {
-            "side": F.when(rose, "gainer").otherwise("loser"),
-            "mildness": F.when(rose, -ratio).otherwise(ratio),
+            "side": F.expr("if(cents > previous_cents, 'gainer', 'loser')"),
+            "size": ratio_order(F.expr("abs(cents - previous_cents)"), F.col("previous_cents")),
         }
     )
-    table = Window.partitionBy("exchange_code", "report_date", "side").orderBy("mildness", "ticker")
-    placed = moves.withColumn("place", F.row_number().over(table)).where(F.col("place") <= places)
+    table = Window.partitionBy("report_date", "exchange_code", "side")
+    place = F.row_number().over(table.orderBy(F.desc("size"), "ticker"))
+    placed = moves.withColumn("place", place).where(F.col("place") <= places)
     return placed.select(
         "exchange_code",
         "report_date",
@@ -91,7 +91,7 @@ def momentum_tenths(raw: DataFrame, months: int = 6) -> DataFrame:
         .withColumn("month_no", F.expr("year(month_start) * 12 + month(month_start)"))
         .withColumns({"base": close_after(-months), "next": close_after(1)})
         .where(base.isNotNull())
-        .withColumn("growth", exact_ratio(cents, base))
+        .withColumn("growth", ratio_order(cents, base))
     )
     ranked = number_rows(entrants, ["month_start"], [F.col("growth"), F.col("ticker")])
     decile = F.expr("10 * (row_no - 1) div group_rows + 1 AS decile")
@@ -107,9 +107,9 @@ def momentum_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     return momentum_tenths(read_input(spark, data_dir, "raw_bars"))
 
 
-def index_sensitivity(closes: DataFrame, index_ticker: str, min_pairs: int = 30) -> DataFrame:
+def index_sensitivity(raw: DataFrame, index_ticker: str, min_pairs: int = 30) -> DataFrame:
     """Regress each ticker's returns on the index's, over the days that both have."""
-    index = closes.where(F.col("ticker") == index_ticker)
+    closes, index = daily_closes(raw), daily_closes(raw.where(F.col("ticker") == index_ticker))
     # One ticker's clean history has at most one row per calendar day.
     index = F.broadcast(index.selectExpr("report_date", "cents AS index_cents"))
     returns = {
@@ -139,4 +139,4 @@ def beta_to_index(
     spark: SparkSession, data_dir: str, *, index_ticker: str = INDEX_TICKER
 ) -> DataFrame:
     """Measure how strongly each ticker moves with the market index fund."""
-    return index_sensitivity(read_daily_closes(spark, data_dir), index_ticker)
+    return index_sensitivity(read_input(spark, data_dir, "raw_bars"), index_ticker)

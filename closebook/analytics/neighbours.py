@@ -87,7 +87,7 @@ def _search(seekers: DataFrame, members: DataFrame, search: Search) -> DataFrame
         # Rounding makes copies of a profile tie exactly, wherever in a matrix they stand.
         similarity = np.round(vectors[rows] @ vectors[columns].T, 12)
         # One more than asked for, because a ticker may meet itself.
-        best = np.argsort(-similarity, axis=1, kind="stable")[:, : neighbours + 1]
+        best = _largest_per_row(similarity, neighbours + 1)
         return pa.table(
             {
                 "ticker": tile["ticker"].take(np.repeat(rows, best.shape[1])),
@@ -107,6 +107,15 @@ def _search(seekers: DataFrame, members: DataFrame, search: Search) -> DataFrame
     )
 
 
+def _largest_per_row(values: np.ndarray, count: int) -> np.ndarray:
+    """The columns of each row's `count` largest values; ties go to the earlier column."""
+    remaining, picks = values.copy(), []
+    for _ in range(min(count, values.shape[1])):
+        picks.append(remaining.argmax(axis=1))
+        remaining[np.arange(len(values)), picks[-1]] = -np.inf
+    return np.array(picks, dtype=int).reshape(len(picks), len(values)).T
+
+
 def _train_centres(profiles: DataFrame, axis: np.ndarray, size: int, search: Search) -> np.ndarray:
     cells = min(size // search.cell_series, _MAX_CENTRE_VALUES // len(axis))
 

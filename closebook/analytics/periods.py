@@ -33,8 +33,7 @@ def roll_up(bars: DataFrame, periods: tuple[str, ...] = PERIODS) -> DataFrame:
             for period in periods
         )
     )
-    # Shuffling first moves each bar once instead of once per period.
-    rows = bars.repartition("ticker").select("*", F.inline(memberships))
+    rows = bars.select("*", F.inline(memberships))
     return rows.groupBy("ticker", "period_type", "period_start").agg(
         from_cents(F.min_by("open", "report_date")).alias("open_price"),
         from_cents(F.max("high")).alias("high_price"),

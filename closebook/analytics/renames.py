@@ -42,8 +42,7 @@ def _linked_tickers(bars: DataFrame, min_days: int) -> DataFrame:
     number of plain copies in linear work. Links can then be missing only on bars whose holders
     still lie in different components, and just those are counted in full.
     """
-    holders = bars.groupBy(*_BAR).agg(F.min("ticker").alias("hub"), F.max("ticker").alias("last"))
-    shared = materialize(bars.join(holders.where("hub != last").drop("last"), _BAR).distinct())
+    shared = materialize(_shared_bars(bars))
     stars = contract_to_stars(_frequent(shared, ["ticker", "hub"], min_days))
 
     disputed = _disputed(with_root(shared, stars))
@@ -57,6 +56,18 @@ def _linked_tickers(bars: DataFrame, min_days: int) -> DataFrame:
     return contract_to_stars(stars.union(_frequent(across, ["ticker", "other"], min_days)))
 
 
+def _shared_bars(bars: DataFrame) -> DataFrame:
+    """Each ticker's bars that another ticker holds too, with the smallest holder as `hub`.
+
+    Nearly all bars occur once, and a count of their hashes rules those out without moving them.
+    """
+    hashed = bars.withColumn("digest", F.xxhash64(*_BAR))
+    recurring = materialize(hashed.groupBy("digest").count().where("count > 1").select("digest"))
+    holdings = hashed.join(recurring, "digest", "left_semi").drop("digest").distinct()
+    holders = holdings.groupBy(*_BAR).agg(F.min("ticker").alias("hub"), F.count("*").alias("n"))
+    return holdings.join(holders.where("n > 1").drop("n"), _BAR)
+
+
 def _disputed(holdings: DataFrame) -> DataFrame:
     """Holdings of bars held in several components, with `main_root`, the one with most holders."""
     shares = holdings.groupBy(*_BAR, "root").agg(F.count("*").alias("holders"))

@@ -26,6 +26,11 @@ MEAN_WIDTHS = (5, SHORT_FRAME, LONG_FRAME, 201)
 TRADING_DAYS_PER_YEAR = 252
 DAYS_IN_52_WEEKS = 364
 
+# A quote packs a close and its day into one integer, which orders by close and then by day.
+_FIRST_DAY = "DATE '0001-01-01'"
+_DAY_NUMBER = f"datediff(report_date, {_FIRST_DAY})"
+_DAY_LIMIT = 10**7
+
 
 def price_means(bars: DataFrame, widths: tuple[int, ...] = MEAN_WIDTHS) -> DataFrame:
     """One row per bar and price field, with its change and its mean over each of `widths`."""
@@ -101,24 +106,37 @@ def returns_and_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def highs_and_lows(closes: DataFrame, calendar_days: int = DAYS_IN_52_WEEKS) -> DataFrame:
-    """The highest and lowest close of the preceding `calendar_days`, and if a day breaks them."""
-    lookback = Window.partitionBy("ticker").orderBy(F.unix_date("report_date"))
-    lookback = lookback.rangeBetween(-calendar_days, -1)
-    rows = closes.withColumns(
+    """The highest and lowest close of the preceding `calendar_days`, and if a day breaks them.
+
+    A sliding frame would search a year of closes for every day. With the calendar cut into blocks
+    of that length, a lookback is the start of its own block and the end of the one before, and both
+    are running extremes (van Herk, 1992). So each close is also lent to the next block.
+    """
+    rows = closes.withColumn("quote", F.expr(f"cents * {_DAY_LIMIT} + {_DAY_NUMBER}")).selectExpr(
+        "*",
+        "explode(array(false, true)) AS lent",
+        f"{_DAY_NUMBER} % {calendar_days} AS place",
+    )
+    blocks = Window.partitionBy("ticker", F.expr(f"{_DAY_NUMBER} div {calendar_days} + int(lent)"))
+    earlier = blocks.orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    not_earlier = blocks.orderBy(F.desc("place"))
+    own, lent = F.expr("if(lent, NULL, quote)"), F.expr("if(lent, quote, NULL)")
+    rows = rows.withColumns(
         {
-            "high": F.max(F.struct("cents", "report_date")).over(lookback),
-            "low_cents": F.min("cents").over(lookback),
+            "high": F.greatest(F.max(own).over(earlier), F.max(lent).over(not_earlier)),
+            "low": F.least(F.min(own).over(earlier), F.min(lent).over(not_earlier)),
         }
     )
-    return rows.select(
+    high, low = f"high div {_DAY_LIMIT}", f"low div {_DAY_LIMIT}"
+    return rows.where("NOT lent").select(
         "ticker",
         "report_date",
         close_price(),
-        from_cents(F.col("high.cents")).alias("prior_high"),
-        F.col("high.report_date").alias("high_date"),
-        from_cents(F.col("low_cents")).alias("prior_low"),
-        F.expr("coalesce(cents > high.cents, false) AS new_high"),
-        F.expr("coalesce(cents < low_cents, false) AS new_low"),
+        from_cents(F.expr(high)).alias("prior_high"),
+        F.expr(f"{_FIRST_DAY} + int(high % {_DAY_LIMIT}) AS high_date"),
+        from_cents(F.expr(low)).alias("prior_low"),
+        F.expr(f"coalesce(cents > {high}, false) AS new_high"),
+        F.expr(f"coalesce(cents < {low}, false) AS new_low"),
     )
 
 

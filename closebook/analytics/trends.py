@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from closebook.defaults import LONG_FRAME, SHORT_FRAME
-from closebook.functions.prices import exact_ratio, from_cents, relative_change
+from closebook.functions.prices import from_cents, ratio_order, relative_change
 from closebook.operators.daily import (
     close_price,
     daily_returns,
@@ -50,7 +50,7 @@ def deepest_falls(closes: DataFrame) -> DataFrame:
 
     # An episode runs from one day at the peak up to the next, which is its recovery.
     of_ticker = Window.partitionBy("ticker")
-    by_depth = of_ticker.orderBy(exact_ratio(F.col("trough.cents"), peak), "peak_date")
+    by_depth = of_ticker.orderBy(ratio_order(F.col("trough.cents"), peak), "peak_date")
     deepest = (
         rows.groupBy("ticker", "peak_date", "peak")
         .agg(F.min(F.struct("cents", "report_date")).alias("trough"))

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.operators.daily import read_daily_closes, so_far
-from closebook.operators.feed import list_members
 from closebook.operators.series import (
     as_matrix,
     block_counts,
@@ -18,6 +17,7 @@ from closebook.operators.series import (
     tile_sides,
 )
 from closebook.sources.inputs import read_input
+from closebook.sources.watchlists import cleaned_entries
 
 _LISTS_PER_COPY = 256
 
@@ -96,7 +96,7 @@ def watchlist_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _members(watchlists: DataFrame) -> DataFrame:
-    return list_members(watchlists).withColumnRenamed("symbol", "ticker").distinct()
+    return cleaned_entries(watchlists).withColumnRenamed("symbol", "ticker").distinct()
 
 
 def _pairwise_pearson(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -22,6 +22,11 @@ def only(day: Column) -> Column:
     return _bit(F.pmod(F.unix_date(day), F.lit(BLOCK_DAYS)))
 
 
+def collect(day: Column) -> Column:
+    """An aggregate: the set of a group's days, which must share a block."""
+    return F.bit_or(only(day))
+
+
 def blocks_through(first: Column, last: Column) -> Column:
     """The array of blocks that a range touches; null if `first` is later than `last`."""
     return F.when(first <= last, F.sequence(block_of(first), block_of(last)))
@@ -40,7 +45,8 @@ def contains(days: Column, day: Column) -> Column:
 
 
 def without(days: Column, others: Column) -> Column:
-    return days.bitwiseAND(F.bitwise_not(others))
+    """The days of a set that are not among `others`, for which null counts as empty."""
+    return days.bitwiseAND(F.bitwise_not(F.coalesce(others, F.lit(0))))
 
 
 def earliest(days: Column, block: Column) -> Column:

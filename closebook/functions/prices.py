@@ -7,8 +7,6 @@ Arithmetic on prices is done on whole cents, where sums and comparisons are exac
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -25,17 +23,17 @@ RETURN_LIMIT = 0.2
 _FIFTEEN_DIGITS = "0.00000000000000E0"
 
 
-def to_cents(number: Column) -> Column:
-    """A float as whole cents; null for NaN, infinity and amounts too large for a price.
+def to_cents(column: str) -> Column:
+    """A float column as whole cents; null for NaN, infinity and amounts too large for a price.
 
-    Printing the digits is slow. Below `MAX_PRICE` it can only matter within 0.00005 of a half
-    cent, so every number clear of a half cent is rounded arithmetically.
+    Printing 15 digits is slow, and matters only if it lifts a number onto a half cent. It always
+    does so from 5e-16 below, relatively, and never from beyond 5e-15. So the number is rounded
+    after a smaller nudge and after a larger one, and printed only where the two disagree.
     """
-    scaled = number * 100
-    nearest = F.rint(scaled)
-    clear = (F.abs(number) < MAX_PRICE) & (F.abs(scaled - nearest) < 0.499)
-    printed = F.call_function("format_number", number, F.lit(_FIFTEEN_DIGITS)).try_cast(PRICE)
-    return F.when(clear, nearest.cast("long")).otherwise(price_cents(printed))
+    least, most = f"rint({column} * 100.00000000000003D)", f"rint({column} * 100.000000000001D)"
+    printed = f"try_cast(format_number({column}, '{_FIFTEEN_DIGITS}') AS {PRICE.simpleString()})"
+    is_clear = f"abs({column}) < {MAX_PRICE}D AND {least} = {most}"
+    return F.expr(f"if({is_clear}, bigint({least}), bigint({printed} * 100))")
 
 
 def price_cents(price: Column) -> Column:
@@ -44,12 +42,13 @@ def price_cents(price: Column) -> Column:
 
 
 def from_cents(cents: Column, as_type: DecimalType = PRICE) -> Column:
-    return (cents * F.lit(Decimal("0.01"))).cast(as_type)
+    """Whole cents as a decimal amount."""
+    return (cents * F.expr("0.01")).cast(as_type.simpleString())
 
 
-def round_price(number: Column) -> Column:
-    """A float as a decimal price."""
-    return from_cents(to_cents(number))
+def round_price(column: str) -> Column:
+    """A float column as a decimal price."""
+    return from_cents(to_cents(column))
 
 
 def is_finite(number: Column) -> Column:
@@ -57,8 +56,10 @@ def is_finite(number: Column) -> Column:
     return F.coalesce(F.abs(number) < float("inf"), F.lit(False))
 
 
-def is_plausible(price: Column) -> Column:
-    return price.between(MIN_PRICE, MAX_PRICE)
+def are_plausible(*columns: str) -> Column:
+    """Whether all these price columns lie from `MIN_PRICE` to `MAX_PRICE`."""
+    bounds = (f"{column} BETWEEN {MIN_PRICE}D AND {MAX_PRICE}D" for column in columns)
+    return F.expr(" AND ".join(bounds))
 
 
 def relative_change(now: Column, before: Column) -> Column:
@@ -70,12 +71,14 @@ def clipped(change: Column) -> Column:
     return F.when(F.abs(change) > RETURN_LIMIT, F.signum(change) * RETURN_LIMIT).otherwise(change)
 
 
-def exact_ratio(cents: Column, base_cents: Column) -> Column:
-    """A ratio of plausible prices that sorts and ties exactly as the true fraction does.
+def ratio_order(cents: Column, base_cents: Column) -> Column:
+    """A key that sorts and ties exactly as the ratio of two plausible prices does.
 
-    Two such fractions differ by at least 1e-22, and this quotient keeps 25 decimals.
+    Two such fractions differ by at least 1e-22, which a float cannot resolve. An integer holds the
+    first seven decimals, and a float is precise enough for the rest. `cents` may be negated.
     """
-    return cents.cast("decimal(24,12)") / base_cents.cast("decimal(12,0)")
+    scaled = cents * 10**7
+    return F.struct(F.call_function("div", scaled, base_cents), scaled % base_cents / base_cents)
 
 
 def plain_text(number: Column) -> Column:

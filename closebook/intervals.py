@@ -40,7 +40,7 @@ class Interval:
 
     def holds(self, day: Column) -> Column:
         """Whether `day` lies in the interval, in a form that reaches the file scan."""
-        return day.between(self.start, self.end)
+        return day.between(F.expr(f"DATE '{self.start}'"), F.expr(f"DATE '{self.end}'"))
 
     def holds_text(self, cell: Column) -> Column:
         """Whether a text sorts between the ISO bounds, untrimmed and unparsed; false for null."""

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from closebook.operators.daily import daily_bars
 from closebook.operators.feed import with_bar_day
-from closebook.plans.warehouse import Warehouse
 from closebook.quality.bars import single_bar_faults
 from closebook.schemas import NUMBER_FIELDS
 from closebook.sources.inputs import read_input
+from closebook.sources.warehouse import Warehouse
 
 # The measures, each with the least spread it is given, so that flat histories raise no alarms.
 LEAST_SPREADS = {"price_jump": 0.01, "day_range": 0.01, "open_to_close": 0.01, "volume_jump": 0.5}

@@ -2,31 +2,30 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from datetime import date
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.defaults import LONG_FRAME, SHORT_FRAME, TEST_START
 from closebook.functions.prices import clipped, relative_change
-from closebook.models.store import save_model
+from closebook.models.store import Line, save_model
 from closebook.operators.daily import history_order, read_daily_closes, with_trailing_closes
-from closebook.plans.warehouse import Warehouse
 from closebook.session import materialize
+from closebook.sources.warehouse import Warehouse
 
 FEATURES = ("over_previous", "over_short_mean", "over_long_mean")
 DIRECTION_MODEL = "direction"
 
 _WEIGHTS = ("intercept", "slope_previous", f"slope_{SHORT_FRAME}", f"slope_{LONG_FRAME}")
 _TERMS = ("1D", *FEATURES, "target")
-_LEAST_PROBABILITY = 1e-9
+_MAX_LOG_ODDS = 20.0
 
 
 def day_features(closes: DataFrame) -> DataFrame:
@@ -103,34 +102,33 @@ def next_return_regression(
     return ticker_regressions(labelled_examples(read_daily_closes(spark, data_dir), test_start))
 
 
-def fit_direction(training: DataFrame) -> PipelineModel:
-    """A logistic regression, over all tickers, of whether the next close is higher."""
-    stages = [VectorAssembler(inputCols=list(FEATURES), outputCol="features"), LogisticRegression()]
-    return Pipeline(stages=stages).fit(training.withColumn("label", F.expr("double(target > 0)")))
+def fit_direction(training: DataFrame) -> Line:
+    """The log odds of a higher next close, by logistic regression over all tickers.
+
+    Unless both outcomes occur there is nothing to fit, and the odds follow their counts alone.
+    """
+    rises, examples = training.agg(F.expr("count_if(target > 0)"), F.count("*")).first()
+    if rises in (0, examples):
+        return Line(math.log((rises + 1) / (examples - rises + 1)), {})
+    points = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(training)
+    fitted = LogisticRegression().fit(points.selectExpr("features", "double(target > 0) AS label"))
+    return Line(fitted.intercept, dict(zip(FEATURES, fitted.coefficients.toArray().tolist())))
 
 
-def score_direction(model: PipelineModel, days: DataFrame) -> DataFrame:
+def score_direction(model: Line, days: DataFrame) -> DataFrame:
     """Add `up_probability`, strictly between 0 and 1, to rows of `day_features`."""
-    chance = vector_to_array(F.col("probability"))[1]
-    chance = F.least(F.greatest(chance, F.lit(_LEAST_PROBABILITY)), F.lit(1 - _LEAST_PROBABILITY))
-    return model.transform(days).select(*days.columns, chance.alias("up_probability"))
+    log_odds = F.least(F.greatest(model.value(), F.lit(-_MAX_LOG_ODDS)), F.lit(_MAX_LOG_ODDS))
+    return days.withColumn("up_probability", 1 / (1 + F.exp(-log_odds)))
 
 
 def direction_classifier(
     spark: SparkSession, data_dir: str, *, test_start: date = TEST_START, root: str | None = None
 ) -> DataFrame:
-    """Train and save the direction model; return its chance of a rise for every test day.
-
-    With no history to learn from there is no model, and every chance is even.
-    """
+    """Train and save the direction model; return its chance of a rise for every test day."""
     examples = materialize(labelled_examples(read_daily_closes(spark, data_dir), test_start))
-    training, test = examples.where("is_training"), examples.where("NOT is_training")
-    if training.isEmpty():
-        scored = test.withColumn("up_probability", F.lit(0.5))
-    else:
-        model = fit_direction(training)
-        save_model(Warehouse(spark, root), DIRECTION_MODEL, model)
-        scored = score_direction(model, test)
+    model = fit_direction(examples.where("is_training"))
+    save_model(Warehouse(spark, root), DIRECTION_MODEL, model)
+    scored = score_direction(model, examples.where("NOT is_training"))
     return scored.selectExpr("ticker", "report_date", "target > 0 AS went_up", "up_probability")
 
 

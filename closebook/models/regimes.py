@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from dataclasses import dataclass
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,9 +18,9 @@ from closebook.operators.daily import (
     so_far,
     with_exchange,
 )
-from closebook.plans.warehouse import Warehouse
 from closebook.session import materialize
 from closebook.sources.inputs import read_input
+from closebook.sources.warehouse import Warehouse
 
 REGIME_MODEL = "regimes"
 
@@ -29,6 +30,14 @@ _LEAST_MOVE = 1e-4
 _STRESS_LIMIT = 3
 
 
+@dataclass(frozen=True)
+class Regimes:
+    """The typical stress of a calm day and of a turbulent one."""
+
+    calm: float
+    turbulent: float
+
+
 def exchange_stress(closes: DataFrame, listings: DataFrame, smoothing_days: int = 5) -> DataFrame:
     """Per exchange and day: the tickers' mean return and mean absolute return, and `stress`.
 
@@ -53,23 +62,22 @@ def exchange_stress(closes: DataFrame, listings: DataFrame, smoothing_days: int
     return days.withColumn("stress", stress).drop("level")
 
 
-def fit_regimes(days: DataFrame) -> PipelineModel:
-    """Two centres of stress. A day weighs by its tickers, as their mean is that much surer."""
-    stages = [
-        VectorAssembler(inputCols=["stress"], outputCol="features"),
-        KMeans(k=2, weightCol="tickers", seed=0, tol=0.01),
-    ]
-    return Pipeline(stages=stages).fit(days)
+def fit_regimes(days: DataFrame) -> Regimes:
+    """Two centres of stress, by k-means. A day weighs by its tickers, as their mean is surer."""
+    if days.isEmpty():
+        return Regimes(0.0, 0.0)
+    points = VectorAssembler(inputCols=["stress"], outputCol="features").transform(days)
+    centres = KMeans(k=2, weightCol="tickers", seed=0, tol=0.01).fit(points).clusterCenters()
+    levels = [float(centre[0]) for centre in centres]
+    return Regimes(min(levels), max(levels))
 
 
-def label_regimes(model: PipelineModel, days: DataFrame) -> DataFrame:
+def label_regimes(model: Regimes, days: DataFrame) -> DataFrame:
     """Add `regime`, 'calm' or 'turbulent', and the day since which the exchange has been in it."""
-    centres = [centre[0] for centre in model.stages[-1].clusterCenters()]
-    calm = F.col("prediction") == centres.index(min(centres))
+    turbulent = F.col("stress") > (model.calm + model.turbulent) / 2
     continues = F.col("regime") == F.lag("regime").over(history_order("exchange_code"))
     return (
-        model.transform(days)
-        .select(*days.columns, F.when(calm, "calm").otherwise("turbulent").alias("regime"))
+        days.withColumn("regime", F.when(turbulent, "turbulent").otherwise("calm"))
         .withColumn("regime_since", F.when(continues, None).otherwise(F.col("report_date")))
         .withColumn("regime_since", F.max("regime_since").over(so_far("exchange_code")))
     )
@@ -79,8 +87,6 @@ def market_regimes(spark: SparkSession, data_dir: str, *, root: str | None = Non
     """Learn and save the two regimes, and label every trading day of every exchange."""
     listings = read_input(spark, data_dir, "listings")
     days = materialize(exchange_stress(read_daily_closes(spark, data_dir), listings))
-    if days.isEmpty():
-        return days.selectExpr("*", "'calm' AS regime", "report_date AS regime_since")
     model = fit_regimes(days)
     save_model(Warehouse(spark, root), REGIME_MODEL, model)
     return label_regimes(model, days)

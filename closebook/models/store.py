@@ -1,26 +1,50 @@
-"""Saved models. Each training run adds a version, and scoring takes the newest complete one."""
+"""Saved models. Each training run adds a version, and scoring takes the newest.
+
+The models come down to a few numbers. Those are kept as JSON and applied as column expressions,
+so scoring stays in generated code and needs nothing from the session that did the training.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
+import json
+from dataclasses import asdict, dataclass
+from typing import TypeVar
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from closebook.plans.warehouse import Warehouse
 from closebook.session import fresh_name
 from closebook.sources.folders import Folder
+from closebook.sources.warehouse import Warehouse
+
+Model = TypeVar("Model")
+
+
+@dataclass(frozen=True)
+class Line:
+    """A linear function of named columns."""
+
+    intercept: float
+    slopes: dict[str, float]
+
+    def value(self) -> Column:
+        terms = (slope * F.col(name) for name, slope in self.slopes.items())
+        return sum(terms, F.lit(self.intercept))
 
 
-def save_model(warehouse: Warehouse, name: str, model: PipelineModel) -> None:
-    version = fresh_name()
-    model.save(f"{warehouse.root}/models/{name}/{version}")
-    _finished(warehouse, name).publish_text(version, model.uid)
+def save_model(warehouse: Warehouse, name: str, model: object) -> None:
+    """Store a dataclass as the newest version of the model `name`."""
+    _versions(warehouse, name).publish_text(f"{fresh_name()}.json", json.dumps(asdict(model)))
 
 
-def load_model(warehouse: Warehouse, name: str) -> PipelineModel:
-    versions = _finished(warehouse, name).names()
-    if not versions:
+def load_model(warehouse: Warehouse, name: str, kind: type[Model]) -> Model:
+    """The newest version of the model `name`, as the dataclass `kind`."""
+    versions = _versions(warehouse, name)
+    names = versions.names()
+    if not names:
         raise FileNotFoundError(f"no {name} model has been saved under {warehouse.root}")
-    return PipelineModel.load(f"{warehouse.root}/models/{name}/{versions[-1]}")
+    return kind(**json.loads(versions.read_text(names[-1])))
 
 
-def _finished(warehouse: Warehouse, name: str) -> Folder:
-    return Folder(warehouse.spark, f"{warehouse.root}/models/{name}/finished")
+def _versions(warehouse: Warehouse, name: str) -> Folder:
+    return Folder(warehouse.spark, f"{warehouse.root}/models/{name}")

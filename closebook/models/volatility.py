@@ -4,18 +4,15 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.defaults import LONG_FRAME, SHORT_FRAME, TEST_START
 from closebook.functions.prices import clipped
-from closebook.models.store import save_model
+from closebook.models.store import Line, save_model
 from closebook.operators.daily import history_order, read_daily_closes, with_returns
-from closebook.plans.warehouse import Warehouse
 from closebook.session import materialize
+from closebook.sources.warehouse import Warehouse
 
 VOLATILITY_MODEL = "volatility"
 
@@ -39,33 +36,33 @@ def move_examples(closes: DataFrame, horizon: int = SHORT_FRAME) -> DataFrame:
     return days.where(F.col("position") > LONG_FRAME).drop("position")
 
 
-def fit_volatility(training: DataFrame) -> PipelineModel:
-    """A least-squares line over all tickers, which learns how fast moves revert to the usual."""
-    stages = [
-        VectorAssembler(inputCols=["recent_move"], outputCol="features"),
-        LinearRegression(labelCol="future_move", solver="normal"),
-    ]
-    return Pipeline(stages=stages).fit(training)
+def fit_volatility(training: DataFrame) -> Line:
+    """A least-squares line over all tickers, which learns how fast moves revert to the usual.
+
+    With no history to learn from, the recent move stands as the forecast.
+    """
+    slope, intercept, usual = training.agg(
+        F.regr_slope("future_move", "recent_move"),
+        F.regr_intercept("future_move", "recent_move"),
+        F.avg("future_move"),
+    ).first()
+    if usual is None:
+        return Line(0.0, {"recent_move": 1.0})
+    return Line(usual, {}) if slope is None else Line(intercept, {"recent_move": slope})
 
 
-def score_volatility(model: PipelineModel, days: DataFrame) -> DataFrame:
+def score_volatility(model: Line, days: DataFrame) -> DataFrame:
     """Add the `forecast`, never negative, to rows of `move_examples`."""
-    return model.transform(days).selectExpr(*days.columns, "greatest(prediction, 0) AS forecast")
+    return days.withColumn("forecast", F.greatest(model.value(), F.lit(0)))
 
 
 def volatility_forecast(
     spark: SparkSession, data_dir: str, *, test_start: date = TEST_START, root: str | None = None
 ) -> DataFrame:
-    """Train and save the model; return its forecast beside the outcome for every test day.
-
-    With no history to learn from there is no model, and the recent move stands as the forecast.
-    """
+    """Train and save the model; return its forecast beside the outcome for every test day."""
     examples = move_examples(read_daily_closes(spark, data_dir))
     examples = materialize(examples.where("known_on IS NOT NULL"))
-    training = examples.where(F.col("known_on") < test_start)
-    test = examples.where(F.col("report_date") >= test_start).drop("known_on")
-    if training.isEmpty():
-        return test.withColumn("forecast", F.col("recent_move"))
-    model = fit_volatility(training)
+    model = fit_volatility(examples.where(F.col("known_on") < test_start))
     save_model(Warehouse(spark, root), VOLATILITY_MODEL, model)
+    test = examples.where(F.col("report_date") >= test_start).drop("known_on")
     return score_volatility(model, test)

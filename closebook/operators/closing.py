@@ -1,81 +1,79 @@
 """The closing metrics: each close, its change since the previous row and two trailing means.
 
 "Previous" counts a ticker's rows in order of date and close, not calendar days, and a repeated row
-takes up a position like any other. Ordinary tickers need one shuffle and one sort. A crowded
-ticker, usually one that overlapping loads stored again and again, first has its copies folded and
-is then cut into slices that separate tasks work on.
+takes up a position like any other. Ordinary tickers need one shuffle and one sort. Crowded ones
+are cut into slices first; see `closebook.operators.crowding`.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from closebook.defaults import LONG_FRAME, SHORT_FRAME
+from closebook.functions.prices import from_cents, price_cents
+from closebook.intervals import Interval
+from closebook.operators.crowding import Crowding
+from closebook.operators.staging import stage
 from closebook.operators.trailing import with_trailing_sums
-from closebook.schemas import CLOSING_METRICS
+from closebook.schemas import PRICE_CHANGE
+from closebook.session import spread
 
 METRIC_KEY = ["ticker", "report_date", "close_price", "close_price__dod_delta"]
+SHORT_MEAN = "close_price__avg_prev20days"
+LONG_MEAN = "close_price__avg_prev50days"
 
-# Beyond this many of the largest, a ticker holds less than a thousandth of all rows.
-_MAX_CROWDED_TICKERS = 1000
+# Cents are added up in two halves of nine digits, so that no price can overflow a running total.
+_HALF = 10**9
+
+_FRAME_SUMS = ("short_cents", "short_closes", "long_cents", "long_closes")
 
 
 @dataclass(frozen=True)
 class Frames:
-    """The widths of the two means, and the number of rows above which a ticker is sliced."""
+    """How many preceding rows the two means cover."""
 
     short: int = SHORT_FRAME
     long: int = LONG_FRAME
-    crowded_rows: int = 200_000
 
     @property
     def reach(self) -> int:
         """How many earlier rows can affect a row."""
         return max(self.short, self.long)
 
-    @property
-    def slice_rows(self) -> int:
-        return max(self.crowded_rows // 4, self.reach)
-
-
-def compute_metrics(staged: DataFrame, frames: Frames = Frames()) -> DataFrame:
-    """The six mart columns for staged bars. Runs one job at once, to count the rows per ticker."""
-    means = {
-        "close_price__avg_prev20days": _mean("short_total", "short_count"),
-        "close_price__avg_prev50days": _mean("long_total", "long_count"),
-    }
-    return exact_metrics(staged, frames).withColumns(means).select(*CLOSING_METRICS.names)
-
 
-def exact_metrics(staged: DataFrame, frames: Frames = Frames()) -> DataFrame:
-    """`METRIC_KEY` and the means as fractions: `short_total / short_count`, and so for `long`.
+def compute_metrics(
+    staged: DataFrame, crowding: Crowding | None = None, frames: Frames = Frames()
+) -> DataFrame:
+    """The six mart columns for staged bars, with rows that agree in `METRIC_KEY` merged into one.
 
-    Rows that agree in `METRIC_KEY` become one. Each enters a merged mean with the length of its
-    other frame as weight, as it would if the row were joined to both frames and then averaged.
+    Without `crowding`, a job runs at once to count the rows per ticker.
     """
-    order = Window.partitionBy("ticker", "slice").orderBy(
-        "report_date", F.asc_nulls_last("close_price"), "copy"
+    cents = price_cents(F.col("close_price")).alias("cents")
+    closes = staged.select("ticker", "report_date", cents)
+    sliced = (crowding or Crowding.of(staged)).slices(closes, frames.reach)
+    return _merge_repeats(_with_frames(sliced, frames)).select(
+        "ticker",
+        "report_date",
+        from_cents(F.col("cents")).alias("close_price"),
+        from_cents(F.col("delta"), PRICE_CHANGE).alias("close_price__dod_delta"),
+        F.expr(f"try_divide(short_cents, 100 * short_closes) AS {SHORT_MEAN}"),
+        F.expr(f"try_divide(long_cents, 100 * long_closes) AS {LONG_MEAN}"),
     )
-    close = F.col("close_price")
-    rows = _sliced_closes(staged, frames)
-    rows = rows.withColumn("close_price__dod_delta", close - F.lag(close).over(order))
-    values = {"total": close, "count": F.isnotnull(close).cast("int")}
-    rows = with_trailing_sums(rows, order, values, (frames.short, frames.long))
 
-    sides = {"short": (frames.short, frames.long), "long": (frames.long, frames.short)}
-    fractions = [
-        F.expr(f"sum({part}_{own} * (rows_{other} * weight)) AS {side}_{part}")
-        for side, (own, other) in sides.items()
-        for part in values
-    ]
-    return rows.where("weight > 0").groupBy("slice", *METRIC_KEY).agg(*fractions).drop("slice")
+
+def metrics_of_raw(raw: DataFrame, interval: Interval | None = None) -> DataFrame:
+    """The mart for stored raw bars, or for those of an interval, staged on the way."""
+    return compute_metrics(stage(raw, interval), Crowding.of(raw))
 
 
 def lead_in(staged: DataFrame, frames: Frames = Frames()) -> DataFrame:
-    """Each ticker's last closes: all that the metrics of later days need from `staged`."""
+    """Each ticker's last closes: all that the metrics of later days need from `staged`.
+
+    Spark applies the limit in each task before the shuffle, so a crowded ticker does no harm.
+    """
     backwards = Window.partitionBy("ticker").orderBy(
         F.desc("report_date"), F.desc_nulls_first("close_price")
     )
@@ -84,51 +82,85 @@ def lead_in(staged: DataFrame, frames: Frames = Frames()) -> DataFrame:
 
 
 def closes_of(staged: DataFrame) -> DataFrame:
+    """The staged columns that the metrics use."""
     return staged.select("ticker", "report_date", "close_price")
 
 
-def _mean(total: str, count: str) -> Column:
-    return F.try_divide(F.col(total).cast("double"), count)
+def changed_days(before: DataFrame, after: DataFrame) -> DataFrame:
+    """`ticker, report_date, change_type` for the days on which two marts differ.
 
-
-def _sliced_closes(staged: DataFrame, frames: Frames) -> DataFrame:
-    """Closes with a `slice`, a `copy` number and a `weight`: how many rows each stands for."""
-    closes = closes_of(staged)
-    one = F.lit(1)
-    whole = closes.withColumns({"slice": F.lit(None).cast("long"), "copy": one, "weight": one})
-
-    sizes = closes.groupBy("ticker").count().where(F.col("count") > frames.crowded_rows)
-    crowded = [row.ticker for row in sizes.orderBy(F.desc("count")).take(_MAX_CROWDED_TICKERS)]
-    if not crowded:
-        return whole
-    is_crowded = F.col("ticker").isin(crowded)
-    sliced = _slice(_fold_copies(closes.where(is_crowded), frames.reach), frames)
-    return whole.where(~is_crowded).unionByName(sliced)
+    A mean is one division of two exact sums, so equal means are equal floats and need no tolerance.
+    """
+    day = ["ticker", "report_date"]
+    both = before.withColumn("is_new", F.lit(False)).union(after.withColumn("is_new", F.lit(True)))
+    same_means = " AND ".join(
+        f"max({mean}) FILTER (WHERE is_new) <=> max({mean}) FILTER (WHERE NOT is_new)"
+        for mean in (SHORT_MEAN, LONG_MEAN)
+    )
+    # Mart rows are unique, so nothing folds before this shuffle, which serves both groupings.
+    rows = spread(both, *day).groupBy(*METRIC_KEY)
+    rows = rows.agg(
+        F.expr("bool_or(NOT is_new) AS in_before"),
+        F.expr("bool_or(is_new) AS in_after"),
+        F.expr(f"count(*) = 2 AND {same_means} AS unchanged"),
+    )
+    change = (
+        F.when(~F.bool_or("in_before"), "insert")
+        .when(~F.bool_or("in_after"), "delete")
+        .when(~F.bool_and("unchanged"), "update")
+    )
+    return rows.groupBy(*day).agg(change.alias("change_type")).where("change_type IS NOT NULL")
 
 
-def _fold_copies(closes: DataFrame, reach: int) -> DataFrame:
-    """Keep `reach + 1` copies of a row. Later copies see what the last one sees, so add weight."""
-    runs = closes.groupBy(*closes.columns).agg(F.count("*").alias("copies"))
-    copy = F.expr(f"explode(sequence(1, least(copies, {reach + 1})))")
-    weight = F.expr(f"if(copy > {reach}, copies - {reach}, 1)")
-    return runs.withColumn("copy", copy).withColumn("weight", weight).drop("copies")
+def _history_order(*tie_breakers: str) -> WindowSpec:
+    by_slice = Window.partitionBy("ticker", "slice")
+    return by_slice.orderBy("report_date", F.asc_nulls_last("cents"), *tie_breakers)
 
 
-def _slice(closes: DataFrame, frames: Frames) -> DataFrame:
-    """Cut histories between days. A slice gets the days it looks back on too, with weight 0."""
-    days = closes.groupBy("ticker", "report_date").agg(F.count("*").alias("rows"))
-    so_far = F.sum("rows").over(Window.partitionBy("ticker").orderBy("report_date"))
-    days = days.withColumn("next_position", so_far)
+def _with_frames(closes: DataFrame, frames: Frames) -> DataFrame:
+    """Add `position`, `delta` and `_FRAME_SUMS`, and drop the rows that were only lent.
 
-    own, next_row, last_in_reach = (
-        F.expr(f"({position}) div {frames.slice_rows}")
-        for position in ("next_position - rows", "next_position", f"next_position + {frames.reach}")
+    The sums of a frame are weighted by the length of the other one. That changes no single mean,
+    but gives merged rows the mean they would get from being joined to both frames and averaged.
+    """
+    order = _history_order("copy")
+    rows = closes.withColumns(
+        {"position": F.row_number().over(order), "previous": F.lag("cents").over(order)}
     )
-    routes = days.select(
-        "ticker",
-        "report_date",
-        own.alias("own_slice"),
-        F.explode(F.array_distinct(F.array(own, next_row, last_in_reach))).alias("slice"),
+    values = {
+        "high": F.expr(f"cents div {_HALF}"),
+        "low": F.expr(f"cents % {_HALF}"),
+        "closes": F.expr("int(cents IS NOT NULL)"),
+    }
+    rows = with_trailing_sums(rows, order, values, (frames.short, frames.long))
+
+    def sums(side: str, width: int, other_width: int) -> list[str]:
+        weight = f"double(rows_{other_width}) * weight"
+        return [
+            f"{weight} * (high_{width} * {_HALF}D + low_{width}) AS {side}_cents",
+            f"{weight} * closes_{width} AS {side}_closes",
+        ]
+
+    return rows.where("weight > 0").selectExpr(
+        *closes.columns,
+        "position",
+        "cents - previous AS delta",
+        *sums("short", frames.short, frames.long),
+        *sums("long", frames.long, frames.short),
     )
-    routed = closes.join(routes, ["ticker", "report_date"])
-    return routed.withColumn("weight", F.expr("if(slice = own_slice, weight, 0)")).drop("own_slice")
+
+
+def _merge_repeats(rows: DataFrame) -> DataFrame:
+    """Pool the `_FRAME_SUMS` of rows equal in date, close and delta into the last of them.
+
+    Rows equal in date and close are neighbours, and all but the first have a delta of 0, or none if
+    the close is null. So the sort at hand serves, where a grouping would hash every row twice.
+    """
+    equals = _history_order().rangeBetween(Window.currentRow, Window.currentRow)
+    repeats = F.expr("delta <=> 0 OR cents IS NULL")
+    pooled = {
+        name: F.when(repeats, F.sum(F.when(repeats, rows[name])).over(equals)).otherwise(rows[name])
+        for name in _FRAME_SUMS
+    }
+    is_last = F.col("position") == F.max("position").over(equals)
+    return rows.withColumns({**pooled, "stays": is_last | ~repeats}).where("stays")

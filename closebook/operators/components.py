@@ -1,11 +1,17 @@
 """Connected components, by the alternating star contractions of Kiveris et al. (SoCC 2014).
 
 Long chains take about a logarithmic number of passes. Every step is an aggregation and a join, so
-the neighbours of a busy node are never gathered into a list.
+the neighbours of a busy node are never gathered into a list. Before the first pass, each batch of
+edges is contracted by itself, which settles most small components.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +25,8 @@ def contract_to_stars(links: DataFrame) -> DataFrame:
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    edges = materialize(edges.where("node != root").distinct())
+    edges = edges.where("node != root").distinct()
+    edges = materialize(edges.mapInArrow(_contract_batches, edges.schema))
     while not _are_stars(edges):
         edges = materialize(_small_star(_large_star(edges)))
     return edges
@@ -31,6 +38,25 @@ def with_root(rows: DataFrame, stars: DataFrame, key: str = "ticker") -> DataFra
     return rooted.withColumn("root", F.coalesce("root", key))
 
 
+def lowest_connected(one: np.ndarray, other: np.ndarray, size: int) -> np.ndarray:
+    """For each of `size` positions, the lowest one that the links `one[i]`-`other[i]` lead to."""
+    lowest = np.arange(size)
+    while (lowest[one] != lowest[other]).any():
+        ends = lowest[one], lowest[other]
+        np.minimum.at(lowest, np.maximum(*ends), np.minimum(*ends))
+        lowest = lowest[lowest]
+    return lowest
+
+
+def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        nodes = pa.concat_arrays(batch.columns).unique().sort()
+        one, other = (pc.index_in(ends, nodes).to_numpy() for ends in batch.columns)
+        roots = lowest_connected(one, other, len(nodes))
+        stars = pa.record_batch({"node": nodes, "root": nodes.take(roots)})
+        yield stars.filter(roots != np.arange(len(nodes)))
+
+
 def _lowest(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("root").alias("lowest"))
 

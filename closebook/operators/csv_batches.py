@@ -58,7 +58,8 @@ def file_verdicts(files: DataFrame, bad: DataFrame) -> DataFrame:
         F.count("*").alias("bad_lines"), F.min("line_no").alias("first_bad_line")
     )
     verdicts = sizes.join(faults, "file_id", "left").fillna({"bad_lines": 0})
-    return verdicts.withColumn("accepted", F.expr("has_content AND bad_lines = 0")).drop("has_content")
+    accepted = F.expr("has_content AND bad_lines = 0")
+    return verdicts.withColumn("accepted", accepted).drop("has_content")
 
 
 def _lines() -> Column:

@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from closebook.functions.prices import from_cents, is_plausible, relative_change, to_cents
+from closebook.functions.prices import are_plausible, from_cents, relative_change, to_cents
 from closebook.operators.feed import with_bar_day
 from closebook.operators.staging import dated
 from closebook.operators.trailing import with_trailing_sums
+from closebook.operators.weeks import ticker_days
 from closebook.schemas import NUMBER_FIELDS, PRICE_FIELDS
 from closebook.sources.inputs import read_input
 
@@ -35,14 +36,13 @@ def so_far(key: str = "ticker") -> WindowSpec:
 
 def plausible_closes(raw: DataFrame) -> DataFrame:
     """`ticker, report_date, cents` for every raw row with a real day and a plausible close."""
-    close = F.col("close")
-    usable = dated(raw.where(is_plausible(close)))
-    return usable.select("ticker", "report_date", to_cents(close).alias("cents"))
+    usable = dated(raw.where(are_plausible("close")))
+    return usable.select("ticker", "report_date", to_cents("close").alias("cents"))
 
 
 def daily_closes(raw: DataFrame) -> DataFrame:
     """`ticker, report_date, cents`: the highest plausible close of each day."""
-    return plausible_closes(raw).groupBy("ticker", "report_date").agg(F.max("cents").alias("cents"))
+    return ticker_days(plausible_closes(raw), cents="max(cents)")
 
 
 def read_daily_closes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,19 +51,15 @@ def read_daily_closes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_bars(raw: DataFrame) -> DataFrame:
     """Per ticker and day, four prices in cents and `volume`: the maxima of its sound rows."""
-    sound = F.col("volume").between(0, MAX_VOLUME)
-    for name in PRICE_FIELDS:
-        sound &= is_plausible(F.col(name))
-    days = dated(raw.where(sound)).groupBy("ticker", "report_date")
-    bars = days.agg(*(F.max(name).alias(name) for name in NUMBER_FIELDS))
-    return bars.withColumns({name: to_cents(F.col(name)) for name in PRICE_FIELDS})
+    sound = raw.where(are_plausible(*PRICE_FIELDS) & F.col("volume").between(0, MAX_VOLUME))
+    bars = dated(sound).withColumns({name: to_cents(name) for name in PRICE_FIELDS})
+    return ticker_days(bars, **{name: f"max({name})" for name in NUMBER_FIELDS})
 
 
 def feed_closes(feed: DataFrame) -> DataFrame:
     """The feed rows that have a day and a plausible close, with `report_date` and `cents`."""
-    close = F.col("close")
-    usable = feed.where(F.isnotnull("bar_time") & is_plausible(close))
-    return with_bar_day(usable).withColumn("cents", to_cents(close))
+    usable = feed.where(F.isnotnull("bar_time") & are_plausible("close"))
+    return with_bar_day(usable).withColumn("cents", to_cents("close"))
 
 
 def last_close(among: Column | None = None) -> Column:

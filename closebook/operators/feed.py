@@ -2,28 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook.functions.dates import format_day
-from closebook.functions.symbols import normalize_symbol
-from closebook.intervals import Interval
 from closebook.schemas import PRICE_FIELDS
 
 
-def list_members(watchlists: DataFrame) -> DataFrame:
-    """`list_id, symbol` for every cleaned entry that is not blank; repeats stay."""
-    entries = watchlists.withColumn("symbol", normalize_symbol(F.col("symbol")))
-    return entries.where("symbol != ''")
-
-
-def watched_symbols(watchlists: DataFrame) -> DataFrame:
-    """Each `symbol` that is on any list, once."""
-    return list_members(watchlists).select("symbol").distinct()
-
-
 def with_bar_day(feed: DataFrame) -> DataFrame:
     """Add `report_date`, the trading day on the exchange's own clock; null for undated bars."""
     return feed.withColumn("report_date", F.to_date("bar_time"))
@@ -43,26 +28,7 @@ def as_raw_bars(feed: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def latest_deliveries(bars: DataFrame, *also_by: str) -> DataFrame:
-    """Per ticker and day, all rows of the highest `load_id`. Undated rows are left out.
-
-    The winners are found by aggregation and joined back, not by a window, so that a bar delivered
-    very many times is never gathered in one task.
-    """
-    key = ["ticker", "report_date", *also_by]
-    winners = bars.groupBy(*key).agg(F.max("load_id").alias("load_id"))
-    return bars.join(winners, [*key, "load_id"], "left_semi").select(*bars.columns)
-
-
 def of_symbols(rows: DataFrame, symbols: DataFrame) -> DataFrame:
     """The rows whose `ticker` is one of `symbols`."""
     tickers = symbols.selectExpr("symbol AS ticker")
     return rows.join(tickers, "ticker", "left_semi").select(*rows.columns)
-
-
-def fetch_history(feed: DataFrame, symbols: DataFrame, asked: Interval | None = None) -> DataFrame:
-    """The current bars of `symbols`. Like the vendor, it leaves out the last day asked for."""
-    if asked is not None:
-        delivered = Interval(asked.start, asked.end - timedelta(days=1))
-        feed = feed.where(delivered.holds(F.to_date("bar_time")))
-    return latest_deliveries(of_symbols(as_raw_bars(feed), symbols))

@@ -7,6 +7,8 @@ That is a single anti-join, and it does not depend on the order in which the loa
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,18 +25,21 @@ def covered_days(loads: DataFrame) -> DataFrame:
     return blocks.select("symbol", "load_id", "block", days.alias("days"))
 
 
-def live_days(loads: DataFrame) -> DataFrame:
-    """`symbol, load_id, block, days`: the days on which a load has the last word.
+def last_word(claims: DataFrame, key: Sequence[str] = ("symbol",)) -> DataFrame:
+    """Cut each of `key, load_id, block, days` down to the days that no later load claims.
 
-    Of loads that cover the same days of a block only the last can matter. That leaves at most 528
-    rows in each window, however often a symbol is loaded.
+    Of loads that claim the same days of a block only the last can matter. For date ranges that
+    leaves at most 528 rows in each window, however often a symbol is loaded.
     """
-    contenders = covered_days(loads).groupBy("symbol", "block", "days")
-    contenders = contenders.agg(F.max("load_id").alias("load_id"))
-    later = Window.partitionBy("symbol", "block").orderBy(F.desc("load_id"))
+    contenders = claims.groupBy(*key, "block", "days").agg(F.max("load_id").alias("load_id"))
+    later = Window.partitionBy(*key, "block").orderBy(F.desc("load_id"))
     taken = F.bit_or("days").over(later.rowsBetween(Window.unboundedPreceding, -1))
-    live = day_sets.without(F.col("days"), F.coalesce(taken, F.lit(0)))
-    return contenders.withColumn("days", live).where("days != 0")
+    return contenders.withColumn("days", day_sets.without(F.col("days"), taken)).where("days != 0")
+
+
+def live_days(loads: DataFrame) -> DataFrame:
+    """`symbol, load_id, block, days`: the days of each load's range that no later load covers."""
+    return last_word(covered_days(loads))
 
 
 def survivors(rows: DataFrame, loads: DataFrame, symbol_column: str = "ticker") -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebook.operators.closing import Frames
+from closebook.operators.weeks import ticker_days
+from closebook.session import spread
 
 _COPIES_PER_PIECE = 1000
 
@@ -16,7 +18,7 @@ def row_frames(dated_rows: DataFrame, frames: Frames = Frames()) -> DataFrame:
     Only a day's first `frames.reach` rows can look back on another day, so only they pass through
     the ticker's window. The rest follow from the day's row count.
     """
-    days = dated_rows.groupBy("ticker", "report_date").agg(F.count("*").alias("copies"))
+    days = ticker_days(dated_rows, copies="sum(1)")
     so_far = F.sum("copies").over(Window.partitionBy("ticker").orderBy("report_date"))
     days = days.withColumn("rows_before", so_far - F.col("copies"))
     return _leading_copies(days, frames).unionByName(_later_copies(days, frames))
@@ -38,12 +40,14 @@ def _leading_copies(days: DataFrame, frames: Frames) -> DataFrame:
 
 def _later_copies(days: DataFrame, frames: Frames) -> DataFrame:
     """Rows whose frames lie within their own day, made in pieces that are spread over tasks."""
-    starts = f"sequence(rows_before + {frames.reach + 1}, rows_before + copies, {_COPIES_PER_PIECE})"
+    first, last = f"rows_before + {frames.reach + 1}", "rows_before + copies"
     pieces = days.where(F.col("copies") > frames.reach).selectExpr(
-        "ticker", "report_date", f"explode({starts}) AS first", "rows_before + copies AS last"
+        "ticker",
+        "report_date",
+        f"explode(sequence({first}, {last}, {_COPIES_PER_PIECE})) AS first",
+        f"{last} AS last",
     )
-    tasks = days.sparkSession.sparkContext.defaultParallelism
-    rows = pieces.repartition(tasks, "ticker", "first").selectExpr(
+    rows = spread(pieces, "ticker", "first").selectExpr(
         "ticker",
         f"explode(sequence(first, least(first + {_COPIES_PER_PIECE - 1}, last))) AS date_index",
         "report_date",

@@ -8,31 +8,38 @@ from pyspark.sql import functions as F
 from closebook.session import materialize
 
 
-def number_across_chunks(
-    rows: DataFrame, group: list[str], chunk: str, order: list[Column]
-) -> DataFrame:
+def number_rows(rows: DataFrame, group: list[str], order: list[Column]) -> DataFrame:
     """Add `row_no`, from 1 within each group in `order`, and the group's size as `group_rows`.
 
-    `chunk` must cut the order into moderate pieces and sort as they do. Rows are numbered within
-    their chunk, and only the chunks' sizes meet in a running total.
+    A range shuffle cuts the groups into even chunks. Its ranges come from a sample, so the sorted
+    rows are stored before they are read twice.
     """
-    sizes = rows.groupBy(*group, chunk).agg(F.count("*").alias("chunk_rows"))
+    ordered = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
+    return _number_chunks(materialize(_chunked(ordered, F.spark_partition_id())), group)
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Add `row_no` to a scan of unsplit files: the line's place if they are read in name order."""
+    return _number_chunks(_chunked(lines, F.col("_metadata.file_name")), []).drop("group_rows")
+
+
+def _chunked(rows: DataFrame, chunk: Column) -> DataFrame:
+    """Within a task, and so within a chunk, `serial` rises by one from row to row."""
+    return rows.withColumns({"chunk": chunk, "serial": F.monotonically_increasing_id()})
+
+
+def _number_chunks(rows: DataFrame, group: list[str]) -> DataFrame:
+    """Only the chunks' sizes meet in a running total; the rows stay where they are."""
+    chunks = rows.groupBy(*group, "chunk").agg(
+        F.count("*").alias("chunk_rows"), F.max("serial").alias("last_serial")
+    )
     whole_group = Window.partitionBy(*group)
-    offsets = sizes.select(
+    last_row_no = F.sum("chunk_rows").over(whole_group.orderBy("chunk"))
+    offsets = chunks.select(
         *group,
-        chunk,
-        (F.sum("chunk_rows").over(whole_group.orderBy(chunk)) - F.col("chunk_rows")).alias("offset"),
+        "chunk",
+        (last_row_no - F.col("last_serial")).alias("offset"),
         F.sum("chunk_rows").over(whole_group).alias("group_rows"),
     )
-    within_chunk = F.row_number().over(Window.partitionBy(*group, chunk).orderBy(*order))
-    numbered = rows.withColumn("row_no", within_chunk).join(offsets, [*group, chunk])
-    return numbered.withColumn("row_no", F.expr("offset + row_no")).drop("offset")
-
-
-def number_rows(rows: DataFrame, group: list[str], order: list[Column]) -> DataFrame:
-    """`number_across_chunks` with evenly sized chunks from a range shuffle.
-
-    The ranges come from a sample, so the shuffled rows are stored before they are read twice.
-    """
-    chunked = rows.repartitionByRange(*group, *order).withColumn("chunk", F.spark_partition_id())
-    return number_across_chunks(materialize(chunked), group, "chunk", order).drop("chunk")
+    numbered = rows.join(offsets, [*group, "chunk"]).withColumn("row_no", F.expr("serial + offset"))
+    return numbered.drop("chunk", "serial", "offset")

@@ -27,7 +27,7 @@ def run_recurrence(days: DataFrame, recurrence: Recurrence, results: str) -> Dat
     """
     fields = ["report_date", *days.drop("ticker", "report_date").columns]
     history = F.sort_array(F.collect_list(F.struct(*fields)))
-    histories = days.repartition("ticker").groupBy("ticker").agg(history.alias("history"))
+    histories = days.groupBy("ticker").agg(history.alias("history"))
 
     def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

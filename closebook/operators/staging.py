@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebook.functions.dates import days_through, parse_day, utc_day
+from closebook.functions.dates import computed_once, days_through, parse_day, utc_day
 from closebook.functions.prices import round_price
 from closebook.intervals import Interval
 from closebook.schemas import PRICE_FIELDS, STAGED_BARS
@@ -15,7 +17,7 @@ def with_day(raw: DataFrame) -> DataFrame:
     """Add `report_date`, null where `date` is not a real day, unless the rows already carry it."""
     if "report_date" in raw.columns:
         return raw
-    return raw.withColumn("report_date", parse_day(F.col("date")))
+    return raw.withColumn("report_date", computed_once(parse_day(F.col("date"))))
 
 
 def dated(raw: DataFrame) -> DataFrame:
@@ -30,12 +32,12 @@ def undated(raw: DataFrame) -> DataFrame:
     return rows.withColumn("reason", reason)
 
 
-def stage(raw: DataFrame, interval: Interval | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+def stage(raw: DataFrame, interval: Interval | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """Type, round and rename the dated bars of an interval, or of all time. Repeats stay."""
     rows = dated(raw)
     if interval is not None:
         rows = rows.where(interval.holds(F.col("report_date")))
-    prices = {f"{name}_price": round_price(F.col(name)) for name in PRICE_FIELDS}
+    prices = {f"{name}_price": round_price(name) for name in PRICE_FIELDS}
     return rows.withColumns(prices).select(*STAGED_BARS.names, *keep)
 
 

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
 def with_trailing_sums(
-    rows: DataFrame, order: WindowSpec, values: Mapping[str, Column], widths: Iterable[int]
+    rows: DataFrame, order: WindowSpec, values: Mapping[str, Column], widths: Sequence[int]
 ) -> DataFrame:
     """Sum each of `values` over up to `width` rows before the current one, for every width.
 
@@ -23,8 +23,8 @@ def with_trailing_sums(
     running["rows"] = F.count("*").over(before)
     rows = rows.withColumns({f"running_{name}": total for name, total in running.items()})
 
-    sums = {}
-    for name in running:
+    sums = {f"rows_{width}": F.expr(f"least(running_rows, {width})") for width in widths}
+    for name in values:
         total = F.col(f"running_{name}")
         for width in widths:
             sums[f"{name}_{width}"] = total - F.lag(total, width, 0).over(order)

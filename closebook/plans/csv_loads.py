@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from closebook.operators.csv_batches import file_bars, rejected_files
 from closebook.operators.loads import survivors
-from closebook.plans.warehouse import Warehouse
 from closebook.schemas import RAW_BARS
 from closebook.sources.changes import replace_keys
 from closebook.sources.inputs import read_input
+from closebook.sources.warehouse import Warehouse
 
 
 def screen_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
@@ -20,23 +20,26 @@ def screen_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
 
 
 def load_csv_batches(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
-    """Load CSV files into the snapshots of their names and return all snapshots.
+    """Load CSV files as batches under their names and return all stored batches.
 
     The last sound file of a name replaces that batch, even if it has no lines. Other batches stay.
     """
     warehouse = Warehouse(spark, root)
     sound = screen_files(warehouse, read_input(spark, data_dir, "csv_batches"))
     newest = sound.groupBy("file_name").agg(F.max("file_id").alias("file_id"))
-    newest = newest.select("file_id", F.regexp_replace("file_name", r"\.csv\z", "").alias("batch_name"))
+    name = F.regexp_replace("file_name", r"\.csv\z", "")
+    newest = newest.select("file_id", name.alias("batch_name"))
     bars = file_bars(sound.join(newest, "file_id"), "batch_name")
-    return replace_keys(warehouse.snapshots, newest.select("batch_name"), bars).read()
+    return replace_keys(warehouse.batches, newest.select("batch_name"), bars).read()
 
 
-def restore_from_archive(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
+def restore_from_archive(
+    spark: SparkSession, data_dir: str, *, root: str | None = None
+) -> DataFrame:
     """Rebuild lost raw history by replaying the sound CSV files as range loads, oldest first."""
     warehouse = Warehouse(spark, root)
     sound = screen_files(warehouse, read_input(spark, data_dir, "csv_batches"))
     loads = sound.withColumnRenamed("file_id", "load_id")
     history = survivors(file_bars(loads, "load_id", "symbol"), loads, symbol_column="symbol")
     restored = history.select(F.col("load_id").alias("file_id"), *RAW_BARS.names)
-    return warehouse.monthly("restored_raw", "date").replace(restored).read()
+    return warehouse.table("restored_raw").replace(restored).read()

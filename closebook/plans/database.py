@@ -12,13 +12,12 @@ from pyspark.sql import functions as F
 from closebook.defaults import RUN_DATE
 from closebook.functions.prices import is_finite
 from closebook.intervals import Interval
-from closebook.operators.closing import compute_metrics
-from closebook.operators.staging import stage
-from closebook.plans.warehouse import Warehouse
+from closebook.plans.transform import closing_metrics
 from closebook.schemas import CLOSING_METRICS, NUMBER_FIELDS, RAW_BARS, TEXT_WIDTHS
 from closebook.session import run_together
 from closebook.sources.database import Database
 from closebook.sources.inputs import read_input
+from closebook.sources.warehouse import Warehouse
 
 
 def database_bulk_load(
@@ -42,7 +41,7 @@ def database_bulk_load(
     finite = {name: F.when(is_finite(F.col(name)), F.col(name)) for name in NUMBER_FIELDS}
     rows = raw.where(~too_long).withColumns(finite)
 
-    # Spark sends null text as a CLOB, which Derby refuses for VARCHAR; an omitted column is null too.
+    # Spark sends null text as a CLOB, which Derby refuses for VARCHAR. An omitted column is null.
     parts = [rows.where("date IS NOT NULL"), rows.where("date IS NULL").drop("date")]
     shares = [n / database.connections for n in range(1, database.connections)]
     _, _, cuts = run_together(
@@ -61,11 +60,12 @@ def database_report_read(
     interval: Interval = Interval(RUN_DATE.replace(day=1), RUN_DATE),
     database: Database | None = None,
     table: str = "closing_metrics",
+    root: str | None = None,
 ) -> DataFrame:
     """Replace the mart in a database and fetch one interval of it."""
     database = database or Database.of_session(spark)
-    raw = read_input(spark, data_dir, "raw_bars")
-    longest_ticker = raw.agg(F.max(F.octet_length("ticker"))).first()[0] or 0
+    mart = closing_metrics(spark, data_dir, root=root)
+    longest_ticker = mart.agg(F.max(F.octet_length("ticker"))).first()[0] or 0
     widths = {"ticker": max(longest_ticker, TEXT_WIDTHS["ticker"])}
-    database.replace_table(table, [compute_metrics(stage(raw))], widths)
+    database.replace_table(table, [mart], widths)
     return database.read_interval(spark, table, "report_date", interval).to(CLOSING_METRICS)

@@ -9,15 +9,17 @@ from pyspark.sql import functions as F
 
 from closebook.intervals import Interval
 from closebook.operators.feed import as_raw_bars
-from closebook.operators.loads import before_any_load, replay
+from closebook.operators.loads import replay
 from closebook.operators.staging import dated, with_day
-from closebook.plans.extract import open_raw_history, read_watched_symbols
+from closebook.operators.weeks import repeated_days
+from closebook.plans.extract import initial_history
 from closebook.plans.transform import quarantine_undated
-from closebook.plans.warehouse import Warehouse
 from closebook.schemas import NUMBER_FIELDS, RAW_BARS
-from closebook.session import run_together
+from closebook.session import materialize, run_together
 from closebook.sources.changes import delete_interval
 from closebook.sources.inputs import read_input
+from closebook.sources.warehouse import Warehouse
+from closebook.sources.watchlists import Symbols, chosen_symbols
 
 _DAY_KEY = ["ticker", "report_date"]
 
@@ -40,21 +42,19 @@ def purge_date_range(
     data_dir: str,
     *,
     interval: Interval = Interval(date(2024, 1, 31), date(2024, 3, 1)),
-    symbols: DataFrame | None = None,
+    symbols: Symbols | None = None,
     root: str | None = None,
 ) -> DataFrame:
-    """Delete an interval of `symbols`, by default the watched ones, and return what is left."""
-    history = open_raw_history(Warehouse(spark, root), data_dir)
-    if symbols is None:
-        symbols = read_watched_symbols(spark, data_dir)
-    delete_interval(history, "date", interval, symbols=symbols)
+    """Delete an interval of the chosen symbols from raw history and return what is left."""
+    history = Warehouse(spark, root).raw.create(initial_history(spark, data_dir))
+    delete_interval(history, "date", interval, symbols=chosen_symbols(spark, data_dir, symbols))
     return history.read().select(*RAW_BARS.names)
 
 
 def merge_bars(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """One bar per ticker and day out of two sets of dated bars, and the `action` that led to it.
 
-    The highest `load_id` wins, a null one losing to all, so merging the same bars again is harmless.
+    The highest `load_id` wins, a null one losing to all, so a repeated merge changes no bar.
     """
     columns = [*_DAY_KEY, *NUMBER_FIELDS, "load_id"]
     both = stored.select(*columns, F.lit(True).alias("stored")).unionByName(
@@ -76,8 +76,8 @@ def upsert_latest_bars(spark: SparkSession, data_dir: str, *, root: str | None =
     The first run starts that history from `raw_bars`; later runs merge into the stored table.
     """
     warehouse = Warehouse(spark, root)
-    table = warehouse.monthly("merged_history", "report_date")
-    raw = with_day(before_any_load(read_input(spark, data_dir, "raw_bars")))
+    table = warehouse.table("merged_history")
+    raw = with_day(initial_history(spark, data_dir))
     feed = as_raw_bars(read_input(spark, data_dir, "vendor_bars"))
     stored = table.read() if table.exists() else dated(raw)
     run_together(
@@ -88,35 +88,44 @@ def upsert_latest_bars(spark: SparkSession, data_dir: str, *, root: str | None =
     return table.read()
 
 
-def compact_raw_history(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
+def compact_bars(bars: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One bar per ticker and day with its `copies` and `variants`, and the variants that lose.
+
+    Days stored more than once are found first, on the keys alone, so only they are compared.
+    """
+    repeated = repeated_days(bars)
+    variants = bars.join(repeated, _DAY_KEY, "left_semi").groupBy(*_DAY_KEY, *NUMBER_FIELDS)
+    variants = materialize(variants.agg(F.count("*").alias("copies")))
+    bar = F.struct(*_PRECEDENCE)
+    decided = variants.groupBy(*_DAY_KEY).agg(
+        F.max(bar).alias("winner"), F.sum("copies").alias("copies"), F.count("*").alias("variants")
+    )
+
+    single = bars.join(repeated, _DAY_KEY, "left_anti")
+    kept = single.selectExpr(*_DAY_KEY, *NUMBER_FIELDS, "1L AS copies", "1L AS variants").union(
+        decided.select(*_DAY_KEY, *_winning_numbers(), "copies", "variants")
+    )
+    rivals = variants.join(decided.select(*_DAY_KEY, "winner"), _DAY_KEY)
+    return kept, rivals.where(bar != F.col("winner")).drop("winner")
+
+
+def compact_raw_history(
+    spark: SparkSession, data_dir: str, *, root: str | None = None
+) -> DataFrame:
     """Rewrite history with one bar per ticker and day, counting its copies and variants.
 
     Variants that lose and rows without a day are quarantined.
     """
     warehouse = Warehouse(spark, root)
     raw = read_input(spark, data_dir, "raw_bars")
-    days = _variants(dated(raw)).groupBy(*_DAY_KEY)
-    days = days.agg(
-        F.max(F.struct(*_PRECEDENCE)).alias("winner"),
-        F.sum("copies").alias("copies"),
-        F.count("*").alias("variants"),
-    )
-    table = warehouse.monthly("compacted_history", "report_date")
-    table.replace(days.select(*_DAY_KEY, *_winning_numbers(), "copies", "variants"))
-
-    bar = F.struct(*_PRECEDENCE)
-    contested = table.read().where("variants > 1").select(*_DAY_KEY, bar.alias("winner"))
-    losers = _variants(dated(raw).join(contested, _DAY_KEY).where(bar != F.col("winner")))
-    run_together(
+    kept, losers = compact_bars(dated(raw))
+    compacted, _, _ = run_together(
         spark,
+        lambda: warehouse.table("compacted_history").replace(kept),
         lambda: warehouse.quarantine("losing_variants").replace(losers),
         lambda: quarantine_undated(warehouse, raw),
     )
-    return table.read()
-
-
-def _variants(bars: DataFrame) -> DataFrame:
-    return bars.groupBy(*_DAY_KEY, *NUMBER_FIELDS).agg(F.count("*").alias("copies"))
+    return compacted.read()
 
 
 def _winning_numbers() -> list[Column]:

@@ -9,13 +9,18 @@ from pyspark.sql import functions as F
 
 from closebook.functions import day_sets
 from closebook.functions.prices import from_cents, to_cents
-from closebook.operators.closing import METRIC_KEY, compute_metrics, exact_metrics
+from closebook.operators.closing import changed_days, compute_metrics
+from closebook.operators.crowding import Crowding
 from closebook.operators.daily import feed_closes
-from closebook.operators.feed import of_symbols, with_bar_day
+from closebook.operators.feed import as_raw_bars, of_symbols, with_bar_day
 from closebook.operators.loads import covered_days, replay
 from closebook.operators.staging import dated, stage
-from closebook.plans.warehouse import Warehouse
+from closebook.operators.weeks import pack_weeks, unpack_weeks
 from closebook.sources.inputs import read_input
+from closebook.sources.warehouse import Warehouse
+
+# Stands for a day that is there but has no readable close; it is less than any price in cents.
+_NO_CLOSE = -(10**18)
 
 
 def point_in_time_metrics(
@@ -24,40 +29,25 @@ def point_in_time_metrics(
     *,
     moment: datetime = datetime(2024, 7, 5, tzinfo=timezone.utc),
 ) -> DataFrame:
-    """The mart as it stood at a past moment, from the loads that had landed before it."""
-    landed = read_input(spark, data_dir, "feed_loads").where(F.col("landed_at") < moment)
-    raw = read_input(spark, data_dir, "raw_bars")
-    return compute_metrics(stage(replay(raw, landed, read_input(spark, data_dir, "vendor_bars"))))
-
+    """The mart as it stood at a past moment, from the loads that had landed before it.
 
-def changed_days(before: DataFrame, after: DataFrame) -> DataFrame:
-    """`ticker, report_date, change_type` where two results of `exact_metrics` differ.
-
-    Means are compared as fractions, so float noise neither makes up a change nor hides one.
+    A `moment` without a time zone is taken as UTC.
     """
-    means = F.struct("short_total", "short_count", "long_total", "long_count")
-    old = before.select(F.struct(*METRIC_KEY).alias("key"), means.alias("old"))
-    new = after.select(F.struct(*METRIC_KEY).alias("key"), means.alias("new"))
-    same_means = " AND ".join(
-        f"old.{side}_total * new.{side}_count = new.{side}_total * old.{side}_count"
-        f" AND (old.{side}_count = 0) = (new.{side}_count = 0)"
-        for side in ("short", "long")
-    )
-    days = old.join(new, "key", "full").groupBy("key.ticker", "key.report_date")
-    change = (
-        F.when(F.count("old") == 0, "insert")
-        .when(F.count("new") == 0, "delete")
-        .when(F.count_if(F.expr(same_means)) < F.count("*"), "update")
-    )
-    return days.agg(change.alias("change_type")).where("change_type IS NOT NULL")
+    moment = moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
+    landed = read_input(spark, data_dir, "feed_loads").where(F.col("landed_at") < moment)
+    raw, feed = read_input(spark, data_dir, "raw_bars"), read_input(spark, data_dir, "vendor_bars")
+    return compute_metrics(stage(replay(raw, landed, feed)), Crowding.of(raw, as_raw_bars(feed)))
 
 
 def mart_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart days that pending loads add, remove or restate, shifted means included."""
     loads = read_input(spark, data_dir, "feed_loads")
-    raw = of_symbols(read_input(spark, data_dir, "raw_bars"), loads.select("symbol").distinct())
-    replayed = replay(raw, loads, read_input(spark, data_dir, "vendor_bars"))
-    return changed_days(exact_metrics(stage(raw)), exact_metrics(stage(replayed)))
+    raw, feed = read_input(spark, data_dir, "raw_bars"), read_input(spark, data_dir, "vendor_bars")
+    crowding = Crowding.of(raw, as_raw_bars(feed))
+    affected = of_symbols(raw, loads.select("symbol").distinct())
+    before = compute_metrics(stage(affected), crowding)
+    after = compute_metrics(stage(replay(affected, loads, feed)), crowding)
+    return changed_days(before, after)
 
 
 def close_versions(feed: DataFrame) -> DataFrame:
@@ -84,7 +74,9 @@ def close_versions(feed: DataFrame) -> DataFrame:
     )
 
 
-def bar_revision_history(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
+def bar_revision_history(
+    spark: SparkSession, data_dir: str, *, root: str | None = None
+) -> DataFrame:
     """Store and return every version of each close, with the loads between which it held."""
     versions = close_versions(read_input(spark, data_dir, "vendor_bars"))
     return Warehouse(spark, root).table("close_versions").replace(versions).read()
@@ -92,23 +84,22 @@ def bar_revision_history(spark: SparkSession, data_dir: str, *, root: str | None
 
 def load_effects(raw: DataFrame, loads: DataFrame, feed: DataFrame) -> DataFrame:
     """Count the days that each load, taken alone, would add, drop, change or leave as they are."""
-    day = F.col("report_date")
-    close = F.max(to_cents(F.col("close")))
-    stored = dated(raw).groupBy(F.col("ticker").alias("symbol"), day)
-    stored = stored.agg(close.alias("stored_cents"), F.lit(True).alias("is_stored"))
-
-    delivered = with_bar_day(feed).join(loads, ["load_id", "symbol"])
+    cents = F.coalesce(to_cents("close"), F.lit(_NO_CLOSE))
+    stored = dated(raw).withColumns({"symbol": F.col("ticker"), "cents": cents})
+    delivered = with_bar_day(feed).join(loads, ["load_id", "symbol"]).withColumn("cents", cents)
     delivered = delivered.where("report_date BETWEEN start_date AND end_date")
-    delivered = delivered.groupBy("load_id", "symbol", day).agg(close.alias("cents"))
-    compared = delivered.join(stored, ["symbol", "report_date"], "left").groupBy("load_id")
+
+    weeks = pack_weeks(delivered, ["load_id", "symbol"], new="max(cents)")
+    weeks = weeks.join(pack_weeks(stored, ["symbol"], old="max(cents)"), ["symbol", "week"], "left")
+    compared = unpack_weeks(weeks, ["load_id"], "new", "old").groupBy("load_id")
     compared = compared.agg(
-        F.expr("count_if(is_stored IS NULL) AS days_added"),
-        F.expr("count_if(is_stored AND NOT cents <=> stored_cents) AS days_changed"),
-        F.expr("count_if(is_stored AND cents <=> stored_cents) AS days_same"),
+        F.expr("count_if(old IS NULL) AS days_added"),
+        F.expr("count_if(new != old) AS days_changed"),
+        F.expr("count_if(new = old) AS days_same"),
     )
 
     effects = loads.join(compared, "load_id", "left")
-    effects = effects.join(_stored_days_in_range(raw, loads), "load_id", "left").fillna(0)
+    effects = effects.join(_stored_days_in_range(stored, loads), "load_id", "left").fillna(0)
     return effects.selectExpr(
         "load_id",
         "symbol",
@@ -128,10 +119,10 @@ def preview_load_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _stored_days_in_range(raw: DataFrame, loads: DataFrame) -> DataFrame:
+def _stored_days_in_range(stored: DataFrame, loads: DataFrame) -> DataFrame:
     """`load_id, stored_days`, counted on sets of days so no load is paired with single bars."""
     day = F.col("report_date")
-    blocks = dated(raw).groupBy(F.col("ticker").alias("symbol"), day_sets.block_of(day).alias("block"))
-    stored = blocks.agg(F.bit_or(day_sets.only(day)).alias("stored"))
-    overlaps = covered_days(loads).join(stored, ["symbol", "block"])
-    return overlaps.groupBy("load_id").agg(F.expr("sum(bit_count(days & stored)) AS stored_days"))
+    blocks = stored.groupBy("symbol", day_sets.block_of(day).alias("block"))
+    held = blocks.agg(day_sets.collect(day).alias("held"))
+    overlaps = covered_days(loads).join(held, ["symbol", "block"])
+    return overlaps.groupBy("load_id").agg(F.expr("sum(bit_count(days & held)) AS stored_days"))

@@ -9,14 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.functions.symbols import source_name
-from closebook.operators.feed import fetch_history
-from closebook.operators.staging import stage
-from closebook.plans.extract import open_raw_history, read_watched_symbols
-from closebook.plans.transform import rebuild_mart, rebuild_symbols
-from closebook.plans.warehouse import Warehouse
+from closebook.operators.closing import metrics_of_raw
+from closebook.operators.deliveries import fetch_history
+from closebook.plans.extract import initial_history
+from closebook.plans.transform import rebuild_symbols, replace_mart
 from closebook.schemas import RAW_BARS
 from closebook.session import materialize, run_together
 from closebook.sources.inputs import read_input
+from closebook.sources.warehouse import Warehouse
+from closebook.sources.watchlists import chosen_symbols
 
 
 class SymbolSources:
@@ -57,7 +58,9 @@ class SymbolSources:
         return named.agg(F.min("symbol").alias("symbol"))
 
 
-def union_symbol_sources(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
+def union_symbol_sources(
+    spark: SparkSession, data_dir: str, *, root: str | None = None
+) -> DataFrame:
     """Combine the watched symbols' raw sources into one table; report symbols that have none."""
     warehouse = Warehouse(spark, root)
     sources = SymbolSources(warehouse)
@@ -84,7 +87,7 @@ def onboard(warehouse: Warehouse, feed: DataFrame, watched: DataFrame) -> DataFr
     without_bars = new_symbols.join(delivered, "symbol", "left_anti")
     run_together(
         warehouse.spark,
-        lambda: rebuild_symbols(warehouse, stage(bars), new_symbols),
+        lambda: rebuild_symbols(warehouse, bars, new_symbols),
         lambda: warehouse.quarantine("symbols_without_bars").replace(without_bars),
     )
     warehouse.raw.append(bars)
@@ -94,10 +97,10 @@ def onboard(warehouse: Warehouse, feed: DataFrame, watched: DataFrame) -> DataFr
 def onboard_symbols(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """Add newly watched symbols to history and the mart; return the mart, marking their rows."""
     warehouse = Warehouse(spark, root)
-    history = open_raw_history(warehouse, data_dir)
+    history = warehouse.raw.create(initial_history(spark, data_dir))
     if not warehouse.mart.exists():
-        rebuild_mart(warehouse, stage(history.read()))
+        replace_mart(warehouse, metrics_of_raw(history.read()))
     feed = read_input(spark, data_dir, "vendor_bars")
-    new_symbols = onboard(warehouse, feed, read_watched_symbols(spark, data_dir))
+    new_symbols = onboard(warehouse, feed, chosen_symbols(spark, data_dir))
     marks = new_symbols.selectExpr("symbol AS ticker", "true AS is_new")
     return warehouse.mart.read().join(marks, "ticker", "left").fillna({"is_new": False})

@@ -9,11 +9,12 @@ from closebook.functions.dates import zoned_instant
 from closebook.functions.prices import is_finite
 from closebook.operators.daily import close_price, history_order, read_daily_closes, with_exchange
 from closebook.operators.feed import with_bar_day
-from closebook.operators.staging import with_day
-from closebook.plans.warehouse import Warehouse
+from closebook.operators.staging import dated, with_day
+from closebook.operators.weeks import repeated_days
 from closebook.schemas import NUMBER_FIELDS, RAW_BARS
 from closebook.sources.inputs import read_input
 from closebook.sources.layouts import ByFlag
+from closebook.sources.warehouse import Warehouse
 
 RULES = ("bad_date", "missing_number", "bad_sign", "bad_range", "repeated_day")
 
@@ -32,10 +33,9 @@ def single_bar_faults() -> dict[str, Column]:
 def with_broken_rules(raw: DataFrame) -> DataFrame:
     """Add a flag for each of `RULES`, and `quarantined` for rows that break any."""
     rows = with_day(raw)
-    day = ["ticker", "report_date"]
-    repeated = rows.groupBy(*day).agg(F.expr("count(*) > 1 AS is_repeated")).where("is_repeated")
+    repeated = repeated_days(dated(rows)).withColumn("is_repeated", F.lit(True))
     flags = {**single_bar_faults(), "repeated_day": F.isnotnull("is_repeated")}
-    checked = rows.join(repeated, day, "left").withColumns(flags)
+    checked = rows.join(repeated, ["ticker", "report_date"], "left").withColumns(flags)
     return checked.select(*RAW_BARS.names, *RULES, F.greatest(*RULES).alias("quarantined"))
 
 
@@ -46,7 +46,7 @@ def validate_raw_bars(spark: SparkSession, data_dir: str, *, root: str | None =
     """
     checked = with_broken_rules(read_input(spark, data_dir, "raw_bars"))
     table = Warehouse(spark, root).table("checked_bars", layout=ByFlag("quarantined"))
-    stored = table.replace(checked, clustered=True).read()
+    stored = table.replace(checked).read()
     return stored.groupBy("ticker").agg(
         F.count("*").alias("total_rows"),
         *(F.count_if(rule).alias(rule) for rule in RULES),

@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from closebook.defaults import REPORT_INTERVAL, RUN_DATE
+from closebook.functions import day_sets
 from closebook.functions.dates import parse_exact_day
 from closebook.intervals import Interval
 from closebook.operators.daily import close_price, daily_closes, with_exchange
 from closebook.operators.staging import dated, scheduled_days, with_day
-from closebook.plans.extract import read_watched_symbols
+from closebook.operators.weeks import day_copies
 from closebook.schemas import PRICE
 from closebook.sources.inputs import read_input
+from closebook.sources.watchlists import chosen_symbols
 
 _READABLE_NUMBER = r"^-?[0-9]+(\.[0-9]+)?\z"
 _FRACTION_OF_A_CENT = r"\.[0-9]{2}0*[1-9]"
@@ -27,28 +29,22 @@ def session_lists(calendar: DataFrame) -> DataFrame:
 
 def session_gaps(raw: DataFrame, listings: DataFrame, calendar: DataFrame) -> DataFrame:
     """Runs of consecutive sessions that are missing between a ticker's first and last day."""
-    # A set of days is built before the shuffle and can be no larger than the calendar.
-    histories = with_day(raw).groupBy("ticker").agg(F.collect_set("report_date").alias("days"))
-    listed = with_exchange(histories, listings).join(session_lists(calendar), "exchange_code")
-    absent = listed.selectExpr(
-        "ticker",
+    session = F.col("session_date")
+    in_order = Window.orderBy(session)
+    sessions = calendar.select(
         "exchange_code",
-        "array_min(days) AS first_day",
-        "array_max(days) AS last_day",
-        "array_except(sessions, days) AS absent",
-    )
-    in_order = Window.orderBy("session_date")
-    session_no = F.dense_rank().over(in_order.partitionBy("exchange_code"))
-    missing = (
-        absent.withColumn("session_date", F.explode("absent"))
-        .where("session_date BETWEEN first_day AND last_day")
-        .join(calendar.withColumn("session_no", session_no), ["exchange_code", "session_date"])
+        session,
+        day_sets.block_of(session).alias("block"),
+        F.row_number().over(in_order.partitionBy("exchange_code")).alias("session_no"),
     )
+    absent = with_exchange(_absent_days(raw), listings).join(sessions, ["exchange_code", "block"])
+    missing = absent.where(day_sets.contains(F.col("days"), session))
+
     gap = F.col("session_no") - F.row_number().over(in_order.partitionBy("ticker"))
     gaps = missing.withColumn("gap", gap).groupBy("ticker", "gap")
     return gaps.agg(
-        F.min("session_date").alias("first_missing"),
-        F.max("session_date").alias("last_missing"),
+        F.min(session).alias("first_missing"),
+        F.max(session).alias("last_missing"),
         F.count("*").alias("session_count"),
     ).drop("gap")
 
@@ -64,8 +60,8 @@ def missing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staging_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each day of raw history: did the scheduled runs stage it never, once or repeatedly?"""
-    per_day = dated(read_input(spark, data_dir, "raw_bars")).groupBy("report_date")
-    days = per_day.agg(F.count("*").alias("raw_rows"), F.count_distinct("ticker").alias("tickers"))
+    per_day = day_copies(dated(read_input(spark, data_dir, "raw_bars"))).groupBy("report_date")
+    days = per_day.agg(F.sum("copies").alias("raw_rows"), F.count("*").alias("tickers"))
     runs = scheduled_days(read_input(spark, data_dir, "build_runs")).groupBy("report_date")
     covered = days.join(runs.agg(F.count("*").alias("run_count")), "report_date", "left")
     return covered.fillna({"run_count": 0}).selectExpr(
@@ -86,7 +82,7 @@ def symbol_freshness(spark: SparkSession, data_dir: str, *, run_date: date = RUN
     calendar = read_input(spark, data_dir, "trading_calendar")
     past_sessions = session_lists(calendar.where(F.col("session_date") < run_date))
     symbols = (
-        read_watched_symbols(spark, data_dir)
+        chosen_symbols(spark, data_dir)
         .join(last_days, "symbol", "left")
         .join(read_input(spark, data_dir, "listings"), "symbol", "left")
         .join(past_sessions, "exchange_code", "left")
@@ -135,3 +131,18 @@ def reconcile_report(
     """List the report's missing, extra, repeated, unreadable and outdated closes."""
     report = read_input(spark, data_dir, "report_sheet")
     return report_problems(report, read_input(spark, data_dir, "raw_bars"), interval)
+
+
+def _absent_days(raw: DataFrame) -> DataFrame:
+    """`ticker, block, days`: the sets of calendar days within each history that have no row."""
+    day, block, held = F.col("report_date"), F.col("block"), F.col("held")
+    blocks = dated(raw).groupBy("ticker", day_sets.block_of(day).alias("block"))
+    stored = blocks.agg(day_sets.collect(day).alias("held"))
+    spans = stored.groupBy("ticker").agg(
+        F.min(day_sets.earliest(held, block)).alias("first_day"),
+        F.max(day_sets.latest(held, block)).alias("last_day"),
+    )
+    first, last = F.col("first_day"), F.col("last_day")
+    spanned = spans.withColumn("block", F.explode(day_sets.blocks_through(first, last)))
+    absent = day_sets.without(day_sets.range_in_block(first, last, block), held).alias("days")
+    return spanned.join(stored, ["ticker", "block"], "left").select("ticker", block, absent)

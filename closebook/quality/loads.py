@@ -11,8 +11,8 @@ from closebook.functions.symbols import batch_name
 from closebook.operators.csv_batches import bad_lines, file_verdicts
 from closebook.operators.feed import with_bar_day
 from closebook.operators.loads import live_days
-from closebook.plans.warehouse import Warehouse
 from closebook.sources.inputs import read_input
+from closebook.sources.warehouse import Warehouse
 
 
 def validate_csv_batches(
@@ -87,7 +87,7 @@ def _bar_counts(loads: DataFrame, feed: DataFrame) -> DataFrame:
     blocks = bars.groupBy("load_id", "symbol", day_sets.block_of(day)).agg(
         F.count("*").alias("bar_rows"),
         F.count(day).alias("dated_rows"),
-        F.coalesce(F.bit_count(F.bit_or(day_sets.only(day))), F.lit(0)).alias("distinct_days"),
+        F.coalesce(F.bit_count(day_sets.collect(day)), F.lit(0)).alias("distinct_days"),
         F.expr("count_if(report_date < start_date OR report_date >= end_date) AS outside_rows"),
     )
     counts = ("bar_rows", "dated_rows", "distinct_days", "outside_rows")

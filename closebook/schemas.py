@@ -70,7 +70,9 @@ CSV_BATCHES = record(
 )
 WATCHLISTS = record(list_id=LONG, symbol=TEXT)
 LISTINGS = record(symbol=TEXT, exchange_code=TEXT, delisted_on=DAY)
-TRADING_CALENDAR = record(exchange_code=TEXT, session_date=DAY, closes_at=WALL_CLOCK, time_zone=TEXT)
+TRADING_CALENDAR = record(
+    exchange_code=TEXT, session_date=DAY, closes_at=WALL_CLOCK, time_zone=TEXT
+)
 BUILD_RUNS = record(run_id=LONG, interval_start=INSTANT, interval_end=INSTANT)
 
 INPUTS = {

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 from typing import TypeVar
@@ -19,13 +19,23 @@ log = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # Recording a Python call site for every column expression triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs share most of their stages, so generated code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start or reuse a session. Results do not depend on its time zone or ANSI mode."""
-    builder = SparkSession.builder.appName("closebook").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("closebook")
     if master:
         builder = builder.master(master)
-    return builder.config(map=settings or {}).getOrCreate()
+    return builder.config(map={**_SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -56,12 +66,23 @@ def work_folder(spark: SparkSession) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, where they survive the loss of any executor."""
-    context = rows.sparkSession.sparkContext
-    folder = shared_folder(rows.sparkSession)
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return rows.checkpoint()
+    """Compute `rows` once into the shared folder, where they survive the loss of any executor.
+
+    Unlike a checkpoint, Parquet files tell Spark their real size, so it broadcasts them only if
+    they really are small.
+    """
+    spark = rows.sparkSession
+    folder = work_folder(spark)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by `keys` into all shuffle partitions, for rows that are few bytes but much work.
+
+    Adaptive execution goes by bytes and would merge such partitions into a few long tasks.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

@@ -16,6 +16,7 @@ from closebook.schemas import BATCH_BARS, DAY, LONG, RAW_BARS, TEXT, record
 from closebook.session import fresh_name
 from closebook.sources.changes import replace_keys
 from closebook.sources.csv_files import csv_reader, csv_writer
+from closebook.sources.layouts import ByHash
 from closebook.sources.table import Table
 
 _CATALOG = record(batch_name=TEXT, symbol=TEXT, start_date=DAY, end_date=DAY, run=TEXT, shelf=LONG)
@@ -23,13 +24,13 @@ _SHELVED_BARS = record(RAW_BARS, run=TEXT, shelf=LONG)
 
 
 class BatchArchive:
-    """Named CSV batches under `root`. More `symbol_buckets` make shelves smaller."""
+    """Named CSV batches under `root`. More `buckets` make shelves smaller."""
 
-    def __init__(self, spark: SparkSession, root: str, symbol_buckets: int) -> None:
+    def __init__(self, spark: SparkSession, root: str, buckets: int) -> None:
         self.spark = spark
         self.catalog = Table(spark, f"{root}/catalog", _CATALOG)
         self._files = f"{root}/files"
-        self._symbol_buckets = symbol_buckets
+        self._buckets = buckets
 
     def store(self, batches: DataFrame, bars: DataFrame, on: list[str]) -> DataFrame:
         """Archive batches in place of earlier ones of the same names; return them as read back.
@@ -40,12 +41,13 @@ class BatchArchive:
         run = fresh_name()
         # A symbol has at most one batch per pair of dates, so the calendar bounds this window.
         nth_of_symbol = F.row_number().over(Window.partitionBy("symbol").orderBy("batch_name"))
-        bucket = F.pmod(F.hash("symbol"), F.lit(self._symbol_buckets))
-        shelf = (nth_of_symbol.cast("long") - 1) * self._symbol_buckets + bucket
+        bucket = ByHash("batch_name", self._buckets).partition(batches)
+        shelf = (nth_of_symbol.cast("long") - 1) * self._buckets + bucket
         entries = batches.withColumns({"run": F.lit(run), "shelf": shelf})
 
-        shelves = entries.withColumn("ticker", F.col("symbol")).select(*on, "shelf")
-        lines = bars.join(shelves, on).select(*RAW_BARS.names, "shelf").hint("rebalance", "shelf")
+        shelves = entries.withColumn("ticker", F.col("symbol")).select(*on, "batch_name", "shelf")
+        lines = bars.join(shelves, on).hint("rebalance", self._buckets, "batch_name")
+        lines = lines.select(*RAW_BARS.names, "shelf")
         lines = lines.sortWithinPartitions("shelf", "ticker", "date")
         csv_writer(lines).partitionBy("shelf").save(f"{self._files}/run={run}")
 

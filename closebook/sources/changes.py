@@ -5,35 +5,47 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from closebook.functions.dates import computed_once
 from closebook.intervals import Interval
 from closebook.sources.layouts import ByMonth, day_in
 from closebook.sources.table import Table
 
 
+def outside_interval(
+    rows: DataFrame, date_column: str, interval: Interval, symbols: DataFrame | None = None
+) -> DataFrame:
+    """What a delete of an interval, of all tickers or of `symbols`, leaves of `rows`.
+
+    Rows without a valid date always stay.
+    """
+    with_day = rows.withColumn("parsed_day", computed_once(day_in(rows, date_column)))
+    inside = F.coalesce(interval.holds(F.col("parsed_day")), F.lit(False))
+    if symbols is None:
+        return with_day.where(~inside).drop("parsed_day")
+    deleted = F.expr("ticker = symbol") & inside
+    return with_day.join(symbols, deleted, "left_anti").drop("parsed_day")
+
+
 def replace_interval(
     table: Table,
     date_column: str,
     interval: Interval,
-    rows: DataFrame | None,
+    rows: DataFrame,
     *,
     symbols: DataFrame | None = None,
+    initial: DataFrame | None = None,
     mark: int | None = None,
     clustered: bool = False,
 ) -> Table:
     """Delete an interval, of all tickers or of `symbols`, and append `rows`.
 
     This is not an upsert: a day that `rows` lacks disappears, and `rows` are appended as they are,
-    even outside the interval. Stored rows without a valid date always stay.
+    even outside the interval. A table that does not exist yet is taken to hold `initial`.
     """
-    by_this_column = isinstance(table.layout, ByMonth) and table.layout.column == date_column
-    months = ByMonth.covering(interval) if by_this_column else None
-    stored = table.read(months)
-    inside = F.coalesce(interval.holds(day_in(stored, date_column)), F.lit(False))
-    if symbols is None:
-        kept = stored.where(~inside)
-    else:
-        kept = stored.join(symbols, (F.col("ticker") == F.col("symbol")) & inside, "left_anti")
-    result = kept if rows is None else kept.unionByName(rows.select(*kept.columns))
+    months = _months_of(table, date_column, interval)
+    stored = table.read(months) if initial is None or table.exists() else initial
+    kept = outside_interval(stored, date_column, interval, symbols)
+    result = kept.unionByName(rows.select(*kept.columns))
     return table.replace(result, months, mark=mark, clustered=clustered)
 
 
@@ -41,7 +53,9 @@ def delete_interval(
     table: Table, date_column: str, interval: Interval, *, symbols: DataFrame | None = None
 ) -> Table:
     """Delete an interval, of all tickers or of `symbols`."""
-    return replace_interval(table, date_column, interval, None, symbols=symbols, clustered=True)
+    months = _months_of(table, date_column, interval)
+    kept = outside_interval(table.read(months), date_column, interval, symbols)
+    return table.replace(kept, months, clustered=True)
 
 
 def replace_keys(
@@ -70,3 +84,8 @@ def append_unseen(table: Table, rows: DataFrame, *, mark: int | None = None) ->
         same = [unseen[name].eqNullSafe(stored[name]) for name in rows.columns]
         unseen = unseen.join(stored, same, "left_anti")
     return table.append(unseen, mark=mark)
+
+
+def _months_of(table: Table, date_column: str, interval: Interval) -> range | None:
+    """The partitions that can hold the interval; all, unless the table is laid out by that date."""
+    return ByMonth.covering(interval) if table.layout == ByMonth(date_column) else None

@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.intervals import Interval
@@ -54,14 +54,16 @@ class Database:
 
     def read(self, spark: SparkSession, table: str, column: str, cuts: list[float]) -> DataFrame:
         """A whole table, over one connection for each stretch of a numeric column between cuts."""
-        name = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(column)
+        dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        name = dialect.quoteIdentifier(column)
         bounds = [f"{cut:.17e}" for cut in sorted(set(cuts)) or [0]]
         predicates = [
             f"{name} IS NULL OR {name} < {bounds[0]}",
             *(f"{name} >= {low} AND {name} < {high}" for low, high in zip(bounds, bounds[1:])),
             f"{name} >= {bounds[-1]}",
         ]
-        return spark.read.jdbc(self.url, table, predicates=predicates, properties=dict(self.options))
+        options = {"fetchsize": str(_BATCH_ROWS), **self.options}
+        return spark.read.jdbc(self.url, table, predicates=predicates, properties=options)
 
     def read_interval(
         self, spark: SparkSession, table: str, date_column: str, interval: Interval
@@ -77,18 +79,17 @@ class Database:
         return reader.load().where(interval.holds(F.col(date_column)))
 
     def _reader(self, spark: SparkSession) -> DataFrameReader:
-        return spark.read.format("jdbc").options(url=self.url, fetchsize=_BATCH_ROWS, **self.options)
+        reader = spark.read.format("jdbc").options(url=self.url, fetchsize=_BATCH_ROWS)
+        return reader.options(**self.options)
 
     def _load(self, table: str, parts: Sequence[DataFrame], text_widths: Mapping[str, int]) -> None:
         types = ", ".join(f"{name} VARCHAR({width})" for name, width in text_widths.items())
-        sent = 0
         for position, part in enumerate(parts):
-            counter = Observation()
-            rows = part.repartition(self.connections).observe(counter, F.count("*").alias("rows"))
+            rows = part.repartition(self.connections)
             writer = rows.write.options(batchsize=_BATCH_ROWS, createTableColumnTypes=types)
             writer.jdbc(self.url, table, "append" if position else "overwrite", dict(self.options))
-            sent += counter.get["rows"]
-        count = self._reader(parts[0].sparkSession).option("query", f"SELECT COUNT(*) n FROM {table}")
-        stored = count.load().first()[0]
+        sent = sum(part.count() for part in parts)
+        reader = self._reader(parts[0].sparkSession)
+        (stored,) = reader.option("query", f"SELECT COUNT(*) n FROM {table}").load().first()
         if stored != sent:
             raise RuntimeError(f"{table} holds {stored} rows after a load of {sent}")

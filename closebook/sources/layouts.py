@@ -1,4 +1,8 @@
-"""How a stored table is cut into partitions, the unit that reads skip and changes rewrite."""
+"""How a stored table is cut into partitions, the unit that reads skip and changes rewrite.
+
+A layout numbers each row's partition, and `gather`s the rows of a partition so that files come out
+large. It does so with a rebalance, which unlike a repartition spreads a large one over many tasks.
+"""
 
 from __future__ import annotations
 
@@ -11,6 +15,7 @@ from closebook.functions.dates import parse_day
 from closebook.intervals import Interval
 from closebook.schemas import TEXT
 
+PARTITION = "part"
 UNDATED = 0
 
 
@@ -24,7 +29,6 @@ class ByMonth:
     """A partition per month of `column`, numbered yyyyMM, and `UNDATED` for rows without a day."""
 
     column: str
-    sort_by: tuple[str, ...] = ()
 
     def __str__(self) -> str:
         return f"month of {self.column}"
@@ -33,6 +37,9 @@ class ByMonth:
         day = day_in(rows, self.column)
         return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(UNDATED))
 
+    def gather(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", PARTITION)
+
     @staticmethod
     def covering(interval: Interval) -> range:
         """A range that holds the numbers of the interval's months."""
@@ -46,21 +53,24 @@ class ByHash:
 
     column: str
     buckets: int
-    sort_by: tuple[str, ...] = ()
 
     def __str__(self) -> str:
         return f"{self.buckets} buckets of {self.column}"
 
     def partition(self, rows: DataFrame) -> Column:
+        """The same number that a shuffle by `column` into as many partitions gives a row."""
         return F.pmod(F.hash(rows[self.column]), F.lit(self.buckets))
 
+    def gather(self, rows: DataFrame) -> DataFrame:
+        buckets = rows.hint("rebalance", self.buckets, self.column)
+        return buckets.sortWithinPartitions(PARTITION, self.column)
+
 
 @dataclass(frozen=True)
 class ByFlag:
     """Partition 1 for rows in which the boolean `column` is true, and 0 for the others."""
 
     column: str
-    sort_by: tuple[str, ...] = ()
 
     def __str__(self) -> str:
         return f"flag {self.column}"
@@ -68,5 +78,9 @@ class ByFlag:
     def partition(self, rows: DataFrame) -> Column:
         return F.when(rows[self.column], 1).otherwise(0)
 
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Two files per task are few enough without a shuffle."""
+        return rows
+
 
 Layout = ByMonth | ByHash | ByFlag

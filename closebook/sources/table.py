@@ -23,9 +23,7 @@ from pyspark.sql.types import StructType
 
 from closebook.session import fresh_name
 from closebook.sources.folders import Folder
-from closebook.sources.layouts import Layout
-
-_PARTITION = "part"
+from closebook.sources.layouts import PARTITION, Layout
 
 
 @dataclass(frozen=True)
@@ -156,11 +154,9 @@ class Table:
         if self.layout is None:
             rows.write.parquet(path)
             return {folder: 0}
-        rows = rows.withColumn(_PARTITION, self.layout.partition(rows))
+        rows = rows.withColumn(PARTITION, self.layout.partition(rows))
         if not clustered:
-            # Unlike repartition, rebalance spreads a large partition over many tasks.
-            rows = rows.hint("rebalance", _PARTITION)
-        rows = rows.sortWithinPartitions(_PARTITION, *self.layout.sort_by)
-        rows.write.partitionBy(_PARTITION).parquet(path)
+            rows = self.layout.gather(rows)
+        rows.write.partitionBy(PARTITION).parquet(path)
         leaves = Folder(self.spark, path).names()
-        return {f"{folder}/{leaf}": int(leaf.removeprefix(f"{_PARTITION}=")) for leaf in leaves}
+        return {f"{folder}/{leaf}": int(leaf.removeprefix(f"{PARTITION}=")) for leaf in leaves}

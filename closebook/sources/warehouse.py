@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from closebook import schemas
+from closebook.intervals import Interval
 from closebook.session import fresh_name, work_folder
 from closebook.sources.archive import BatchArchive
 from closebook.sources.layouts import ByHash, ByMonth, Layout
@@ -32,9 +33,9 @@ class Warehouse:
         return BatchArchive(self.spark, f"{self.root}/archive", self.buckets)
 
     @property
-    def snapshots(self) -> Table:
-        """Every loaded batch, typed, under its name."""
-        return self.hashed("snapshots", "batch_name", schemas.BATCH_BARS)
+    def batches(self) -> Table:
+        """Bulk-loaded CSV files, typed, under their names."""
+        return self.hashed("batches", "batch_name", schemas.BATCH_BARS)
 
     @property
     def raw(self) -> Table:
@@ -52,6 +53,10 @@ class Warehouse:
     def report(self) -> Table:
         return self.monthly("report", "report_date", schemas.REPORT_SHEET)
 
+    def snapshots(self, asked: Interval) -> Table:
+        """The batches last fetched for a range, typed, under their names."""
+        return self.hashed(f"snapshots/{asked.start}_{asked.end}", "batch_name", schemas.BATCH_BARS)
+
     def quarantine(self, name: str) -> Table:
         """Rows that a job set aside for someone to look at."""
         return self.table(f"quarantine/{name}")
@@ -62,15 +67,15 @@ class Warehouse:
         return Table(self.spark, f"{self.root}/{name}", schema, layout)
 
     def monthly(self, name: str, date_column: str, schema: StructType | None = None) -> Table:
-        return self.table(name, schema, ByMonth(date_column, sort_by=("ticker",)))
+        return self.table(name, schema, ByMonth(date_column))
 
     def hashed(self, name: str, column: str, schema: StructType | None = None) -> Table:
-        return self.table(name, schema, ByHash(column, self.buckets, sort_by=(column,)))
+        return self.table(name, schema, ByHash(column, self.buckets))
 
     def new_export_folder(self, name: str) -> str:
         """Where the next export of this name goes. Earlier exports stay as they are."""
         return f"{self.root}/exports/{name}/{fresh_name()}"
 
-    def progress_folder(self, stream: str) -> str:
-        """Where a stream keeps its checkpoint."""
-        return f"{self.root}/progress/{stream}"
+    def progress_folder(self, name: str) -> str:
+        """Where a stream or a schedule records how far it has come."""
+        return f"{self.root}/progress/{name}"

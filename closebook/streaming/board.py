@@ -9,9 +9,9 @@ from pyspark.sql.types import ArrayType
 from closebook.defaults import LONG_FRAME, SHORT_FRAME
 from closebook.functions.prices import from_cents
 from closebook.operators.daily import feed_closes
-from closebook.plans.warehouse import Warehouse
 from closebook.schemas import CLOSING_METRICS, DAY, LONG, PRICE_CHANGE, TEXT, record
 from closebook.sources.changes import replace_keys
+from closebook.sources.warehouse import Warehouse
 from closebook.streaming.runner import drain
 
 _CLOSE = record(report_date=DAY, load_id=LONG, cents=LONG)

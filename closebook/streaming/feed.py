@@ -10,11 +10,10 @@ from closebook.functions.dates import utc_day, utc_hour
 from closebook.functions.prices import is_finite
 from closebook.operators.daily import feed_closes, read_daily_closes, with_exchange
 from closebook.operators.feed import with_bar_day
-from closebook.plans.warehouse import Warehouse
 from closebook.schemas import DAY, DOUBLE, INSTANT, LONG, PRICE_FIELDS, TEXT, record
 from closebook.sources.changes import append_unseen, replace_keys
 from closebook.sources.inputs import read_input
-from closebook.sources.layouts import ByMonth
+from closebook.sources.warehouse import Warehouse
 from closebook.streaming.runner import drain
 
 _BAR_VERSIONS = record(
@@ -36,7 +35,7 @@ def stream_distinct_bars(
 ) -> DataFrame:
     """Pass each distinct version of a bar once, however late it is delivered again."""
     warehouse = Warehouse(spark, root)
-    versions = warehouse.hashed("bar_versions", "symbol", _BAR_VERSIONS)
+    versions = warehouse.monthly("bar_versions", "report_date", _BAR_VERSIONS)
 
     def apply_batch(bars: DataFrame, batch_id: int) -> None:
         dated = with_bar_day(bars.where("bar_time IS NOT NULL"))
@@ -65,7 +64,7 @@ def stream_feed_monitor(
 ) -> DataFrame:
     """Count loads, bars and unusable bars per exchange and fetch hour, late rows included."""
     warehouse = Warehouse(spark, root)
-    loads = warehouse.table("feed_load_hours", layout=ByMonth("fetch_date"))
+    loads = warehouse.monthly("feed_load_hours", "fetch_date")
     monitor = warehouse.table("feed_monitor", _HOURS)
 
     def apply_batch(bars: DataFrame, batch_id: int) -> None:
@@ -119,7 +118,7 @@ def stream_move_alerts(spark: SparkSession, data_dir: str, *, root: str | None =
     warehouse = Warehouse(spark, root)
     history = read_daily_closes(spark, data_dir)
     stored = warehouse.table("alert_baselines").create(baselines(history))
-    alerts = warehouse.table("move_alerts", _ALERTS, ByMonth("report_date"))
+    alerts = warehouse.monthly("move_alerts", "report_date", _ALERTS)
 
     def apply_batch(bars: DataFrame, batch_id: int) -> None:
         append_unseen(alerts, large_moves(bars, stored.read()), mark=batch_id)

@@ -2,46 +2,55 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.intervals import Interval
+from closebook.operators.closing import metrics_of_raw
 from closebook.operators.csv_batches import accepted_files, file_bars, rejected_files
 from closebook.operators.loads import delivered_bars, survivors
 from closebook.operators.staging import stage, undated, with_day
-from closebook.plans.extract import open_raw_history
-from closebook.plans.transform import rebuild_mart, rebuild_symbols
-from closebook.plans.warehouse import Warehouse
+from closebook.plans.extract import initial_history
+from closebook.plans.transform import rebuild_symbols, replace_mart
 from closebook.schemas import FEED_LOADS, LONG, STAGED_BARS, record
 from closebook.session import run_together
 from closebook.sources.inputs import read_input
 from closebook.sources.layouts import ByMonth
+from closebook.sources.warehouse import Warehouse
 from closebook.streaming.runner import drain
 
 _STAGED_FILE_BARS = record(record(file_id=LONG), STAGED_BARS)
 
 
-def apply_loads(warehouse: Warehouse, loads: DataFrame, feed: DataFrame, batch_id: int) -> None:
+def apply_loads(warehouse: Warehouse, data_dir: str, loads: DataFrame, batch_id: int) -> None:
     """Bring raw history and the mart up to date with some newly landed loads.
 
     Their bars are checked against every load seen so far, so one that lands late cannot undo a
     newer one.
     """
-    first_day, last_day = loads.agg(F.min("start_date"), F.max("end_date")).first()
-    if first_day is None:
+    spark, history = warehouse.spark, warehouse.raw
+    first_id, last_id, first_day, last_day = loads.agg(
+        F.min("load_id"), F.max("load_id"), F.min("start_date"), F.max("end_date")
+    ).first()
+    if first_id is None:
         return
     symbols = loads.select("symbol").distinct()
     log = warehouse.table("applied_loads", FEED_LOADS).append(loads, mark=batch_id)
     rivals = log.read().join(symbols, "symbol", "left_semi")
 
+    # The feed lies in landing order, so these bounds skip most of its files.
+    feed = read_input(spark, data_dir, "vendor_bars")
+    bars = delivered_bars(feed.where(F.col("load_id").between(first_id, last_id)), loads)
     months = ByMonth.covering(Interval(first_day, last_day))
-    rows = with_day(warehouse.raw.read(months)).unionByName(delivered_bars(feed, loads))
-    history = warehouse.raw.replace(survivors(rows, rivals), months, mark=batch_id)
+    stored = history.read(months) if history.exists() else initial_history(spark, data_dir)
+    history.replace(survivors(with_day(stored).unionByName(bars), rivals), months, mark=batch_id)
 
     if warehouse.mart.exists():
-        rebuild_symbols(warehouse, stage(history.read()), symbols)
+        rebuild_symbols(warehouse, history.read(), symbols)
     else:
-        rebuild_mart(warehouse, stage(history.read()))
+        replace_mart(warehouse, metrics_of_raw(history.read()))
 
 
 def catch_up_loads(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
@@ -50,14 +59,10 @@ def catch_up_loads(spark: SparkSession, data_dir: str, *, root: str | None = Non
     A load must be logged only once its bars are in the feed.
     """
     warehouse = Warehouse(spark, root)
-    history = open_raw_history(warehouse, data_dir)
-
-    def apply_batch(loads: DataFrame, batch_id: int) -> None:
-        apply_loads(warehouse, loads, read_input(spark, data_dir, "vendor_bars"), batch_id)
-
-    drain(warehouse, data_dir, "feed_loads", "loads", apply_batch)
+    drain(warehouse, data_dir, "feed_loads", "loads", partial(apply_loads, warehouse, data_dir))
     if not warehouse.mart.exists():
-        rebuild_mart(warehouse, stage(history.read()))
+        history = warehouse.raw.create(initial_history(spark, data_dir))
+        replace_mart(warehouse, metrics_of_raw(history.read()))
     return warehouse.mart.read()
 
 

@@ -6,8 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from closebook.plans.warehouse import Warehouse
 from closebook.sources.inputs import stream_input
+from closebook.sources.warehouse import Warehouse
 
 FILES_PER_BATCH_SETTING = "spark.closebook.filesPerBatch"
 
