@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from zoneinfo import available_timezones
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -49,9 +51,12 @@ def utc_hour(instant: Column) -> Column:
 
 
 def zoned_instant(wall_clock: Column, zone: Column) -> Column:
-    """The instant at which clocks in `zone` show `wall_clock`; null for an unknown zone."""
+    """The instant at which clocks in `zone` show `wall_clock`; null unless it is an IANA zone."""
+    # Outside generated code, even the `try_` function fails on a zone that it does not know.
+    known_zones = F.split(F.lit(" ".join(sorted(available_timezones()))), " ")
     units = ("year", "month", "day", "hour", "minute", "second")
-    return F.try_make_timestamp(*(F.date_part(F.lit(unit), wall_clock) for unit in units), zone)
+    instant = F.try_make_timestamp(*(F.date_part(F.lit(unit), wall_clock) for unit in units), zone)
+    return F.when(F.array_contains(known_zones, zone), instant)
 
 
 def days_through(first: Column, last: Column) -> Column:

@@ -20,15 +20,20 @@ def to_day(bound: date | datetime | str) -> date:
 
 @dataclass(frozen=True)
 class Interval:
-    """The days from `start` through `end`, both included; no days if `start` is later."""
+    """The days from `start` through `end`, both included; no days if `start` is later.
+
+    The bounds may be given as anything that `to_day` takes, as a scheduler hands them over.
+    """
 
     start: date
     end: date
 
-    @classmethod
-    def of(cls, start: date | datetime | str, end: date | datetime | str) -> Interval:
-        """An interval from bounds as a scheduler or a command line hands them over."""
-        return cls(to_day(start), to_day(end))
+    def __post_init__(self) -> None:
+        object.__setattr__(self, "start", to_day(self.start))
+        object.__setattr__(self, "end", to_day(self.end))
+
+    def __str__(self) -> str:
+        return f"{self.start} through {self.end}"
 
     @classmethod
     def ending(cls, end: date, days_back: int) -> Interval:

@@ -4,7 +4,7 @@ SELECT ticker, report_date,
 FROM (${raw_with_day})
 WHERE report_date IS NOT NULL
   -- Parquet statistics leave out NaN, and a range test that they seem to settle is skipped.
-  AND NOT isnan(open + high + low + close + volume)
+  AND concat(open, high, low, close, volume) NOT LIKE '%nan%'
   AND open BETWEEN 0.005 AND 1e9 AND high BETWEEN 0.005 AND 1e9
   AND low BETWEEN 0.005 AND 1e9 AND close BETWEEN 0.005 AND 1e9
   AND volume BETWEEN 0 AND 1e15

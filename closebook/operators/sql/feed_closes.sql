@@ -1,3 +1,3 @@
 SELECT *, bar_time::DATE AS report_date, ${as_price(close)} AS close_price
 FROM vendor_bars
-WHERE bar_time IS NOT NULL AND close BETWEEN 0.005 AND 1e9 AND NOT isnan(close)
+WHERE bar_time IS NOT NULL AND close BETWEEN 0.005 AND 1e9 AND ${as_price(close)} IS NOT NULL

@@ -1 +1,59 @@
 """Jobs that load, maintain, transform and publish the warehouse's tables."""
+
+from closebook.plans.csv_loads import load_csv_batches, restore_from_archive
+from closebook.plans.database import database_bulk_load, database_report_read
+from closebook.plans.extract import archive_csv_batches, history_scan, ingest_symbols
+from closebook.plans.history import (
+    compact_raw_history,
+    purge_date_range,
+    replay_range_loads,
+    upsert_latest_bars,
+)
+from closebook.plans.publish import clear_report_range, export_report, refresh_report
+from closebook.plans.revisions import (
+    bar_revision_history,
+    mart_change_feed,
+    point_in_time_metrics,
+    preview_load_changes,
+)
+from closebook.plans.schedule import daily_run, resume_daily_schedule
+from closebook.plans.symbols import onboard_symbols, union_symbol_sources
+from closebook.plans.transform import (
+    build_symbol_subset,
+    build_warehouse,
+    closing_metrics,
+    restage_without_overlap,
+    stage_bars,
+    trading_day_frames,
+)
+
+__all__ = [
+    "archive_csv_batches",
+    "bar_revision_history",
+    "build_symbol_subset",
+    "build_warehouse",
+    "clear_report_range",
+    "closing_metrics",
+    "compact_raw_history",
+    "daily_run",
+    "database_bulk_load",
+    "database_report_read",
+    "export_report",
+    "history_scan",
+    "ingest_symbols",
+    "load_csv_batches",
+    "mart_change_feed",
+    "onboard_symbols",
+    "point_in_time_metrics",
+    "preview_load_changes",
+    "purge_date_range",
+    "refresh_report",
+    "replay_range_loads",
+    "restage_without_overlap",
+    "restore_from_archive",
+    "resume_daily_schedule",
+    "stage_bars",
+    "trading_day_frames",
+    "union_symbol_sources",
+    "upsert_latest_bars",
+]

@@ -1 +1,32 @@
 """Checks on bars, files, loads, coverage and the published report."""
+
+from closebook.quality.bars import price_spikes, provisional_bars, validate_raw_bars
+from closebook.quality.coverage import (
+    missing_sessions,
+    reconcile_report,
+    staging_coverage,
+    symbol_freshness,
+)
+from closebook.quality.loads import (
+    delivery_delays,
+    load_audit,
+    superseded_loads,
+    validate_csv_batches,
+)
+from closebook.quality.repairs import load_rescalings, refetch_requests
+
+__all__ = [
+    "delivery_delays",
+    "load_audit",
+    "load_rescalings",
+    "missing_sessions",
+    "price_spikes",
+    "provisional_bars",
+    "reconcile_report",
+    "refetch_requests",
+    "staging_coverage",
+    "superseded_loads",
+    "symbol_freshness",
+    "validate_csv_batches",
+    "validate_raw_bars",
+]

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from closebook.functions import day_sets
-from closebook.functions.dates import utc_hour
+from closebook.functions.dates import utc_day, utc_hour
 from closebook.functions.symbols import batch_name
 from closebook.operators.csv_batches import bad_lines, file_verdicts
+from closebook.operators.daily import with_exchange
 from closebook.operators.feed import with_bar_day
 from closebook.operators.loads import live_days
 from closebook.sources.inputs import read_input
@@ -80,6 +81,19 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit(loads, read_input(spark, data_dir, "vendor_bars"))
 
 
+def delivery_delays(spark: SparkSession, data_dir: str, *, late_seconds: int = 3600) -> DataFrame:
+    """How long loads took from fetch to landing, per exchange and UTC fetch day."""
+    loads = read_input(spark, data_dir, "feed_loads")
+    listed = with_exchange(loads, read_input(spark, data_dir, "listings"), "symbol")
+    delay = F.expr("(unix_micros(landed_at) - unix_micros(fetched_at)) div 1000000")
+    return listed.groupBy(utc_day(F.col("fetched_at")).alias("fetch_date"), "exchange_code").agg(
+        F.count("*").alias("load_count"),
+        F.count_if(delay > late_seconds).alias("late_loads"),
+        F.avg(delay).alias("mean_delay_seconds"),
+        F.max(delay).alias("longest_delay_seconds"),
+    )
+
+
 def _bar_counts(loads: DataFrame, feed: DataFrame) -> DataFrame:
     day = F.col("report_date")
     ranges = loads.select("load_id", "start_date", "end_date")

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSessio
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from closebook.operators.ranking import number_rows
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -17,6 +19,8 @@ _DIALECT = {
 # Cells may hold line breaks, so one task reads a whole file, and files must stay moderate.
 MAX_FILE_LINES = 1_000_000
 
+_BATCH_FILE = r"^(.+)__(\d{8})_(\d{8})\.csv\z"
+
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
     """Writes a header, null as an empty field and empty text as `""`."""
@@ -30,6 +34,27 @@ def csv_reader(spark: SparkSession, schema: StructType) -> DataFrameReader:
     return reader.options(**_DIALECT, multiLine=True, mode="FAILFAST", nullValue="\0")
 
 
+def read_batch_files(spark: SparkSession, folder: str) -> DataFrame:
+    """A folder of `<symbol>__<start>_<end>.csv` files as the input table `csv_batches`.
+
+    Files are numbered in the order they were written. Another kind of name fails the read, and
+    Spark does not list files of no bytes. The symbol is the name's, and so has lost any hyphen.
+    """
+    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.csv").selectExpr(
+        "value AS content", "_metadata.file_name", "_metadata.file_modification_time AS written_at"
+    )
+    symbol, start, end = (F.regexp_extract("file_name", _BATCH_FILE, part) for part in (1, 2, 3))
+    misnamed = F.raise_error(F.concat(F.lit("not the name of a batch: "), "file_name"))
+    return number_rows(files, [], [F.col("written_at"), F.col("file_name")]).select(
+        F.col("row_no").alias("file_id"),
+        "file_name",
+        F.when(symbol != "", symbol).otherwise(misnamed).alias("symbol"),
+        F.to_date(start, "yyyyMMdd").alias("start_date"),
+        F.to_date(end, "yyyyMMdd").alias("end_date"),
+        "content",
+    )
+
+
 def export_ordered(rows: DataFrame, order: list[str], folder: str) -> None:
     """Write `rows` to a new folder, so that its files in name order are sorted, nulls last."""
     csv_writer(rows.orderBy(*map(F.asc_nulls_last, order))).save(folder)

@@ -40,6 +40,7 @@ class Database:
         properties = spark._jvm.java.lang.System.getProperties()
         properties.putIfAbsent("derby.stream.error.file", f"{path}.log")
         properties.putIfAbsent("derby.storage.pageSize", "32768")
+        properties.putIfAbsent("derby.storage.logBufferSize", "1048576")
         return cls(f"jdbc:derby:{path};create=true")
 
     def replace_table(

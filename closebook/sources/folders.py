@@ -11,7 +11,8 @@ class Folder:
     """A folder on a Hadoop-compatible file system; it need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self.path = path
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._path_class(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 

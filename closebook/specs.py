@@ -10,12 +10,17 @@ from __future__ import annotations
 import re
 from pathlib import Path
 
+_PACKAGE = Path(__file__).parent
 _INCLUDE = re.compile(r"\$\{(\w+)(?:\(([\w.]+)\))?\}")
 
 
+def statement_names() -> list[str]:
+    return sorted(path.stem for path in _PACKAGE.glob("*/sql/*.sql"))
+
+
 def load_sql(name: str) -> str:
     """The statement called `name`, with its includes filled in."""
-    paths = list(Path(__file__).parent.glob(f"*/sql/{name}.sql"))
+    paths = list(_PACKAGE.glob(f"*/sql/{name}.sql"))
     if len(paths) != 1:
         raise LookupError(f"expected one SQL file named {name}, found {len(paths)}")
     return _INCLUDE.sub(_included, paths[0].read_text(encoding="utf-8").strip())

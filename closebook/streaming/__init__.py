@@ -5,3 +5,16 @@ keep what they must remember in tables instead, and each micro-batch is an ordin
 can aggregate before it shuffles. Table writes carry the micro-batch id as their mark, so a batch
 that Spark replays after a failure changes nothing twice.
 """
+
+from closebook.streaming.board import stream_latest_close
+from closebook.streaming.feed import stream_distinct_bars, stream_feed_monitor, stream_move_alerts
+from closebook.streaming.loads import catch_up_loads, stream_csv_staging
+
+__all__ = [
+    "catch_up_loads",
+    "stream_csv_staging",
+    "stream_distinct_bars",
+    "stream_feed_monitor",
+    "stream_latest_close",
+    "stream_move_alerts",
+]
