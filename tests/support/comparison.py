@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -17,8 +19,9 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         connection.execute("SET TimeZone = 'UTC'")
         for name in INPUTS:
             path = Path(data_dir, f"{name}.parquet")
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+            files = list(path.glob("*.parquet")) if path.is_dir() else [path]
+            if files:
+                connection.read_parquet(list(map(str, files))).create_view(name)
         return connection.sql(statement).to_arrow_table()
 
 
@@ -44,6 +47,12 @@ def assert_same_rows(result: DataFrame, expected: pa.Table) -> None:
             )
 
 
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     """Names and types, leaving out the zone in which instants are shown."""
     return [(column.name, str(column.type).split(", tz=")[0]) for column in table.schema]
