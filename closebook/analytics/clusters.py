@@ -2,27 +2,27 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.operators.components import contract_to_stars, lowest_connected, with_root
+from closebook.operators.components import contract_to_stars, merge_roots, with_root
 from closebook.operators.daily import read_daily_closes
 from closebook.operators.series import (
-    BLOCK_SERIES,
-    as_matrix,
-    block_counts,
     distinct_pairs,
+    dot_products,
+    measure_market,
     pair_tiles,
     return_profiles,
-    tile_sides,
 )
 from closebook.session import materialize
 
 
 def linked_clusters(
-    profiles: DataFrame, threshold: float = 0.6, block_series: int = BLOCK_SERIES
+    profiles: DataFrame, threshold: float = 0.6, block_series: int | None = None
 ) -> DataFrame:
     """Link profiles whose dot product reaches `threshold`, and group what the links connect.
 
@@ -33,17 +33,20 @@ def linked_clusters(
 
     def summarise(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("ticker")
-        vectors = as_matrix(tile)
-        rows, columns = tile_sides(tile)
-        alike = vectors[rows] @ vectors[columns].T >= threshold
-        row, column = np.nonzero(alike & distinct_pairs(rows, columns))
-        ends = rows[row], columns[column]
-        links = np.bincount(np.concatenate(ends), minlength=tile.num_rows)
-        hubs = tile["ticker"].take(lowest_connected(*ends, tile.num_rows))
-        return pa.table({"ticker": tile["ticker"], "hub": hubs, "links": links}).filter(links > 0)
-
-    market = materialize(profiles.withColumn("market", F.lit(0)))
-    tiles = pair_tiles(market, "market", block_counts(market, "market", block_series))
+        links, hubs = np.zeros(tile.num_rows, dtype=np.int64), np.arange(tile.num_rows)
+        for rows, columns, similarity in dot_products(tile):
+            row, column = np.nonzero((similarity >= threshold) & distinct_pairs(rows, columns))
+            ends = rows[row], columns[column]
+            links += np.bincount(np.concatenate(ends), minlength=tile.num_rows)
+            hubs = merge_roots(hubs, *ends)
+        tickers = tile["ticker"]
+        summary = pa.table({"ticker": tickers, "hub": tickers.take(hubs), "links": links})
+        return summary.filter(links > 0)
+
+    market = materialize(profiles)
+    size, fitting = measure_market(market)
+    blocks = max(math.ceil(size / (block_series or fitting)), 1)
+    tiles = pair_tiles(market.withColumn("blocks", F.lit(blocks)))
     found = materialize(tiles.applyInArrow(summarise, "ticker string, hub string, links long"))
 
     link_counts = found.groupBy("ticker").agg(F.sum("links").alias("link_count"))

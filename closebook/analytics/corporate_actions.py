@@ -11,6 +11,7 @@ from closebook.defaults import RELOAD_DAYS, RUN_DATE
 from closebook.functions.prices import is_finite
 from closebook.operators.daily import close_price, feed_closes, read_daily_closes
 from closebook.operators.feed import with_bar_day
+from closebook.schemas import DAY_KEY
 from closebook.sources.inputs import read_input
 
 MIN_SPLIT = 0.001
@@ -19,15 +20,14 @@ MAX_SPLIT = 1000.0
 
 def share_splits(feed: DataFrame) -> DataFrame:
     """`ticker, report_date, ratio`: the splits according to the last load that spoke of a day."""
-    day = ["ticker", "report_date"]
     stated = with_bar_day(feed).withColumnsRenamed({"symbol": "ticker", "stock_splits": "ratio"})
     is_split = F.col("ratio").between(MIN_SPLIT, MAX_SPLIT)
     # Splits are rare, so only days on which some load named one are compared across loads.
-    named = stated.where(is_split).select(*day).distinct()
+    named = stated.where(is_split).select(*DAY_KEY).distinct()
     return (
         stated.where("ratio IS NOT NULL")
-        .join(named, day, "left_semi")
-        .groupBy(*day)
+        .join(named, DAY_KEY, "left_semi")
+        .groupBy(*DAY_KEY)
         .agg(F.max(F.struct("load_id", "ratio"))["ratio"].alias("ratio"))
         .where(is_split)
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +20,14 @@ from pyspark.sql import functions as F
 
 from closebook.operators.daily import read_daily_closes
 from closebook.operators.series import (
-    BLOCK_SERIES,
     SERIES_COLUMNS,
+    STRIP_SERIES,
     as_matrix,
     day_axis,
+    dot_products,
+    measure_market,
     return_profiles,
     search_tiles,
-    tile_sides,
 )
 from closebook.session import materialize
 
@@ -35,22 +36,28 @@ _MAX_CENTRE_VALUES = 16_000_000
 _TRAINING_PROFILES_PER_CELL = 100
 _SEED = 7
 
+_MATCHES = pa.schema({"ticker": pa.string(), "neighbour": pa.string(), "similarity": pa.float64()})
+
 
 @dataclass(frozen=True)
 class Search:
-    """Settings of the search. A market of fewer than `min_cells` cells is searched exactly."""
+    """Settings of the search. A market of fewer than `min_cells` cells is searched exactly.
+
+    By default a cell has as many series as fit in a block.
+    """
 
     neighbours: int = 5
     recall: float = 0.97
     sample_size: int = 500
-    cell_series: int = BLOCK_SERIES
-    min_cells: int = 16
+    cell_series: int | None = None
+    min_cells: int = 8
 
 
 def nearest_profiles(profiles: DataFrame, search: Search = Search()) -> DataFrame:
     """`ticker, place, neighbour, similarity`. A neighbour may be missed; similarities are exact."""
     market = materialize(profiles.withColumn("cell", F.lit(0)))
-    size = market.count()
+    size, fitting = measure_market(market)
+    search = replace(search, cell_series=search.cell_series or fitting)
     if size < search.min_cells * search.cell_series:
         return _search(market, market, search)
 
@@ -82,19 +89,18 @@ def _search(seekers: DataFrame, members: DataFrame, search: Search) -> DataFrame
 
     def best_in_tile(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("ticker")
-        vectors = as_matrix(tile)
-        rows, columns = tile_sides(tile)
-        # Rounding makes copies of a profile tie exactly, wherever in a matrix they stand.
-        similarity = np.round(vectors[rows] @ vectors[columns].T, 12)
-        # One more than asked for, because a ticker may meet itself.
-        best = _largest_per_row(similarity, neighbours + 1)
-        return pa.table(
-            {
-                "ticker": tile["ticker"].take(np.repeat(rows, best.shape[1])),
-                "neighbour": tile["ticker"].take(columns[best].ravel()),
-                "similarity": np.take_along_axis(similarity, best, axis=1).ravel(),
-            }
-        )
+        tickers, matches = tile["ticker"], [_MATCHES.empty_table()]
+        for rows, columns, similarity in dot_products(tile):
+            # Rounding makes copies of a profile tie exactly, wherever in a matrix they stand.
+            similarity = similarity.round(12)
+            # One more than asked for, because a ticker may meet itself.
+            for _ in range(min(neighbours + 1, len(columns))):
+                best = similarity.argmax(axis=1)
+                cells = np.arange(len(rows)), best
+                match = [tickers.take(rows), tickers.take(columns[best]), similarity[cells]]
+                matches.append(pa.table(match, schema=_MATCHES))
+                similarity[cells] = -np.inf
+        return pa.concat_tables(matches).combine_chunks()
 
     tiles = search_tiles(seekers, members, "cell", search.cell_series)
     best_first = Window.partitionBy("ticker").orderBy(F.desc("similarity"), "neighbour")
@@ -107,15 +113,6 @@ def _search(seekers: DataFrame, members: DataFrame, search: Search) -> DataFrame
     )
 
 
-def _largest_per_row(values: np.ndarray, count: int) -> np.ndarray:
-    """The columns of each row's `count` largest values; ties go to the earlier column."""
-    remaining, picks = values.copy(), []
-    for _ in range(min(count, values.shape[1])):
-        picks.append(remaining.argmax(axis=1))
-        remaining[np.arange(len(values)), picks[-1]] = -np.inf
-    return np.array(picks, dtype=int).reshape(len(picks), len(values)).T
-
-
 def _train_centres(profiles: DataFrame, axis: np.ndarray, size: int, search: Search) -> np.ndarray:
     cells = min(size // search.cell_series, _MAX_CENTRE_VALUES // len(axis))
 
@@ -138,11 +135,11 @@ def _in_nearest_cells(
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, BLOCK_SERIES):
-                block = batch.slice(start, BLOCK_SERIES)
-                closeness = as_matrix(block, axis) @ shared_centres.value.T
+            for start in range(0, batch.num_rows, STRIP_SERIES):
+                strip = batch.slice(start, STRIP_SERIES)
+                closeness = as_matrix(strip, axis) @ shared_centres.value.T
                 nearest = np.argsort(-closeness, axis=1)[:, :count]
-                yield block.append_column("cells", pa.array(list(nearest)))
+                yield strip.append_column("cells", pa.array(list(nearest)))
 
     located = profiles.select(*SERIES_COLUMNS).mapInArrow(
         locate, "ticker string, days array<int>, values array<double>, cells array<long>"

@@ -25,19 +25,18 @@ _LISTS_PER_COPY = 256
 _CANCELLATION = 1e-4
 
 
-def member_series(watchlists: DataFrame, series: DataFrame) -> DataFrame:
-    """`list_id` and the series of each of its members.
+def with_series(members: DataFrame, series: DataFrame) -> DataFrame:
+    """Add its series to each `list_id, ticker` that has one.
 
     A ticker that is on very many lists has its series copied and its lists dealt among the copies.
     """
-    members = _members(watchlists)
     copies = members.groupBy("ticker").agg(F.ceil(F.count("*") / _LISTS_PER_COPY).alias("copies"))
     one_copy = F.expr("pmod(xxhash64(list_id), copies)")
     every_copy = F.expr("explode(sequence(0, copies - 1))")
     dealt = members.join(copies, "ticker").withColumn("copy", one_copy)
     # Spark takes an array for a single value when it estimates sizes, and would broadcast these.
     copied = series.hint("merge").join(copies, "ticker").withColumn("copy", every_copy)
-    return copied.hint("merge").join(dealt, ["ticker", "copy"]).select("list_id", *series.columns)
+    return copied.hint("merge").join(dealt, ["ticker", "copy"]).drop("copy", "copies")
 
 
 def member_correlations(
@@ -59,9 +58,9 @@ def member_correlations(
             }
         )
 
-    series = member_series(watchlists, return_series(closes, min_days))
-    counts = block_counts(_members(watchlists), "list_id", block_members)
-    tiles = pair_tiles(series, "list_id", counts)
+    members = _members(watchlists)
+    members = members.join(block_counts(members, "list_id", block_members), "list_id")
+    tiles = pair_tiles(with_series(members, return_series(closes, min_days)), "list_id")
     pairs = tiles.applyInArrow(correlate, "one string, other string, days long, correlation double")
     return pairs.groupBy(
         F.least("one", "other").alias("ticker_a"), F.greatest("one", "other").alias("ticker_b")
@@ -80,7 +79,7 @@ def watchlist_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def list_indexes(closes: DataFrame, watchlists: DataFrame, base_level: float = 100.0) -> DataFrame:
     """Compound each list's mean return. A member counts only on days when it has a return."""
-    series = member_series(watchlists, return_series(closes))
+    series = with_series(_members(watchlists), return_series(closes))
     returns = series.selectExpr("list_id", "inline(arrays_zip(days, values)) AS (day, change)")
     days = returns.groupBy("list_id", F.date_from_unix_date("day").alias("report_date")).agg(
         F.count("*").alias("member_count"), (1 + F.avg("change")).alias("growth")

@@ -23,15 +23,6 @@ def parse_day(text: Column) -> Column:
     return parse_exact_day(F.trim(text))
 
 
-def computed_once(value: Column) -> Column:
-    """`value` as a generated column, for a top-level `select` or `withColumn`.
-
-    Spark copies an ordinary column's expression into every filter on it, and a text date would be
-    parsed up to four times. A generator's output is never copied that way.
-    """
-    return F.explode(F.array(value))
-
-
 def format_day(moment: Column, zone: str | None = None) -> Column:
     """The yyyy-MM-dd text of a day or wall-clock time, or of an instant as seen from `zone`."""
     if zone is not None:

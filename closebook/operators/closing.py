@@ -18,10 +18,9 @@ from closebook.intervals import Interval
 from closebook.operators.crowding import Crowding
 from closebook.operators.staging import stage
 from closebook.operators.trailing import with_trailing_sums
-from closebook.schemas import PRICE_CHANGE
-from closebook.session import spread
+from closebook.schemas import DAY_KEY, PRICE_CHANGE
 
-METRIC_KEY = ["ticker", "report_date", "close_price", "close_price__dod_delta"]
+METRIC_KEY = [*DAY_KEY, "close_price", "close_price__dod_delta"]
 SHORT_MEAN = "close_price__avg_prev20days"
 LONG_MEAN = "close_price__avg_prev50days"
 
@@ -90,26 +89,18 @@ def changed_days(before: DataFrame, after: DataFrame) -> DataFrame:
     """`ticker, report_date, change_type` for the days on which two marts differ.
 
     A mean is one division of two exact sums, so equal means are equal floats and need no tolerance.
+    Only a digest of each day is shuffled, in which the rows that both marts have cancel out. A
+    change goes unseen with odds of one in 2 ** 64.
     """
-    day = ["ticker", "report_date"]
+    figures = [name for name in before.columns if name not in DAY_KEY]
+    digest = F.bit_xor(F.xxhash64(*figures, *map(F.isnull, figures)))
     both = before.withColumn("is_new", F.lit(False)).union(after.withColumn("is_new", F.lit(True)))
-    same_means = " AND ".join(
-        f"max({mean}) FILTER (WHERE is_new) <=> max({mean}) FILTER (WHERE NOT is_new)"
-        for mean in (SHORT_MEAN, LONG_MEAN)
-    )
-    # Mart rows are unique, so nothing folds before this shuffle, which serves both groupings.
-    rows = spread(both, *day).groupBy(*METRIC_KEY)
-    rows = rows.agg(
-        F.expr("bool_or(NOT is_new) AS in_before"),
-        F.expr("bool_or(is_new) AS in_after"),
-        F.expr(f"count(*) = 2 AND {same_means} AS unchanged"),
-    )
     change = (
-        F.when(~F.bool_or("in_before"), "insert")
-        .when(~F.bool_or("in_after"), "delete")
-        .when(~F.bool_and("unchanged"), "update")
+        F.when(F.bool_and("is_new"), "insert")
+        .when(~F.bool_or("is_new"), "delete")
+        .when(digest != 0, "update")
     )
-    return rows.groupBy(*day).agg(change.alias("change_type")).where("change_type IS NOT NULL")
+    return both.groupBy(*DAY_KEY).agg(change.alias("change_type")).where("change_type IS NOT NULL")
 
 
 def _history_order(*tie_breakers: str) -> WindowSpec:

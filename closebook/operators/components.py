@@ -38,21 +38,22 @@ def with_root(rows: DataFrame, stars: DataFrame, key: str = "ticker") -> DataFra
     return rooted.withColumn("root", F.coalesce("root", key))
 
 
-def lowest_connected(one: np.ndarray, other: np.ndarray, size: int) -> np.ndarray:
-    """For each of `size` positions, the lowest one that the links `one[i]`-`other[i]` lead to."""
-    lowest = np.arange(size)
-    while (lowest[one] != lowest[other]).any():
-        ends = lowest[one], lowest[other]
-        np.minimum.at(lowest, np.maximum(*ends), np.minimum(*ends))
-        lowest = lowest[lowest]
-    return lowest
+def merge_roots(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Add the links `one[i]`-`other[i]` to `roots`, the lowest position each is linked with."""
+    roots = roots.copy()
+    while (roots[one] != roots[other]).any():
+        ends = roots[one], roots[other]
+        np.minimum.at(roots, np.maximum(*ends), np.minimum(*ends))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    return roots
 
 
 def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         nodes = pa.concat_arrays(batch.columns).unique().sort()
         one, other = (pc.index_in(ends, nodes).to_numpy() for ends in batch.columns)
-        roots = lowest_connected(one, other, len(nodes))
+        roots = merge_roots(np.arange(len(nodes)), one, other)
         stars = pa.record_batch({"node": nodes, "root": nodes.take(roots)})
         yield stars.filter(roots != np.arange(len(nodes)))
 

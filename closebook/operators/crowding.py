@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from closebook.schemas import DAY_KEY
 from closebook.session import spread
 
 # Well above a century of daily bars.
@@ -77,5 +78,5 @@ def _cut_between_days(closes: DataFrame, reach: int, slice_rows: int) -> DataFra
         f"{own} AS own_slice",
         f"explode(array_distinct(array({own}, {following}, {last_in_reach}))) AS slice",
     )
-    routed = closes.join(routes, ["ticker", "report_date"])
+    routed = closes.join(routes, DAY_KEY)
     return routed.withColumn("weight", F.expr("if(slice = own_slice, weight, 0)")).drop("own_slice")

@@ -1,6 +1,6 @@
 """CSV files held as rows of text: which are sound, what they hold, and what is wrong with the rest.
 
-A file is judged within its own row, so nothing here needs a shuffle.
+A file is judged within its own row, so its lines are never shuffled.
 """
 
 from __future__ import annotations
@@ -9,21 +9,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebook.functions import csv_lines
+from closebook.functions.evaluation import computed_once
 
 # The header is line 1.
 FIRST_DATA_LINE = 2
 
 
-def accepted_files(files: DataFrame) -> DataFrame:
-    """The files that have content and no bad line. A header alone is an empty batch."""
-    return files.where(_is_accepted())
-
-
 def rejected_files(files: DataFrame) -> DataFrame:
-    """The other files, each with the `reason` that first spoke against it."""
-    faults = F.array_compact(F.transform(_lines(), csv_lines.line_fault))
-    reason = F.coalesce(F.get(faults, 0), F.lit("no content"))
-    return files.where(~_is_accepted()).withColumn("reason", reason)
+    """The files with a bad line or no content, and the first `reason`. A header alone is sound."""
+    bad = F.filter(_lines(), lambda line: ~csv_lines.is_good_line(line))
+    first_fault = F.get(F.transform(F.slice(bad, 1, 1), csv_lines.line_fault), 0)
+    reason = F.when(F.col("content") == "", "no content").otherwise(first_fault)
+    return files.withColumn("reason", computed_once(reason)).where("reason IS NOT NULL")
 
 
 def file_bars(accepted: DataFrame, *keep: str) -> DataFrame:
@@ -64,7 +61,3 @@ def file_verdicts(files: DataFrame, bad: DataFrame) -> DataFrame:
 
 def _lines() -> Column:
     return csv_lines.data_lines(F.col("content"))
-
-
-def _is_accepted() -> Column:
-    return (F.col("content") != "") & F.forall(_lines(), csv_lines.is_good_line)

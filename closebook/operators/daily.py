@@ -16,6 +16,7 @@ from closebook.operators.staging import dated
 from closebook.operators.trailing import with_trailing_sums
 from closebook.operators.weeks import ticker_days
 from closebook.schemas import NUMBER_FIELDS, PRICE_FIELDS
+from closebook.session import spread
 from closebook.sources.inputs import read_input
 
 MAX_VOLUME = 1e15
@@ -52,8 +53,10 @@ def read_daily_closes(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_bars(raw: DataFrame) -> DataFrame:
     """Per ticker and day, four prices in cents and `volume`: the maxima of its sound rows."""
     sound = raw.where(are_plausible(*PRICE_FIELDS) & F.col("volume").between(0, MAX_VOLUME))
-    bars = dated(sound).withColumns({name: to_cents(name) for name in PRICE_FIELDS})
-    return ticker_days(bars, **{name: f"max({name})" for name in NUMBER_FIELDS})
+    # Whole bars are too wide to gain from being packed by week.
+    days = dated(sound).groupBy("ticker", "report_date")
+    bars = spread(days.agg(*(F.max(name).alias(name) for name in NUMBER_FIELDS)), "ticker")
+    return bars.withColumns({name: to_cents(name) for name in PRICE_FIELDS})
 
 
 def feed_closes(feed: DataFrame) -> DataFrame:

@@ -41,5 +41,5 @@ def _number_chunks(rows: DataFrame, group: list[str]) -> DataFrame:
         (last_row_no - F.col("last_serial")).alias("offset"),
         F.sum("chunk_rows").over(whole_group).alias("group_rows"),
     )
-    numbered = rows.join(offsets, [*group, "chunk"]).withColumn("row_no", F.expr("serial + offset"))
-    return numbered.drop("chunk", "serial", "offset")
+    placed = rows.join(materialize(offsets), [*group, "chunk"])
+    return placed.withColumn("row_no", F.expr("serial + offset")).drop("chunk", "serial", "offset")

@@ -7,23 +7,30 @@ blocks of series to a task, which multiplies them as matrices and emits only wha
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from closebook.functions.prices import clipped
 from closebook.operators.daily import daily_returns
+from closebook.session import spread
 
 SERIES_COLUMNS = ("ticker", "days", "values")
 MIN_PROFILE_RETURNS = 100
-BLOCK_SERIES = 1024
+
+# A block holds about this many numbers at most (32 MB), and is multiplied a strip at a time.
+_BLOCK_VALUES = 4_000_000
+STRIP_SERIES = 512
 
 
 def return_series(closes: DataFrame, min_returns: int = 1) -> DataFrame:
     """The series of daily returns of the tickers that have enough of them."""
-    series = _packed(daily_returns(closes), F.col("daily_return"))
+    series = _packed(daily_returns(closes).withColumnRenamed("daily_return", "value"))
     return series.where(F.size("days") >= min_returns)
 
 
@@ -32,17 +39,11 @@ def return_profiles(closes: DataFrame) -> DataFrame:
 
     The dot product of two profiles is their correlation, with an absent day counting as average.
     """
-    history = Window.partitionBy("ticker")
-    returns = daily_returns(closes).withColumn("change", clipped(F.col("daily_return")))
-    returns = returns.withColumns(
-        {
-            "returns": F.count("change").over(history),
-            "mean": F.avg("change").over(history),
-            "variance": F.var_pop("change").over(history),
-        }
-    )
-    varying = returns.where(f"returns >= {MIN_PROFILE_RETURNS} AND variance > 0")
-    return _packed(varying, F.expr("(change - mean) / sqrt(variance * returns)"))
+    returns = daily_returns(closes).withColumn("value", clipped(F.col("daily_return")))
+    series = _packed(returns, "avg(value) AS mean", "sqrt(var_pop(value) * count(*)) AS norm")
+    varying = series.where(f"size(days) >= {MIN_PROFILE_RETURNS} AND norm > 0")
+    scaled = F.expr("transform(values, value -> (value - mean) / norm)")
+    return varying.select("ticker", "days", scaled.alias("values"))
 
 
 def as_matrix(
@@ -64,33 +65,46 @@ def day_axis(series: DataFrame) -> np.ndarray:
     return np.sort(np.array([row[0] for row in days], dtype=np.int32))
 
 
-def block_counts(series: DataFrame, group: str, block_series: int) -> DataFrame:
+def measure_market(series: DataFrame) -> tuple[int, int]:
+    """The number of series, and how many to put in a block.
+
+    A series is shipped once per block, so blocks are as large as a task can hold. Only a market
+    that would then leave cores idle gets smaller ones.
+    """
+    size, longest = series.agg(F.count("*"), F.max(F.size("days"))).first()
+    return size, min(max(size // 5, STRIP_SERIES), math.ceil(_BLOCK_VALUES / (longest or 1)))
+
+
+def block_counts(members: DataFrame, group: str, block_series: int) -> DataFrame:
     """`group, blocks`: how many blocks of about `block_series` each group needs."""
-    return series.groupBy(group).agg(F.ceil(F.count("*") / block_series).alias("blocks"))
+    return members.groupBy(group).agg(F.ceil(F.count("*") / block_series).alias("blocks"))
 
 
-def pair_tiles(series: DataFrame, group: str, counts: DataFrame) -> GroupedData:
-    """Tiles in which every two series of a group meet once. `counts` are the `block_counts`.
+def pair_tiles(series: DataFrame, *group: str) -> GroupedData:
+    """Tiles in which every two series of a group meet once. Each carries its group's `blocks`.
 
     A tile's series are marked `is_row` or `is_column`; where a block meets itself, all are both.
     """
-    placed = series.join(counts, group).withColumn("block", _own_block("blocks"))
+    placed = series.withColumn("block", _own_block("blocks"))
     sent = placed.withColumn("partner", _every_block("blocks")).selectExpr(
-        group,
+        *group,
         *SERIES_COLUMNS,
         "least(block, partner) AS row_block",
         "greatest(block, partner) AS column_block",
         "block <= partner AS is_row",
         "block >= partner AS is_column",
     )
-    return sent.groupBy(group, "row_block", "column_block")
+    return _as_tiles(sent, *group)
 
 
 def search_tiles(rows: DataFrame, columns: DataFrame, group: str, block_series: int) -> GroupedData:
-    """Tiles in which each series of `rows` meets each series of `columns` in its group once."""
+    """Tiles in which each series of `rows` meets each series of `columns` in its group once.
+
+    A row per group is broadcast, so the caller must bound their number.
+    """
     row_counts = block_counts(rows, group, block_series).toDF(group, "row_blocks")
     column_counts = block_counts(columns, group, block_series).toDF(group, "column_blocks")
-    counts = row_counts.join(column_counts, group)
+    counts = F.broadcast(row_counts.join(column_counts, group))
 
     def send(series: DataFrame, own: str, other: str) -> DataFrame:
         return series.join(counts, group).select(
@@ -103,7 +117,7 @@ def search_tiles(rows: DataFrame, columns: DataFrame, group: str, block_series:
         )
 
     sent = send(rows, "row", "column").unionByName(send(columns, "column", "row"))
-    return sent.groupBy(group, "row_block", "column_block")
+    return _as_tiles(sent, group)
 
 
 def tile_sides(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -111,16 +125,32 @@ def tile_sides(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(tile["is_row"].to_numpy()), np.flatnonzero(tile["is_column"].to_numpy())
 
 
+def dot_products(tile: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Strips of a tile: the positions of some rows and of all columns, and their dot products."""
+    vectors = as_matrix(tile)
+    rows, columns = tile_sides(tile)
+    column_vectors = vectors[columns].T
+    for start in range(0, len(rows), STRIP_SERIES):
+        strip = rows[start : start + STRIP_SERIES]
+        yield strip, columns, vectors[strip] @ column_vectors
+
+
 def distinct_pairs(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
     """Which cells of a tile count: all, or those above the diagonal where a block meets itself."""
-    cells = np.ones((len(rows), len(columns)), dtype=bool)
-    return np.triu(cells, 1) if np.array_equal(rows, columns) else cells
+    return ~np.isin(rows, columns)[:, None] | (rows[:, None] < columns)
+
+
+def _packed(days: DataFrame, *statistics: str) -> DataFrame:
+    """The series of each ticker's `value`, with further SQL aggregates."""
+    points = F.expr("collect_list(struct(unix_date(report_date) AS day, value)) AS points")
+    packed = days.groupBy("ticker").agg(points, *map(F.expr, statistics))
+    return packed.selectExpr("* EXCEPT (points)", "points.day AS days", "points.value AS values")
 
 
-def _packed(days: DataFrame, value: Column) -> DataFrame:
-    points = F.struct(F.unix_date("report_date").alias("day"), value.alias("value"))
-    packed = days.groupBy("ticker").agg(F.collect_list(points).alias("points"))
-    return packed.selectExpr("ticker", "points.day AS days", "points.value AS values")
+def _as_tiles(sent: DataFrame, *group: str) -> GroupedData:
+    """Without a shuffle of their own, a group's tiles could all stay in one task of a join."""
+    tile = (*group, "row_block", "column_block")
+    return spread(sent, *tile).groupBy(*tile)
 
 
 def _own_block(blocks: str) -> Column:

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebook.functions.dates import computed_once, days_through, parse_day, utc_day
+from closebook.functions.dates import days_through, parse_day, utc_day
+from closebook.functions.evaluation import computed_once
 from closebook.functions.prices import round_price
 from closebook.intervals import Interval
 from closebook.schemas import PRICE_FIELDS, STAGED_BARS

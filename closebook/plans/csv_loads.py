@@ -8,15 +8,19 @@ from pyspark.sql import functions as F
 from closebook.operators.csv_batches import file_bars, rejected_files
 from closebook.operators.loads import survivors
 from closebook.schemas import RAW_BARS
+from closebook.session import on_all_cores
 from closebook.sources.changes import replace_keys
 from closebook.sources.inputs import read_input
+from closebook.sources.table import Table
 from closebook.sources.warehouse import Warehouse
 
 
-def screen_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
+def screen_files(files: DataFrame, quarantine: Table) -> DataFrame:
     """Quarantine the files that cannot be loaded, with the reason, and return the others."""
-    rejected = warehouse.quarantine("rejected_files").replace(rejected_files(files))
-    return files.join(rejected.read().select("file_id"), "file_id", "left_anti")
+    # Text is far more work per byte than the other inputs.
+    shared_out = on_all_cores(files)
+    replace_keys(quarantine, files.select("file_id"), rejected_files(shared_out))
+    return shared_out.join(quarantine.read().select("file_id"), "file_id", "left_anti")
 
 
 def load_csv_batches(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
@@ -25,7 +29,8 @@ def load_csv_batches(spark: SparkSession, data_dir: str, *, root: str | None = N
     The last sound file of a name replaces that batch, even if it has no lines. Other batches stay.
     """
     warehouse = Warehouse(spark, root)
-    sound = screen_files(warehouse, read_input(spark, data_dir, "csv_batches"))
+    files = read_input(spark, data_dir, "csv_batches")
+    sound = screen_files(files, warehouse.quarantine("rejected_files"))
     newest = sound.groupBy("file_name").agg(F.max("file_id").alias("file_id"))
     name = F.regexp_replace("file_name", r"\.csv\z", "")
     newest = newest.select("file_id", name.alias("batch_name"))
@@ -38,7 +43,8 @@ def restore_from_archive(
 ) -> DataFrame:
     """Rebuild lost raw history by replaying the sound CSV files as range loads, oldest first."""
     warehouse = Warehouse(spark, root)
-    sound = screen_files(warehouse, read_input(spark, data_dir, "csv_batches"))
+    files = read_input(spark, data_dir, "csv_batches")
+    sound = screen_files(files, warehouse.quarantine("rejected_files"))
     loads = sound.withColumnRenamed("file_id", "load_id")
     history = survivors(file_bars(loads, "load_id", "symbol"), loads, symbol_column="symbol")
     restored = history.select(F.col("load_id").alias("file_id"), *RAW_BARS.names)

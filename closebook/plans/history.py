@@ -14,15 +14,13 @@ from closebook.operators.staging import dated, with_day
 from closebook.operators.weeks import repeated_days
 from closebook.plans.extract import initial_history
 from closebook.plans.transform import quarantine_undated
-from closebook.schemas import NUMBER_FIELDS, RAW_BARS
+from closebook.schemas import DAY_KEY, NUMBER_FIELDS, RAW_BARS
 from closebook.session import materialize, run_together
 from closebook.sources.changes import delete_interval
 from closebook.sources.inputs import read_input
 from closebook.sources.warehouse import Warehouse
 from closebook.sources.watchlists import Symbols, chosen_symbols
 
-_DAY_KEY = ["ticker", "report_date"]
-
 # Among rival bars for a day, the greatest in these fields wins; null ranks lowest, NaN highest.
 _PRECEDENCE = ("volume", "close", "open", "high", "low")
 
@@ -56,18 +54,18 @@ def merge_bars(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
     The highest `load_id` wins, a null one losing to all, so a repeated merge changes no bar.
     """
-    columns = [*_DAY_KEY, *NUMBER_FIELDS, "load_id"]
+    columns = [*DAY_KEY, *NUMBER_FIELDS, "load_id"]
     both = stored.select(*columns, F.lit(True).alias("stored")).unionByName(
         incoming.select(*columns, F.lit(False).alias("stored"))
     )
-    days = both.groupBy(*_DAY_KEY).agg(
+    days = both.groupBy(*DAY_KEY).agg(
         F.max(F.struct("load_id", *_PRECEDENCE)).alias("winner"),
         F.when(F.bool_and("stored"), "kept")
         .when(F.bool_or("stored"), "updated")
         .otherwise("inserted")
         .alias("action"),
     )
-    return days.select(*_DAY_KEY, *_winning_numbers(), "winner.load_id", "action")
+    return days.select(*DAY_KEY, *_winning_numbers(), "winner.load_id", "action")
 
 
 def upsert_latest_bars(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
@@ -94,18 +92,18 @@ def compact_bars(bars: DataFrame) -> tuple[DataFrame, DataFrame]:
     Days stored more than once are found first, on the keys alone, so only they are compared.
     """
     repeated = repeated_days(bars)
-    variants = bars.join(repeated, _DAY_KEY, "left_semi").groupBy(*_DAY_KEY, *NUMBER_FIELDS)
+    variants = bars.join(repeated, DAY_KEY, "left_semi").groupBy(*DAY_KEY, *NUMBER_FIELDS)
     variants = materialize(variants.agg(F.count("*").alias("copies")))
     bar = F.struct(*_PRECEDENCE)
-    decided = variants.groupBy(*_DAY_KEY).agg(
+    decided = variants.groupBy(*DAY_KEY).agg(
         F.max(bar).alias("winner"), F.sum("copies").alias("copies"), F.count("*").alias("variants")
     )
 
-    single = bars.join(repeated, _DAY_KEY, "left_anti")
-    kept = single.selectExpr(*_DAY_KEY, *NUMBER_FIELDS, "1L AS copies", "1L AS variants").union(
-        decided.select(*_DAY_KEY, *_winning_numbers(), "copies", "variants")
+    single = bars.join(repeated, DAY_KEY, "left_anti")
+    kept = single.selectExpr(*DAY_KEY, *NUMBER_FIELDS, "1L AS copies", "1L AS variants").union(
+        decided.select(*DAY_KEY, *_winning_numbers(), "copies", "variants")
     )
-    rivals = variants.join(decided.select(*_DAY_KEY, "winner"), _DAY_KEY)
+    rivals = variants.join(decided.select(*DAY_KEY, "winner"), DAY_KEY)
     return kept, rivals.where(bar != F.col("winner")).drop("winner")
 
 

@@ -9,10 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.functions.symbols import source_name
-from closebook.operators.closing import metrics_of_raw
 from closebook.operators.deliveries import fetch_history
-from closebook.plans.extract import initial_history
-from closebook.plans.transform import rebuild_symbols, replace_mart
+from closebook.plans.transform import rebuild_symbols, start_warehouse
 from closebook.schemas import RAW_BARS
 from closebook.session import materialize, run_together
 from closebook.sources.inputs import read_input
@@ -97,9 +95,7 @@ def onboard(warehouse: Warehouse, feed: DataFrame, watched: DataFrame) -> DataFr
 def onboard_symbols(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """Add newly watched symbols to history and the mart; return the mart, marking their rows."""
     warehouse = Warehouse(spark, root)
-    history = warehouse.raw.create(initial_history(spark, data_dir))
-    if not warehouse.mart.exists():
-        replace_mart(warehouse, metrics_of_raw(history.read()))
+    start_warehouse(warehouse, data_dir)
     feed = read_input(spark, data_dir, "vendor_bars")
     new_symbols = onboard(warehouse, feed, chosen_symbols(spark, data_dir))
     marks = new_symbols.selectExpr("symbol AS ticker", "true AS is_new")

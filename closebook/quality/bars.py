@@ -11,7 +11,7 @@ from closebook.operators.daily import close_price, history_order, read_daily_clo
 from closebook.operators.feed import with_bar_day
 from closebook.operators.staging import dated, with_day
 from closebook.operators.weeks import repeated_days
-from closebook.schemas import NUMBER_FIELDS, RAW_BARS
+from closebook.schemas import DAY_KEY, NUMBER_FIELDS, RAW_BARS
 from closebook.sources.inputs import read_input
 from closebook.sources.layouts import ByFlag
 from closebook.sources.warehouse import Warehouse
@@ -35,7 +35,7 @@ def with_broken_rules(raw: DataFrame) -> DataFrame:
     rows = with_day(raw)
     repeated = repeated_days(dated(rows)).withColumn("is_repeated", F.lit(True))
     flags = {**single_bar_faults(), "repeated_day": F.isnotnull("is_repeated")}
-    checked = rows.join(repeated, ["ticker", "report_date"], "left").withColumns(flags)
+    checked = rows.join(repeated, DAY_KEY, "left").withColumns(flags)
     return checked.select(*RAW_BARS.names, *RULES, F.greatest(*RULES).alias("quarantined"))
 
 

@@ -14,7 +14,7 @@ from closebook.intervals import Interval
 from closebook.operators.daily import close_price, daily_closes, with_exchange
 from closebook.operators.staging import dated, scheduled_days, with_day
 from closebook.operators.weeks import day_copies
-from closebook.schemas import PRICE
+from closebook.schemas import DAY_KEY, PRICE
 from closebook.sources.inputs import read_input
 from closebook.sources.watchlists import chosen_symbols
 
@@ -120,7 +120,7 @@ def report_problems(report: DataFrame, raw: DataFrame, interval: Interval) -> Da
         .when(cell.isNull() | ~cell.rlike(_READABLE_NUMBER), "unreadable")
         .when(differs | cell.rlike(_FRACTION_OF_A_CENT), "outdated")
     )
-    days = sheet.join(stored, ["ticker", "report_date"], "full").fillna({"sheet_rows": 0})
+    days = sheet.join(stored, DAY_KEY, "full").fillna({"sheet_rows": 0})
     days = days.select("ticker", day, problem.alias("problem"), "sheet_rows", "stored_close")
     return days.where("problem IS NOT NULL")
 

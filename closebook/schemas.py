@@ -16,6 +16,9 @@ PRICE_CHANGE = T.DecimalType(19, 2)
 PRICE_FIELDS = ("open", "high", "low", "close")
 NUMBER_FIELDS = (*PRICE_FIELDS, "volume")
 
+# What identifies a bar, although no stored layer enforces it.
+DAY_KEY = ["ticker", "report_date"]
+
 # The longest texts that the seven-column bar layout holds, in CSV files and in databases.
 TEXT_WIDTHS = {"date": 12, "ticker": 20}
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebook.functions.dates import computed_once
+from closebook.functions.evaluation import computed_once
 from closebook.intervals import Interval
 from closebook.sources.layouts import ByMonth, day_in
 from closebook.sources.table import Table

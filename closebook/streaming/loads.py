@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from closebook.intervals import Interval
 from closebook.operators.closing import metrics_of_raw
-from closebook.operators.csv_batches import accepted_files, file_bars, rejected_files
+from closebook.operators.csv_batches import file_bars
 from closebook.operators.loads import delivered_bars, survivors
 from closebook.operators.staging import stage, undated, with_day
+from closebook.plans.csv_loads import screen_files
 from closebook.plans.extract import initial_history
-from closebook.plans.transform import rebuild_symbols, replace_mart
+from closebook.plans.transform import rebuild_symbols, replace_mart, start_warehouse
 from closebook.schemas import FEED_LOADS, LONG, STAGED_BARS, record
 from closebook.session import run_together
 from closebook.sources.inputs import read_input
@@ -60,9 +61,7 @@ def catch_up_loads(spark: SparkSession, data_dir: str, *, root: str | None = Non
     """
     warehouse = Warehouse(spark, root)
     drain(warehouse, data_dir, "feed_loads", "loads", partial(apply_loads, warehouse, data_dir))
-    if not warehouse.mart.exists():
-        history = warehouse.raw.create(initial_history(spark, data_dir))
-        replace_mart(warehouse, metrics_of_raw(history.read()))
+    start_warehouse(warehouse, data_dir)
     return warehouse.mart.read()
 
 
@@ -74,11 +73,10 @@ def stream_csv_staging(spark: SparkSession, data_dir: str, *, root: str | None =
     bad_dates = warehouse.quarantine("streamed_undated_bars")
 
     def apply_batch(files: DataFrame, batch_id: int) -> None:
-        bars = file_bars(accepted_files(files), "file_id")
+        bars = file_bars(screen_files(files, bad_files), "file_id")
         run_together(
             spark,
             lambda: staged.append(stage(bars, keep=("file_id",)), mark=batch_id),
-            lambda: bad_files.append(rejected_files(files), mark=batch_id),
             lambda: bad_dates.append(undated(bars), mark=batch_id),
         )
 

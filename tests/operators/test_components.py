@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from closebook.operators.components import contract_to_stars, lowest_connected
+from closebook.operators.components import contract_to_stars, merge_roots
 from tests.support.rows import values
 
 
@@ -30,4 +30,7 @@ def test_positions_lead_to_the_lowest_one_they_are_linked_with(links):
     for one, other in links:
         low, high = sorted((expected[one], expected[other]))
         expected = [low if label == high else label for label in expected]
-    assert lowest_connected(*np.array(links).T, 30).tolist() == expected
+    roots = np.arange(30)
+    for some in np.array_split(links, 2):
+        roots = merge_roots(roots, *some.T)
+    assert roots.tolist() == expected

@@ -30,12 +30,19 @@ def test_a_date_is_parsed_once_however_it_is_filtered(spark, market_dir):
 
 
 @pytest.mark.parametrize(
-    "name", ["close_streaks", "max_drawdown", "period_bars", "trend_swings", "yearly_highs_lows"]
+    "name, unit",
+    [
+        ("close_streaks", "week"),
+        ("max_drawdown", "week"),
+        ("trend_swings", "week"),
+        ("yearly_highs_lows", "week"),
+        ("period_bars", "report_date"),
+    ],
 )
-def test_analytics_fold_copies_first_and_then_stay_partitioned_by_ticker(spark, market_dir, name):
+def test_analytics_fold_copies_first_and_then_stay_with_their_ticker(spark, market_dir, name, unit):
     plan = physical_plan(JOBS[name](spark, market_dir))
     shuffle_keys = re.findall(r"hashpartitioning\((.*?), \d+\)", re.sub(r"#\d+", "", plan))
-    assert shuffle_keys == ["ticker, week", "ticker"]
+    assert shuffle_keys == [f"ticker, {unit}", "ticker"]
     assert plan.index("partial_max") < plan.index("hashpartitioning")
     assert "GreaterThanOrEqual(close,0.005)" in plan
 
