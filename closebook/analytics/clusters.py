@@ -58,5 +58,9 @@ def linked_clusters(
 
 
 def correlation_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the whole market by chains of return correlations of at least 0.6."""
+    """Group the whole market by chains of return correlations of at least 0.6.
+
+    Such groups behave as one position. Each ticker gets its cluster's smallest ticker and size, and
+    its own number of links.
+    """
     return linked_clusters(return_profiles(read_daily_closes(spark, data_dir)))

@@ -55,7 +55,11 @@ def adjust_for_splits(
 
 
 def split_adjusted_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply share splits to stored closes that the rolling reload has not brought up to date."""
+    """Apply share splits to stored closes that the rolling reload has not brought up to date.
+
+    Without this, a split looks like a crash where the reloaded range begins. Per ticker and day,
+    `split_factor` multiplies up the splits that the close has missed.
+    """
     splits = share_splits(read_input(spark, data_dir, "vendor_bars"))
     return adjust_for_splits(read_daily_closes(spark, data_dir), splits)
 
@@ -78,5 +82,8 @@ def trailing_dividends(feed: DataFrame, as_of: date) -> DataFrame:
 
 
 def dividend_yield(spark: SparkSession, data_dir: str, *, as_of: date = RUN_DATE) -> DataFrame:
-    """Trailing-year dividends and yield, counting a payment once however often it was delivered."""
+    """Trailing-year dividends and yield, counting a payment once however often it was delivered.
+
+    One row per symbol. The yield is the year's total over the latest close.
+    """
     return trailing_dividends(read_input(spark, data_dir, "vendor_bars"), as_of)

@@ -52,7 +52,11 @@ def movers(closes: DataFrame, listings: DataFrame, places: int = 10) -> DataFram
 
 
 def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's ten largest gainers and losers per exchange."""
+    """Each day's ten largest gainers and losers per exchange.
+
+    `place` counts from the most extreme return on each `side`, and ties go to the smaller ticker.
+    Tickers without an exchange compete under a null `exchange_code`.
+    """
     return movers(read_daily_closes(spark, data_dir), read_input(spark, data_dir, "listings"))
 
 
@@ -72,7 +76,11 @@ def breadth(closes: DataFrame, listings: DataFrame) -> DataFrame:
 
 
 def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count advancing and declining tickers per exchange and day."""
+    """Count advancing and declining tickers per exchange and day, to see how broad a move is.
+
+    Also counts the tickers above each trailing mean. `advance_decline_line` is the running total of
+    advancers less decliners.
+    """
     return breadth(read_daily_closes(spark, data_dir), read_input(spark, data_dir, "listings"))
 
 
@@ -103,7 +111,11 @@ def momentum_tenths(raw: DataFrame, months: int = 6) -> DataFrame:
 
 
 def momentum_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each tenth of the market, by six-month return, did in the month after."""
+    """How each tenth of the market, by six-month return, did in the month after.
+
+    One row per month and `decile`, 10 being the strongest. If winners keep winning,
+    `mean_next_return` rises with the decile.
+    """
     return momentum_tenths(read_input(spark, data_dir, "raw_bars"))
 
 
@@ -138,5 +150,9 @@ def index_sensitivity(raw: DataFrame, index_ticker: str, min_pairs: int = 30) ->
 def beta_to_index(
     spark: SparkSession, data_dir: str, *, index_ticker: str = INDEX_TICKER
 ) -> DataFrame:
-    """Measure how strongly each ticker moves with the market index fund."""
+    """Measure how strongly each ticker moves with the market index fund.
+
+    `beta` and `alpha` are the slope and intercept of its returns on the index's. Both returns span
+    the same shared days, and a ticker needs 30 such pairs.
+    """
     return index_sensitivity(read_input(spark, data_dir, "raw_bars"), index_ticker)

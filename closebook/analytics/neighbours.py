@@ -79,7 +79,11 @@ def nearest_profiles(profiles: DataFrame, search: Search = Search()) -> DataFram
 
 
 def approx_similar_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each ticker's five most similar tickers in the whole market."""
+    """Find each ticker's five most similar tickers in the whole market, as peers or stand-ins.
+
+    `similarity` is the dot product of two return profiles, close to their correlation. Tickers with
+    under 100 returns, or constant ones, take no part.
+    """
     return nearest_profiles(return_profiles(read_daily_closes(spark, data_dir)))
 
 

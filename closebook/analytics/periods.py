@@ -45,7 +45,11 @@ def roll_up(bars: DataFrame, periods: tuple[str, ...] = PERIODS) -> DataFrame:
 
 
 def period_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll daily bars up into weekly, monthly, quarterly and yearly bars."""
+    """Roll daily bars up into weekly, monthly, quarterly and yearly bars, for longer charts.
+
+    A period has its first open, last close, extreme high and low, and total volume. `day_count`
+    shows which periods are partial.
+    """
     return roll_up(daily_bars(read_input(spark, data_dir, "raw_bars")))
 
 
@@ -64,7 +68,11 @@ def carry_forward(closes: DataFrame) -> DataFrame:
 
 
 def calendar_filled_closes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every ticker a close for every calendar day, so that different exchanges line up."""
+    """Give every ticker a close for every calendar day, so that different exchanges line up.
+
+    Between a ticker's first and last day, each date takes the latest close so far. `source_date`
+    and `age_days` say how old that is.
+    """
     return carry_forward(read_daily_closes(spark, data_dir))
 
 
@@ -98,5 +106,9 @@ def performance(raw: DataFrame, as_of: date) -> DataFrame:
 
 
 def latest_performance(spark: SparkSession, data_dir: str, *, as_of: date = RUN_DATE) -> DataFrame:
-    """One screening row per ticker: returns over a week, a month, the year so far and a year."""
+    """One screening row per ticker: returns over a week, a month, the year so far and a year.
+
+    Each horizon starts from the latest close on or before its first date, and is null for a ticker
+    with no close that early.
+    """
     return performance(read_input(spark, data_dir, "raw_bars"), as_of)

@@ -33,7 +33,11 @@ def convergence_divergence(
 
 
 def exponential_averages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exponentially weighted closing averages, their difference and its signal line."""
+    """Exponentially weighted closing averages, which follow a turn sooner than plain means do.
+
+    Per ticker and day: the averages of span 12 and 26, their difference `macd`, and its own average
+    of span 9. All start from the first close, and no history is cut off.
+    """
     return convergence_divergence(read_daily_closes(spark, data_dir))
 
 
@@ -65,7 +69,11 @@ def strength_and_range(bars: DataFrame, period: int = 14) -> DataFrame:
 
 
 def smoothed_strength_and_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 14-day relative strength index and average true range of each ticker."""
+    """The 14-day relative strength index and average true range, from a ticker's 15th bar on.
+
+    `rsi` is the share of recent movement that was upward, from 0 to 100. `atr` is the typical daily
+    range, gaps from the previous close included.
+    """
     return strength_and_range(daily_bars(read_input(spark, data_dir, "raw_bars")))
 
 
@@ -97,7 +105,11 @@ def swings(closes: DataFrame, reversal_percent: int = 10) -> DataFrame:
 
 
 def trend_swings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mark each ticker's peaks and troughs that a reversal of a tenth has confirmed."""
+    """Mark each ticker's peaks and troughs that a reversal of a tenth has confirmed.
+
+    This reduces a history to its major moves. A swing is only known on `confirmed_on`, so the last
+    extreme of a history is not listed.
+    """
     return swings(read_daily_closes(spark, data_dir))
 
 

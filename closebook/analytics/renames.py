@@ -31,7 +31,11 @@ def rename_groups(raw: DataFrame, min_days: int = 20) -> DataFrame:
 
 
 def renamed_symbol_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow chains of renames and name each security's current ticker."""
+    """Follow chains of renames and name each security's current ticker.
+
+    After a rename the vendor sends the same past bars under the new name, so the security would
+    count twice. Tickers are linked by identical bars on 20 days or more.
+    """
     return rename_groups(read_input(spark, data_dir, "raw_bars"))
 
 

@@ -26,7 +26,11 @@ def return_quantiles(closes: DataFrame, listings: DataFrame, accuracy: int = 200
 
 
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the tails and the median of daily returns per exchange and month."""
+    """Estimate the tails and the median of daily returns per exchange and month.
+
+    The tails show what a bad day looked like. Each estimate is a real return within about 0.05% of
+    the wanted rank, and `return_count` is exact.
+    """
     listings = read_input(spark, data_dir, "listings")
     return return_quantiles(read_daily_closes(spark, data_dir), listings)
 
@@ -57,5 +61,9 @@ def feed_counts(feed: DataFrame, log_entries: int = 14) -> DataFrame:
 
 
 def approx_feed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how much of what the feed delivers is redelivery."""
+    """Estimate how much of what the feed delivers is redelivery.
+
+    Per UTC fetch day: the exact number of rows, against the distinct symbols and bars of that day
+    and the distinct bars so far.
+    """
     return feed_counts(read_input(spark, data_dir, "vendor_bars"))

@@ -53,7 +53,11 @@ def price_means(bars: DataFrame, widths: tuple[int, ...] = MEAN_WIDTHS) -> DataF
 
 
 def multi_window_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The closing calculations for all four prices and for several frame widths at once."""
+    """The closing calculations for all four prices and for several frame widths at once.
+
+    Each clean bar gives four rows, one per `price_field`, with the change and the means of up to 5,
+    21, 51 and 201 preceding bars.
+    """
     return price_means(daily_bars(read_input(spark, data_dir, "raw_bars")))
 
 
@@ -82,7 +86,11 @@ def bands(closes: DataFrame, width: int = SHORT_FRAME, deviations: int = 2) -> D
 
 
 def price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each close against two standard deviations around its short trailing mean."""
+    """Place each close against two standard deviations around its short trailing mean.
+
+    `band` is 'above', 'inside' or 'below'; outside it, a close is unusual for that ticker. Days
+    with fewer than 21 before them are left out.
+    """
     return bands(read_daily_closes(spark, data_dir))
 
 
@@ -101,7 +109,11 @@ def volatility(closes: DataFrame, width: int = SHORT_FRAME) -> DataFrame:
 
 
 def returns_and_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn closes into returns with a trailing annualised volatility."""
+    """Turn closes into returns, which compare across tickers where price changes do not.
+
+    Per ticker and day: the return since the previous and since the first close, and the annualised
+    standard deviation of up to 21 preceding returns.
+    """
     return volatility(read_daily_closes(spark, data_dir))
 
 
@@ -141,7 +153,11 @@ def highs_and_lows(closes: DataFrame, calendar_days: int = DAYS_IN_52_WEEKS) ->
 
 
 def yearly_highs_lows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each ticker's 52-week closing high and low."""
+    """Track each ticker's 52-week closing high and low, and mark the days that break them.
+
+    Unlike the means, this looks back 364 calendar days, however few closes they hold. `high_date`
+    is the latest day at the high.
+    """
     return highs_and_lows(read_daily_closes(spark, data_dir))
 
 
@@ -171,5 +187,9 @@ def volume_metrics(bars: DataFrame, width: int = SHORT_FRAME) -> DataFrame:
 
 
 def trailing_volume_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add relative volume, a volume-weighted trailing price and on-balance volume to each bar."""
+    """Add volume measures to each bar, to show how much trading stands behind a move.
+
+    `relative_volume` and the volume-weighted `weighted_close` refer to up to 21 preceding bars.
+    `on_balance_volume` adds up volume on rises less volume on falls.
+    """
     return volume_metrics(daily_bars(read_input(spark, data_dir, "raw_bars")))

@@ -37,7 +37,11 @@ def crossovers(closes: DataFrame, short: int = SHORT_FRAME, long: int = LONG_FRA
 
 
 def moving_average_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find where the mart's two means cross, and the price change until the next crossing."""
+    """Find where the mart's two means cross, and the price change until the next crossing.
+
+    A crossing is the usual sign of a new trend, and `return_to_next` shows what following it would
+    have earned. `direction` is 'up' when the short mean moves above the long one.
+    """
     return crossovers(read_daily_closes(spark, data_dir))
 
 
@@ -69,7 +73,11 @@ def deepest_falls(closes: DataFrame) -> DataFrame:
 
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each ticker's deepest fall from a closing peak and when it recovered."""
+    """Find each ticker's deepest fall from a closing peak: the worst loss a holder could have had.
+
+    One row per ticker, with the days of the peak, the trough and the recovery, if there was one. A
+    ticker that never fell has a drawdown of 0 and no dates.
+    """
     return deepest_falls(read_daily_closes(spark, data_dir))
 
 
@@ -93,5 +101,8 @@ def streaks(closes: DataFrame) -> DataFrame:
 
 
 def close_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each history into streaks. Long flat ones point to halts and stale prices."""
+    """Split each history into streaks. Long flat ones point to halts and stale prices.
+
+    One row per run of 'up', 'down' or 'flat' days, with its length and total change.
+    """
     return streaks(read_daily_closes(spark, data_dir))

@@ -72,7 +72,11 @@ def member_correlations(
 
 
 def watchlist_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlate the daily returns of the symbols that are watched together."""
+    """Correlate the daily returns of symbols that are watched together, to find redundant ones.
+
+    One row per pair with at least 30 common dates; `list_count` is the number of lists that hold
+    both.
+    """
     watchlists = read_input(spark, data_dir, "watchlists")
     return member_correlations(read_daily_closes(spark, data_dir), watchlists)
 
@@ -89,7 +93,10 @@ def list_indexes(closes: DataFrame, watchlists: DataFrame, base_level: float = 1
 
 
 def watchlist_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An equally weighted price index for every watchlist."""
+    """An equally weighted price index for every watchlist, so that lists can be compared.
+
+    It starts from 100 and compounds, day by day, the mean return of the members that have one.
+    """
     watchlists = read_input(spark, data_dir, "watchlists")
     return list_indexes(read_daily_closes(spark, data_dir), watchlists)
 

@@ -72,7 +72,11 @@ def score_bars(feed: DataFrame, norms: DataFrame) -> DataFrame:
 
 
 def bar_anomaly_scores(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
-    """Learn and store what normal bars look like, and score the feed against that."""
+    """Learn and store what normal bars look like, and score the feed against that.
+
+    One row per distinct bar of each load, with its `anomaly_score` and the `reason` that weighs
+    most. Bars marked `is_anomaly` are worth holding back from history.
+    """
     norms = learn_norms(read_input(spark, data_dir, "raw_bars"))
     stored = Warehouse(spark, root).table("models/bar_norms").replace(norms)
     return score_bars(read_input(spark, data_dir, "vendor_bars"), stored.read())

@@ -53,7 +53,11 @@ def factor_loadings(profiles: DataFrame, max_basis_values: int = MAX_BASIS_VALUE
 
 
 def market_factor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract the factor that moves the whole market, and each ticker's loading on it."""
+    """Extract the factor that moves the whole market, and each ticker's loading on it.
+
+    This is the first principal component of the return profiles. The loadings have unit length, and
+    `explained_share` is the part of all variance that they account for.
+    """
     return factor_loadings(return_profiles(read_daily_closes(spark, data_dir)))
 
 

@@ -98,7 +98,11 @@ def ticker_regressions(
 def next_return_regression(
     spark: SparkSession, data_dir: str, *, test_start: date = TEST_START
 ) -> DataFrame:
-    """One small model per ticker for the next day's return, tested on later days."""
+    """One small model per ticker for the next day's return, tested on later days.
+
+    It asks whether the closing metrics predict anything. Per ticker with 60 training days: the
+    weights of a ridge regression on `FEATURES`, and its error from `test_start` on.
+    """
     return ticker_regressions(labelled_examples(read_daily_closes(spark, data_dir), test_start))
 
 
@@ -124,7 +128,12 @@ def score_direction(model: Line, days: DataFrame) -> DataFrame:
 def direction_classifier(
     spark: SparkSession, data_dir: str, *, test_start: date = TEST_START, root: str | None = None
 ) -> DataFrame:
-    """Train and save the direction model; return its chance of a rise for every test day."""
+    """Train and save the direction model; return its chance of a rise for every test day.
+
+    One model serves all tickers. It learns only from outcomes known before `test_start`, so
+    `up_probability` can fairly be held against `went_up`. To score new days, pass the saved model
+    and `day_features` to `score_direction`.
+    """
     examples = materialize(labelled_examples(read_daily_closes(spark, data_dir), test_start))
     model = fit_direction(examples.where("is_training"))
     save_model(Warehouse(spark, root), DIRECTION_MODEL, model)

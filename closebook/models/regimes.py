@@ -84,7 +84,11 @@ def label_regimes(model: Regimes, days: DataFrame) -> DataFrame:
 
 
 def market_regimes(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
-    """Learn and save the two regimes, and label every trading day of every exchange."""
+    """Learn and save the two regimes, and label every trading day of every exchange.
+
+    A large move means less on a turbulent day than on a calm one. The labels describe the past,
+    since an exchange's usual level is taken over all its days.
+    """
     listings = read_input(spark, data_dir, "listings")
     days = materialize(exchange_stress(read_daily_closes(spark, data_dir), listings))
     model = fit_regimes(days)

@@ -59,7 +59,12 @@ def score_volatility(model: Line, days: DataFrame) -> DataFrame:
 def volatility_forecast(
     spark: SparkSession, data_dir: str, *, test_start: date = TEST_START, root: str | None = None
 ) -> DataFrame:
-    """Train and save the model; return its forecast beside the outcome for every test day."""
+    """Train and save the model; return its forecast beside the outcome for every test day.
+
+    It forecasts the mean absolute return of the next 21 trading days from that of the last 21, and
+    learns only from outcomes known before `test_start`. To score new days, pass the saved model and
+    `move_examples` to `score_volatility`.
+    """
     examples = move_examples(read_daily_closes(spark, data_dir))
     examples = materialize(examples.where("known_on IS NOT NULL"))
     model = fit_volatility(examples.where(F.col("known_on") < test_start))

@@ -14,32 +14,35 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebook.schemas import DAY_KEY
-from closebook.session import spread
+from closebook.session import shuffle_partitions, spread
 
 # Well above a century of daily bars.
 CROWDED_ROWS = 50_000
 SLICE_ROWS = 20_000
 
-# If more tickers than this are crowded, they are not named, and all tickers are sliced.
-MAX_NAMED_TICKERS = 1000
-
 
 @dataclass(frozen=True)
 class Crowding:
-    """Which tickers to slice, `None` meaning all. The choice affects speed and never a result."""
+    """Which tickers to slice. The choice affects speed and never a result."""
 
-    tickers: tuple[str, ...] | None = ()
+    tickers: tuple[str, ...] = ()
     slice_rows: int = SLICE_ROWS
 
     @classmethod
     def of(cls, *tables: DataFrame, crowded_rows: int = CROWDED_ROWS) -> Crowding:
-        """Count rows by `ticker`. Stored inputs are much cheaper to count than derived rows."""
+        """Find the tickers with over `crowded_rows` rows and more than one task's even share.
+
+        There cannot be more of those than tasks. Stored inputs are much cheaper to count than the
+        rows derived from them, and serve as well.
+        """
         tickers = reduce(DataFrame.union, (table.select("ticker") for table in tables))
-        crowded = tickers.groupBy("ticker").count().where(F.col("count") > crowded_rows)
-        largest = crowded.orderBy(F.desc("count")).take(MAX_NAMED_TICKERS + 1)
-        if len(largest) > MAX_NAMED_TICKERS:
-            return cls(None)
-        return cls(tuple(row.ticker for row in largest))
+        tasks = shuffle_partitions(tickers.sparkSession)
+        sizes = tickers.groupBy("ticker").count().where(F.col("count") > crowded_rows)
+        largest = sizes.orderBy(F.desc("count")).take(tasks)
+        if not largest:
+            return cls()
+        even_share = tickers.count() / tasks
+        return cls(tuple(ticker for ticker, rows in largest if rows > even_share))
 
     def slices(self, closes: DataFrame, reach: int) -> DataFrame:
         """Partition `ticker, report_date, cents` for windows that look back `reach` rows.
@@ -48,9 +51,9 @@ class Crowding:
         how many input rows a row stands for, 0 if it is only there to be looked back on.
         """
         whole = closes.selectExpr("*", "bigint(NULL) AS slice", "1L AS copy", "1L AS weight")
-        if self.tickers == ():
+        if not self.tickers:
             return spread(whole, "ticker")
-        is_crowded = F.col("ticker").isin(*self.tickers) if self.tickers else F.lit(True)
+        is_crowded = F.col("ticker").isin(*self.tickers)
         folded = _fold_copies(closes.where(is_crowded), reach)
         sliced = _cut_between_days(folded, reach, max(self.slice_rows, reach))
         return spread(whole.where(~is_crowded).unionByName(sliced), "ticker", "slice")

@@ -26,6 +26,7 @@ MIN_PROFILE_RETURNS = 100
 # A block holds about this many numbers at most (32 MB), and is multiplied a strip at a time.
 _BLOCK_VALUES = 4_000_000
 STRIP_SERIES = 512
+_MIN_BLOCKS = 5
 
 
 def return_series(closes: DataFrame, min_returns: int = 1) -> DataFrame:
@@ -72,7 +73,7 @@ def measure_market(series: DataFrame) -> tuple[int, int]:
     that would then leave cores idle gets smaller ones.
     """
     size, longest = series.agg(F.count("*"), F.max(F.size("days"))).first()
-    return size, min(max(size // 5, STRIP_SERIES), math.ceil(_BLOCK_VALUES / (longest or 1)))
+    return size, 1 + min(size // _MIN_BLOCKS, _BLOCK_VALUES // (longest or 1))
 
 
 def block_counts(members: DataFrame, group: str, block_series: int) -> DataFrame:

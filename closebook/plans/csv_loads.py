@@ -41,7 +41,11 @@ def load_csv_batches(spark: SparkSession, data_dir: str, *, root: str | None = N
 def restore_from_archive(
     spark: SparkSession, data_dir: str, *, root: str | None = None
 ) -> DataFrame:
-    """Rebuild lost raw history by replaying the sound CSV files as range loads, oldest first."""
+    """Rebuild lost raw history by replaying the sound CSV files as range loads, oldest first.
+
+    Each remaining row carries the `file_id` it came from. The result goes to a table of its own, so
+    that it can be checked before it replaces anything. Rejected files are quarantined.
+    """
     warehouse = Warehouse(spark, root)
     files = read_input(spark, data_dir, "csv_batches")
     sound = screen_files(files, warehouse.quarantine("rejected_files"))

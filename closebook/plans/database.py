@@ -62,7 +62,10 @@ def database_report_read(
     table: str = "closing_metrics",
     root: str | None = None,
 ) -> DataFrame:
-    """Replace the mart in a database and fetch one interval of it."""
+    """Replace the mart in a database and fetch one interval of it.
+
+    This serves readers who only have SQL access. The database filters the interval itself.
+    """
     database = database or Database.of_session(spark)
     mart = closing_metrics(spark, data_dir, root=root)
     longest_ticker = mart.agg(F.max(F.octet_length("ticker"))).first()[0] or 0

@@ -26,7 +26,11 @@ _PRECEDENCE = ("volume", "close", "open", "high", "low")
 
 
 def replay_range_loads(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
-    """Apply all landed loads to raw history, so corrections arrive and withdrawn bars vanish."""
+    """Apply all landed loads to raw history, so corrections arrive and withdrawn bars vanish.
+
+    In `load_id` order, each load deletes its symbol's range and appends its own bars, if it has
+    any. Returns the stored result; `load_id` is null on the rows that were there before.
+    """
     history = replay(
         read_input(spark, data_dir, "raw_bars"),
         read_input(spark, data_dir, "feed_loads"),
@@ -43,7 +47,11 @@ def purge_date_range(
     symbols: Symbols | None = None,
     root: str | None = None,
 ) -> DataFrame:
-    """Delete an interval of the chosen symbols from raw history and return what is left."""
+    """Delete an interval of the chosen symbols from raw history and return what is left.
+
+    This withdraws bars that are known to be bad. Only the interval's months are rewritten, and rows
+    without a real day always stay. `symbols` default to the watched ones.
+    """
     history = Warehouse(spark, root).raw.create(initial_history(spark, data_dir))
     delete_interval(history, "date", interval, symbols=chosen_symbols(spark, data_dir, symbols))
     return history.read().select(*RAW_BARS.names)
@@ -71,7 +79,9 @@ def merge_bars(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 def upsert_latest_bars(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """Merge the feed into a one-bar-per-day history: update and insert days, delete none.
 
-    The first run starts that history from `raw_bars`; later runs merge into the stored table.
+    Unlike a range load, a patchy delivery cannot make a hole. The first run starts the history from
+    `raw_bars`, and later runs merge into the stored table. `action` says whether a day was 'kept',
+    'updated' or 'inserted'. Rows without a day are quarantined.
     """
     warehouse = Warehouse(spark, root)
     table = warehouse.table("merged_history")
@@ -112,7 +122,8 @@ def compact_raw_history(
 ) -> DataFrame:
     """Rewrite history with one bar per ticker and day, counting its copies and variants.
 
-    Variants that lose and rows without a day are quarantined.
+    Copies distort the trailing means. Of a day's different bars the one with most volume wins, as
+    the likeliest to be complete. Variants that lose and rows without a day are quarantined.
     """
     warehouse = Warehouse(spark, root)
     raw = read_input(spark, data_dir, "raw_bars")

@@ -40,7 +40,11 @@ def point_in_time_metrics(
 
 
 def mart_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mart days that pending loads add, remove or restate, shifted means included."""
+    """List the mart days that pending loads add, remove or restate.
+
+    Consumers can then refresh just those. `change_type` is 'insert', 'delete' or 'update', and a
+    corrected close also updates the later days whose means it enters.
+    """
     loads = read_input(spark, data_dir, "feed_loads")
     raw, feed = read_input(spark, data_dir, "raw_bars"), read_input(spark, data_dir, "vendor_bars")
     crowding = Crowding.of(raw, as_raw_bars(feed))
@@ -77,7 +81,11 @@ def close_versions(feed: DataFrame) -> DataFrame:
 def bar_revision_history(
     spark: SparkSession, data_dir: str, *, root: str | None = None
 ) -> DataFrame:
-    """Store and return every version of each close, with the loads between which it held."""
+    """Store and return every version of each close, with the loads between which it held.
+
+    This shows when the vendor changed its mind. A version lasts from `from_load_id` until
+    `to_load_id`, which is null for the current one. A close that comes back is a new version.
+    """
     versions = close_versions(read_input(spark, data_dir, "vendor_bars"))
     return Warehouse(spark, root).table("close_versions").replace(versions).read()
 
@@ -111,7 +119,12 @@ def load_effects(raw: DataFrame, loads: DataFrame, feed: DataFrame) -> DataFrame
 
 
 def preview_load_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dry run: what each pending load would do to stored history."""
+    """A dry run: what each pending load would do to stored history.
+
+    Per load, the days of its range that it would add, drop, change or leave the same, going by each
+    day's highest rounded close. A load that would drop many days is worth a look before it is
+    applied.
+    """
     return load_effects(
         read_input(spark, data_dir, "raw_bars"),
         read_input(spark, data_dir, "feed_loads"),

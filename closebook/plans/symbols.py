@@ -59,7 +59,11 @@ class SymbolSources:
 def union_symbol_sources(
     spark: SparkSession, data_dir: str, *, root: str | None = None
 ) -> DataFrame:
-    """Combine the watched symbols' raw sources into one table; report symbols that have none."""
+    """Combine the watched symbols' raw sources into one table; report symbols that have none.
+
+    A source is named `raw_<ticker in lower case>`, so it also holds rows whose ticker was typed in
+    another case. Rows pass unchanged, with their `source_name`.
+    """
     warehouse = Warehouse(spark, root)
     sources = SymbolSources(warehouse)
     sources.store([read_input(spark, data_dir, "raw_bars")])
@@ -93,7 +97,11 @@ def onboard(warehouse: Warehouse, feed: DataFrame, watched: DataFrame) -> DataFr
 
 
 def onboard_symbols(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
-    """Add newly watched symbols to history and the mart; return the mart, marking their rows."""
+    """Add newly watched symbols to history and the mart; return the mart, marking their rows.
+
+    A symbol is new if raw history lacks it. It gets all the days that the feed has, and no other
+    symbol is recomputed. New symbols for which the feed has nothing are quarantined.
+    """
     warehouse = Warehouse(spark, root)
     start_warehouse(warehouse, data_dir)
     feed = read_input(spark, data_dir, "vendor_bars")

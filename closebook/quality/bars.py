@@ -82,7 +82,11 @@ def spikes(closes: DataFrame, reach: int = 5, quorum: int = 4, factor: int = 3)
 
 
 def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag closes far from their neighbours, such as prices quoted in the wrong unit."""
+    """Flag closes far from their neighbours, such as prices quoted in the wrong unit.
+
+    A day is listed if its close is over three times, or under a third of, the median of the five
+    days on either side. A lasting move carries that median with it, so it hardly shows.
+    """
     return spikes(read_daily_closes(spark, data_dir))
 
 
@@ -114,7 +118,11 @@ def early_fetches(feed: DataFrame, listings: DataFrame, calendar: DataFrame) ->
 
 
 def provisional_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find bars that were fetched while their exchange was still trading."""
+    """Find bars that were fetched while their exchange was still trading.
+
+    Their close is only the latest price. Per load, symbol and day, `seconds_early` is the time that
+    the session still had to run, and `settled` says whether any later fetch brought the final bar.
+    """
     return early_fetches(
         read_input(spark, data_dir, "vendor_bars"),
         read_input(spark, data_dir, "listings"),

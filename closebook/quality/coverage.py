@@ -50,7 +50,11 @@ def session_gaps(raw: DataFrame, listings: DataFrame, calendar: DataFrame) -> Da
 
 
 def missing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the holes in each ticker's history as ranges to fetch again."""
+    """List the holes in each ticker's history as ranges to fetch again.
+
+    A hole is a run of its exchange's sessions without a bar; weekends and holidays do not break it.
+    Tickers without a known exchange cannot be checked.
+    """
     return session_gaps(
         read_input(spark, data_dir, "raw_bars"),
         read_input(spark, data_dir, "listings"),
@@ -59,7 +63,11 @@ def missing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staging_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each day of raw history: did the scheduled runs stage it never, once or repeatedly?"""
+    """For each day of raw history: did the scheduled runs stage it never, once or repeatedly?
+
+    A day never staged is missing from the mart, and one staged twice skews the means. Neighbouring
+    daily runs share a day, since both ends of an interval count.
+    """
     per_day = day_copies(dated(read_input(spark, data_dir, "raw_bars"))).groupBy("report_date")
     days = per_day.agg(F.sum("copies").alias("raw_rows"), F.count("*").alias("tickers"))
     runs = scheduled_days(read_input(spark, data_dir, "build_runs")).groupBy("report_date")
@@ -72,7 +80,11 @@ def staging_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def symbol_freshness(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
-    """How many sessions each watched symbol's history lags behind; a delisting stops the count."""
+    """How many sessions each watched symbol's history lags behind; a delisting stops the count.
+
+    Counting sessions keeps holidays from looking like outages. `status` is 'fresh', 'stale',
+    'no_history', or 'unknown' if the symbol has no exchange.
+    """
     last_days = (
         with_day(read_input(spark, data_dir, "raw_bars"))
         .where(F.col("report_date") < run_date)
@@ -128,7 +140,11 @@ def report_problems(report: DataFrame, raw: DataFrame, interval: Interval) -> Da
 def reconcile_report(
     spark: SparkSession, data_dir: str, *, interval: Interval = REPORT_INTERVAL
 ) -> DataFrame:
-    """List the report's missing, extra, repeated, unreadable and outdated closes."""
+    """List the report's missing, extra, repeated, unreadable and outdated closes.
+
+    This finds hand edits and figures that history has since corrected. Each ticker and day is
+    listed with the first of these problems that applies.
+    """
     report = read_input(spark, data_dir, "report_sheet")
     return report_problems(report, read_input(spark, data_dir, "raw_bars"), interval)
 

@@ -19,7 +19,11 @@ from closebook.sources.warehouse import Warehouse
 def validate_csv_batches(
     spark: SparkSession, data_dir: str, *, root: str | None = None
 ) -> DataFrame:
-    """Say which CSV files would fail a load; quarantine bad lines with number and reason."""
+    """Say which CSV files would fail a load; quarantine bad lines with number and reason.
+
+    A load stops at a file's first fault, whereas this counts them all. A line needs seven fields,
+    readable numbers, and a date and ticker that fit their columns.
+    """
     files = read_input(spark, data_dir, "csv_batches")
     quarantine = Warehouse(spark, root).quarantine("bad_lines").replace(bad_lines(files))
     return file_verdicts(files, quarantine.read())
@@ -47,7 +51,11 @@ def remaining_coverage(loads: DataFrame) -> DataFrame:
 
 
 def superseded_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find loads whose whole range later loads have replaced, so their snapshots can be retired."""
+    """Find loads whose whole range later loads have replaced, so their snapshots can be retired.
+
+    Per load: the days it covers, and the number, first and last of those on which it still has the
+    last word.
+    """
     return remaining_coverage(read_input(spark, data_dir, "feed_loads"))
 
 
@@ -76,13 +84,21 @@ def audit(loads: DataFrame, feed: DataFrame) -> DataFrame:
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconcile the load log with the delivered bars."""
+    """Reconcile the load log with the delivered bars, one row per load.
+
+    `status` is 'delivered', 'empty' or 'unlogged'. The counts show undated, repeated and
+    out-of-range bars. `overtaken` marks a load that landed after a newer one, and `name_clash` one
+    whose batch name another symbol shares.
+    """
     loads = read_input(spark, data_dir, "feed_loads")
     return audit(loads, read_input(spark, data_dir, "vendor_bars"))
 
 
 def delivery_delays(spark: SparkSession, data_dir: str, *, late_seconds: int = 3600) -> DataFrame:
-    """How long loads took from fetch to landing, per exchange and UTC fetch day."""
+    """How long loads took from fetch to landing, per exchange and UTC fetch day.
+
+    This tells how long the daily run should wait for its feed. A load is late after `late_seconds`.
+    """
     loads = read_input(spark, data_dir, "feed_loads")
     listed = with_exchange(loads, read_input(spark, data_dir, "listings"), "symbol")
     delay = F.expr("(unix_micros(landed_at) - unix_micros(fetched_at)) div 1000000")

@@ -77,12 +77,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The configured number of shuffle partitions, or one per core if nobody has chosen it."""
+    chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return int(chosen or spark.sparkContext.defaultParallelism)
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle by `keys` into all shuffle partitions, for rows that are few bytes but much work.
 
     Adaptive execution goes by bytes and would merge such partitions into a few long tasks.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
 def on_all_cores(scan: DataFrame) -> DataFrame:

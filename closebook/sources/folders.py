@@ -23,6 +23,9 @@ class Folder:
         names = (status.getPath().getName() for status in self._files.listStatus(self._path))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._child(name))
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))
         try:
@@ -38,9 +41,8 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        final = self._child(name)
-        if self._files.exists(final) or not self._files.rename(draft, final):
-            raise FileExistsError(final.toString())
+        if self.has(name) or not self._files.rename(draft, self._child(name)):
+            raise FileExistsError(f"{self.path}/{name}")
 
     def _child(self, name: str):
         return self._path_class(self._path, name)

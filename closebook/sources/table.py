@@ -14,6 +14,7 @@ one writer at a time. Nothing is deleted here; `unused_folders` feeds a retentio
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Container
 from dataclasses import asdict, dataclass, field
 
@@ -59,8 +60,15 @@ class Table:
 
     @property
     def version(self) -> int:
-        """How many changes the table has seen."""
-        return self._current().number
+        """How many changes the table has seen. A stream makes too many to list them each time."""
+
+        def is_free(number: int) -> bool:
+            return not self._versions.has(_file_name(number))
+
+        limit = 1
+        while not is_free(limit):
+            limit *= 2
+        return bisect_left(range(1, limit), True, lo=limit // 2, key=is_free)
 
     @property
     def mark(self) -> int | None:
@@ -129,9 +137,13 @@ class Table:
             mark=current.mark if mark is None else mark,
             partition_of_folder=kept | self._write(rows, clustered),
         )
-        self._versions.publish_text(f"{version.number:010d}.json", json.dumps(asdict(version)))
+        self._versions.publish_text(_file_name(version.number), json.dumps(asdict(version)))
         return self
 
+    def compact(self) -> Table:
+        """Rewrite the rows as they are, to merge the small files that many appends leave."""
+        return self.replace(self.read())
+
     def unused_folders(self) -> list[str]:
         """Earlier and unfinished writes of which the current version uses nothing."""
         used = {folder.split("/")[1] for folder in self._current().partition_of_folder}
@@ -139,10 +151,10 @@ class Table:
         return [f"{self.root}/data/{write}" for write in writes if write not in used]
 
     def _current(self) -> _Version:
-        names = self._versions.names()
-        if not names:
+        number = self.version
+        if not number:
             return _Version()
-        version = _Version(**json.loads(self._versions.read_text(names[-1])))
+        version = _Version(**json.loads(self._versions.read_text(_file_name(number))))
         if self.layout and version.layout != str(self.layout):
             raise ValueError(f"{self.root} is laid out by {version.layout}, not by {self.layout}")
         return version
@@ -160,3 +172,7 @@ class Table:
         rows.write.partitionBy(PARTITION).parquet(path)
         leaves = Folder(self.spark, path).names()
         return {f"{folder}/{leaf}": int(leaf.removeprefix(f"{PARTITION}=")) for leaf in leaves}
+
+
+def _file_name(version_number: int) -> str:
+    return f"{version_number:010d}.json"

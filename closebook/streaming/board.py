@@ -43,7 +43,12 @@ def board_rows(closes: DataFrame) -> DataFrame:
 def stream_latest_close(
     spark: SparkSession, data_dir: str, *, root: str | None = None
 ) -> DataFrame:
-    """Update the board with newly landed bars, late corrections included, and return it."""
+    """Update the board with newly landed bars, late corrections included, and return it.
+
+    The board has one row per symbol: its latest close, the change and the two trailing means. It
+    follows the feed directly, so it is current before the daily run. For each day the last load
+    wins.
+    """
     warehouse = Warehouse(spark, root)
     board = warehouse.hashed("board", "symbol", _BOARD)
 

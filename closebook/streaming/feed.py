@@ -33,7 +33,11 @@ _ALERTS = record(symbol=TEXT, report_date=DAY, direction=TEXT, baseline=DOUBLE)
 def stream_distinct_bars(
     spark: SparkSession, data_dir: str, *, root: str | None = None
 ) -> DataFrame:
-    """Pass each distinct version of a bar once, however late it is delivered again."""
+    """Pass each distinct version of a bar once, however late it is delivered again.
+
+    Most of the feed is redelivery. A version is a symbol, a day and the five numbers, so a
+    correction is a further row. Returns all versions so far.
+    """
     warehouse = Warehouse(spark, root)
     versions = warehouse.monthly("bar_versions", "report_date", _BAR_VERSIONS)
 
@@ -62,7 +66,11 @@ def load_hours(bars: DataFrame, listings: DataFrame) -> DataFrame:
 def stream_feed_monitor(
     spark: SparkSession, data_dir: str, *, root: str | None = None
 ) -> DataFrame:
-    """Count loads, bars and unusable bars per exchange and fetch hour, late rows included."""
+    """Count loads, bars and unusable bars per exchange and UTC fetch hour, to spot a sick feed.
+
+    A bar is unusable without a day or a finite, positive close. Late rows update their own hour.
+    Symbols without an exchange count under a null `exchange_code`.
+    """
     warehouse = Warehouse(spark, root)
     loads = warehouse.monthly("feed_load_hours", "fetch_date")
     monitor = warehouse.table("feed_monitor", _HOURS)
@@ -113,7 +121,8 @@ def large_moves(bars: DataFrame, stored: DataFrame, percent: int = 10) -> DataFr
 def stream_move_alerts(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """Alert once per symbol, day and direction when a new close is a tenth off the trailing mean.
 
-    The baselines are stored on the first run, so a restart judges by the same ones.
+    The baseline is the mean of the last 21 stored closes, and only later days can alert. Baselines
+    are stored on the first run, so a restart judges by the same ones. No alert is ever retracted.
     """
     warehouse = Warehouse(spark, root)
     history = read_daily_closes(spark, data_dir)

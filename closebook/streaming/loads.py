@@ -57,7 +57,8 @@ def apply_loads(warehouse: Warehouse, data_dir: str, loads: DataFrame, batch_id:
 def catch_up_loads(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """Apply the loads that have landed since the last run, and return the mart.
 
-    A load must be logged only once its bars are in the feed.
+    The outcome is that of applying all loads in `load_id` order, however they arrive. Only the
+    symbols of new loads are recomputed. A load must be logged only once its bars are in the feed.
     """
     warehouse = Warehouse(spark, root)
     drain(warehouse, data_dir, "feed_loads", "loads", partial(apply_loads, warehouse, data_dir))
@@ -66,7 +67,11 @@ def catch_up_loads(spark: SparkSession, data_dir: str, *, root: str | None = Non
 
 
 def stream_csv_staging(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
-    """Stage the bars of each sound CSV file once; quarantine bad files and bad dates."""
+    """Stage the bars of each sound CSV file once, as the files land, and return all staged rows.
+
+    One bad line rejects its whole file. Such files, and lines without a real day, are quarantined.
+    Staged rows keep their `file_id`, and a file that is written again is staged again.
+    """
     warehouse = Warehouse(spark, root)
     staged = warehouse.monthly("staged_files", "report_date", _STAGED_FILE_BARS)
     bad_files = warehouse.quarantine("streamed_rejected_files")

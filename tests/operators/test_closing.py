@@ -5,7 +5,6 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from closebook.operators import crowding
 from closebook.operators.closing import (
     LONG_MEAN,
     SHORT_MEAN,
@@ -86,7 +85,7 @@ def test_the_largest_prices_neither_overflow_nor_blur_later_means(spark):
         (Frames(), Crowding()),
         (Frames(), Crowding(("A",), slice_rows=60)),
         (Frames(2, 5), Crowding(("A",), slice_rows=1)),
-        (Frames(7, 3), Crowding(None, slice_rows=16)),
+        (Frames(7, 3), Crowding(("A", "B"), slice_rows=16)),
     ],
 )
 def test_metrics_equal_their_definition_however_a_history_is_sliced(spark, frames, slicing):
@@ -113,10 +112,11 @@ def test_a_crowded_ticker_is_found_folded_and_shared_among_tasks(spark):
     assert sum(values(slices, "weight")) == 100_000
 
 
-def test_all_tickers_are_sliced_when_too_many_are_crowded_to_name(spark, monkeypatch):
-    monkeypatch.setattr(crowding, "MAX_NAMED_TICKERS", 1)
-    bars = frame(spark, history("A", [1, 2, 3]) + history("B", [1, 2, 3]))
-    assert Crowding.of(bars, crowded_rows=2).tickers is None
+def test_a_long_history_is_only_crowded_beyond_a_tasks_even_share(spark, setting):
+    bars = frame(spark, [row for ticker in "ABCDEFGHIJ" for row in history(ticker, [1, 2, 3])])
+    assert Crowding.of(bars, crowded_rows=2).tickers == ()
+    setting("spark.sql.shuffle.partitions", 11)
+    assert len(Crowding.of(bars, crowded_rows=2).tickers) == 10
 
 
 def test_a_correction_changes_its_own_day_and_the_51_after_it(spark):

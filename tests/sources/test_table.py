@@ -63,6 +63,13 @@ def test_a_write_with_a_mark_already_reached_is_skipped(spark, table):
     assert values(table.read().where("ticker = 'B'"), "close") == [0, 5, 6]
 
 
+def test_compacting_merges_files_and_keeps_rows_and_mark(spark, table):
+    for mark in range(2, 7):
+        assert table.append(frame(spark, [JANUARY]), mark=mark).version == mark
+    compacted = table.compact().read()
+    assert (compacted.count(), len(compacted.inputFiles()), table.mark) == (8, 3, 6)
+
+
 def test_a_table_refuses_to_be_opened_with_another_layout(table, warehouse):
     with pytest.raises(ValueError, match="laid out by month of date"):
         warehouse.hashed("bars", "ticker").read()

@@ -25,9 +25,9 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def assert_same_rows(result: DataFrame, expected: pa.Table) -> None:
+def assert_same_rows(result: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Same columns, types and rows, in any order. Floats may differ by rounding noise."""
-    actual = result.toArrow()
+    actual = result if isinstance(result, pa.Table) else result.toArrow()
     assert _columns(actual) == _columns(expected)
     assert actual.num_rows == expected.num_rows
 
