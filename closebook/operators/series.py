@@ -7,7 +7,6 @@ blocks of series to a task, which multiplies them as matrices and emits only wha
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import itertools
+import logging
+import uuid
 from collections.abc import Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
 from urllib.parse import urlparse
 
@@ -10,7 +14,9 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.intervals import Interval
-from closebook.session import is_local, retried, work_folder
+from closebook.session import is_local, materialize, work_folder
+
+log = logging.getLogger(__name__)
 
 URL_SETTING = "spark.closebook.jdbc.url"
 
@@ -46,21 +52,26 @@ class Database:
     def replace_table(
         self, table: str, parts: Sequence[DataFrame], text_widths: Mapping[str, int]
     ) -> None:
-        """Drop `table`, create it from the first part's columns and load all parts.
+        """Drop `table`, create it from the first part's columns and load all parts exactly once.
 
-        A task that is lost just after its commit is run again and inserts its rows twice, so the
-        load ends with a row count and starts over if that is wrong.
+        A task that is lost just after its commit is run again and inserts its rows twice. The load
+        therefore ends with a row count, and is redone in a slower, safe way if that is wrong.
         """
-        retried(lambda: self._load(table, parts, text_widths), f"load of {table}")
+        self._load(table, parts, text_widths)
+        reader = self._reader(parts[0].sparkSession)
+        (stored,) = reader.option("query", f"SELECT COUNT(*) n FROM {table}").load().first()
+        sent = sum(part.count() for part in parts)
+        if stored != sent:
+            log.warning("%s holds %d rows after a load of %d and is redone", table, stored, sent)
+            self._refill(table, parts, text_widths)
 
     def read(self, spark: SparkSession, table: str, column: str, cuts: list[float]) -> DataFrame:
         """A whole table, over one connection for each stretch of a numeric column between cuts."""
-        dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-        name = dialect.quoteIdentifier(column)
+        name = self._quoted(spark, column)
         bounds = [f"{cut:.17e}" for cut in sorted(set(cuts)) or [0]]
         predicates = [
             f"{name} IS NULL OR {name} < {bounds[0]}",
-            *(f"{name} >= {low} AND {name} < {high}" for low, high in zip(bounds, bounds[1:])),
+            *(f"{name} >= {low} AND {name} < {high}" for low, high in itertools.pairwise(bounds)),
             f"{name} >= {bounds[-1]}",
         ]
         options = {"fetchsize": str(_BATCH_ROWS), **self.options}
@@ -83,14 +94,39 @@ class Database:
         reader = spark.read.format("jdbc").options(url=self.url, fetchsize=_BATCH_ROWS)
         return reader.options(**self.options)
 
-    def _load(self, table: str, parts: Sequence[DataFrame], text_widths: Mapping[str, int]) -> None:
-        types = ", ".join(f"{name} VARCHAR({width})" for name, width in text_widths.items())
+    def _load(self, table: str, parts: Sequence[DataFrame], widths: Mapping[str, int]) -> None:
+        types = ", ".join(f"{name} VARCHAR({width})" for name, width in widths.items())
         for position, part in enumerate(parts):
             rows = part.repartition(self.connections)
             writer = rows.write.options(batchsize=_BATCH_ROWS, createTableColumnTypes=types)
             writer.jdbc(self.url, table, "append" if position else "overwrite", dict(self.options))
-        sent = sum(part.count() for part in parts)
-        reader = self._reader(parts[0].sparkSession)
-        (stored,) = reader.option("query", f"SELECT COUNT(*) n FROM {table}").load().first()
-        if stored != sent:
-            raise RuntimeError(f"{table} holds {stored} rows after a load of {sent}")
+
+    def _refill(self, table: str, parts: Sequence[DataFrame], widths: Mapping[str, int]) -> None:
+        """Load numbered rows into a work table, from which the database takes each one once."""
+        spark = parts[0].sparkSession
+        work_table = f"{table}_{uuid.uuid4().hex[:8]}"
+        row_id = F.monotonically_increasing_id() * len(parts)
+        numbered = [
+            materialize(part.withColumn("row_id", row_id + position))
+            for position, part in enumerate(parts)
+        ]
+        self._load(work_table, numbered, widths)
+        columns = ", ".join(self._quoted(spark, name) for name in parts[0].columns)
+        self._execute(
+            spark,
+            f"DELETE FROM {table}",
+            f"INSERT INTO {table} SELECT {columns} FROM (SELECT DISTINCT * FROM {work_table}) once",
+            f"DROP TABLE {work_table}",
+        )
+
+    def _execute(self, spark: SparkSession, *statements: str) -> None:
+        properties = spark._jvm.java.util.Properties()
+        properties.putAll(dict(self.options))
+        connect = spark._jvm.java.sql.DriverManager.getConnection
+        with closing(connect(self.url, properties)) as connection:
+            for statement in statements:
+                connection.createStatement().executeUpdate(statement)
+
+    def _quoted(self, spark: SparkSession, column: str) -> str:
+        dialects = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
+        return dialects.get(self.url).quoteIdentifier(column)

@@ -30,6 +30,17 @@ def test_a_rerun_adds_nothing_and_rows_that_do_not_fit_are_quarantined(
     assert values(warehouse.quarantine("overlong_bars").read(), "close") == [4, 5]
 
 
+def test_rows_are_loaded_once_even_if_every_task_runs_twice(run, inputs, database, monkeypatch):
+    load_parts = Database._load
+
+    def load_twice(database, table, parts, widths):
+        load_parts(database, table, [*parts, *parts], widths)
+
+    monkeypatch.setattr(Database, "_load", load_twice)
+    inputs.land(raw_bars=[*history("A", [1]) * 2, bar("A", None, 2)])
+    assert values(run(database_bulk_load, database=database), "close") == [1, 1, 2]
+
+
 def test_the_database_filters_the_report_interval(run, inputs, database, setting):
     setting(URL_SETTING, database.url)
     inputs.land(raw_bars=history("A", [1, 2.5, 4], start="2024-05-31"))
