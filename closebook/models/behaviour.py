@@ -49,7 +49,7 @@ def cluster_traits(traits: DataFrame, clusters: int = 5, starts: int = 8) -> Dat
 
 
 def behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster tickers into five groups that behave alike, so each can be judged among its peers.
+    """Cluster tickers into five groups that behave alike, so each can be seen among its peers.
 
     One row per ticker with 100 returns or more: its `TRAITS` and `cluster_no`. The numbering means
     nothing.

@@ -1,6 +1,6 @@
 """CSV files held as rows of text: which are sound, what they hold, and what is wrong with the rest.
 
-A file is judged within its own row, so its lines are never shuffled.
+A file is checked within its own row, so its lines are never shuffled.
 """
 
 from __future__ import annotations

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from closebook.functions.dates import zoned_instant
@@ -57,7 +57,7 @@ def validate_raw_bars(spark: SparkSession, data_dir: str, *, root: str | None =
 def spikes(closes: DataFrame, reach: int = 5, quorum: int = 4, factor: int = 3) -> DataFrame:
     """Days whose close is over `factor` times off the median of the `reach` days on either side.
 
-    A day needs `quorum` such neighbours to be judged.
+    A day needs `quorum` such neighbours to be checked.
     """
     order = history_order()
     offsets = [offset for offset in range(-reach, reach + 1) if offset]
@@ -90,6 +90,33 @@ def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return spikes(read_daily_closes(spark, data_dir))
 
 
+def lasting_jumps(closes: DataFrame, days: int = 5, percent: int = 60) -> DataFrame:
+    """Days from which `days` closes all lie `percent` above the `days` before, or the reverse."""
+    order = history_order()
+    earlier, onward = order.rowsBetween(-days, -1), order.rowsBetween(0, days - 1)
+
+    def is_above(upper: WindowSpec, lower: WindowSpec) -> Column:
+        return 100 * F.min("cents").over(upper) >= (100 + percent) * F.max("cents").over(lower)
+
+    is_complete = F.count("*").over(earlier) + F.count("*").over(onward) == 2 * days
+    rows = closes.withColumns(
+        {
+            "shifts": is_complete & (is_above(onward, earlier) | is_above(earlier, onward)),
+            "ratio": F.col("cents") / F.lag("cents").over(order),
+        }
+    )
+    return rows.where("shifts").select(*DAY_KEY, close_price(), "ratio")
+
+
+def level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find lasting jumps in stored closes, the mark of a split that older rows have missed.
+
+    Unlike a spike, the price stays on its new level. `ratio` is the close over the one before, so
+    about 0.5 suggests a two-for-one split.
+    """
+    return lasting_jumps(read_daily_closes(spark, data_dir))
+
+
 def early_fetches(feed: DataFrame, listings: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per load, symbol and day fetched before the close: how early, and if a final bar came."""
     ends_at = zoned_instant(F.col("closes_at"), F.col("time_zone"))

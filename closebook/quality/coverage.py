@@ -11,9 +11,17 @@ from closebook.defaults import REPORT_INTERVAL, RUN_DATE
 from closebook.functions import day_sets
 from closebook.functions.dates import parse_exact_day
 from closebook.intervals import Interval
-from closebook.operators.daily import close_price, daily_closes, with_exchange
-from closebook.operators.staging import dated, scheduled_days, with_day
-from closebook.operators.weeks import day_copies
+from closebook.operators.closing import changed_days, compute_metrics
+from closebook.operators.crowding import Crowding
+from closebook.operators.daily import (
+    close_price,
+    daily_closes,
+    history_order,
+    so_far,
+    with_exchange,
+)
+from closebook.operators.staging import dated, scheduled_days, stage, with_day
+from closebook.operators.weeks import day_copies, ticker_days
 from closebook.schemas import DAY_KEY, PRICE
 from closebook.sources.inputs import read_input
 from closebook.sources.watchlists import chosen_symbols
@@ -62,6 +70,35 @@ def missing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def session_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per exchange and day, how many tickers have a bar, out of those whose history spans it.
+
+    Few `present_tickers` on a session point to a vendor outage or a holiday that the calendar
+    lacks. Any on a day that is no session point to misdated bars.
+    """
+    order = history_order()
+    days = ticker_days(dated(read_input(spark, data_dir, "raw_bars")), copies="sum(1)").withColumns(
+        {
+            "is_first": F.lag("copies").over(order).isNull(),
+            "is_last": F.lead("copies").over(order).isNull(),
+        }
+    )
+    listed = with_exchange(days, read_input(spark, data_dir, "listings"))
+    counts = listed.where("exchange_code IS NOT NULL").groupBy("exchange_code", "report_date")
+    counts = counts.agg(
+        F.count("*").alias("present_tickers"),
+        F.count_if("is_first").alias("starts"),
+        F.count_if("is_last").alias("ends"),
+    )
+    sessions = read_input(spark, data_dir, "trading_calendar").selectExpr(
+        "exchange_code", "session_date AS report_date", "true AS is_session"
+    )
+    dates = sessions.join(counts, ["exchange_code", "report_date"], "full").fillna(0).fillna(False)
+    active = F.sum(F.expr("starts - ends")).over(so_far("exchange_code")) + F.col("ends")
+    spanned = dates.withColumn("active_tickers", active).where("active_tickers > 0")
+    return spanned.drop("starts", "ends")
+
+
 def staging_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each day of raw history: did the scheduled runs stage it never, once or repeatedly?
 
@@ -79,6 +116,25 @@ def staging_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def staging_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each ticker's mart days that overlapping staging runs have distorted.
+
+    It compares the mart of append-only staging with the mart of the same days staged once. A bar
+    that is staged twice shifts the means of up to 51 later rows, so the harm outlasts the overlap.
+    """
+    staged = stage(read_input(spark, data_dir, "raw_bars"))
+    run_days = scheduled_days(read_input(spark, data_dir, "build_runs"))
+    once = staged.join(run_days, "report_date", "left_semi")
+    appended = staged.join(run_days, "report_date")
+    crowding = Crowding.of(appended)
+    distorted = changed_days(compute_metrics(once, crowding), compute_metrics(appended, crowding))
+    return distorted.groupBy("ticker").agg(
+        F.count("*").alias("distorted_days"),
+        F.min("report_date").alias("first_date"),
+        F.max("report_date").alias("last_date"),
+    )
+
+
 def symbol_freshness(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """How many sessions each watched symbol's history lags behind; a delisting stops the count.
 

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH compared AS (
     SELECT *, median(cents) OVER around AS median_cents, count(*) OVER around AS neighbours
     FROM (${daily_closes})
     WINDOW around AS (
@@ -8,5 +8,5 @@ WITH judged AS (
 )
 SELECT ticker, report_date, close_price, median_cents / 100 AS neighbour_median,
        cents / median_cents AS ratio
-FROM judged
+FROM compared
 WHERE neighbours >= 4 AND (cents > 3 * median_cents OR 3 * cents < median_cents)

@@ -78,11 +78,12 @@ def replace_keys(
 
 def append_unseen(table: Table, rows: DataFrame, *, mark: int | None = None) -> Table:
     """Append, once each, those of `rows` that the table does not hold. Null equals null."""
-    unseen = rows.distinct()
+    unseen = rows.distinct().alias("new")
     if table.exists():
-        stored = table.read(table.partitions_of(rows))
-        same = [unseen[name].eqNullSafe(stored[name]) for name in rows.columns]
-        unseen = unseen.join(stored, same, "left_anti")
+        stored = table.read(table.partitions_of(rows)).alias("old")
+        same = F.expr(" AND ".join(f"new.{name} <=> old.{name}" for name in rows.columns))
+        # An anti-join alone would shuffle the table even for a handful of new rows.
+        unseen = unseen.join(stored.join(unseen, same, "left_semi"), same, "left_anti")
     return table.append(unseen, mark=mark)
 
 

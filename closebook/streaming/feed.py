@@ -122,7 +122,7 @@ def stream_move_alerts(spark: SparkSession, data_dir: str, *, root: str | None =
     """Alert once per symbol, day and direction when a new close is a tenth off the trailing mean.
 
     The baseline is the mean of the last 21 stored closes, and only later days can alert. Baselines
-    are stored on the first run, so a restart judges by the same ones. No alert is ever retracted.
+    are stored on the first run, so a restart goes by the same ones. No alert is ever retracted.
     """
     warehouse = Warehouse(spark, root)
     history = read_daily_closes(spark, data_dir)

@@ -7,9 +7,20 @@ from closebook.operators.daily import daily_closes
 from closebook.quality.bars import RULES, spikes, validate_raw_bars
 from closebook.quality.loads import validate_csv_batches
 from closebook.quality.repairs import load_rescalings, merge_ranges
+from closebook.quality.watchlists import watchlist_problems
 from closebook.schemas import RAW_BARS
 from tests.support.comparison import assert_same_rows
-from tests.support.rows import bar, csv_file, day, feed_bar, frame, history, values, weekdays
+from tests.support.rows import (
+    bar,
+    csv_file,
+    day,
+    feed_bar,
+    frame,
+    history,
+    values,
+    watchlist,
+    weekdays,
+)
 
 
 def test_clean_and_quarantined_rows_together_are_the_input(spark, run, inputs, warehouse):
@@ -53,6 +64,17 @@ def test_a_spike_is_strictly_more_than_three_times_off_enough_neighbours(spark):
     assert values(spikes(daily_closes(frame(spark, bars))), "ticker") == ["HIGH", "LOW"]
 
 
+def test_a_mistyped_entry_comes_with_the_listed_symbol_it_resembles(spark, inputs):
+    entries = watchlist("BRK.B", "brk-b", "OK", "ok ", "NOWHERE", " ", None)
+    inputs.land(watchlists=entries, listings=[{"symbol": "BRK-B"}, {"symbol": "OK"}])
+    assert values(watchlist_problems(spark, inputs.dir), "symbol", "problem", "suggestion") == [
+        ("", "blank", None),
+        ("BRK.B", "unlisted", "BRK-B"),
+        ("NOWHERE", "unlisted", None),
+        ("OK", "repeated", None),
+    ]
+
+
 def test_near_and_nested_ranges_become_one_request(spark):
     parts = [(1, 10, "gap"), (3, 3, "spike"), (13, 14, "gap"), (18, 20, "stale")]
     wanted = spark.createDataFrame(

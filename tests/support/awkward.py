@@ -125,6 +125,7 @@ def _raw_bars(chance: random.Random) -> list[dict]:
         )[0]
     rows += renamed + copied("aaa", "AAA", slice(10, 29)) + copied("TWIN", "AAA", slice(None))
     rows += walks["ALLMKT"][300:303] * 70
+    rows += history("SPLIT", [16] * 5 + [10] * 5 + [15.99] * 5 + [1] * 4)
     rows += [bar("FLAT", on, 5.0, volume=0) for on in DAYS[150:]]
     rows += [bar("ONCE", "2024-06-30", 1.0), bar("UNDATED", None, 1.0), bar("", "2024-06-03", 1.0)]
     rows += history("X" * 25, [1.0, 2.0], "2024-06-03") + history("OLD", [3, 1, 4, 1], "1969-12-30")
