@@ -5,7 +5,8 @@ from datetime import date
 from closebook.intervals import Interval
 
 RUN_DATE = date(2024, 6, 30)
-REPORT_INTERVAL = Interval(date(2023, 1, 1), RUN_DATE)
+REPORT_START = date(2023, 1, 1)
+REPORT_INTERVAL = Interval(REPORT_START, RUN_DATE)
 
 # Every extract fetches this many calendar days again, which is how corrections reach history.
 RELOAD_DAYS = 500

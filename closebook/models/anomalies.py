@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from closebook.operators.daily import daily_bars
+from closebook.operators.daily import unrounded_daily_bars
 from closebook.operators.feed import with_bar_day
 from closebook.quality.bars import single_bar_faults
 from closebook.schemas import NUMBER_FIELDS
@@ -31,14 +31,17 @@ _PRIOR_DAYS = 20
 
 
 def learn_norms(raw: DataFrame) -> DataFrame:
-    """Per symbol: its `days` of history, and `<measure>_centre` and `<measure>_spread`."""
+    """Per symbol: its `days` of history, and `<measure>_centre` and `<measure>_spread`.
+
+    Prices stay unrounded, as in the feed. In cents, a penny stock would seem never to move.
+    """
     norms = []
     for name in LEAST_SPREADS:
         quartiles = F.percentile_approx(name, _QUARTILES, accuracy=200)
         spread = (quartiles[2] - quartiles[0]) / _QUARTILE_GAP_OF_NORMAL
         norms += [quartiles[1].alias(f"{name}_centre"), spread.alias(f"{name}_spread")]
-    symbols = _with_measures(daily_bars(raw), ["ticker"]).groupBy(F.col("ticker").alias("symbol"))
-    return symbols.agg(F.count("*").alias("days"), *norms)
+    days = _with_measures(unrounded_daily_bars(raw), ["ticker"])
+    return days.groupBy(F.col("ticker").alias("symbol")).agg(F.count("*").alias("days"), *norms)
 
 
 def score_bars(feed: DataFrame, norms: DataFrame) -> DataFrame:

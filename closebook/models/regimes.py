@@ -1,16 +1,18 @@
-"""Calm and turbulent regimes of each exchange, learned without labels."""
+"""Calm and turbulent regimes of each exchange, learned without labels.
 
-from __future__ import annotations
+Spark reduces all returns to one figure per exchange and day. Each exchange's series, which the
+calendar bounds, is then fitted with a hidden Markov model of two states. Regimes are expected to
+last, so a single wild day does not start one.
+"""
 
-from dataclasses import dataclass
+from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from closebook.functions.prices import clipped
-from closebook.models.store import save_model
 from closebook.operators.daily import (
     daily_returns,
     history_order,
@@ -18,79 +20,94 @@ from closebook.operators.daily import (
     so_far,
     with_exchange,
 )
-from closebook.session import materialize
+from closebook.schemas import DOUBLE, record
 from closebook.sources.inputs import read_input
-from closebook.sources.warehouse import Warehouse
-
-REGIME_MODEL = "regimes"
-
-# Keeps the logarithm finite on days when nothing moved.
-_LEAST_MOVE = 1e-4
-# In standard deviations. A halt or a bad quote must not get a regime to itself.
-_STRESS_LIMIT = 3
 
+# A halt or a bad quote must not get a regime to itself, so a day's stress counts only this far.
+_STRESS_LIMITS = (0.25, 4.0)
+# A day with this many tickers counts half as much as one with very many.
+_THIN_DAY_TICKERS = 10
+_FITTING_PASSES = 30
 
-@dataclass(frozen=True)
-class Regimes:
-    """The typical stress of a calm day and of a turbulent one."""
 
-    calm: float
-    turbulent: float
+def exchange_stress(closes: DataFrame, listings: DataFrame) -> DataFrame:
+    """Per exchange and day: its `tickers`, their mean return and absolute return, and `stress`.
 
-
-def exchange_stress(closes: DataFrame, listings: DataFrame, smoothing_days: int = 5) -> DataFrame:
-    """Per exchange and day: the tickers' mean return and mean absolute return, and `stress`.
-
-    Stress is the logarithm of the mean move over the last `smoothing_days`, in standard deviations
-    from the exchange's usual level. That puts quiet and lively exchanges on one scale.
+    Stress is the mean of each ticker's move over its own usual one. It is about 1 on an ordinary
+    day, whichever tickers trade.
     """
     change = clipped(F.col("daily_return"))
-    returns = with_exchange(daily_returns(closes), listings)
-    days = returns.groupBy("exchange_code", "report_date").agg(
+    usual_move = F.avg(F.abs(change)).over(Window.partitionBy("ticker"))
+    returns = with_exchange(daily_returns(closes).withColumn("usual_move", usual_move), listings)
+    return returns.groupBy("exchange_code", "report_date").agg(
         F.count("*").alias("tickers"),
         F.avg(change).alias("mean_return"),
         F.avg(F.abs(change)).alias("mean_move"),
+        F.coalesce(F.avg(F.try_divide(F.abs(change), "usual_move")), F.lit(1)).alias("stress"),
     )
-    recent = history_order("exchange_code").rowsBetween(1 - smoothing_days, 0)
-    recent_move = F.sum(F.expr("mean_move * tickers")).over(recent) / F.sum("tickers").over(recent)
-    days = days.withColumn("level", F.log(recent_move + _LEAST_MOVE))
-
-    exchange = Window.partitionBy("exchange_code")
-    excess = F.col("level") - F.avg("level").over(exchange)
-    stress = F.coalesce(F.try_divide(excess, F.stddev_pop("level").over(exchange)), F.lit(0))
-    stress = F.least(F.greatest(stress, F.lit(-_STRESS_LIMIT)), F.lit(_STRESS_LIMIT))
-    return days.withColumn("stress", stress).drop("level")
-
-
-def fit_regimes(days: DataFrame) -> Regimes:
-    """Two centres of stress, by k-means. A day weighs by its tickers, as their mean is surer."""
-    if days.isEmpty():
-        return Regimes(0.0, 0.0)
-    points = VectorAssembler(inputCols=["stress"], outputCol="features").transform(days)
-    centres = KMeans(k=2, weightCol="tickers", seed=0, tol=0.01).fit(points).clusterCenters()
-    levels = [float(centre[0]) for centre in centres]
-    return Regimes(min(levels), max(levels))
-
-
-def label_regimes(model: Regimes, days: DataFrame) -> DataFrame:
-    """Add `regime`, 'calm' or 'turbulent', and the day since which the exchange has been in it."""
-    turbulent = F.col("stress") > (model.calm + model.turbulent) / 2
+
+
+def label_regimes(days: DataFrame, typical_days: int = 100) -> DataFrame:
+    """Add `turbulence_probability`, `regime` and `regime_since` to the rows of `exchange_stress`.
+
+    The longer regimes are taken to last, `typical_days`, the more evidence a switch needs.
+    """
+
+    def fit(exchange: pd.DataFrame) -> pd.DataFrame:
+        exchange = exchange.sort_values("report_date")
+        levels = np.log(exchange.stress.clip(*_STRESS_LIMITS).to_numpy())
+        weights = (exchange.tickers / (exchange.tickers + _THIN_DAY_TICKERS)).to_numpy()
+        chances = turbulence_chances(levels, weights, 1 / typical_days)
+        return exchange.assign(turbulence_probability=chances)
+
+    schema = record(days.schema, turbulence_probability=DOUBLE)
+    regime = F.when(F.col("turbulence_probability") > 0.5, "turbulent").otherwise("calm")
     continues = F.col("regime") == F.lag("regime").over(history_order("exchange_code"))
     return (
-        days.withColumn("regime", F.when(turbulent, "turbulent").otherwise("calm"))
+        days.groupBy("exchange_code")
+        .applyInPandas(fit, schema)
+        .withColumn("regime", regime)
         .withColumn("regime_since", F.when(continues, None).otherwise(F.col("report_date")))
         .withColumn("regime_since", F.max("regime_since").over(so_far("exchange_code")))
     )
 
 
-def market_regimes(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
-    """Learn and save the two regimes, and label every trading day of every exchange.
+def market_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label every trading day of every exchange as 'calm' or 'turbulent'.
 
-    A large move means less on a turbulent day than on a calm one. The labels describe the past,
-    since an exchange's usual level is taken over all its days.
+    A large move means less on a turbulent day than on a calm one. The labels describe the past and
+    are no forecast, since each draws on the days after it too.
     """
     listings = read_input(spark, data_dir, "listings")
-    days = materialize(exchange_stress(read_daily_closes(spark, data_dir), listings))
-    model = fit_regimes(days)
-    save_model(Warehouse(spark, root), REGIME_MODEL, model)
-    return label_regimes(model, days)
+    return label_regimes(exchange_stress(read_daily_closes(spark, data_dir), listings))
+
+
+def turbulence_chances(levels: np.ndarray, weights: np.ndarray, switch_chance: float) -> np.ndarray:
+    """Each day's chance of being in the higher of two states, by expectation-maximisation.
+
+    A state has its own mean level. Both share a variance, which a day's weight divides.
+    """
+    # One day's evidence may pay for one switch, but not for the switch back as well.
+    limit = -np.log(switch_chance)
+    chances = (levels > levels.mean()).astype(float)
+    for _ in range(_FITTING_PASSES):
+        if np.ptp(chances) == 0:
+            return np.zeros_like(chances)
+        calm, turbulent = (np.average(levels, weights=weights * p) for p in (1 - chances, chances))
+        off_calm, off_turbulent = (weights * (levels - mean) ** 2 for mean in (calm, turbulent))
+        variance = np.mean((1 - chances) * off_calm + chances * off_turbulent) + 1e-12
+        evidence = np.exp(np.clip((off_calm - off_turbulent) / (2 * variance), -limit, limit))
+        before = _prior_odds(evidence, switch_chance)
+        after = _prior_odds(evidence[::-1], switch_chance)[::-1]
+        odds = before * evidence * after
+        chances = odds / (1 + odds)
+    return chances
+
+
+def _prior_odds(evidence: np.ndarray, switch_chance: float) -> np.ndarray:
+    """The odds of turbulence on each day, from the likelihood ratios of the days before it."""
+    stay, odds = 1 - switch_chance, [1.0]
+    for ratio in evidence[:-1].tolist():
+        updated = odds[-1] * ratio
+        odds.append((updated * stay + switch_chance) / (updated * switch_chance + stay))
+    return np.array(odds)

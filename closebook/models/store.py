@@ -1,14 +1,13 @@
 """Saved models. Each training run adds a version, and scoring takes the newest.
 
-The models come down to a few numbers. Those are kept as JSON and applied as column expressions,
-so scoring stays in generated code and needs nothing from the session that did the training.
+The models come down to a few coefficients. Those are kept as JSON and applied as a column
+expression, so scoring stays in generated code and needs nothing from the training session.
 """
 
 from __future__ import annotations
 
 import json
 from dataclasses import asdict, dataclass
-from typing import TypeVar
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,8 +16,6 @@ from closebook.session import fresh_name
 from closebook.sources.folders import Folder
 from closebook.sources.warehouse import Warehouse
 
-Model = TypeVar("Model")
-
 
 @dataclass(frozen=True)
 class Line:
@@ -32,18 +29,16 @@ class Line:
         return sum(terms, F.lit(self.intercept))
 
 
-def save_model(warehouse: Warehouse, name: str, model: object) -> None:
-    """Store a dataclass as the newest version of the model `name`."""
+def save_model(warehouse: Warehouse, name: str, model: Line) -> None:
     _versions(warehouse, name).publish_text(f"{fresh_name()}.json", json.dumps(asdict(model)))
 
 
-def load_model(warehouse: Warehouse, name: str, kind: type[Model]) -> Model:
-    """The newest version of the model `name`, as the dataclass `kind`."""
+def load_model(warehouse: Warehouse, name: str) -> Line:
     versions = _versions(warehouse, name)
     names = versions.names()
     if not names:
         raise FileNotFoundError(f"no {name} model has been saved under {warehouse.root}")
-    return kind(**json.loads(versions.read_text(names[-1])))
+    return Line(**json.loads(versions.read_text(names[-1])))
 
 
 def _versions(warehouse: Warehouse, name: str) -> Folder:

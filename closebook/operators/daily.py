@@ -15,7 +15,7 @@ from closebook.operators.feed import with_bar_day
 from closebook.operators.staging import dated
 from closebook.operators.trailing import with_trailing_sums
 from closebook.operators.weeks import ticker_days
-from closebook.schemas import NUMBER_FIELDS, PRICE_FIELDS
+from closebook.schemas import DAY_KEY, NUMBER_FIELDS, PRICE_FIELDS
 from closebook.session import spread
 from closebook.sources.inputs import read_input
 
@@ -50,13 +50,17 @@ def read_daily_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_closes(read_input(spark, data_dir, "raw_bars"))
 
 
-def daily_bars(raw: DataFrame) -> DataFrame:
-    """Per ticker and day, four prices in cents and `volume`: the maxima of its sound rows."""
+def unrounded_daily_bars(raw: DataFrame) -> DataFrame:
+    """Per ticker and day, the four prices and `volume`: the maxima of its sound rows."""
     sound = raw.where(are_plausible(*PRICE_FIELDS) & F.col("volume").between(0, MAX_VOLUME))
     # Whole bars are too wide to gain from being packed by week.
-    days = dated(sound).groupBy("ticker", "report_date")
-    bars = spread(days.agg(*(F.max(name).alias(name) for name in NUMBER_FIELDS)), "ticker")
-    return bars.withColumns({name: to_cents(name) for name in PRICE_FIELDS})
+    days = dated(sound).groupBy(*DAY_KEY)
+    return spread(days.agg(*(F.max(name).alias(name) for name in NUMBER_FIELDS)), "ticker")
+
+
+def daily_bars(raw: DataFrame) -> DataFrame:
+    """`unrounded_daily_bars` with their prices in cents."""
+    return unrounded_daily_bars(raw).withColumns({name: to_cents(name) for name in PRICE_FIELDS})
 
 
 def feed_closes(feed: DataFrame) -> DataFrame:

@@ -137,5 +137,6 @@ def _stored_days_in_range(stored: DataFrame, loads: DataFrame) -> DataFrame:
     day = F.col("report_date")
     blocks = stored.groupBy("symbol", day_sets.block_of(day).alias("block"))
     held = blocks.agg(day_sets.collect(day).alias("held"))
-    overlaps = covered_days(loads).join(held, ["symbol", "block"])
+    # Spark's size estimate misses that each load has become many blocks, and would broadcast them.
+    overlaps = covered_days(loads).hint("merge").join(held, ["symbol", "block"])
     return overlaps.groupBy("load_id").agg(F.expr("sum(bit_count(days & held)) AS stored_days"))

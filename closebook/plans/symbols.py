@@ -2,60 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from closebook.functions.symbols import source_name
 from closebook.operators.deliveries import fetch_history
 from closebook.plans.transform import rebuild_symbols, start_warehouse
-from closebook.schemas import RAW_BARS
 from closebook.session import materialize, run_together
 from closebook.sources.inputs import read_input
+from closebook.sources.symbol_sources import SymbolSources
 from closebook.sources.warehouse import Warehouse
 from closebook.sources.watchlists import chosen_symbols
 
 
-class SymbolSources:
-    """Raw history as one named source per symbol, whatever the case of its tickers.
-
-    Each source is a sorted stretch of one hash bucket. Reading it touches little else, and there is
-    no folder of tiny files for every symbol.
-    """
-
-    def __init__(self, warehouse: Warehouse) -> None:
-        self._table = warehouse.hashed("symbol_sources", "source_name")
-
-    def store(self, raw_tables: Iterable[DataFrame]) -> None:
-        """Replace all sources with the rows of these tables, which may hold any symbols each."""
-        raw = reduce(DataFrame.unionByName, raw_tables)
-        name = source_name(F.col("ticker")).alias("source_name")
-        self._table.replace(raw.select(name, *RAW_BARS.names))
-
-    def source(self, symbol: str) -> DataFrame:
-        return self._table.find(source_name(F.trim(F.lit(symbol))))
-
-    def combine(self, symbols: DataFrame) -> DataFrame:
-        """All rows of the sources that `symbols` name, each source once."""
-        names = self._names(symbols)
-        stored = self._table.read(self._table.partitions_of(names))
-        return stored.join(names, "source_name", "left_semi")
-
-    def unresolved(self, symbols: DataFrame) -> DataFrame:
-        """The `symbols` that name no source."""
-        stored = self._table.read().select("source_name").distinct()
-        return self._names(symbols).join(stored, "source_name", "left_anti")
-
-    @staticmethod
-    def _names(symbols: DataFrame) -> DataFrame:
-        named = symbols.dropna(subset="symbol").groupBy(
-            source_name(F.trim("symbol")).alias("source_name")
-        )
-        return named.agg(F.min("symbol").alias("symbol"))
-
-
 def union_symbol_sources(
     spark: SparkSession, data_dir: str, *, root: str | None = None
 ) -> DataFrame:

@@ -13,7 +13,7 @@ from closebook.models.next_day import (
     next_return_regression,
     score_direction,
 )
-from closebook.models.store import Line, load_model
+from closebook.models.store import load_model
 from closebook.models.volatility import (
     VOLATILITY_MODEL,
     move_examples,
@@ -105,11 +105,11 @@ def test_a_saved_model_ignores_test_days_and_scores_the_newest_day(
     chance = np.random.default_rng(2)
     inputs.land(raw_bars=compounded("A", chance.normal(0, 0.02, 259)))
     run(job)
-    model = load_model(warehouse, name, Line)
+    model = load_model(warehouse, name)
 
     inputs.land(raw_bars=compounded("A", chance.normal(0, 0.1, 60), start="2024-01-01"))
     run(job)
-    assert load_model(warehouse, name, Line).slopes == pytest.approx(model.slopes)
+    assert load_model(warehouse, name).slopes == pytest.approx(model.slopes)
     scored = score(model, features(read_daily_closes(spark, inputs.dir)))
     newest = scored.orderBy(F.desc("report_date")).first()
     assert newest.report_date == weekdays(61)[-1]
@@ -123,4 +123,4 @@ def test_a_history_that_only_rose_gives_a_high_but_uncertain_chance(run, inputs)
 
 def test_a_model_that_was_never_saved_is_reported(warehouse):
     with pytest.raises(FileNotFoundError, match=DIRECTION_MODEL):
-        load_model(warehouse, DIRECTION_MODEL, Line)
+        load_model(warehouse, DIRECTION_MODEL)

@@ -6,15 +6,14 @@ import pytest
 from closebook.models.anomalies import bar_anomaly_scores
 from closebook.models.behaviour import TRAITS, behaviour_clusters
 from closebook.models.factor import factor_loadings, market_factor
-from closebook.models.regimes import REGIME_MODEL, Regimes, market_regimes
-from closebook.models.store import load_model
+from closebook.models.regimes import market_regimes, turbulence_chances
 from closebook.operators.daily import read_daily_closes
 from closebook.operators.series import return_profiles
 from closebook.schemas import PRICE_FIELDS
 from closebook.specs import load_sql
 from tests.support.comparison import assert_same_rows, run_sql
 from tests.support.markets import profile_matrix, sector_market
-from tests.support.rows import bar, compounded, feed_bar, values, weekdays
+from tests.support.rows import bar, compounded, feed_bar, history, values, weekdays
 
 
 def spread_around_means(points, labels):
@@ -69,7 +68,7 @@ def test_behaviour_clusters_are_nearly_as_tight_as_the_best_of_many_starts(spark
     assert spread_around_means(points, found.cluster_no) <= 1.05 * tightest_of_many_starts(points)
 
 
-def test_a_stormy_stretch_is_labelled_turbulent_on_its_own_exchange(run, inputs, warehouse):
+def test_a_stormy_stretch_is_one_turbulent_regime_on_its_own_exchange(spark, inputs):
     chance = np.random.default_rng(3)
     storms = {"EAST": range(40, 70), "WEST": range(100, 130)}
     for code, storm in storms.items():
@@ -81,16 +80,33 @@ def test_a_stormy_stretch_is_labelled_turbulent_on_its_own_exchange(run, inputs,
             inputs.land(raw_bars=[*bars, bars[5], bar(f"{code}{n}", None, 1)], listings=[listing])
 
     days = weekdays(161, "2023-01-02")
-    labelled = run(market_regimes).collect()
+    labelled = market_regimes(spark, inputs.dir).collect()
     right = [
         (row.regime == "turbulent") == (days.index(row.report_date) in storms[row.exchange_code])
         for row in labelled
     ]
     assert len(labelled) == 320
-    assert np.mean(right) > 0.95
-    assert all(row.regime_since <= row.report_date for row in labelled)
-    model = load_model(warehouse, REGIME_MODEL, Regimes)
-    assert model.calm < 0 < model.turbulent
+    assert np.mean(right) > 0.98
+    assert len({(row.exchange_code, row.regime_since) for row in labelled}) == 6
+
+
+def test_regimes_are_found_under_noise_that_hides_them_on_single_days():
+    truth = np.repeat([0, 1, 0, 1, 0], 80)
+    levels = truth + np.random.default_rng(5).normal(0, 0.8, len(truth))
+    assert np.mean((levels > 0.5) == truth) < 0.8
+    assert np.mean((turbulence_chances(levels, np.ones(400), 0.01) > 0.5) == truth) > 0.95
+
+
+def test_an_exchange_on_which_nothing_moves_is_calm(spark, inputs):
+    inputs.land(raw_bars=history("FLAT", [5] * 10))
+    assert values(market_regimes(spark, inputs.dir), "regime") == ["calm"] * 9
+
+
+def test_the_usual_moves_of_a_penny_stock_are_no_anomaly(run, inputs):
+    closes = (0.01 * np.exp(np.random.default_rng(6).normal(0, 0.15, 260))).tolist()
+    feed = [feed_bar("PENNY", on, close, 1) for on, close in zip(weekdays(60), closes[200:])]
+    inputs.land(raw_bars=history("PENNY", closes[:200], "2023-01-02"), vendor_bars=feed)
+    assert run(bar_anomaly_scores).where("is_anomaly").isEmpty()
 
 
 def test_planted_vendor_errors_score_high_and_sound_bars_do_not(run, inputs):

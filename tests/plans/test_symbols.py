@@ -1,6 +1,7 @@
 import pytest
 
-from closebook.plans.symbols import SymbolSources, onboard_symbols, union_symbol_sources
+from closebook.plans.symbols import onboard_symbols, union_symbol_sources
+from closebook.sources.symbol_sources import SymbolSources
 from tests.support.rows import feed_bar, frame, history, values, watchlist
 
 
