@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from closebook import analytics, models, plans, quality, streaming
 from closebook.intervals import Interval, to_day
 from closebook.session import build_session
-from closebook.sources.database import Database
+from closebook.sources.database import open_database
 
 Job = Callable[..., DataFrame]
 
@@ -37,7 +37,7 @@ _READERS = {
     "datetime": {"type": datetime.fromisoformat, "metavar": "TIME"},
     "Interval": {"action": _StoreInterval, "type": to_day, "nargs": 2, "metavar": ("START", "END")},
     "Symbols": {"nargs": "+", "metavar": "SYMBOL"},
-    "Database": {"type": Database, "metavar": "JDBC_URL"},
+    "Database": {"type": open_database, "metavar": "JDBC_URL_OR_PATH"},
 }
 
 

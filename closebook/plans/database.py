@@ -1,7 +1,7 @@
 """Jobs that keep raw bars or the mart in a relational database.
 
-Each takes a `Database`. Without one it uses `spark.closebook.jdbc.url`, and a local session
-without that setting gets an embedded database. No server is ever started.
+Each takes a `Database`. Without one it uses the one that `spark.closebook.database` names, or else
+a SQLite file in the warehouse. No server is ever started.
 """
 
 from __future__ import annotations
@@ -13,9 +13,9 @@ from closebook.defaults import RUN_DATE
 from closebook.functions.prices import is_finite
 from closebook.intervals import Interval
 from closebook.plans.transform import closing_metrics
-from closebook.schemas import CLOSING_METRICS, NUMBER_FIELDS, RAW_BARS, TEXT_WIDTHS
+from closebook.schemas import CLOSING_METRICS, NUMBER_FIELDS, TEXT_WIDTHS
 from closebook.session import run_together
-from closebook.sources.database import Database
+from closebook.sources.database import Database, default_database
 from closebook.sources.inputs import read_input
 from closebook.sources.warehouse import Warehouse
 
@@ -33,24 +33,20 @@ def database_bulk_load(
     Rows whose text is too long are quarantined. NaN and infinity are stored as null, because not
     every database holds them.
     """
-    database = database or Database.of_session(spark)
+    warehouse = Warehouse(spark, root)
+    database = database or default_database(warehouse)
     raw = read_input(spark, data_dir, "raw_bars")
     too_long = F.lit(False)
     for name, width in TEXT_WIDTHS.items():
         too_long |= F.isnotnull(name) & (F.length(name) > width)
     finite = {name: F.when(is_finite(F.col(name)), F.col(name)) for name in NUMBER_FIELDS}
     rows = raw.where(~too_long).withColumns(finite)
-
-    # Spark sends null text as a CLOB, which Derby refuses for VARCHAR. An omitted column is null.
-    parts = [rows.where("date IS NOT NULL"), rows.where("date IS NULL").drop("date")]
-    shares = [n / database.connections for n in range(1, database.connections)]
-    _, _, cuts = run_together(
+    run_together(
         spark,
-        lambda: database.replace_table(table, parts, TEXT_WIDTHS),
-        lambda: Warehouse(spark, root).quarantine("overlong_bars").replace(raw.where(too_long)),
-        lambda: rows.approxQuantile("close", shares, relativeError=0.01),
+        lambda: database.replace_table(table, rows, TEXT_WIDTHS),
+        lambda: warehouse.quarantine("overlong_bars").replace(raw.where(too_long)),
     )
-    return database.read(spark, table, "close", cuts).to(RAW_BARS)
+    return database.read_back(table, rows)
 
 
 def database_report_read(
@@ -66,9 +62,9 @@ def database_report_read(
 
     This serves readers who only have SQL access. The database filters the interval itself.
     """
-    database = database or Database.of_session(spark)
-    mart = closing_metrics(spark, data_dir, root=root)
+    warehouse = Warehouse(spark, root)
+    database = database or default_database(warehouse)
+    mart = closing_metrics(spark, data_dir, root=warehouse.root)
     longest_ticker = mart.agg(F.max(F.octet_length("ticker"))).first()[0] or 0
-    widths = {"ticker": max(longest_ticker, TEXT_WIDTHS["ticker"])}
-    database.replace_table(table, [mart], widths)
-    return database.read_interval(spark, table, "report_date", interval).to(CLOSING_METRICS)
+    database.replace_table(table, mart, {"ticker": max(longest_ticker, TEXT_WIDTHS["ticker"])})
+    return database.read_interval(spark, table, CLOSING_METRICS, "report_date", interval)

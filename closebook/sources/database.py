@@ -1,132 +1,30 @@
-"""Tables in a relational database, over JDBC."""
+"""Choosing the relational database that a job works with."""
 
 from __future__ import annotations
 
-import itertools
-import logging
-import uuid
-from collections.abc import Mapping, Sequence
-from contextlib import closing
-from dataclasses import dataclass, field
-from urllib.parse import urlparse
+import os
+import re
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
+from closebook.sources.jdbc import JdbcDatabase
+from closebook.sources.sqlite import SqliteDatabase
+from closebook.sources.warehouse import Warehouse
 
-from closebook.intervals import Interval
-from closebook.session import is_local, materialize, work_folder
+DATABASE_SETTING = "spark.closebook.database"
 
-log = logging.getLogger(__name__)
+Database = JdbcDatabase | SqliteDatabase
 
-URL_SETTING = "spark.closebook.jdbc.url"
 
-_BATCH_ROWS = 10_000
+def open_database(address: str) -> Database:
+    """The database at a JDBC URL, or in the SQLite file at a path."""
+    if address.startswith("jdbc:"):
+        return JdbcDatabase(address)
+    path = re.sub(r"^file:(//)?", "", address)
+    if re.match(r"\w+:/", path):
+        raise ValueError(f"SQLite needs a mounted folder; set {DATABASE_SETTING} to a JDBC URL")
+    return SqliteDatabase(os.path.abspath(path))
 
 
-@dataclass(frozen=True)
-class Database:
-    """A connection: its URL, further JDBC options such as `user`, and how many to open at once."""
-
-    url: str
-    options: Mapping[str, str] = field(default_factory=dict, repr=False)
-    connections: int = 8
-
-    @classmethod
-    def of_session(cls, spark: SparkSession) -> Database:
-        """The database that the session's settings name, or else a new embedded one."""
-        url = spark.conf.get(URL_SETTING, None)
-        return cls(url) if url else cls.embedded(spark, work_folder(spark))
-
-    @classmethod
-    def embedded(cls, spark: SparkSession, folder: str) -> Database:
-        """A Derby database inside this process. It opens no port, so only local tasks reach it."""
-        if not is_local(spark):
-            raise RuntimeError(f"executors cannot reach an embedded database; set {URL_SETTING}")
-        path = urlparse(folder).path
-        properties = spark._jvm.java.lang.System.getProperties()
-        properties.putIfAbsent("derby.stream.error.file", f"{path}.log")
-        properties.putIfAbsent("derby.storage.pageSize", "32768")
-        properties.putIfAbsent("derby.storage.logBufferSize", "1048576")
-        return cls(f"jdbc:derby:{path};create=true")
-
-    def replace_table(
-        self, table: str, parts: Sequence[DataFrame], text_widths: Mapping[str, int]
-    ) -> None:
-        """Drop `table`, create it from the first part's columns and load all parts exactly once.
-
-        A task that is lost just after its commit is run again and inserts its rows twice. The load
-        therefore ends with a row count, and is redone in a slower, safe way if that is wrong.
-        """
-        self._load(table, parts, text_widths)
-        reader = self._reader(parts[0].sparkSession)
-        (stored,) = reader.option("query", f"SELECT COUNT(*) n FROM {table}").load().first()
-        sent = sum(part.count() for part in parts)
-        if stored != sent:
-            log.warning("%s holds %d rows after a load of %d and is redone", table, stored, sent)
-            self._refill(table, parts, text_widths)
-
-    def read(self, spark: SparkSession, table: str, column: str, cuts: list[float]) -> DataFrame:
-        """A whole table, over one connection for each stretch of a numeric column between cuts."""
-        name = self._quoted(spark, column)
-        bounds = [f"{cut:.17e}" for cut in sorted(set(cuts)) or [0]]
-        predicates = [
-            f"{name} IS NULL OR {name} < {bounds[0]}",
-            *(f"{name} >= {low} AND {name} < {high}" for low, high in itertools.pairwise(bounds)),
-            f"{name} >= {bounds[-1]}",
-        ]
-        options = {"fetchsize": str(_BATCH_ROWS), **self.options}
-        return spark.read.jdbc(self.url, table, predicates=predicates, properties=options)
-
-    def read_interval(
-        self, spark: SparkSession, table: str, date_column: str, interval: Interval
-    ) -> DataFrame:
-        """The rows of an interval. The database does the filtering, a few days per connection."""
-        reader = self._reader(spark).options(
-            dbtable=table,
-            partitionColumn=date_column,
-            lowerBound=interval.start.isoformat(),
-            upperBound=max(interval.start, interval.end).isoformat(),
-            numPartitions=self.connections,
-        )
-        return reader.load().where(interval.holds(F.col(date_column)))
-
-    def _reader(self, spark: SparkSession) -> DataFrameReader:
-        reader = spark.read.format("jdbc").options(url=self.url, fetchsize=_BATCH_ROWS)
-        return reader.options(**self.options)
-
-    def _load(self, table: str, parts: Sequence[DataFrame], widths: Mapping[str, int]) -> None:
-        types = ", ".join(f"{name} VARCHAR({width})" for name, width in widths.items())
-        for position, part in enumerate(parts):
-            rows = part.repartition(self.connections)
-            writer = rows.write.options(batchsize=_BATCH_ROWS, createTableColumnTypes=types)
-            writer.jdbc(self.url, table, "append" if position else "overwrite", dict(self.options))
-
-    def _refill(self, table: str, parts: Sequence[DataFrame], widths: Mapping[str, int]) -> None:
-        """Load numbered rows into a work table, from which the database takes each one once."""
-        spark = parts[0].sparkSession
-        work_table = f"{table}_{uuid.uuid4().hex[:8]}"
-        row_id = F.monotonically_increasing_id() * len(parts)
-        numbered = [
-            materialize(part.withColumn("row_id", row_id + position))
-            for position, part in enumerate(parts)
-        ]
-        self._load(work_table, numbered, widths)
-        columns = ", ".join(self._quoted(spark, name) for name in parts[0].columns)
-        self._execute(
-            spark,
-            f"DELETE FROM {table}",
-            f"INSERT INTO {table} SELECT {columns} FROM (SELECT DISTINCT * FROM {work_table}) once",
-            f"DROP TABLE {work_table}",
-        )
-
-    def _execute(self, spark: SparkSession, *statements: str) -> None:
-        properties = spark._jvm.java.util.Properties()
-        properties.putAll(dict(self.options))
-        connect = spark._jvm.java.sql.DriverManager.getConnection
-        with closing(connect(self.url, properties)) as connection:
-            for statement in statements:
-                connection.createStatement().executeUpdate(statement)
-
-    def _quoted(self, spark: SparkSession, column: str) -> str:
-        dialects = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
-        return dialects.get(self.url).quoteIdentifier(column)
+def default_database(warehouse: Warehouse) -> Database:
+    """The database that the session's settings name, or else a file in the warehouse."""
+    address = warehouse.spark.conf.get(DATABASE_SETTING, None)
+    return open_database(address or f"{warehouse.root}/database.sqlite")

@@ -1,49 +1,89 @@
+"""Both kinds of database run inside the test's own processes. JDBC is tested on embedded Derby."""
+
 import math
+import sqlite3
+from contextlib import closing
 
 import pytest
+from pyspark.sql import functions as F
 
 from closebook.intervals import Interval
-from closebook.operators.closing import SHORT_MEAN
 from closebook.plans.database import database_bulk_load, database_report_read
-from closebook.sources.database import URL_SETTING, Database
-from tests.support.comparison import physical_plan
-from tests.support.rows import bar, day, history, values
+from closebook.schemas import RAW_BARS
+from closebook.sources.database import DATABASE_SETTING, open_database
+from closebook.sources.jdbc import JdbcDatabase
+from tests.support.comparison import assert_same_rows, physical_plan
+from tests.support.rows import bar, history, values
+
+JUNE_START = Interval("2024-06-01", "2024-06-03")
 
 
 @pytest.fixture
-def database(spark, tmp_path):
-    return Database.embedded(spark, str(tmp_path / "database"))
+def derby(spark, tmp_path):
+    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    return open_database(f"jdbc:derby:{tmp_path}/derby;create=true")
+
+
+@pytest.fixture
+def sqlite(tmp_path):
+    return open_database(f"file:{tmp_path}/new/bars.sqlite")
+
+
+@pytest.fixture(params=["derby", "sqlite"])
+def database(request):
+    return request.getfixturevalue(request.param)
 
 
 def test_a_rerun_adds_nothing_and_rows_that_do_not_fit_are_quarantined(
     run, inputs, warehouse, database
 ):
-    fitting = [bar("a ", "", 1.005), bar("B", None, math.nan), bar("C", "2024-02-30", -math.inf)]
+    fitting = [bar("a ", "", 1.005), bar("B", None, math.nan), bar("007", "2024", -math.inf)]
     inputs.land(raw_bars=[*fitting, bar("D" * 21, "2024-01-02", 4), bar("E", "2" * 13, 5)])
     for _ in range(2):
         loaded = run(database_bulk_load, database=database)
         assert values(loaded, "ticker", "date", "close") == [
+            ("007", "2024", None),
             ("B", None, None),
-            ("C", "2024-02-30", None),
             ("a ", "", 1.005),
         ]
     assert values(warehouse.quarantine("overlong_bars").read(), "close") == [4, 5]
 
 
-def test_rows_are_loaded_once_even_if_every_task_runs_twice(run, inputs, database, monkeypatch):
-    load_parts = Database._load
+def test_dates_cents_and_nulls_survive_the_round_trip(run, inputs, warehouse, database):
+    bars = history("A", [0.01, 9e15, 4], start="2024-05-31")
+    inputs.land(raw_bars=[*bars, bar("B", "2024-06-01", None)])
+    report = run(database_report_read, interval=JUNE_START, database=database)
+    expected = warehouse.mart.read().where(JUNE_START.holds(F.col("report_date"))).toArrow()
+    assert expected.num_rows == 2
+    assert_same_rows(report, expected)
 
-    def load_twice(database, table, parts, widths):
-        load_parts(database, table, [*parts, *parts], widths)
 
-    monkeypatch.setattr(Database, "_load", load_twice)
+def test_the_session_names_the_database_and_that_filters_the_interval(run, derby, setting):
+    setting(DATABASE_SETTING, derby.url)
+    plan = physical_plan(run(database_report_read, interval=JUNE_START))
+    assert "*GreaterThanOrEqual(report_date,2024-06-01)" in plan
+
+
+def test_rows_are_loaded_once_even_if_every_jdbc_task_runs_twice(run, inputs, derby, monkeypatch):
+    load_rows = JdbcDatabase._load
+
+    def load_twice(database, table, rows, widths):
+        load_rows(database, table, rows.union(rows), widths)
+
+    monkeypatch.setattr(JdbcDatabase, "_load", load_twice)
     inputs.land(raw_bars=[*history("A", [1]) * 2, bar("A", None, 2)])
-    assert values(run(database_bulk_load, database=database), "close") == [1, 1, 2]
+    assert values(run(database_bulk_load, database=derby), "close") == [1, 1, 2]
+
+
+def test_the_sqlite_table_has_seven_columns_and_enforces_their_widths(run, sqlite):
+    run(database_bulk_load, database=sqlite)
+    with closing(sqlite3.connect(sqlite.path)) as connection:
+        columns = connection.execute("SELECT * FROM raw_bars").description
+        assert [column[0] for column in columns] == RAW_BARS.names
+        with pytest.raises(sqlite3.IntegrityError):
+            connection.execute("INSERT INTO raw_bars (ticker) VALUES (?)", ["X" * 21])
 
 
-def test_the_database_filters_the_report_interval(run, inputs, database, setting):
-    setting(URL_SETTING, database.url)
-    inputs.land(raw_bars=history("A", [1, 2.5, 4], start="2024-05-31"))
-    report = run(database_report_read, interval=Interval("2024-06-01", "2024-06-03"))
-    assert values(report, "report_date", "close_price", SHORT_MEAN) == [(day("2024-06-03"), 2.5, 1)]
-    assert "*GreaterThanOrEqual(report_date,2024-06-01)" in physical_plan(report)
+def test_a_warehouse_that_is_not_mounted_needs_a_database_server():
+    with pytest.raises(ValueError, match=DATABASE_SETTING):
+        open_database("hdfs:///warehouse/database.sqlite")
