@@ -12,6 +12,7 @@ from closebook.functions.prices import is_finite
 from closebook.operators.daily import close_price, feed_closes, read_daily_closes
 from closebook.operators.feed import with_bar_day
 from closebook.schemas import DAY_KEY
+from closebook.session import materialize
 from closebook.sources.inputs import read_input
 
 MIN_SPLIT = 0.001
@@ -23,7 +24,7 @@ def share_splits(feed: DataFrame) -> DataFrame:
     stated = with_bar_day(feed).withColumnsRenamed({"symbol": "ticker", "stock_splits": "ratio"})
     is_split = F.col("ratio").between(MIN_SPLIT, MAX_SPLIT)
     # Splits are rare, so only days on which some load named one are compared across loads.
-    named = stated.where(is_split).select(*DAY_KEY).distinct()
+    named = materialize(stated.where(is_split).select(*DAY_KEY).distinct())
     return (
         stated.where("ratio IS NOT NULL")
         .join(named, DAY_KEY, "left_semi")

@@ -8,7 +8,7 @@ eigenvector is the factor's own daily series, and X times that gives the loading
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,7 @@ MAX_BASIS_VALUES = 4_000_000
 
 _TOLERANCE = 1e-11
 _MAX_PASSES = 200
+_MATRIX_ROWS = "row long, cells array<double>"
 
 
 def factor_loadings(profiles: DataFrame, max_basis_values: int = MAX_BASIS_VALUES) -> DataFrame:
@@ -84,17 +85,36 @@ def _leading_direction(
 
 
 def _gram_times(profiles: DataFrame, axis: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """X'X times `basis`. Each task adds up its own rows, and the sums are merged in a tree."""
+    """X'X times `basis`. Each task multiplies its own profiles; products are added up by row."""
     shared_basis = profiles.sparkSession.sparkContext.broadcast(basis)
+    shape = basis.shape
 
-    def partial_product(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(shared_basis.value.shape)
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        product = np.zeros(shape)
         for batch in batches:
             vectors = as_matrix(batch, axis)
-            total += vectors.T @ (vectors @ shared_basis.value)
-        yield pa.record_batch({"total": [total.tobytes()]})
+            product += vectors.T @ (vectors @ shared_basis.value)
+        yield _as_rows(product)
 
-    partials = profiles.mapInArrow(partial_product, "total binary").rdd
-    product = partials.map(lambda row: np.frombuffer(row.total)).treeReduce(np.add, depth=3)
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _as_rows(_sum_of_rows(batches, shape))
+
+    parts = profiles.mapInArrow(multiply, _MATRIX_ROWS)
+    rows = parts.repartition("row").mapInArrow(add_up, _MATRIX_ROWS).toArrow()
     shared_basis.unpersist()
-    return product.reshape(basis.shape)
+    return _sum_of_rows(rows.to_batches(), shape)
+
+
+def _as_rows(matrix: np.ndarray) -> pa.RecordBatch:
+    """The rows that are not all zero, with their positions."""
+    rows = np.flatnonzero(matrix.any(axis=1))
+    cells = pa.array(list(matrix[rows]), pa.list_(pa.float64()))
+    return pa.record_batch({"row": rows, "cells": cells})
+
+
+def _sum_of_rows(batches: Iterable[pa.RecordBatch], shape: tuple[int, int]) -> np.ndarray:
+    total = np.zeros(shape)
+    for batch in batches:
+        cells = batch["cells"].flatten().to_numpy().reshape(-1, shape[1])
+        np.add.at(total, batch["row"].to_numpy(), cells)
+    return total

@@ -35,10 +35,10 @@ def save_model(warehouse: Warehouse, name: str, model: Line) -> None:
 
 def load_model(warehouse: Warehouse, name: str) -> Line:
     versions = _versions(warehouse, name)
-    names = versions.names()
-    if not names:
+    newest = versions.last_name()
+    if newest is None:
         raise FileNotFoundError(f"no {name} model has been saved under {warehouse.root}")
-    return Line(**json.loads(versions.read_text(names[-1])))
+    return Line(**json.loads(versions.read_text(newest)))
 
 
 def _versions(warehouse: Warehouse, name: str) -> Folder:

@@ -12,6 +12,7 @@ from closebook.operators.feed import with_bar_day
 from closebook.operators.staging import dated, with_day
 from closebook.operators.weeks import repeated_days
 from closebook.schemas import DAY_KEY, NUMBER_FIELDS, RAW_BARS
+from closebook.session import materialize
 from closebook.sources.inputs import read_input
 from closebook.sources.layouts import ByFlag
 from closebook.sources.warehouse import Warehouse
@@ -129,18 +130,16 @@ def early_fetches(feed: DataFrame, listings: DataFrame, calendar: DataFrame) ->
     last_ends = sessions.groupBy("report_date").agg(F.max("ends_at").alias("last_end"))
     suspects = bars.join(last_ends, "report_date").where("fetched_at < last_end")
     suspects = suspects.groupBy("load_id", *day).agg(F.min("fetched_at").alias("first_fetch"))
-    last_fetches = bars.groupBy(*day).agg(F.max("fetched_at").alias("last_fetch"))
-    return (
-        with_exchange(suspects, listings, "symbol")
-        .join(sessions, ["exchange_code", "report_date"])
-        .where("first_fetch < ends_at")
-        .join(last_fetches, day)
-        .selectExpr(
-            "load_id",
-            *day,
-            "(unix_micros(ends_at) - unix_micros(first_fetch)) div 1000000 AS seconds_early",
-            "last_fetch >= ends_at AS settled",
-        )
+    listed = with_exchange(suspects, listings, "symbol")
+    early = listed.join(sessions, ["exchange_code", "report_date"]).where("first_fetch < ends_at")
+    early = materialize(early)
+
+    refetches = bars.join(early, day, "left_semi").groupBy(*day)
+    return early.join(refetches.agg(F.max("fetched_at").alias("last_fetch")), day).selectExpr(
+        "load_id",
+        *day,
+        "(unix_micros(ends_at) - unix_micros(first_fetch)) div 1000000 AS seconds_early",
+        "last_fetch >= ends_at AS settled",
     )
 
 

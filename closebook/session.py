@@ -79,8 +79,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The configured number of shuffle partitions, or one per core if nobody has chosen it."""
-    chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return int(chosen or spark.sparkContext.defaultParallelism)
+    return int(
+        spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+        or spark.conf.get("spark.sql.shuffle.partitions", None)
+        or spark.sparkContext.defaultParallelism
+    )
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

@@ -23,8 +23,10 @@ class Folder:
         names = (status.getPath().getName() for status in self._files.listStatus(self._path))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
-    def has(self, name: str) -> bool:
-        return self._files.exists(self._child(name))
+    def last_name(self) -> str | None:
+        """The last of `names`, if any, without bringing them all over from the JVM."""
+        entries = self._files.globStatus(self._child("[^._]*"))
+        return entries[-1].getPath().getName() if entries else None
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))
@@ -41,7 +43,8 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.has(name) or not self._files.rename(draft, self._child(name)):
+        final = self._child(name)
+        if self._files.exists(final) or not self._files.rename(draft, final):
             raise FileExistsError(f"{self.path}/{name}")
 
     def _child(self, name: str):

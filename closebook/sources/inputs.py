@@ -6,17 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closebook.schemas import INPUTS
 
+FILES_PER_BATCH_SETTING = "spark.closebook.filesPerBatch"
+
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table, with its declared schema."""
     return spark.read.schema(INPUTS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_input(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream of the files that land in it."""
     reader = spark.readStream.schema(INPUTS[name])
-    if files_per_batch:
+    if files_per_batch := spark.conf.get(FILES_PER_BATCH_SETTING, None):
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses the path of a single file, but accepts a pattern that matches it.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

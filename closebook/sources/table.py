@@ -14,7 +14,6 @@ one writer at a time. Nothing is deleted here; `unused_folders` feeds a retentio
 from __future__ import annotations
 
 import json
-from bisect import bisect_left
 from collections.abc import Container
 from dataclasses import asdict, dataclass, field
 
@@ -60,15 +59,8 @@ class Table:
 
     @property
     def version(self) -> int:
-        """How many changes the table has seen. A stream makes too many to list them each time."""
-
-        def is_free(number: int) -> bool:
-            return not self._versions.has(_file_name(number))
-
-        limit = 1
-        while not is_free(limit):
-            limit *= 2
-        return bisect_left(range(1, limit), True, lo=limit // 2, key=is_free)
+        """How many changes the table has seen."""
+        return self._current().number
 
     @property
     def mark(self) -> int | None:
@@ -104,12 +96,13 @@ class Table:
         wanted = self.spark.range(1).select(F.lit(value).alias(self.layout.column))
         return self.read(self.partitions_of(wanted)).where(F.col(self.layout.column) == value)
 
-    def create(self, rows: DataFrame, *, clustered: bool = False) -> Table:
+    def create(self, rows: DataFrame) -> Table:
         """Start the table with `rows`, unless it exists."""
-        return self if self.exists() else self.replace(rows, clustered=clustered)
+        return self if self.exists() else self.replace(rows)
 
-    def append(self, rows: DataFrame, *, mark: int | None = None, clustered: bool = False) -> Table:
-        return self.replace(rows, partitions=(), mark=mark, clustered=clustered)
+    def append(self, rows: DataFrame, *, mark: int | None = None) -> Table:
+        """Add `rows` in files of their own, creating the table if need be."""
+        return self.replace(rows, partitions=(), mark=mark)
 
     def replace(
         self,
@@ -137,7 +130,7 @@ class Table:
             mark=current.mark if mark is None else mark,
             partition_of_folder=kept | self._write(rows, clustered),
         )
-        self._versions.publish_text(_file_name(version.number), json.dumps(asdict(version)))
+        self._versions.publish_text(f"{version.number:010d}.json", json.dumps(asdict(version)))
         return self
 
     def compact(self) -> Table:
@@ -151,10 +144,10 @@ class Table:
         return [f"{self.root}/data/{write}" for write in writes if write not in used]
 
     def _current(self) -> _Version:
-        number = self.version
-        if not number:
+        newest = self._versions.last_name()
+        if newest is None:
             return _Version()
-        version = _Version(**json.loads(self._versions.read_text(_file_name(number))))
+        version = _Version(**json.loads(self._versions.read_text(newest)))
         if self.layout and version.layout != str(self.layout):
             raise ValueError(f"{self.root} is laid out by {version.layout}, not by {self.layout}")
         return version
@@ -172,7 +165,3 @@ class Table:
         rows.write.partitionBy(PARTITION).parquet(path)
         leaves = Folder(self.spark, path).names()
         return {f"{folder}/{leaf}": int(leaf.removeprefix(f"{PARTITION}=")) for leaf in leaves}
-
-
-def _file_name(version_number: int) -> str:
-    return f"{version_number:010d}.json"

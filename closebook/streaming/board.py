@@ -10,7 +10,9 @@ from closebook.defaults import LONG_FRAME, SHORT_FRAME
 from closebook.functions.prices import from_cents
 from closebook.operators.daily import feed_closes
 from closebook.schemas import CLOSING_METRICS, DAY, LONG, PRICE_CHANGE, TEXT, record
+from closebook.session import spread
 from closebook.sources.changes import replace_keys
+from closebook.sources.inputs import stream_input
 from closebook.sources.warehouse import Warehouse
 from closebook.streaming.runner import drain
 
@@ -27,7 +29,7 @@ def board_rows(closes: DataFrame) -> DataFrame:
     winner = F.max(F.struct(*_CLOSE.names))
     days = closes.groupBy("symbol", "report_date").agg(winner.alias("close"))
     recent = F.slice(F.sort_array(F.collect_list("close"), asc=False), 1, LONG_FRAME + 1)
-    symbols = days.repartition("symbol").groupBy("symbol").agg(recent.alias("recent"))
+    symbols = spread(days, "symbol").groupBy("symbol").agg(recent.alias("recent"))
     change = F.expr("recent[0].cents - get(recent, 1).cents")
     return symbols.select(
         "symbol",
@@ -52,14 +54,14 @@ def stream_latest_close(
     warehouse = Warehouse(spark, root)
     board = warehouse.hashed("board", "symbol", _BOARD)
 
-    def apply_batch(bars: DataFrame, batch_id: int) -> None:
-        arrived = feed_closes(bars).select("symbol", *_CLOSE.names)
+    def apply_batch(arrived: DataFrame, batch_id: int) -> None:
         symbols = arrived.select("symbol").distinct()
         known = board.read().join(symbols, "symbol", "left_semi")
         rows = board_rows(known.select("symbol", F.inline("recent")).unionByName(arrived))
         replace_keys(board, symbols, rows, mark=batch_id, clustered=True)
 
-    drain(warehouse, data_dir, "vendor_bars", "board", apply_batch)
+    closes = feed_closes(stream_input(spark, data_dir, "vendor_bars"))
+    drain(closes.select("symbol", *_CLOSE.names), apply_batch, warehouse.progress_folder("board"))
     return board.read().drop("recent")
 
 

@@ -12,7 +12,7 @@ from closebook.operators.daily import feed_closes, read_daily_closes, with_excha
 from closebook.operators.feed import with_bar_day
 from closebook.schemas import DAY, DOUBLE, INSTANT, LONG, PRICE_FIELDS, TEXT, record
 from closebook.sources.changes import append_unseen, replace_keys
-from closebook.sources.inputs import read_input
+from closebook.sources.inputs import read_input, stream_input
 from closebook.sources.warehouse import Warehouse
 from closebook.streaming.runner import drain
 
@@ -42,10 +42,11 @@ def stream_distinct_bars(
     versions = warehouse.monthly("bar_versions", "report_date", _BAR_VERSIONS)
 
     def apply_batch(bars: DataFrame, batch_id: int) -> None:
-        dated = with_bar_day(bars.where("bar_time IS NOT NULL"))
-        append_unseen(versions, dated.select(*_BAR_VERSIONS.names), mark=batch_id)
+        append_unseen(versions, bars, mark=batch_id)
 
-    drain(warehouse, data_dir, "vendor_bars", "bar_versions", apply_batch)
+    feed = stream_input(spark, data_dir, "vendor_bars").where("bar_time IS NOT NULL")
+    stream = with_bar_day(feed).select(*_BAR_VERSIONS.names)
+    drain(stream, apply_batch, warehouse.progress_folder("bar_versions"))
     return versions.read()
 
 
@@ -89,7 +90,9 @@ def stream_feed_monitor(
         )
         replace_keys(monitor, hours, figures, mark=batch_id)
 
-    drain(warehouse, data_dir, "vendor_bars", "feed_monitor", apply_batch)
+    feed = stream_input(spark, data_dir, "vendor_bars")
+    stream = feed.select("symbol", "load_id", "fetched_at", "bar_time", "close")
+    drain(stream, apply_batch, warehouse.progress_folder("feed_monitor"))
     return monitor.read()
 
 
@@ -104,9 +107,8 @@ def baselines(closes: DataFrame, width: int = SHORT_FRAME) -> DataFrame:
     )
 
 
-def large_moves(bars: DataFrame, stored: DataFrame, percent: int = 10) -> DataFrame:
-    """An alert for each bar, newer than history, that is at least `percent` off its baseline."""
-    closes = feed_closes(bars).select("symbol", "report_date", "cents")
+def large_moves(closes: DataFrame, stored: DataFrame, percent: int = 10) -> DataFrame:
+    """An alert for each close, newer than history, that is at least `percent` off its baseline."""
     moves = closes.join(stored, "symbol").where(
         f"report_date > last_day AND 100 * abs(cents * days - total) >= {percent} * total"
     )
@@ -129,8 +131,10 @@ def stream_move_alerts(spark: SparkSession, data_dir: str, *, root: str | None =
     stored = warehouse.table("alert_baselines").create(baselines(history))
     alerts = warehouse.monthly("move_alerts", "report_date", _ALERTS)
 
-    def apply_batch(bars: DataFrame, batch_id: int) -> None:
-        append_unseen(alerts, large_moves(bars, stored.read()), mark=batch_id)
+    def apply_batch(closes: DataFrame, batch_id: int) -> None:
+        append_unseen(alerts, large_moves(closes, stored.read()), mark=batch_id)
 
-    drain(warehouse, data_dir, "vendor_bars", "move_alerts", apply_batch)
+    feed = stream_input(spark, data_dir, "vendor_bars")
+    stream = feed_closes(feed).select("symbol", "report_date", "cents")
+    drain(stream, apply_batch, warehouse.progress_folder("move_alerts"))
     return alerts.read()

@@ -17,7 +17,7 @@ from closebook.plans.extract import initial_history
 from closebook.plans.transform import rebuild_symbols, replace_mart, start_warehouse
 from closebook.schemas import FEED_LOADS, LONG, STAGED_BARS, record
 from closebook.session import run_together
-from closebook.sources.inputs import read_input
+from closebook.sources.inputs import read_input, stream_input
 from closebook.sources.layouts import ByMonth
 from closebook.sources.warehouse import Warehouse
 from closebook.streaming.runner import drain
@@ -61,7 +61,8 @@ def catch_up_loads(spark: SparkSession, data_dir: str, *, root: str | None = Non
     symbols of new loads are recomputed. A load must be logged only once its bars are in the feed.
     """
     warehouse = Warehouse(spark, root)
-    drain(warehouse, data_dir, "feed_loads", "loads", partial(apply_loads, warehouse, data_dir))
+    loads = stream_input(spark, data_dir, "feed_loads")
+    drain(loads, partial(apply_loads, warehouse, data_dir), warehouse.progress_folder("loads"))
     start_warehouse(warehouse, data_dir)
     return warehouse.mart.read()
 
@@ -85,5 +86,6 @@ def stream_csv_staging(spark: SparkSession, data_dir: str, *, root: str | None =
             lambda: bad_dates.append(undated(bars), mark=batch_id),
         )
 
-    drain(warehouse, data_dir, "csv_batches", "csv_staging", apply_batch)
+    stream = stream_input(spark, data_dir, "csv_batches")
+    drain(stream, apply_batch, warehouse.progress_folder("csv_staging"))
     return staged.read()

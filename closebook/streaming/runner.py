@@ -6,21 +6,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from closebook.sources.inputs import stream_input
-from closebook.sources.warehouse import Warehouse
 
-FILES_PER_BATCH_SETTING = "spark.closebook.filesPerBatch"
+def drain(stream: DataFrame, apply_batch: Callable[[DataFrame, int], None], progress: str) -> None:
+    """Hand `apply_batch` whatever the checkpoint in the folder `progress` has not seen yet.
 
-
-def drain(
-    warehouse: Warehouse,
-    data_dir: str,
-    source: str,
-    name: str,
-    apply_batch: Callable[[DataFrame, int], None],
-) -> None:
-    """Hand the files of `source` that the stream `name` has not yet seen to `apply_batch`."""
-    files_per_batch = int(warehouse.spark.conf.get(FILES_PER_BATCH_SETTING, "0"))
-    stream = stream_input(warehouse.spark, data_dir, source, files_per_batch)
+    Spark prunes no columns and pushes no filters from within `apply_batch` down to the files, so
+    row-by-row steps belong in `stream`.
+    """
     writer = stream.writeStream.foreachBatch(apply_batch).trigger(availableNow=True)
-    writer.option("checkpointLocation", warehouse.progress_folder(name)).start().awaitTermination()
+    writer.option("checkpointLocation", progress).start().awaitTermination()

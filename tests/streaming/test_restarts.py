@@ -9,9 +9,9 @@ from pyspark.errors import StreamingQueryException
 
 from closebook.cli import JOBS
 from closebook.schemas import INPUTS
+from closebook.sources.inputs import FILES_PER_BATCH_SETTING
 from closebook.specs import load_sql
 from closebook.streaming.loads import stream_csv_staging
-from closebook.streaming.runner import FILES_PER_BATCH_SETTING
 from tests.support.comparison import assert_same_rows, run_sql
 from tests.support.rows import csv_file, values
 

@@ -1,6 +1,8 @@
+from pathlib import Path
+
 import pytest
 
-from closebook.cli import build_parser, main
+from closebook.cli import JOBS, build_parser, main
 from closebook.intervals import Interval
 from tests.support.rows import day, history, values
 
@@ -13,6 +15,11 @@ def test_options_follow_the_jobs_parameters():
     assert (options.interval, options.root) == (Interval("2024-01-01", "2024-02-01"), None)
 
 
+def test_the_readme_names_every_job():
+    readme = Path(__file__).parents[1].joinpath("README.md").read_text("utf-8")
+    assert [name for name in JOBS if f"`{name}`" not in readme] == []
+
+
 def test_a_malformed_day_is_refused_before_spark_starts():
     with pytest.raises(SystemExit):
         main(["daily_run", "in", "--run-date", "yesterday"])
