@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closebook.joins import join_on_hot_key
 from closebook.operators.components import contract_to_stars, merge_roots, with_root
 from closebook.operators.daily import read_daily_closes
 from closebook.operators.series import (
@@ -53,7 +54,8 @@ def linked_clusters(
     stars = contract_to_stars(found.select("ticker", "hub"))
     sizes = stars.groupBy("root").agg(F.expr("count(*) + 1 AS cluster_size"))
     tickers = with_root(market.select("ticker").join(link_counts, "ticker", "left"), stars)
-    tickers = tickers.join(sizes, "root", "left").fillna({"cluster_size": 1, "link_count": 0})
+    tickers = join_on_hot_key(tickers, sizes, ["root"], "left")
+    tickers = tickers.fillna({"cluster_size": 1, "link_count": 0})
     return tickers.selectExpr("ticker", "root AS cluster_ticker", "cluster_size", "link_count")
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from closebook.defaults import RELOAD_DAYS, RUN_DATE
 from closebook.functions.prices import is_finite
+from closebook.joins import join_on_hot_key
 from closebook.operators.daily import close_price, feed_closes, read_daily_closes
 from closebook.operators.feed import with_bar_day
 from closebook.schemas import DAY_KEY
@@ -26,8 +27,7 @@ def share_splits(feed: DataFrame) -> DataFrame:
     # Splits are rare, so only days on which some load named one are compared across loads.
     named = materialize(stated.where(is_split).select(*DAY_KEY).distinct())
     return (
-        stated.where("ratio IS NOT NULL")
-        .join(named, DAY_KEY, "left_semi")
+        join_on_hot_key(stated.where("ratio IS NOT NULL"), named, DAY_KEY, "left_semi")
         .groupBy(*DAY_KEY)
         .agg(F.max(F.struct("load_id", "ratio"))["ratio"].alias("ratio"))
         .where(is_split)

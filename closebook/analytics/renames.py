@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closebook.joins import join_on_hot_key
 from closebook.operators.components import contract_to_stars, with_root
 from closebook.operators.staging import dated
 from closebook.schemas import NUMBER_FIELDS
@@ -27,7 +28,7 @@ def rename_groups(raw: DataFrame, min_days: int = 20) -> DataFrame:
     groups = tickers.groupBy("root").agg(
         F.min_by("ticker", latest_first).alias("current_ticker"), F.count("*").alias("group_size")
     )
-    return tickers.join(groups, "root").drop("root")
+    return join_on_hot_key(tickers, groups, ["root"]).drop("root")
 
 
 def renamed_symbol_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +70,7 @@ def _shared_bars(bars: DataFrame) -> DataFrame:
     recurring = materialize(hashed.groupBy("digest").count().where("count > 1").select("digest"))
     holdings = hashed.join(recurring, "digest", "left_semi").drop("digest").distinct()
     holders = holdings.groupBy(*_BAR).agg(F.min("ticker").alias("hub"), F.count("*").alias("n"))
-    return holdings.join(holders.where("n > 1").drop("n"), _BAR)
+    return join_on_hot_key(holdings, holders.where("n > 1").drop("n"), _BAR)
 
 
 def _disputed(holdings: DataFrame) -> DataFrame:
@@ -78,7 +79,7 @@ def _disputed(holdings: DataFrame) -> DataFrame:
     bars = shares.groupBy(*_BAR).agg(
         F.max(F.struct("holders", "root"))["root"].alias("main_root"), F.count("*").alias("roots")
     )
-    return holdings.join(bars.where("roots > 1"), _BAR)
+    return join_on_hot_key(holdings, bars.where("roots > 1"), _BAR)
 
 
 def _frequent(rows: DataFrame, key: list[str], min_days: int) -> DataFrame:

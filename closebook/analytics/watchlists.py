@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closebook.joins import join_on_hot_key
 from closebook.operators.daily import read_daily_closes, so_far
 from closebook.operators.series import (
     as_matrix,
@@ -33,7 +34,7 @@ def with_series(members: DataFrame, series: DataFrame) -> DataFrame:
     copies = members.groupBy("ticker").agg(F.ceil(F.count("*") / _LISTS_PER_COPY).alias("copies"))
     one_copy = F.expr("pmod(xxhash64(list_id), copies)")
     every_copy = F.expr("explode(sequence(0, copies - 1))")
-    dealt = members.join(copies, "ticker").withColumn("copy", one_copy)
+    dealt = join_on_hot_key(members, copies, ["ticker"]).withColumn("copy", one_copy)
     # Spark takes an array for a single value when it estimates sizes, and would broadcast these.
     copied = series.hint("merge").join(copies, "ticker").withColumn("copy", every_copy)
     return copied.hint("merge").join(dealt, ["ticker", "copy"]).drop("copy", "copies")
@@ -59,7 +60,7 @@ def member_correlations(
         )
 
     members = _members(watchlists)
-    members = members.join(block_counts(members, "list_id", block_members), "list_id")
+    members = join_on_hot_key(members, block_counts(members, "list_id", block_members), ["list_id"])
     tiles = pair_tiles(with_series(members, return_series(closes, min_days)), "list_id")
     pairs = tiles.applyInArrow(correlate, "one string, other string, days long, correlation double")
     return pairs.groupBy(

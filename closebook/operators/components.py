@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from closebook.joins import join_on_hot_key
 from closebook.session import materialize
 
 
@@ -64,13 +65,13 @@ def _lowest(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the lower end of each edge on to that end's own lowest neighbour."""
-    onward = edges.join(_lowest(edges).withColumnRenamed("node", "root"), "root", "left")
+    onward = join_on_hot_key(edges, _lowest(edges).toDF("root", "lowest"), ["root"], "left")
     return onward.selectExpr("node", "coalesce(lowest, root) AS root").distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node, and all its lower neighbours, to the lowest of them."""
-    tied = edges.join(_lowest(edges), "node")
+    tied = join_on_hot_key(edges, _lowest(edges), ["node"])
     return tied.selectExpr("if(root = lowest, node, root) AS node", "lowest AS root").distinct()
 
 

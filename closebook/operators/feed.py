@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook.functions.dates import format_day
+from closebook.joins import same_hot_key
 from closebook.schemas import PRICE_FIELDS
 
 
@@ -30,5 +31,5 @@ def as_raw_bars(feed: DataFrame, *keep: str) -> DataFrame:
 
 def of_symbols(rows: DataFrame, symbols: DataFrame) -> DataFrame:
     """The rows whose `ticker` is one of `symbols`."""
-    tickers = symbols.selectExpr("symbol AS ticker")
-    return rows.join(tickers, "ticker", "left_semi").select(*rows.columns)
+    chosen = symbols.selectExpr("symbol AS chosen")
+    return rows.join(chosen, same_hot_key("ticker", "chosen"), "left_semi")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebook.functions import day_sets
+from closebook.joins import same_hot_key
 from closebook.operators.feed import as_raw_bars
 from closebook.operators.staging import with_day
 
@@ -48,7 +49,7 @@ def survivors(rows: DataFrame, loads: DataFrame, symbol_column: str = "ticker")
     live = live_days(loads).selectExpr("symbol AS loaded", "block", "days", "load_id AS last_load")
     day = F.col("report_date")
     deleted = [
-        F.col(symbol_column) == F.col("loaded"),
+        same_hot_key(symbol_column, "loaded"),
         day_sets.block_of(day) == F.col("block"),
         day_sets.contains(F.col("days"), day),
         F.expr("load_id IS NULL OR load_id < last_load"),

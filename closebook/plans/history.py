@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.intervals import Interval
+from closebook.joins import join_on_hot_key
 from closebook.operators.feed import as_raw_bars
 from closebook.operators.loads import replay
 from closebook.operators.staging import dated, with_day
@@ -102,7 +103,8 @@ def compact_bars(bars: DataFrame) -> tuple[DataFrame, DataFrame]:
     Days stored more than once are found first, on the keys alone, so only they are compared.
     """
     repeated = repeated_days(bars)
-    variants = bars.join(repeated, DAY_KEY, "left_semi").groupBy(*DAY_KEY, *NUMBER_FIELDS)
+    contested = join_on_hot_key(bars, repeated, DAY_KEY, "left_semi")
+    variants = contested.groupBy(*DAY_KEY, *NUMBER_FIELDS)
     variants = materialize(variants.agg(F.count("*").alias("copies")))
     bar = F.struct(*_PRECEDENCE)
     decided = variants.groupBy(*DAY_KEY).agg(
@@ -113,7 +115,7 @@ def compact_bars(bars: DataFrame) -> tuple[DataFrame, DataFrame]:
     kept = single.selectExpr(*DAY_KEY, *NUMBER_FIELDS, "1L AS copies", "1L AS variants").union(
         decided.select(*DAY_KEY, *_winning_numbers(), "copies", "variants")
     )
-    rivals = variants.join(decided.select(*DAY_KEY, "winner"), DAY_KEY)
+    rivals = join_on_hot_key(variants, decided.select(*DAY_KEY, "winner"), DAY_KEY)
     return kept, rivals.where(bar != F.col("winner")).drop("winner")
 
 

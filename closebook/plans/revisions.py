@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from closebook.functions import day_sets
 from closebook.functions.prices import from_cents, to_cents
+from closebook.joins import join_on_hot_key
 from closebook.operators.closing import changed_days, compute_metrics
 from closebook.operators.crowding import Crowding
 from closebook.operators.daily import feed_closes
@@ -94,11 +95,13 @@ def load_effects(raw: DataFrame, loads: DataFrame, feed: DataFrame) -> DataFrame
     """Count the days that each load, taken alone, would add, drop, change or leave as they are."""
     cents = F.coalesce(to_cents("close"), F.lit(_NO_CLOSE))
     stored = dated(raw).withColumns({"symbol": F.col("ticker"), "cents": cents})
-    delivered = with_bar_day(feed).join(loads, ["load_id", "symbol"]).withColumn("cents", cents)
+    delivered = with_bar_day(feed).withColumn("cents", cents)
+    delivered = join_on_hot_key(delivered, loads, ["load_id", "symbol"])
     delivered = delivered.where("report_date BETWEEN start_date AND end_date")
 
-    weeks = pack_weeks(delivered, ["load_id", "symbol"], new="max(cents)")
-    weeks = weeks.join(pack_weeks(stored, ["symbol"], old="max(cents)"), ["symbol", "week"], "left")
+    new = pack_weeks(delivered, ["load_id", "symbol"], new="max(cents)")
+    old = pack_weeks(stored, ["symbol"], old="max(cents)")
+    weeks = join_on_hot_key(new, old, ["symbol", "week"], "left")
     compared = unpack_weeks(weeks, ["load_id"], "new", "old").groupBy("load_id")
     compared = compared.agg(
         F.expr("count_if(old IS NULL) AS days_added"),
@@ -138,5 +141,5 @@ def _stored_days_in_range(stored: DataFrame, loads: DataFrame) -> DataFrame:
     blocks = stored.groupBy("symbol", day_sets.block_of(day).alias("block"))
     held = blocks.agg(day_sets.collect(day).alias("held"))
     # Spark's size estimate misses that each load has become many blocks, and would broadcast them.
-    overlaps = covered_days(loads).hint("merge").join(held, ["symbol", "block"])
+    overlaps = join_on_hot_key(covered_days(loads).hint("merge"), held, ["symbol", "block"])
     return overlaps.groupBy("load_id").agg(F.expr("sum(bit_count(days & held)) AS stored_days"))

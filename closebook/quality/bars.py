@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from closebook.functions.dates import zoned_instant
 from closebook.functions.prices import is_finite
+from closebook.joins import join_on_hot_key
 from closebook.operators.daily import close_price, history_order, read_daily_closes, with_exchange
 from closebook.operators.feed import with_bar_day
 from closebook.operators.staging import dated, with_day
@@ -134,7 +135,7 @@ def early_fetches(feed: DataFrame, listings: DataFrame, calendar: DataFrame) ->
     early = listed.join(sessions, ["exchange_code", "report_date"]).where("first_fetch < ends_at")
     early = materialize(early)
 
-    refetches = bars.join(early, day, "left_semi").groupBy(*day)
+    refetches = join_on_hot_key(bars, early, day, "left_semi").groupBy(*day)
     return early.join(refetches.agg(F.max("fetched_at").alias("last_fetch")), day).selectExpr(
         "load_id",
         *day,

@@ -20,6 +20,7 @@ from closebook.operators.daily import (
     so_far,
     with_exchange,
 )
+from closebook.operators.feed import of_symbols
 from closebook.operators.staging import dated, scheduled_days, stage, with_day
 from closebook.operators.weeks import day_copies, ticker_days
 from closebook.schemas import DAY_KEY, PRICE
@@ -177,7 +178,7 @@ def report_problems(report: DataFrame, raw: DataFrame, interval: Interval) -> Da
     sheet = reported.groupBy("ticker", day).agg(
         F.count("*").alias("sheet_rows"), F.max("close_price").alias("cell")
     )
-    closes = daily_closes(raw.join(reported.select("ticker").distinct(), "ticker", "left_semi"))
+    closes = daily_closes(of_symbols(raw, reported.selectExpr("ticker AS symbol").distinct()))
     stored = closes.where(interval.holds(day)).withColumn("stored_close", close_price())
 
     differs = ~cell.try_cast(PRICE).eqNullSafe(F.col("stored_close"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from closebook.functions import day_sets
 from closebook.functions.dates import utc_day, utc_hour
 from closebook.functions.symbols import batch_name
+from closebook.joins import join_on_hot_key
 from closebook.operators.csv_batches import bad_lines, file_verdicts
 from closebook.operators.daily import with_exchange
 from closebook.operators.feed import with_bar_day
@@ -64,9 +65,9 @@ def audit(loads: DataFrame, feed: DataFrame) -> DataFrame:
     name = batch_name(F.col("symbol"), F.col("start_date"), F.col("end_date"))
     named = loads.withColumn("batch_name", name)
     clashes = named.groupBy("batch_name").agg(F.expr("min(symbol) != max(symbol) AS name_clash"))
+    named = join_on_hot_key(named, clashes, ["batch_name"])
     return (
-        named.join(clashes, "batch_name")
-        .join(_earlier_landings(loads), ["symbol", "landed_at"])
+        join_on_hot_key(named, _earlier_landings(loads), ["symbol", "landed_at"])
         .join(_bar_counts(loads, feed), "load_id", "full")
         .selectExpr(
             "load_id",
@@ -113,7 +114,7 @@ def delivery_delays(spark: SparkSession, data_dir: str, *, late_seconds: int = 3
 def _bar_counts(loads: DataFrame, feed: DataFrame) -> DataFrame:
     day = F.col("report_date")
     ranges = loads.select("load_id", "start_date", "end_date")
-    bars = with_bar_day(feed).join(ranges, "load_id", "left")
+    bars = join_on_hot_key(with_bar_day(feed), ranges, ["load_id"], "left")
     blocks = bars.groupBy("load_id", "symbol", day_sets.block_of(day)).agg(
         F.count("*").alias("bar_rows"),
         F.count(day).alias("dated_rows"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from closebook.defaults import RUN_DATE
 from closebook.functions.symbols import normalize_symbol
+from closebook.joins import join_on_hot_key
 from closebook.sources.inputs import read_input
 
 
@@ -27,7 +28,7 @@ def entry_problems(watchlists: DataFrame, listings: DataFrame, run_date: date) -
 
     stem = F.regexp_replace("symbol", r"[^\p{L}\p{N}]", "").alias("stem")
     lookalikes = listings.groupBy(stem).agg(F.min("symbol").alias("lookalike"))
-    matched = faulty.select("*", stem).join(lookalikes, "stem", "left")
+    matched = join_on_hot_key(faulty.select("*", stem), lookalikes, ["stem"], "left")
     suggestion = F.expr("if(problem = 'unlisted', lookalike, NULL) AS suggestion")
     return matched.select("list_id", "symbol", "entries", "problem", suggestion)
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from closebook.intervals import Interval
+from closebook.joins import join_on_hot_key
 from closebook.schemas import BATCH_BARS, DAY, LONG, RAW_BARS, TEXT, record
 from closebook.session import fresh_name
 from closebook.sources.changes import replace_keys
@@ -46,7 +47,7 @@ class BatchArchive:
         entries = batches.withColumns({"run": F.lit(run), "shelf": shelf})
 
         shelves = entries.withColumn("ticker", F.col("symbol")).select(*on, "batch_name", "shelf")
-        lines = bars.join(shelves, on).hint("rebalance", self._buckets, "batch_name")
+        lines = join_on_hot_key(bars, shelves, on).hint("rebalance", self._buckets, "batch_name")
         lines = lines.select(*RAW_BARS.names, "shelf")
         lines = lines.sortWithinPartitions("shelf", "ticker", "date")
         csv_writer(lines).partitionBy("shelf").save(f"{self._files}/run={run}")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from closebook.functions.evaluation import computed_once
 from closebook.intervals import Interval
+from closebook.joins import join_on_hot_key, same_hot_key
 from closebook.sources.layouts import ByMonth, day_in
 from closebook.sources.table import Table
 
@@ -22,7 +23,7 @@ def outside_interval(
     inside = F.coalesce(interval.holds(F.col("parsed_day")), F.lit(False))
     if symbols is None:
         return with_day.where(~inside).drop("parsed_day")
-    deleted = F.expr("ticker = symbol") & inside
+    deleted = same_hot_key("ticker", "symbol") & inside
     return with_day.join(symbols, deleted, "left_anti").drop("parsed_day")
 
 
@@ -69,9 +70,11 @@ def replace_keys(
     """Delete the stored rows that match a row of `keys` in its columns, and append `rows`."""
     if not table.exists():
         return table.replace(rows, mark=mark, clustered=clustered)
-    touched = table.partitions_of(table.read().join(keys, keys.columns, "left_semi"))
+    touched = _partitions_holding(table, keys)
     stored = table.read(touched)
-    kept = stored.join(keys, keys.columns, "left_anti").select(*stored.columns)
+    kept = join_on_hot_key(stored, keys, keys.columns, "left_anti").select(*stored.columns)
+    if clustered:
+        kept = table.cluster(kept)
     result = kept.unionByName(rows.select(*stored.columns))
     return table.replace(result, touched, mark=mark, clustered=clustered)
 
@@ -87,6 +90,12 @@ def append_unseen(table: Table, rows: DataFrame, *, mark: int | None = None) ->
     return table.append(unseen, mark=mark)
 
 
+def _partitions_holding(table: Table, keys: DataFrame) -> set[int]:
+    columns = {*keys.columns, table.layout.column} if table.layout else keys.columns
+    stored_keys = table.read().select(*columns).distinct()
+    return table.partitions_of(stored_keys.join(keys, keys.columns, "left_semi"))
+
+
 def _months_of(table: Table, date_column: str, interval: Interval) -> range | None:
     """The partitions that can hold the interval; all, unless the table is laid out by that date."""
     return ByMonth.covering(interval) if table.layout == ByMonth(date_column) else None

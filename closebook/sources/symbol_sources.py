@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook.functions.symbols import source_name
+from closebook.joins import join_on_hot_key
 from closebook.schemas import RAW_BARS
 from closebook.sources.warehouse import Warehouse
 
@@ -37,7 +38,7 @@ class SymbolSources:
         """All rows of the sources that `symbols` name, each source once."""
         names = self._names(symbols)
         stored = self._table.read(self._table.partitions_of(names))
-        return stored.join(names, "source_name", "left_semi")
+        return join_on_hot_key(stored, names, ["source_name"], "left_semi")
 
     def unresolved(self, symbols: DataFrame) -> DataFrame:
         """The `symbols` that name no source."""

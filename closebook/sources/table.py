@@ -96,6 +96,13 @@ class Table:
         wanted = self.spark.range(1).select(F.lit(value).alias(self.layout.column))
         return self.read(self.partitions_of(wanted)).where(F.col(self.layout.column) == value)
 
+    def cluster(self, rows: DataFrame) -> DataFrame:
+        """Shuffle `rows` so that they can be part of a `clustered` write."""
+        if self.layout is None:
+            return rows
+        numbered = rows.withColumn(PARTITION, self.layout.partition(rows))
+        return self.layout.gather(numbered).drop(PARTITION)
+
     def create(self, rows: DataFrame) -> Table:
         """Start the table with `rows`, unless it exists."""
         return self if self.exists() else self.replace(rows)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from closebook.defaults import SHORT_FRAME
 from closebook.functions.dates import utc_day, utc_hour
 from closebook.functions.prices import is_finite
+from closebook.joins import join_on_hot_key
 from closebook.operators.daily import feed_closes, read_daily_closes, with_exchange
 from closebook.operators.feed import with_bar_day
 from closebook.schemas import DAY, DOUBLE, INSTANT, LONG, PRICE_FIELDS, TEXT, record
@@ -109,7 +110,7 @@ def baselines(closes: DataFrame, width: int = SHORT_FRAME) -> DataFrame:
 
 def large_moves(closes: DataFrame, stored: DataFrame, percent: int = 10) -> DataFrame:
     """An alert for each close, newer than history, that is at least `percent` off its baseline."""
-    moves = closes.join(stored, "symbol").where(
+    moves = join_on_hot_key(closes, stored, ["symbol"]).where(
         f"report_date > last_day AND 100 * abs(cents * days - total) >= {percent} * total"
     )
     return moves.selectExpr(

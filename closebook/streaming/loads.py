@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.intervals import Interval
+from closebook.joins import join_on_hot_key
 from closebook.operators.closing import metrics_of_raw
 from closebook.operators.csv_batches import file_bars
 from closebook.operators.loads import delivered_bars, survivors
@@ -39,7 +40,7 @@ def apply_loads(warehouse: Warehouse, data_dir: str, loads: DataFrame, batch_id:
         return
     symbols = loads.select("symbol").distinct()
     log = warehouse.table("applied_loads", FEED_LOADS).append(loads, mark=batch_id)
-    rivals = log.read().join(symbols, "symbol", "left_semi")
+    rivals = join_on_hot_key(log.read(), symbols, ["symbol"], "left_semi")
 
     # The feed lies in landing order, so these bounds skip most of its files.
     feed = read_input(spark, data_dir, "vendor_bars")
