@@ -40,6 +40,7 @@ def data_lines(content: Column) -> Column:
 
 
 def is_good_line(line: Column) -> Column:
+    """Whether a line has seven fields, with readable numbers and texts that fit their columns."""
     return line.rlike(_line_pattern(*_FIELDS))
 
 

@@ -14,6 +14,7 @@ BLOCK_DAYS = 32
 
 
 def block_of(day: Column) -> Column:
+    """The number of the block that `day` lies in."""
     return F.floor(F.unix_date(day) / BLOCK_DAYS).cast("int")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 
 def same_hot_key(left: str, right: str) -> Column:
-    """A join condition: the two columns are equal."""
+    """A join condition: the two text columns are equal."""
     return F.expr(f"{left} = {right} AND hash({left}) = hash({right})")
 
 
@@ -21,5 +21,7 @@ def join_on_hot_key(
     rows: DataFrame, lookup: DataFrame, on: list[str], how: str = "inner"
 ) -> DataFrame:
     """`rows.join(lookup, on, how)`, for `rows` of which very many may share a key."""
-    left, right = (side.withColumn("key_hash", F.hash(*on)) for side in (rows, lookup))
+    # Equal numbers of different types have different hashes.
+    key_hash = F.hash(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
+    left, right = (side.withColumn("key_hash", key_hash) for side in (rows, lookup))
     return left.join(right, [*on, "key_hash"], how).drop("key_hash")

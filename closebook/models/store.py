@@ -30,10 +30,12 @@ class Line:
 
 
 def save_model(warehouse: Warehouse, name: str, model: Line) -> None:
+    """Store `model` as the newest version of `name`."""
     _versions(warehouse, name).publish_text(f"{fresh_name()}.json", json.dumps(asdict(model)))
 
 
 def load_model(warehouse: Warehouse, name: str) -> Line:
+    """The newest version of the model `name`."""
     versions = _versions(warehouse, name)
     newest = versions.last_name()
     if newest is None:

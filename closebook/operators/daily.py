@@ -47,6 +47,7 @@ def daily_closes(raw: DataFrame) -> DataFrame:
 
 
 def read_daily_closes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `daily_closes` of a data folder's raw bars."""
     return daily_closes(read_input(spark, data_dir, "raw_bars"))
 
 

@@ -30,6 +30,7 @@ class Warehouse:
 
     @property
     def archive(self) -> BatchArchive:
+        """Every fetched batch, as CSV."""
         return BatchArchive(self.spark, f"{self.root}/archive", self.buckets)
 
     @property
@@ -39,18 +40,22 @@ class Warehouse:
 
     @property
     def raw(self) -> Table:
+        """The history of all symbols as last loaded: unrounded, with dates as text."""
         return self.monthly("raw", "date", schemas.RAW_HISTORY)
 
     @property
     def staging(self) -> Table:
+        """Typed and rounded bars."""
         return self.monthly("staging", "report_date", schemas.STAGED_BARS)
 
     @property
     def mart(self) -> Table:
+        """The closing metrics."""
         return self.hashed("mart", "ticker", schemas.CLOSING_METRICS)
 
     @property
     def report(self) -> Table:
+        """The published metrics, every cell as text."""
         return self.monthly("report", "report_date", schemas.REPORT_SHEET)
 
     def snapshots(self, asked: Interval) -> Table:
@@ -64,12 +69,15 @@ class Warehouse:
     def table(
         self, name: str, schema: StructType | None = None, layout: Layout | None = None
     ) -> Table:
+        """Any table of this warehouse, by name."""
         return Table(self.spark, f"{self.root}/{name}", schema, layout)
 
     def monthly(self, name: str, date_column: str, schema: StructType | None = None) -> Table:
+        """A table that changes by date range."""
         return self.table(name, schema, ByMonth(date_column))
 
     def hashed(self, name: str, column: str, schema: StructType | None = None) -> Table:
+        """A table that changes by the values of `column`."""
         return self.table(name, schema, ByHash(column, self.buckets))
 
     def new_export_folder(self, name: str) -> str:

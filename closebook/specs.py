@@ -15,6 +15,7 @@ _INCLUDE = re.compile(r"\$\{(\w+)(?:\(([\w.]+)\))?\}")
 
 
 def statement_names() -> list[str]:
+    """The names of all statements, those that are only included by others too."""
     return sorted(path.stem for path in _PACKAGE.glob("*/sql/*.sql"))
 
 
