@@ -13,6 +13,7 @@ from closebook.operators.csv_batches import bad_lines, file_verdicts
 from closebook.operators.daily import with_exchange
 from closebook.operators.feed import with_bar_day
 from closebook.operators.loads import live_days
+from closebook.session import on_all_cores
 from closebook.sources.inputs import read_input
 from closebook.sources.warehouse import Warehouse
 
@@ -26,7 +27,8 @@ def validate_csv_batches(
     readable numbers, and a date and ticker that fit their columns.
     """
     files = read_input(spark, data_dir, "csv_batches")
-    quarantine = Warehouse(spark, root).quarantine("bad_lines").replace(bad_lines(files))
+    quarantine = Warehouse(spark, root).quarantine("bad_lines")
+    quarantine.replace(bad_lines(on_all_cores(files)))
     return file_verdicts(files, quarantine.read())
 
 
