@@ -43,8 +43,13 @@ def live_days(loads: DataFrame) -> DataFrame:
     return last_word(covered_days(loads))
 
 
-def survivors(rows: DataFrame, loads: DataFrame, symbol_column: str = "ticker") -> DataFrame:
-    """The raw rows that no later load deletes. A null `load_id` comes before every load."""
+def survivors(
+    rows: DataFrame, loads: DataFrame, symbol_column: str = "ticker", *, stored: bool = False
+) -> DataFrame:
+    """The raw rows that no later load deletes. A null `load_id` comes before every load.
+
+    Rows that were `stored` before the loads ran also give way to the load they came from.
+    """
     rows = with_day(rows)
     live = live_days(loads).selectExpr("symbol AS loaded", "block", "days", "load_id AS last_load")
     day = F.col("report_date")
@@ -52,7 +57,7 @@ def survivors(rows: DataFrame, loads: DataFrame, symbol_column: str = "ticker")
         same_hot_key(symbol_column, "loaded"),
         day_sets.block_of(day) == F.col("block"),
         day_sets.contains(F.col("days"), day),
-        F.expr("load_id IS NULL OR load_id < last_load"),
+        F.isnull("load_id") | F.expr("load_id <= last_load" if stored else "load_id < last_load"),
     ]
     return rows.join(live, deleted, "left_anti")
 

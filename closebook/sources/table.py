@@ -39,9 +39,9 @@ class Table:
     """A stored table. With a declared schema it reads as empty until its first write.
 
     Writes take two options. `mark` is a rising number, such as a micro-batch id, that is saved
-    with the rows; a write whose mark the table has already reached is skipped, which makes a
-    repeated step harmless. `clustered` says that each task already holds rows of few partitions,
-    so the shuffle that otherwise keeps files large is left out.
+    with the rows. Repeating the last one skips the write, which makes a repeated step harmless. An
+    earlier one means that the writer has lost its progress, and fails. `clustered` says that each
+    task already holds rows of few partitions, so the shuffle that keeps files large is left out.
     """
 
     def __init__(
@@ -121,8 +121,11 @@ class Table:
     ) -> Table:
         """In one step, empty `partitions` (by default all) and add `rows` wherever they belong."""
         current = self._current()
-        if mark is not None and current.mark is not None and mark <= current.mark:
-            return self
+        if mark is not None and current.mark is not None:
+            if mark < current.mark:
+                raise ValueError(f"{self.root} is already at mark {current.mark}, past {mark}")
+            if mark == current.mark:
+                return self
         if self.schema is not None:
             rows = rows.select(*self.schema.names).to(self.schema)
         kept = {

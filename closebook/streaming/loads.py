@@ -12,7 +12,7 @@ from closebook.joins import join_on_hot_key
 from closebook.operators.closing import metrics_of_raw
 from closebook.operators.csv_batches import file_bars
 from closebook.operators.loads import delivered_bars, survivors
-from closebook.operators.staging import stage, undated, with_day
+from closebook.operators.staging import stage, undated
 from closebook.plans.csv_loads import screen_files
 from closebook.plans.extract import initial_history
 from closebook.plans.transform import rebuild_symbols, replace_mart, start_warehouse
@@ -29,8 +29,8 @@ _STAGED_FILE_BARS = record(record(file_id=LONG), STAGED_BARS)
 def apply_loads(warehouse: Warehouse, data_dir: str, loads: DataFrame, batch_id: int) -> None:
     """Bring raw history and the mart up to date with some newly landed loads.
 
-    Their bars are checked against every load seen so far, so one that lands late cannot undo a
-    newer one.
+    Only these loads delete stored rows. Their own bars are checked against every load seen so far,
+    so one that lands late cannot undo a newer one.
     """
     spark, history = warehouse.spark, warehouse.raw
     first_id, last_id, first_day, last_day = loads.agg(
@@ -47,7 +47,8 @@ def apply_loads(warehouse: Warehouse, data_dir: str, loads: DataFrame, batch_id:
     bars = delivered_bars(feed.where(F.col("load_id").between(first_id, last_id)), loads)
     months = ByMonth.covering(Interval(first_day, last_day))
     stored = history.read(months) if history.exists() else initial_history(spark, data_dir)
-    history.replace(survivors(with_day(stored).unionByName(bars), rivals), months, mark=batch_id)
+    kept = survivors(stored, loads, stored=True)
+    history.replace(kept.unionByName(survivors(bars, rivals)), months, mark=batch_id)
 
     if warehouse.mart.exists():
         rebuild_symbols(warehouse, history.read(), symbols)

@@ -57,12 +57,19 @@ def test_a_reader_keeps_the_rows_it_started_with(spark, table):
     assert values(earlier, "close") == [1, 2, 3]
 
 
-def test_a_write_with_a_mark_already_reached_is_skipped(spark, table):
-    for mark in (5, 5, None, 4, 6):
+def test_a_write_that_repeats_the_last_mark_is_skipped(spark, table):
+    for mark in (5, 5, None, 5, 6):
         table.append(frame(spark, [bar("B", "2024-01-15", mark or 0)]), mark=mark)
     assert values(table.read().where("ticker = 'B'"), "close") == [0, 5, 6]
 
 
+def test_a_writer_that_has_lost_its_progress_fails_instead_of_being_ignored(spark, table):
+    table.append(frame(spark, [JANUARY]), mark=5)
+    with pytest.raises(ValueError, match="already at mark 5"):
+        table.append(frame(spark, [FEBRUARY]), mark=4)
+    assert values(table.read(), "close") == [1, 1, 2, 3]
+
+
 def test_compacting_merges_files_and_keeps_rows_and_mark(spark, table):
     for mark in range(2, 7):
         assert table.append(frame(spark, [JANUARY]), mark=mark).version == mark

@@ -8,12 +8,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from closebook.cli import JOBS
+from closebook.plans.extract import ingest_symbols
+from closebook.plans.symbols import onboard_symbols
 from closebook.schemas import INPUTS
 from closebook.sources.inputs import FILES_PER_BATCH_SETTING
 from closebook.specs import load_sql
-from closebook.streaming.loads import stream_csv_staging
+from closebook.streaming.loads import catch_up_loads, stream_csv_staging
 from tests.support.comparison import assert_same_rows, run_sql
-from tests.support.rows import csv_file, values
+from tests.support.rows import csv_file, feed_bar, load, values, watchlist
 
 # Each job with the input it follows and a table whose write the test interrupts.
 STREAMS = [
@@ -53,3 +55,20 @@ def test_streamed_files_are_staged_once_and_their_faults_quarantined(run, inputs
     assert values(run(stream_csv_staging), "close_price") == [Decimal("1.01")]
     assert values(warehouse.quarantine("streamed_rejected_files").read(), "file_id") == [2]
     assert values(warehouse.quarantine("streamed_undated_bars").read(), "date") == ["2024-02-30"]
+
+
+def test_an_applied_load_does_not_delete_what_a_later_extract_stored(run, inputs):
+    inputs.land(feed_loads=[load(1, "A", "2024-06-01", "2024-06-10")])
+    inputs.land(vendor_bars=[feed_bar("A", "2024-06-03", 1, load_id=1)])
+    run(catch_up_loads)
+    run(ingest_symbols, symbols=["A"])
+    inputs.land(feed_loads=[load(2, "A", "2024-06-20", "2024-06-25")])
+    inputs.land(vendor_bars=[feed_bar("A", "2024-06-21", 2, load_id=2)])
+    assert values(run(catch_up_loads), "close_price") == [1, 2]
+
+
+def test_a_load_replaces_the_bars_that_onboarding_took_from_it(run, inputs):
+    inputs.land(watchlists=watchlist("A"), feed_loads=[load(1, "A", "2024-06-01", "2024-06-10")])
+    inputs.land(vendor_bars=[feed_bar("A", "2024-06-03", 1, load_id=1)])
+    run(onboard_symbols)
+    assert values(run(catch_up_loads), "close_price") == [1]
