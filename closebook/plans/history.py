@@ -27,10 +27,10 @@ _PRECEDENCE = ("volume", "close", "open", "high", "low")
 
 
 def replay_range_loads(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
-    """Apply all landed loads to raw history, so corrections arrive and withdrawn bars vanish.
+    """Apply all landed loads to `raw_bars`, so corrections arrive and withdrawn bars vanish.
 
     In `load_id` order, each load deletes its symbol's range and appends its own bars, if it has
-    any. Returns the stored result; `load_id` is null on the rows that were there before.
+    any. The result becomes the raw history; `load_id` is null on the rows that were there before.
     """
     history = replay(
         read_input(spark, data_dir, "raw_bars"),

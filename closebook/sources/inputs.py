@@ -5,12 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from closebook.schemas import INPUTS
+from closebook.sources.warehouse import Warehouse
 
 FILES_PER_BATCH_SETTING = "spark.closebook.filesPerBatch"
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table, with its declared schema."""
+    """An input table, with its declared schema.
+
+    If the data folder is also a warehouse's root, its raw history and report, once they exist,
+    stand in for the inputs that they started from.
+    """
+    warehouse = Warehouse(spark, data_dir)
+    current = {"raw_bars": warehouse.raw, "report_sheet": warehouse.report}.get(name)
+    if current and current.exists():
+        return current.read().select(*INPUTS[name].names)
     return spark.read.schema(INPUTS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 

@@ -1,5 +1,6 @@
 import pytest
 
+from closebook.analytics.periods import latest_performance
 from closebook.plans.history import (
     compact_raw_history,
     purge_date_range,
@@ -56,3 +57,10 @@ def test_compaction_keeps_the_busiest_variant_and_quarantines_the_rest(run, inpu
     losers = warehouse.quarantine("losing_variants").read()
     assert values(losers, "close", "copies") == [(7, 1), (9, 2)]
     assert values(warehouse.quarantine("undated_bars").read(), "close") == [3]
+
+
+def test_jobs_see_the_current_history_of_a_warehouse_in_their_data_folder(spark, inputs):
+    inputs.land(raw_bars=history("A", [1, 2], start="2024-01-30"))
+    assert values(latest_performance(spark, inputs.dir), "close_price") == [2]
+    purge_date_range(spark, inputs.dir, symbols=["A"], root=inputs.dir)
+    assert values(latest_performance(spark, inputs.dir), "close_price") == [1]
