@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from closebook.functions.evaluation import computed_once
 from closebook.joins import join_on_hot_key
 from closebook.llm.corpus import (
     key_and_text,
@@ -53,7 +54,7 @@ def find_contamination(
     """
     items = benchmark.select("item_id", text_digest(benchmark["text"]).alias("item")).distinct()
     containment = (F.col("shared_shingles") / F.col("item_shingles")).alias("containment")
-    found = join_on_hot_key(_matches(docs, benchmark, rule), items, ["item"])
+    found = join_on_hot_key(_matches(docs, benchmark, rule).distinct(), items, ["item"])
     return found.select("key.doc_id", "item_id", "shared_shingles", "item_shingles", containment)
 
 
@@ -72,7 +73,7 @@ def _matches(docs: DataFrame, benchmark: DataFrame, rule: Containment) -> DataFr
     shared = F.size(F.array_intersect("shingles", "wanted")).cast("long")
     return (
         _with_words(keyed.join(candidates, "key"))
-        .withColumn("shingles", _computed_once(_shingles(rule, _spelled)))
+        .withColumn("shingles", computed_once(_shingles(rule, _spelled)))
         .select("key", "shingles", F.explode("items").alias("item"))
         .join(stored_lookup(items.withColumnRenamed("shingles", "wanted")), "item")
         .withColumns({"shared_shingles": shared, "item_shingles": F.size("wanted").cast("long")})
@@ -81,14 +82,9 @@ def _matches(docs: DataFrame, benchmark: DataFrame, rule: Containment) -> DataFr
     )
 
 
-def _computed_once(value: Column) -> Column:
-    """The value from a generator, so the optimiser cannot copy it into filters and lambdas."""
-    return F.explode(F.array(value))
-
-
 def _with_words(rows: DataFrame) -> DataFrame:
     words = F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)
-    return rows.withColumn("words", _computed_once(words)).drop("text")
+    return rows.withColumn("words", computed_once(words)).drop("text")
 
 
 def _shingles(rule: Containment, form: Callable[[Column], Column]) -> Column:
@@ -157,7 +153,7 @@ def _candidates(keyed: DataFrame, signatures: DataFrame, rule: Containment) -> D
     signature = F.slice("hashes", 1, length(F.lit(smallest)))
     return (
         _with_words(keyed)
-        .select("key", _computed_once(hashes).alias("hashes"))
+        .select("key", computed_once(hashes).alias("hashes"))
         .withColumn("most_shingles", upper_bound)
         .select("key", "most_shingles", F.posexplode(signature).alias("rank", "hash"))
         .join(index, "hash")
