@@ -81,7 +81,7 @@ class Element:
 def visible_tree(html: str) -> Element:
     """The body of a page, without the elements and text that a browser would not show."""
     builder = _Builder()
-    html = html.replace("\r\n", "\n").replace("\0", "").removeprefix("﻿")
+    html = html.replace("\r\n", "\n").replace("\0", "").removeprefix("\ufeff")
     at = 0
     while markup := _MARKUP.search(html, at):
         builder.add_text(html[at : markup.start()])

@@ -25,9 +25,13 @@ _PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;?]*)")
 _PROBE = "It's  a\tTEST, naïve Œuvre (no. 12)!\n\nÉté… 東京 é don't x<y"
 
 
+def vocabulary_path(name: str = DEFAULT_VOCABULARY) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def read_vocabulary(path: str | None = None) -> str:
     """The content of a tokenizer file; by default, of `word_bpe_49k.json` in `$TOKENIZER_DIR`."""
-    return Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_text("utf-8")
+    return Path(path or vocabulary_path()).read_text("utf-8")
 
 
 class Encoder:
