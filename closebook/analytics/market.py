@@ -21,7 +21,7 @@ from closebook.operators.daily import (
     with_trailing_closes,
 )
 from closebook.operators.ranking import number_rows
-from closebook.sources.inputs import read_input
+from closebook.sources.inputs import read_history, read_input
 
 
 def movers(closes: DataFrame, listings: DataFrame, places: int = 10) -> DataFrame:
@@ -116,7 +116,7 @@ def momentum_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per month and `decile`, 10 being the strongest. If winners keep winning,
     `mean_next_return` rises with the decile.
     """
-    return momentum_tenths(read_input(spark, data_dir, "raw_bars"))
+    return momentum_tenths(read_history(spark, data_dir))
 
 
 def index_sensitivity(raw: DataFrame, index_ticker: str, min_pairs: int = 30) -> DataFrame:
@@ -155,4 +155,4 @@ def beta_to_index(
     `beta` and `alpha` are the slope and intercept of its returns on the index's. Both returns span
     the same shared days, and a ticker needs 30 such pairs.
     """
-    return index_sensitivity(read_input(spark, data_dir, "raw_bars"), index_ticker)
+    return index_sensitivity(read_history(spark, data_dir), index_ticker)

@@ -17,7 +17,7 @@ from closebook.operators.daily import (
     plausible_closes,
     read_daily_closes,
 )
-from closebook.sources.inputs import read_input
+from closebook.sources.inputs import read_history
 
 PERIODS = ("week", "month", "quarter", "year")
 
@@ -50,7 +50,7 @@ def period_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     A period has its first open, last close, extreme high and low, and total volume. `day_count`
     shows which periods are partial.
     """
-    return roll_up(daily_bars(read_input(spark, data_dir, "raw_bars")))
+    return roll_up(daily_bars(read_history(spark, data_dir)))
 
 
 def carry_forward(closes: DataFrame) -> DataFrame:
@@ -111,4 +111,4 @@ def latest_performance(spark: SparkSession, data_dir: str, *, as_of: date = RUN_
     Each horizon starts from the latest close on or before its first date, and is null for a ticker
     with no close that early.
     """
-    return performance(read_input(spark, data_dir, "raw_bars"), as_of)
+    return performance(read_history(spark, data_dir), as_of)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from closebook.operators.daily import close_price, daily_bars, read_daily_closes
 from closebook.operators.recurrences import Columns, Steps, run_recurrence
-from closebook.sources.inputs import read_input
+from closebook.sources.inputs import read_history
 
 
 def convergence_divergence(
@@ -74,7 +74,7 @@ def smoothed_strength_and_range(spark: SparkSession, data_dir: str) -> DataFrame
     `rsi` is the share of recent movement that was upward, from 0 to 100. `atr` is the typical daily
     range, gaps from the previous close included.
     """
-    return strength_and_range(daily_bars(read_input(spark, data_dir, "raw_bars")))
+    return strength_and_range(daily_bars(read_history(spark, data_dir)))
 
 
 def swings(closes: DataFrame, reversal_percent: int = 10) -> DataFrame:

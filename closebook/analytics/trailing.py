@@ -20,7 +20,7 @@ from closebook.operators.daily import (
 )
 from closebook.operators.trailing import with_trailing_sums
 from closebook.schemas import PRICE_CHANGE, PRICE_FIELDS
-from closebook.sources.inputs import read_input
+from closebook.sources.inputs import read_history
 
 MEAN_WIDTHS = (5, SHORT_FRAME, LONG_FRAME, 201)
 TRADING_DAYS_PER_YEAR = 252
@@ -58,7 +58,7 @@ def multi_window_means(spark: SparkSession, data_dir: str) -> DataFrame:
     Each clean bar gives four rows, one per `price_field`, with the change and the means of up to 5,
     21, 51 and 201 preceding bars.
     """
-    return price_means(daily_bars(read_input(spark, data_dir, "raw_bars")))
+    return price_means(daily_bars(read_history(spark, data_dir)))
 
 
 def bands(closes: DataFrame, width: int = SHORT_FRAME, deviations: int = 2) -> DataFrame:
@@ -192,4 +192,4 @@ def trailing_volume_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     `relative_volume` and the volume-weighted `weighted_close` refer to up to 21 preceding bars.
     `on_balance_volume` adds up volume on rises less volume on falls.
     """
-    return volume_metrics(daily_bars(read_input(spark, data_dir, "raw_bars")))
+    return volume_metrics(daily_bars(read_history(spark, data_dir)))

@@ -85,22 +85,31 @@ def closes_of(staged: DataFrame) -> DataFrame:
     return staged.select("ticker", "report_date", "close_price")
 
 
+def changed_symbols(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The `symbol`s whose closes, repeats included, differ between two sets of staged bars."""
+    closes = _counted_in_both(closes_of(before), closes_of(after))
+    return closes.where("old != new").selectExpr("ticker AS symbol").distinct()
+
+
 def changed_days(before: DataFrame, after: DataFrame) -> DataFrame:
-    """`ticker, report_date, change_type` for the days on which two marts differ.
+    """`ticker, report_date, change_type` for the days on which two marts differ in any value.
 
     A mean is one division of two exact sums, so equal means are equal floats and need no tolerance.
-    Only a digest of each day is shuffled, in which the rows that both marts have cancel out. A
-    change goes unseen with odds of one in 2 ** 64.
     """
-    figures = [name for name in before.columns if name not in DAY_KEY]
-    digest = F.bit_xor(F.xxhash64(*figures, *map(F.isnull, figures)))
-    both = before.withColumn("is_new", F.lit(False)).union(after.withColumn("is_new", F.lit(True)))
     change = (
-        F.when(F.bool_and("is_new"), "insert")
-        .when(~F.bool_or("is_new"), "delete")
-        .when(digest != 0, "update")
+        F.when(F.sum("old") == 0, "insert")
+        .when(F.sum("new") == 0, "delete")
+        .when(F.bool_or(F.expr("old != new")), "update")
     )
-    return both.groupBy(*DAY_KEY).agg(change.alias("change_type")).where("change_type IS NOT NULL")
+    days = _counted_in_both(before, after).groupBy(*DAY_KEY).agg(change.alias("change_type"))
+    return days.where("change_type IS NOT NULL")
+
+
+def _counted_in_both(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each distinct row, and as `old` and `new` how often the two tables have it."""
+    both = before.withColumn("is_new", F.lit(False)).union(after.withColumn("is_new", F.lit(True)))
+    counts = F.expr("count_if(NOT is_new) AS old"), F.expr("count_if(is_new) AS new")
+    return both.groupBy(*before.columns).agg(*counts)
 
 
 def _history_order(*tie_breakers: str) -> WindowSpec:

@@ -36,13 +36,11 @@ class Crowding:
         rows derived from them, and serve as well.
         """
         tickers = reduce(DataFrame.union, (table.select("ticker") for table in tables))
-        tasks = shuffle_partitions(tickers.sparkSession)
-        sizes = tickers.groupBy("ticker").count().where(F.col("count") > crowded_rows)
-        largest = sizes.orderBy(F.desc("count")).take(tasks)
-        if not largest:
-            return cls()
-        even_share = tickers.count() / tasks
-        return cls(tuple(ticker for ticker, rows in largest if rows > even_share))
+        tasks = shuffle_partitions(tickers)
+        sizes = tickers.rollup("ticker").agg(F.expr("count(*) AS size"), F.expr("grouping_id() AS sum"))
+        sizes = sizes.where(F.col("size") > crowded_rows).orderBy(F.desc("sum"), F.desc("size"))
+        total, *largest = sizes.take(1 + tasks) or [None]
+        return cls(tuple(each.ticker for each in largest if each.size > total.size / tasks))
 
     def slices(self, closes: DataFrame, reach: int) -> DataFrame:
         """Partition `ticker, report_date, cents` for windows that look back `reach` rows.

@@ -17,7 +17,7 @@ from closebook.operators.trailing import with_trailing_sums
 from closebook.operators.weeks import ticker_days
 from closebook.schemas import DAY_KEY, NUMBER_FIELDS, PRICE_FIELDS
 from closebook.session import spread
-from closebook.sources.inputs import read_input
+from closebook.sources.inputs import read_history
 
 MAX_VOLUME = 1e15
 
@@ -48,7 +48,7 @@ def daily_closes(raw: DataFrame) -> DataFrame:
 
 def read_daily_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The `daily_closes` of a data folder's raw bars."""
-    return daily_closes(read_input(spark, data_dir, "raw_bars"))
+    return daily_closes(read_history(spark, data_dir))
 
 
 def unrounded_daily_bars(raw: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebook.functions import day_sets
-from closebook.joins import same_hot_key
+from closebook.joins import join_on_hot_key, same_hot_key
 from closebook.operators.feed import as_raw_bars
 from closebook.operators.staging import with_day
 
@@ -43,13 +43,8 @@ def live_days(loads: DataFrame) -> DataFrame:
     return last_word(covered_days(loads))
 
 
-def survivors(
-    rows: DataFrame, loads: DataFrame, symbol_column: str = "ticker", *, stored: bool = False
-) -> DataFrame:
-    """The raw rows that no later load deletes. A null `load_id` comes before every load.
-
-    Rows that were `stored` before the loads ran also give way to the load they came from.
-    """
+def survivors(rows: DataFrame, loads: DataFrame, symbol_column: str = "ticker") -> DataFrame:
+    """The raw rows that no later load deletes. A null `load_id` comes before every load."""
     rows = with_day(rows)
     live = live_days(loads).selectExpr("symbol AS loaded", "block", "days", "load_id AS last_load")
     day = F.col("report_date")
@@ -57,7 +52,7 @@ def survivors(
         same_hot_key(symbol_column, "loaded"),
         day_sets.block_of(day) == F.col("block"),
         day_sets.contains(F.col("days"), day),
-        F.isnull("load_id") | F.expr("load_id <= last_load" if stored else "load_id < last_load"),
+        F.isnull("load_id") | F.expr("load_id < last_load"),
     ]
     return rows.join(live, deleted, "left_anti")
 
@@ -76,3 +71,18 @@ def replay(raw: DataFrame, loads: DataFrame, feed: DataFrame) -> DataFrame:
     """Raw history after all `loads`, with the `load_id` that appended each row."""
     stored = with_day(before_any_load(raw))
     return survivors(stored.unionByName(delivered_bars(feed, loads)), loads)
+
+
+def after_loads(
+    stored: DataFrame, loads: DataFrame, bars: DataFrame, applied: DataFrame
+) -> DataFrame:
+    """History after `loads` with their `bars`, given that it already reflects the `applied` ones.
+
+    The bars are checked against those too, so a load that lands late cannot undo a newer one. A
+    load takes back the rows it stored before, so it can be applied any number of times.
+    """
+    origins = loads.selectExpr("load_id", "symbol AS ticker")
+    others = join_on_hot_key(stored, origins, origins.columns, "left_anti")
+    symbols = loads.select("symbol").distinct()
+    rivals = loads.unionByName(join_on_hot_key(applied, symbols, ["symbol"], "left_semi"))
+    return survivors(others, loads).unionByName(survivors(bars, rivals))

@@ -35,9 +35,13 @@ def undated(raw: DataFrame) -> DataFrame:
 
 def stage(raw: DataFrame, interval: Interval | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """Type, round and rename the dated bars of an interval, or of all time. Repeats stay."""
-    rows = dated(raw)
-    if interval is not None:
-        rows = rows.where(interval.holds(F.col("report_date")))
+    if interval is None:
+        rows = dated(raw)
+    else:
+        # ISO days sort as text, so this looser test can skip row groups before any date is parsed.
+        text = F.col("date")
+        near = text.between(f"{interval.start}", f"{interval.end}~") | text.startswith(" ")
+        rows = dated(raw.where(near)).where(interval.holds(F.col("report_date")))
     prices = {f"{name}_price": round_price(name) for name in PRICE_FIELDS}
     return rows.withColumns(prices).select(*STAGED_BARS.names, *keep)
 

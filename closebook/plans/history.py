@@ -18,7 +18,7 @@ from closebook.plans.transform import quarantine_undated
 from closebook.schemas import DAY_KEY, NUMBER_FIELDS, RAW_BARS
 from closebook.session import materialize, run_together
 from closebook.sources.changes import delete_interval
-from closebook.sources.inputs import read_input
+from closebook.sources.inputs import read_history, read_input
 from closebook.sources.warehouse import Warehouse
 from closebook.sources.watchlists import Symbols, chosen_symbols
 
@@ -31,13 +31,15 @@ def replay_range_loads(spark: SparkSession, data_dir: str, *, root: str | None =
 
     In `load_id` order, each load deletes its symbol's range and appends its own bars, if it has
     any. The result becomes the raw history; `load_id` is null on the rows that were there before.
+    Every run starts from `raw_bars` as it landed, so repeating it changes nothing.
     """
-    history = replay(
-        read_input(spark, data_dir, "raw_bars"),
-        read_input(spark, data_dir, "feed_loads"),
-        read_input(spark, data_dir, "vendor_bars"),
+    warehouse = Warehouse(spark, root)
+    raw, loads, feed = (
+        read_input(spark, data_dir, name) for name in ("raw_bars", "feed_loads", "vendor_bars")
     )
-    return Warehouse(spark, root).raw.replace(history).read()
+    history = warehouse.raw.replace(replay(raw, loads, feed))
+    warehouse.applied_loads.replace(loads)
+    return history.read()
 
 
 def purge_date_range(
@@ -92,7 +94,7 @@ def upsert_latest_bars(spark: SparkSession, data_dir: str, *, root: str | None =
     run_together(
         spark,
         lambda: table.replace(merge_bars(stored, dated(feed))),
-        lambda: quarantine_undated(warehouse, raw.unionByName(feed)),
+        lambda: quarantine_undated(warehouse, "upsert_latest_bars", raw.unionByName(feed)),
     )
     return table.read()
 
@@ -128,13 +130,13 @@ def compact_raw_history(
     the likeliest to be complete. Variants that lose and rows without a day are quarantined.
     """
     warehouse = Warehouse(spark, root)
-    raw = read_input(spark, data_dir, "raw_bars")
+    raw = read_history(spark, data_dir)
     kept, losers = compact_bars(dated(raw))
     compacted, _, _ = run_together(
         spark,
         lambda: warehouse.table("compacted_history").replace(kept),
         lambda: warehouse.quarantine("losing_variants").replace(losers),
-        lambda: quarantine_undated(warehouse, raw),
+        lambda: quarantine_undated(warehouse, "compact_raw_history", raw),
     )
     return compacted.read()
 

@@ -14,10 +14,11 @@ from closebook.operators.closing import changed_days, compute_metrics
 from closebook.operators.crowding import Crowding
 from closebook.operators.daily import feed_closes
 from closebook.operators.feed import as_raw_bars, of_symbols, with_bar_day
-from closebook.operators.loads import covered_days, replay
+from closebook.operators.loads import after_loads, covered_days, delivered_bars, replay
 from closebook.operators.staging import dated, stage
 from closebook.operators.weeks import pack_weeks, unpack_weeks
-from closebook.sources.inputs import read_input
+from closebook.plans.extract import initial_history
+from closebook.sources.inputs import pending_loads, read_history, read_input
 from closebook.sources.warehouse import Warehouse
 
 # Stands for a day that is there but has no readable close; it is less than any price in cents.
@@ -32,11 +33,11 @@ def point_in_time_metrics(
 ) -> DataFrame:
     """The mart as it stood at a past moment, from the loads that had landed before it.
 
-    A `moment` without a time zone is taken as UTC.
+    They are applied to `raw_bars` as it landed. A `moment` without a time zone is taken as UTC.
     """
     moment = moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
     landed = read_input(spark, data_dir, "feed_loads").where(F.col("landed_at") < moment)
-    raw, feed = read_input(spark, data_dir, "raw_bars"), read_input(spark, data_dir, "vendor_bars")
+    raw, feed = (read_input(spark, data_dir, name) for name in ("raw_bars", "vendor_bars"))
     return compute_metrics(stage(replay(raw, landed, feed)), Crowding.of(raw, as_raw_bars(feed)))
 
 
@@ -46,39 +47,51 @@ def mart_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     Consumers can then refresh just those. `change_type` is 'insert', 'delete' or 'update', and a
     corrected close also updates the later days whose means it enters.
     """
-    loads = read_input(spark, data_dir, "feed_loads")
-    raw, feed = read_input(spark, data_dir, "raw_bars"), read_input(spark, data_dir, "vendor_bars")
-    crowding = Crowding.of(raw, as_raw_bars(feed))
-    affected = of_symbols(raw, loads.select("symbol").distinct())
-    before = compute_metrics(stage(affected), crowding)
-    after = compute_metrics(stage(replay(affected, loads, feed)), crowding)
-    return changed_days(before, after)
+    loads, stored = pending_loads(spark, data_dir), initial_history(spark, data_dir)
+    feed = read_input(spark, data_dir, "vendor_bars")
+    symbols = loads.select("symbol").distinct()
+    before = of_symbols(stored, symbols)
+    applied = Warehouse(spark, data_dir).applied_loads.read()
+    after = after_loads(before, loads, delivered_bars(feed, loads), applied)
+    crowding = Crowding.of(before, of_symbols(as_raw_bars(feed), symbols))
+    return changed_days(*(compute_metrics(stage(bars), crowding) for bars in (before, after)))
 
 
-def close_versions(feed: DataFrame) -> DataFrame:
-    """One row for each stretch of loads that delivered the same close for a symbol and day."""
+def close_versions(feed: DataFrame, loads_per_range: int = 4096) -> DataFrame:
+    """One row for each stretch of loads that delivered the same close for a symbol and day.
+
+    Stretches are first found within ranges of load ids, and then joined up across their borders.
+    So however often a day is fetched again, only its changes of close meet in one task.
+    """
     day = ["symbol", "report_date"]
     closes = feed_closes(feed).groupBy(*day, "load_id").agg(F.max("cents").alias("cents"))
+    closes = closes.selectExpr("*", f"load_id div {loads_per_range} AS range_no", "1L AS load_count")
     loads = Window.partitionBy(*day).orderBy("load_id")
-    all_loads = loads.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    closes = closes.withColumns(
-        {
-            "position": F.row_number().over(loads),
-            "loads": F.count("*").over(all_loads),
-            "previous_cents": F.lag("cents").over(loads),
-        }
-    )
-    next_position = F.coalesce(F.lead("position").over(loads), F.col("loads") + 1)
-    return closes.where("cents IS DISTINCT FROM previous_cents").select(
+    return _merge_equal_closes(_merge_equal_closes(closes, [*day, "range_no"]), day).select(
         *day,
         F.row_number().over(loads).cast("long").alias("version_no"),
         from_cents(F.col("cents")).alias("close_price"),
         F.col("load_id").alias("from_load_id"),
         F.lead("load_id").over(loads).alias("to_load_id"),
-        (next_position - F.col("position")).alias("load_count"),
+        "load_count",
     )
 
 
+def _merge_equal_closes(closes: DataFrame, group: list[str]) -> DataFrame:
+    """Of consecutive rows with the same `cents`, keep the first with their summed `load_count`."""
+    loads = Window.partitionBy(*group).orderBy("load_id")
+    all_loads = loads.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    firsts = closes.withColumns(
+        {
+            "earlier": F.sum("load_count").over(loads) - F.col("load_count"),
+            "total": F.sum("load_count").over(all_loads),
+            "previous_cents": F.lag("cents").over(loads),
+        }
+    ).where("cents IS DISTINCT FROM previous_cents")
+    merged = F.coalesce(F.lead("earlier").over(loads), "total") - F.col("earlier")
+    return firsts.select(*group, "load_id", "cents", merged.alias("load_count"))
+
+
 def bar_revision_history(
     spark: SparkSession, data_dir: str, *, root: str | None = None
 ) -> DataFrame:
@@ -121,18 +134,20 @@ def load_effects(raw: DataFrame, loads: DataFrame, feed: DataFrame) -> DataFrame
     )
 
 
-def preview_load_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dry run: what each pending load would do to stored history.
+def preview_load_changes(
+    spark: SparkSession, data_dir: str, *, pending_only: bool = False
+) -> DataFrame:
+    """A dry run: what each logged load, taken alone, would do to `raw_bars` as it landed.
 
     Per load, the days of its range that it would add, drop, change or leave the same, going by each
     day's highest rounded close. A load that would drop many days is worth a look before it is
-    applied.
+    applied. With `pending_only`, the loads not yet applied are compared with the current history.
     """
-    return load_effects(
-        read_input(spark, data_dir, "raw_bars"),
-        read_input(spark, data_dir, "feed_loads"),
-        read_input(spark, data_dir, "vendor_bars"),
-    )
+    feed = read_input(spark, data_dir, "vendor_bars")
+    if pending_only:
+        return load_effects(read_history(spark, data_dir), pending_loads(spark, data_dir), feed)
+    raw, loads = (read_input(spark, data_dir, name) for name in ("raw_bars", "feed_loads"))
+    return load_effects(raw, loads, feed)
 
 
 def _stored_days_in_range(stored: DataFrame, loads: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from closebook.operators.deliveries import fetch_history
 from closebook.plans.transform import rebuild_symbols, start_warehouse
 from closebook.session import materialize, run_together
-from closebook.sources.inputs import read_input
+from closebook.sources.inputs import read_history, read_input
 from closebook.sources.symbol_sources import SymbolSources
 from closebook.sources.warehouse import Warehouse
 from closebook.sources.watchlists import chosen_symbols
@@ -23,7 +23,7 @@ def union_symbol_sources(
     """
     warehouse = Warehouse(spark, root)
     sources = SymbolSources(warehouse)
-    sources.store([read_input(spark, data_dir, "raw_bars")])
+    sources.store([read_history(spark, data_dir)])
     symbols = read_input(spark, data_dir, "watchlists")
     combined, _ = run_together(
         spark,

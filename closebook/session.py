@@ -19,6 +19,10 @@ log = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_BYTES_PER_TASK = 64 << 20
+# What Spark reports for a source whose size it does not know.
+_UNKNOWN_SIZE = 2**63 - 1
+
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     # Recording a Python call site for every column expression triples the time to build a plan.
@@ -77,12 +81,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The configured number of shuffle partitions, or one per core if nobody has chosen it."""
+def scanned_bytes(rows: DataFrame) -> int:
+    """The size of the files that `rows` are computed from. No job runs to find it."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (int(str(leaves.apply(n).stats().sizeInBytes())) for n in range(leaves.size()))
+    return sum(size for size in sizes if size < _UNKNOWN_SIZE)
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The configured number of shuffle partitions.
+
+    If nobody has chosen it, it follows the bytes that `rows` are read from, with one per core at
+    least.
+    """
+    spark = rows.sparkSession
     return int(
         spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
         or spark.conf.get("spark.sql.shuffle.partitions", None)
-        or spark.sparkContext.defaultParallelism
+        or max(spark.sparkContext.defaultParallelism, scanned_bytes(rows) // _BYTES_PER_TASK)
     )
 
 
@@ -91,7 +107,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     Adaptive execution goes by bytes and would merge such partitions into a few long tasks.
     """
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+    return rows.repartition(shuffle_partitions(rows), *keys)
 
 
 def on_all_cores(scan: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
 """The CSV archive: every batch that was loaded, as plain seven-column files.
 
 A batch is one symbol's bars for one requested range, a few kilobytes. A file for each would swamp
-any file system, so batches of different symbols share a shelf, a folder in which the ticker column
-tells them apart. A catalog maps every batch name to its shelf. Storing a name again only points
-the catalog at a new shelf, so no other batch is touched.
+any file system, so batches are hashed by name onto shelves, one file each, where their lines lie
+together. A catalog has every batch's shelf and range of lines. Storing a name again only points the
+catalog at a new shelf, so no other batch is touched.
 """
 
 from __future__ import annotations
@@ -14,18 +14,19 @@ from pyspark.sql import functions as F
 from closebook.intervals import Interval
 from closebook.joins import join_on_hot_key
 from closebook.schemas import BATCH_BARS, DAY, LONG, RAW_BARS, TEXT, record
-from closebook.session import fresh_name
+from closebook.session import fresh_name, materialize, run_together
 from closebook.sources.changes import replace_keys
 from closebook.sources.csv_files import csv_reader, csv_writer
 from closebook.sources.layouts import ByHash
 from closebook.sources.table import Table
 
-_CATALOG = record(batch_name=TEXT, symbol=TEXT, start_date=DAY, end_date=DAY, run=TEXT, shelf=LONG)
+_BATCH = record(batch_name=TEXT, symbol=TEXT, start_date=DAY, end_date=DAY)
+_CATALOG = record(_BATCH, run=TEXT, shelf=LONG, lines=LONG, last_line=LONG)
 _SHELVED_BARS = record(RAW_BARS, run=TEXT, shelf=LONG)
 
 
 class BatchArchive:
-    """Named CSV batches under `root`. More `buckets` make shelves smaller."""
+    """Named CSV batches under `root`. A run fills `buckets` shelves, or more if it is large."""
 
     def __init__(self, spark: SparkSession, root: str, buckets: int) -> None:
         self.spark = spark
@@ -40,20 +41,24 @@ class BatchArchive:
         `bars` belong to the batch that they equal in the columns `on`, which include `ticker`.
         """
         run = fresh_name()
-        # A symbol has at most one batch per pair of dates, so the calendar bounds this window.
-        nth_of_symbol = F.row_number().over(Window.partitionBy("symbol").orderBy("batch_name"))
-        bucket = ByHash("batch_name", self._buckets).partition(batches)
-        shelf = (nth_of_symbol.cast("long") - 1) * self._buckets + bucket
-        entries = batches.withColumns({"run": F.lit(run), "shelf": shelf})
-
+        layout = ByHash("batch_name", self._buckets).sized_for(bars)
+        entries = batches.withColumns({"run": F.lit(run), "shelf": layout.partition(batches)})
         shelves = entries.withColumn("ticker", F.col("symbol")).select(*on, "batch_name", "shelf")
-        lines = join_on_hot_key(bars, shelves, on).hint("rebalance", self._buckets, "batch_name")
-        lines = lines.select(*RAW_BARS.names, "shelf")
-        lines = lines.sortWithinPartitions("shelf", "ticker", "date")
-        csv_writer(lines).partitionBy("shelf").save(f"{self._files}/run={run}")
-
+        lines = join_on_hot_key(bars, shelves, on)
+
+        sizes = lines.groupBy("batch_name").agg(F.count("*").alias("lines"))
+        last_line = F.sum("lines").over(Window.partitionBy("shelf").orderBy("batch_name"))
+        entries = entries.join(sizes, "batch_name", "left").fillna({"lines": 0})
+        shelved = lines.repartition(layout.buckets, "batch_name")
+        shelved = shelved.sortWithinPartitions("shelf", "batch_name", "date")
+        writer = csv_writer(shelved.select(*RAW_BARS.names, "shelf")).option("maxRecordsPerFile", 0)
+        entries, _ = run_together(
+            self.spark,
+            lambda: materialize(entries.withColumn("last_line", last_line)),
+            lambda: writer.partitionBy("shelf").save(f"{self._files}/run={run}"),
+        )
         replace_keys(self.catalog, entries.select("batch_name"), entries)
-        return self._bars(self.catalog.read().where(F.col("run") == run), [run])
+        return self._bars(entries, [run])
 
     def read(self) -> DataFrame:
         """The bars of all batches, with their batch names."""
@@ -74,12 +79,29 @@ class BatchArchive:
         entry = newest.first()
         if entry is None:
             raise LookupError("the archive holds no such batch")
-        return self._bars(newest.where(F.col("shelf") == entry.shelf), [entry.run])
+        return self._bars(newest, [entry.run], entry.shelf)
 
-    def _bars(self, entries: DataFrame, runs: list[str]) -> DataFrame:
+    def _bars(self, entries: DataFrame, runs: list[str], only: int | None = None) -> DataFrame:
+        """The lines in the entries' ranges. Each finds its entry by being sorted in among them."""
         if not runs:
             return self.spark.createDataFrame([], BATCH_BARS)
         reader = csv_reader(self.spark, _SHELVED_BARS).option("basePath", self._files)
         lines = reader.load([f"{self._files}/run={run}" for run in runs])
-        names = entries.select("run", "shelf", F.col("symbol").alias("ticker"), "batch_name")
-        return lines.join(names, ["run", "shelf", "ticker"]).select(*BATCH_BARS.names)
+        if only is not None:
+            lines = lines.where(F.col("shelf") == only)
+        shelf = Window.partitionBy("run", "shelf")
+        # One task reads a whole file, so its serials rise in the order of its lines.
+        lines = lines.withColumn("serial", F.monotonically_increasing_id())
+        entry = F.struct("batch_name", "last_line").alias("entry")
+        starts = entries.where("lines > 0").select(
+            "run", "shelf", entry, F.expr("last_line - lines + 1 AS line")
+        )
+        numbered = F.row_number().over(shelf.orderBy(F.asc_nulls_last("serial")))
+        latest = F.last("entry", ignorenulls=True).over(shelf.orderBy("line", "serial"))
+        return (
+            lines.unionByName(starts, allowMissingColumns=True)
+            .withColumn("line", F.coalesce("line", numbered))
+            .withColumn("entry", latest)
+            .where("serial IS NOT NULL AND line <= entry.last_line")
+            .select("entry.batch_name", *RAW_BARS.names)
+        )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from closebook.functions.evaluation import computed_once
 from closebook.intervals import Interval
 from closebook.joins import join_on_hot_key, same_hot_key
-from closebook.sources.layouts import ByMonth, day_in
+from closebook.sources.layouts import ByMonth, Cells, day_in
 from closebook.sources.table import Table
 
 
@@ -43,20 +43,20 @@ def replace_interval(
     This is not an upsert: a day that `rows` lacks disappears, and `rows` are appended as they are,
     even outside the interval. A table that does not exist yet is taken to hold `initial`.
     """
-    months = _months_of(table, date_column, interval)
-    stored = table.read(months) if initial is None or table.exists() else initial
+    cells = _cells_of(table, date_column, interval, symbols)
+    stored = table.read(cells) if initial is None or table.exists() else initial
     kept = outside_interval(stored, date_column, interval, symbols)
     result = kept.unionByName(rows.select(*kept.columns))
-    return table.replace(result, months, mark=mark, clustered=clustered)
+    return table.replace(result, cells, mark=mark, clustered=clustered)
 
 
 def delete_interval(
     table: Table, date_column: str, interval: Interval, *, symbols: DataFrame | None = None
 ) -> Table:
     """Delete an interval, of all tickers or of `symbols`."""
-    months = _months_of(table, date_column, interval)
-    kept = outside_interval(table.read(months), date_column, interval, symbols)
-    return table.replace(kept, months, clustered=True)
+    cells = _cells_of(table, date_column, interval, symbols)
+    kept = outside_interval(table.read(cells), date_column, interval, symbols)
+    return table.replace(kept, cells, clustered=True)
 
 
 def replace_keys(
@@ -66,17 +66,18 @@ def replace_keys(
     *,
     mark: int | None = None,
     clustered: bool = False,
+    source: int | None = None,
 ) -> Table:
     """Delete the stored rows that match a row of `keys` in its columns, and append `rows`."""
     if not table.exists():
-        return table.replace(rows, mark=mark, clustered=clustered)
+        return table.replace(rows, mark=mark, clustered=clustered, source=source)
     touched = _partitions_holding(table, keys)
     stored = table.read(touched)
     kept = join_on_hot_key(stored, keys, keys.columns, "left_anti").select(*stored.columns)
     if clustered:
         kept = table.cluster(kept)
     result = kept.unionByName(rows.select(*stored.columns))
-    return table.replace(result, touched, mark=mark, clustered=clustered)
+    return table.replace(result, touched, mark=mark, clustered=clustered, source=source)
 
 
 def append_unseen(table: Table, rows: DataFrame, *, mark: int | None = None) -> Table:
@@ -91,11 +92,21 @@ def append_unseen(table: Table, rows: DataFrame, *, mark: int | None = None) ->
 
 
 def _partitions_holding(table: Table, keys: DataFrame) -> set[int]:
-    columns = {*keys.columns, table.layout.column} if table.layout else keys.columns
-    stored_keys = table.read().select(*columns).distinct()
+    """They follow from the keys if these have all the layout's columns, and else from a scan."""
+    layout = table.layout
+    if layout is None:
+        return {0}
+    deciding = {layout.column, getattr(layout, "key", None) or layout.column}
+    if deciding <= set(keys.columns):
+        return table.partitions_of(keys)
+    stored_keys = table.read().select(*deciding.union(keys.columns)).distinct()
     return table.partitions_of(stored_keys.join(keys, keys.columns, "left_semi"))
 
 
-def _months_of(table: Table, date_column: str, interval: Interval) -> range | None:
-    """The partitions that can hold the interval; all, unless the table is laid out by that date."""
-    return ByMonth.covering(interval) if table.layout == ByMonth(date_column) else None
+def _cells_of(
+    table: Table, date_column: str, interval: Interval, symbols: DataFrame | None
+) -> Cells | None:
+    """The partitions that a delete can touch; all, unless the table is laid out by that date."""
+    layout = table.layout
+    by_that_date = isinstance(layout, ByMonth) and layout.column == date_column
+    return table.cells(ByMonth.covering(interval), symbols) if by_that_date else None

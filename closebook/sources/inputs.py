@@ -2,25 +2,46 @@
 
 from __future__ import annotations
 
+from collections.abc import Container
+
 from pyspark.sql import DataFrame, SparkSession
 
-from closebook.schemas import INPUTS
+from closebook.schemas import INPUTS, RAW_BARS
+from closebook.sources.layouts import Cells
 from closebook.sources.warehouse import Warehouse
 
 FILES_PER_BATCH_SETTING = "spark.closebook.filesPerBatch"
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table, with its declared schema.
+    """An input table as it landed, with its declared schema."""
+    return spark.read.schema(INPUTS[name]).parquet(f"{data_dir}/{name}.parquet")
+
 
-    If the data folder is also a warehouse's root, its raw history and report, once they exist,
-    stand in for the inputs that they started from.
+def read_history(
+    spark: SparkSession, data_dir: str, months: Container[int] | None = None
+) -> DataFrame:
+    """The current raw bars: those of a warehouse in the data folder, or else `raw_bars`.
+
+    A warehouse reads only the `months` named; `raw_bars` comes whole.
     """
-    warehouse = Warehouse(spark, data_dir)
-    current = {"raw_bars": warehouse.raw, "report_sheet": warehouse.report}.get(name)
-    if current and current.exists():
-        return current.read().select(*INPUTS[name].names)
-    return spark.read.schema(INPUTS[name]).parquet(f"{data_dir}/{name}.parquet")
+    history = Warehouse(spark, data_dir).raw
+    if history.exists():
+        return history.read(Cells(months)).select(*RAW_BARS.names)
+    return read_input(spark, data_dir, "raw_bars")
+
+
+def read_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current report: that of a warehouse in the data folder, or else `report_sheet`."""
+    report = Warehouse(spark, data_dir).report
+    return report.read() if report.exists() else read_input(spark, data_dir, "report_sheet")
+
+
+def pending_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logged loads that `read_history` does not reflect yet."""
+    loads = read_input(spark, data_dir, "feed_loads")
+    applied = Warehouse(spark, data_dir).applied_loads
+    return loads.join(applied.read(), "load_id", "left_anti") if applied.exists() else loads
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -6,7 +6,8 @@ large. It does so with a rebalance, which unlike a repartition spreads a large o
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Container
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,10 +15,17 @@ from pyspark.sql import functions as F
 from closebook.functions.dates import parse_day
 from closebook.intervals import Interval
 from closebook.schemas import TEXT
+from closebook.session import scanned_bytes
 
 PARTITION = "part"
 UNDATED = 0
 
+# A partition's number holds its bucket above its month, yyyyMM, and so allows this many buckets.
+_MONTHS = 1_000_000
+MAX_BUCKETS = 2048
+# A table that is written in full doubles its buckets until each has about this much.
+BUCKET_BYTES = 256 << 20
+
 
 def day_in(rows: DataFrame, column: str) -> Column:
     """The day that a date column holds, whether it is typed or text."""
@@ -26,19 +34,34 @@ def day_in(rows: DataFrame, column: str) -> Column:
 
 @dataclass(frozen=True)
 class ByMonth:
-    """A partition per month of `column`, numbered yyyyMM, and `UNDATED` for rows without a day."""
+    """A partition per month of `column`, numbered yyyyMM, and `UNDATED` for rows without a day.
+
+    With a `key`, files are sorted by it and each month is cut into `buckets` of its values, so a
+    change to a few keys over many months rewrites little.
+    """
 
     column: str
+    key: str | None = None
+    buckets: int = 1
 
     def __str__(self) -> str:
-        return f"month of {self.column}"
+        cut = f" and {self.buckets} buckets of {self.key}" if self.buckets > 1 else ""
+        return f"month of {self.column}{cut}"
 
     def partition(self, rows: DataFrame) -> Column:
         day = day_in(rows, self.column)
-        return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(UNDATED))
+        month = F.coalesce(F.year(day) * 100 + F.month(day), F.lit(UNDATED))
+        return month + _MONTHS * self.bucket(rows) if self.buckets > 1 else month
+
+    def bucket(self, rows: DataFrame) -> Column:
+        return ByHash(self.key, self.buckets).partition(rows)
 
     def gather(self, rows: DataFrame) -> DataFrame:
-        return rows.hint("rebalance", PARTITION)
+        gathered = rows.hint("rebalance", PARTITION)
+        return gathered.sortWithinPartitions(PARTITION, self.key) if self.key else gathered
+
+    def sized_for(self, rows: DataFrame) -> ByMonth:
+        return _with_enough_buckets(self, rows) if self.key else self
 
     @staticmethod
     def covering(interval: Interval) -> range:
@@ -65,6 +88,9 @@ class ByHash:
         buckets = rows.hint("rebalance", self.buckets, self.column)
         return buckets.sortWithinPartitions(PARTITION, self.column)
 
+    def sized_for(self, rows: DataFrame) -> ByHash:
+        return _with_enough_buckets(self, rows)
+
 
 @dataclass(frozen=True)
 class ByFlag:
@@ -82,5 +108,28 @@ class ByFlag:
         """Two files per task are few enough without a shuffle."""
         return rows
 
+    def sized_for(self, rows: DataFrame) -> ByFlag:
+        return self
+
 
 Layout = ByMonth | ByHash | ByFlag
+
+
+@dataclass(frozen=True)
+class Cells:
+    """The partitions of a `ByMonth` layout that lie in some months and buckets; None means all."""
+
+    months: Container[int] | None = None
+    buckets: Container[int] | None = None
+
+    def __contains__(self, partition: int) -> bool:
+        bucket, month = divmod(partition, _MONTHS)
+        in_months = self.months is None or month in self.months
+        return in_months and (self.buckets is None or bucket in self.buckets)
+
+
+def _with_enough_buckets(layout: ByMonth | ByHash, rows: DataFrame) -> ByMonth | ByHash:
+    buckets, size = layout.buckets, scanned_bytes(rows)
+    while buckets * BUCKET_BYTES < size and 2 * buckets <= MAX_BUCKETS:
+        buckets *= 2
+    return replace(layout, buckets=buckets)

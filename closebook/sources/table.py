@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Container
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from closebook.session import fresh_name
 from closebook.sources.folders import Folder
-from closebook.sources.layouts import PARTITION, Layout
+from closebook.sources.layouts import PARTITION, Cells, Layout
 
 
 @dataclass(frozen=True)
@@ -32,16 +32,21 @@ class _Version:
     layout: str | None = None
     schema: dict | None = None
     mark: int | None = None
+    source: int | None = None
+    buckets: int | None = None
     partition_of_folder: dict[str, int] = field(default_factory=dict)
 
 
 class Table:
     """A stored table. With a declared schema it reads as empty until its first write.
 
-    Writes take two options. `mark` is a rising number, such as a micro-batch id, that is saved
+    Writes take three options. `mark` is a rising number, such as a micro-batch id, that is saved
     with the rows. Repeating the last one skips the write, which makes a repeated step harmless. An
     earlier one means that the writer has lost its progress, and fails. `clustered` says that each
     task already holds rows of few partitions, so the shuffle that keeps files large is left out.
+    `source` is the version of another table that this one mirrors once the write is done.
+
+    If it `resizes`, a write of the whole table raises the buckets of `layout` to suit its size.
     """
 
     def __init__(
@@ -50,13 +55,25 @@ class Table:
         root: str,
         schema: StructType | None = None,
         layout: Layout | None = None,
+        resizes: bool = True,
     ) -> None:
         self.spark = spark
         self.root = root
         self.schema = schema
-        self.layout = layout
+        self._declared = layout
+        self._resizes = resizes
         self._versions = Folder(spark, f"{root}/versions")
 
+    @property
+    def layout(self) -> Layout | None:
+        """The declared layout, with the buckets that the table was last written in."""
+        return self._layout_of(self._current())
+
+    @property
+    def source(self) -> int | None:
+        """The `source` of the last write, if it named one."""
+        return self._current().source
+
     @property
     def version(self) -> int:
         """How many changes the table has seen."""
@@ -70,9 +87,9 @@ class Table:
     def exists(self) -> bool:
         return self.version > 0
 
-    def read(self, partitions: Container[int] | None = None) -> DataFrame:
-        """The rows as they are now, of all partitions or of some. Later changes do not show."""
-        current = self._current()
+    def read(self, partitions: Container[int] | None = None, version: int | None = None) -> DataFrame:
+        """The rows of all partitions or of some, as they are now or were at an earlier `version`."""
+        current = self._current() if version is None else self._load(_file_name(version))
         if self.schema is None and current.schema is None:
             raise FileNotFoundError(f"no table at {self.root}")
         schema = self.schema or StructType.fromJson(current.schema)
@@ -88,8 +105,23 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> set[int]:
         """The partitions that `rows` belong to; `rows` needs only the layout's column."""
-        partition = self.layout.partition(rows) if self.layout else F.lit(0)
-        return {row[0] for row in rows.select(partition).distinct().collect()}
+        return _distinct(rows, self.layout.partition(rows) if self._declared else F.lit(0))
+
+    def cells(self, months: Container[int] | None = None, symbols: DataFrame | None = None) -> Cells:
+        """In a table laid out by month, the partitions that can hold these months of `symbols`."""
+        layout = self.layout
+        if symbols is None or layout.buckets == 1:
+            return Cells(months)
+        keys = symbols.select(F.col("symbol").alias(layout.key))
+        return Cells(months, _distinct(keys, layout.bucket(keys)))
+
+    def changed_since(self, version: int | None) -> set[int] | None:
+        """The partitions written or emptied after `version`; None if they cannot be compared."""
+        if not version:
+            return None
+        then, now = self._load(_file_name(version)), self._current()
+        differing = then.partition_of_folder.items() ^ now.partition_of_folder.items()
+        return {partition for _, partition in differing} if then.layout == now.layout else None
 
     def find(self, value: str | Column) -> DataFrame:
         """The rows whose layout column equals `value`, read from that one partition."""
@@ -98,10 +130,9 @@ class Table:
 
     def cluster(self, rows: DataFrame) -> DataFrame:
         """Shuffle `rows` so that they can be part of a `clustered` write."""
-        if self.layout is None:
+        if (layout := self.layout) is None:
             return rows
-        numbered = rows.withColumn(PARTITION, self.layout.partition(rows))
-        return self.layout.gather(numbered).drop(PARTITION)
+        return layout.gather(rows.withColumn(PARTITION, layout.partition(rows))).drop(PARTITION)
 
     def create(self, rows: DataFrame) -> Table:
         """Start the table with `rows`, unless it exists."""
@@ -118,6 +149,7 @@ class Table:
         *,
         mark: int | None = None,
         clustered: bool = False,
+        source: int | None = None,
     ) -> Table:
         """In one step, empty `partitions` (by default all) and add `rows` wherever they belong."""
         current = self._current()
@@ -133,14 +165,19 @@ class Table:
             for folder, partition in current.partition_of_folder.items()
             if partitions is not None and partition not in partitions
         }
+        layout = self._layout_of(current)
+        if layout and (partitions is None or not current.number):
+            layout = self._declared.sized_for(rows) if self._resizes else self._declared
         version = _Version(
             number=current.number + 1,
-            layout=str(self.layout),
+            layout=str(layout),
             schema=rows.schema.jsonValue(),
             mark=current.mark if mark is None else mark,
-            partition_of_folder=kept | self._write(rows, clustered),
+            source=source,
+            buckets=getattr(layout, "buckets", None),
+            partition_of_folder=kept | self._write(rows, layout, clustered),
         )
-        self._versions.publish_text(f"{version.number:010d}.json", json.dumps(asdict(version)))
+        self._versions.publish_text(_file_name(version.number), json.dumps(asdict(version)))
         return self
 
     def compact(self) -> Table:
@@ -148,30 +185,54 @@ class Table:
         return self.replace(self.read())
 
     def unused_folders(self) -> list[str]:
-        """Earlier and unfinished writes of which the current version uses nothing."""
-        used = {folder.split("/")[1] for folder in self._current().partition_of_folder}
-        writes = Folder(self.spark, f"{self.root}/data").names()
-        return [f"{self.root}/data/{write}" for write in writes if write not in used]
+        """Earlier and unfinished writes, or partitions of them, that the table no longer uses."""
+        used = self._current().partition_of_folder
+        partly_used = {folder.rpartition("/")[0] for folder in used}
+        folders = []
+        for write in (f"data/{name}" for name in self._names_in("data")):
+            leaves = self._names_in(write) if write in partly_used else []
+            folders += [f"{write}/{leaf}" for leaf in leaves] or [write]
+        return [f"{self.root}/{folder}" for folder in folders if folder not in used]
+
+    def _names_in(self, folder: str) -> list[str]:
+        return Folder(self.spark, f"{self.root}/{folder}").names()
 
     def _current(self) -> _Version:
         newest = self._versions.last_name()
         if newest is None:
             return _Version()
-        version = _Version(**json.loads(self._versions.read_text(newest)))
-        if self.layout and version.layout != str(self.layout):
-            raise ValueError(f"{self.root} is laid out by {version.layout}, not by {self.layout}")
+        version = self._load(newest)
+        if self._declared and version.layout != str(self._layout_of(version)):
+            raise ValueError(f"{self.root} is laid out by {version.layout}, not {self._declared}")
         return version
 
-    def _write(self, rows: DataFrame, clustered: bool) -> dict[str, int]:
+    def _load(self, name: str) -> _Version:
+        return _Version(**json.loads(self._versions.read_text(name)))
+
+    def _layout_of(self, version: _Version) -> Layout | None:
+        if version.buckets and hasattr(self._declared, "buckets"):
+            return replace(self._declared, buckets=version.buckets)
+        return self._declared
+
+    def _write(self, rows: DataFrame, layout: Layout | None, clustered: bool) -> dict[str, int]:
         """Write rows to a new folder and return its leaf folders with their partitions."""
         folder = f"data/{fresh_name()}"
         path = f"{self.root}/{folder}"
-        if self.layout is None:
+        if layout is None:
             rows.write.parquet(path)
             return {folder: 0}
-        rows = rows.withColumn(PARTITION, self.layout.partition(rows))
-        if not clustered:
-            rows = self.layout.gather(rows)
+        rows = rows.withColumn(PARTITION, layout.partition(rows))
+        # A caller can only have clustered its rows for the buckets that were declared.
+        if not clustered or layout != self._declared:
+            rows = layout.gather(rows)
         rows.write.partitionBy(PARTITION).parquet(path)
-        leaves = Folder(self.spark, path).names()
+        leaves = self._names_in(folder)
         return {f"{folder}/{leaf}": int(leaf.removeprefix(f"{PARTITION}=")) for leaf in leaves}
+
+
+def _file_name(version: int) -> str:
+    return f"{version:010d}.json"
+
+
+def _distinct(rows: DataFrame, number: Column) -> set[int]:
+    return {row[0] for row in rows.select(number).distinct().collect()}

@@ -9,7 +9,7 @@ from closebook import schemas
 from closebook.intervals import Interval
 from closebook.session import fresh_name, work_folder
 from closebook.sources.archive import BatchArchive
-from closebook.sources.layouts import ByHash, ByMonth, Layout
+from closebook.sources.layouts import MAX_BUCKETS, ByHash, ByMonth, Layout
 from closebook.sources.table import Table
 
 BUCKETS_SETTING = "spark.closebook.symbolBuckets"
@@ -19,14 +19,16 @@ DEFAULT_BUCKETS = 8
 class Warehouse:
     """The tables under `root`, by default a new folder under the session's shared folder.
 
-    Layers that change by date range are partitioned by month. Those that change by symbol are
-    hashed into buckets; choose their number, once, so that rewriting a bucket is cheap.
+    Layers that change by date range are partitioned by month, those that change by symbol are
+    hashed into buckets, and history and staging are cut both ways. Buckets grow with the data.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
         self.root = root or work_folder(spark)
-        self.buckets = int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+        chosen = int(spark.conf.get(BUCKETS_SETTING, "0"))
+        self.buckets = chosen or DEFAULT_BUCKETS
+        self.buckets_per_month = min(chosen or 1, MAX_BUCKETS)
 
     @property
     def archive(self) -> BatchArchive:
@@ -41,12 +43,23 @@ class Warehouse:
     @property
     def raw(self) -> Table:
         """The history of all symbols as last loaded: unrounded, with dates as text."""
-        return self.monthly("raw", "date", schemas.RAW_HISTORY)
+        layout = ByMonth("date", "ticker", self.buckets_per_month)
+        return self.table("raw", schemas.RAW_HISTORY, layout)
+
+    @property
+    def applied_loads(self) -> Table:
+        """The logged loads that raw history reflects. All others are pending."""
+        return self.table("applied_loads", schemas.FEED_LOADS)
 
     @property
     def staging(self) -> Table:
-        """Typed and rounded bars."""
-        return self.monthly("staging", "report_date", schemas.STAGED_BARS)
+        """Typed and rounded bars, each once, in the same partitions as raw history."""
+        layout = ByMonth("report_date", "ticker", self.raw.layout.buckets)
+        return Table(self.spark, f"{self.root}/staging", schemas.STAGED_BARS, layout, resizes=False)
+
+    def own_staging(self, mode: str) -> Table:
+        """The staging of a job that does not mirror raw history, kept apart from `staging`."""
+        return self.monthly(f"{mode}/staging", "report_date", schemas.STAGED_BARS)
 
     @property
     def mart(self) -> Table:

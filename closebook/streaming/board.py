@@ -56,7 +56,8 @@ def stream_latest_close(
 
     def apply_batch(arrived: DataFrame, batch_id: int) -> None:
         symbols = arrived.select("symbol").distinct()
-        known = board.read().join(symbols, "symbol", "left_semi")
+        buckets = board.partitions_of(symbols) if board.exists() else ()
+        known = board.read(buckets).join(symbols, "symbol", "left_semi")
         rows = board_rows(known.select("symbol", F.inline("recent")).unionByName(arrived))
         replace_keys(board, symbols, rows, mark=batch_id, clustered=True)
 

@@ -2,69 +2,60 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from closebook.intervals import Interval
-from closebook.joins import join_on_hot_key
 from closebook.operators.closing import metrics_of_raw
 from closebook.operators.csv_batches import file_bars
-from closebook.operators.loads import delivered_bars, survivors
 from closebook.operators.staging import stage, undated
 from closebook.plans.csv_loads import screen_files
-from closebook.plans.extract import initial_history
+from closebook.plans.extract import apply_to_history
 from closebook.plans.transform import rebuild_symbols, replace_mart, start_warehouse
-from closebook.schemas import FEED_LOADS, LONG, STAGED_BARS, record
-from closebook.session import run_together
-from closebook.sources.inputs import read_input, stream_input
-from closebook.sources.layouts import ByMonth
+from closebook.schemas import LONG, STAGED_BARS, record
+from closebook.session import materialize, run_together
+from closebook.sources.changes import append_unseen
+from closebook.sources.inputs import stream_input
 from closebook.sources.warehouse import Warehouse
 from closebook.streaming.runner import drain
 
+_LOAD_KEY = ["load_id", "symbol"]
 _STAGED_FILE_BARS = record(record(file_id=LONG), STAGED_BARS)
 
 
-def apply_loads(warehouse: Warehouse, data_dir: str, loads: DataFrame, batch_id: int) -> None:
-    """Bring raw history and the mart up to date with some newly landed loads.
+def apply_arrivals(warehouse: Warehouse, data_dir: str, arrived: DataFrame) -> None:
+    """Bring raw history and the mart up to date with new log rows and new bars.
 
-    Only these loads delete stored rows. Their own bars are checked against every load seen so far,
-    so one that lands late cannot undo a newer one.
+    Bars are the rows of `arrived` that have no range. They make their load due again if it was
+    logged before. Every step can be repeated, and the log is written last.
     """
-    spark, history = warehouse.spark, warehouse.raw
-    first_id, last_id, first_day, last_day = loads.agg(
-        F.min("load_id"), F.max("load_id"), F.min("start_date"), F.max("end_date")
-    ).first()
-    if first_id is None:
+    history, mart, log = warehouse.raw, warehouse.mart, warehouse.applied_loads
+    logged = arrived.where("start_date IS NOT NULL")
+    with_new_bars = log.read().join(arrived.select(*_LOAD_KEY).distinct(), _LOAD_KEY, "left_semi")
+    due = materialize(logged.unionByName(with_new_bars))
+    if not apply_to_history(warehouse, data_dir, due):
         return
-    symbols = loads.select("symbol").distinct()
-    log = warehouse.table("applied_loads", FEED_LOADS).append(loads, mark=batch_id)
-    rivals = join_on_hot_key(log.read(), symbols, ["symbol"], "left_semi")
-
-    # The feed lies in landing order, so these bounds skip most of its files.
-    feed = read_input(spark, data_dir, "vendor_bars")
-    bars = delivered_bars(feed.where(F.col("load_id").between(first_id, last_id)), loads)
-    months = ByMonth.covering(Interval(first_day, last_day))
-    stored = history.read(months) if history.exists() else initial_history(spark, data_dir)
-    kept = survivors(stored, loads, stored=True)
-    history.replace(kept.unionByName(survivors(bars, rivals)), months, mark=batch_id)
-
-    if warehouse.mart.exists():
-        rebuild_symbols(warehouse, history.read(), symbols)
+
+    if mart.exists():
+        symbols = due.select("symbol").distinct()
+        staged = stage(history.read(history.cells(symbols=symbols)))
+        rebuild_symbols(warehouse, staged, symbols, mart.source)
     else:
         replace_mart(warehouse, metrics_of_raw(history.read()))
+    append_unseen(log, due)
 
 
 def catch_up_loads(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
-    """Apply the loads that have landed since the last run, and return the mart.
+    """Apply the loads and bars that have landed since the last run, and return the mart.
 
-    The outcome is that of applying all loads in `load_id` order, however they arrive. Only the
-    symbols of new loads are recomputed. A load must be logged only once its bars are in the feed.
+    The outcome is that of applying all loads in `load_id` order, however they arrive, and whether
+    their bars land before or after them. Only the symbols of such loads are read and recomputed.
     """
     warehouse = Warehouse(spark, root)
-    loads = stream_input(spark, data_dir, "feed_loads")
-    drain(loads, partial(apply_loads, warehouse, data_dir), warehouse.progress_folder("loads"))
+    bars = stream_input(spark, data_dir, "vendor_bars").select(*_LOAD_KEY)
+    drain(
+        stream_input(spark, data_dir, "feed_loads").unionByName(bars, allowMissingColumns=True),
+        lambda arrived, _: apply_arrivals(warehouse, data_dir, arrived),
+        warehouse.progress_folder("loads_and_bars"),
+    )
     start_warehouse(warehouse, data_dir)
     return warehouse.mart.read()
 

@@ -1,3 +1,5 @@
+import re
+
 import pytest
 
 from closebook.analytics.periods import latest_performance
@@ -7,7 +9,10 @@ from closebook.plans.history import (
     replay_range_loads,
     upsert_latest_bars,
 )
-from tests.support.rows import bar, feed_bar, history, load, values
+from closebook.plans.revisions import close_versions
+from closebook.schemas import VENDOR_BARS
+from tests.support.comparison import physical_plan
+from tests.support.rows import bar, feed_bar, frame, history, load, values
 
 
 def test_an_interrupted_replay_can_be_retried_and_leaves_no_stale_month(run, inputs, interrupt):
@@ -46,7 +51,7 @@ def test_merging_the_feed_again_changes_no_bar(run, inputs, warehouse):
     merged = run(upsert_latest_bars)
     assert values(merged, "close", "action") == [(1, "kept"), (20, "updated"), (40, "inserted")]
     assert values(run(upsert_latest_bars), "close", "load_id") == [(1, None), (20, 2), (40, 1)]
-    quarantined = warehouse.quarantine("undated_bars").read()
+    quarantined = warehouse.quarantine("upsert_latest_bars/undated_bars").read()
     assert values(quarantined, "close", "reason") == [(3, "invalid date"), (50, "missing date")]
 
 
@@ -56,7 +61,7 @@ def test_compaction_keeps_the_busiest_variant_and_quarantines_the_rest(run, inpu
     assert values(run(compact_raw_history), "close", "copies", "variants") == [(1, 4, 3), (2, 1, 1)]
     losers = warehouse.quarantine("losing_variants").read()
     assert values(losers, "close", "copies") == [(7, 1), (9, 2)]
-    assert values(warehouse.quarantine("undated_bars").read(), "close") == [3]
+    assert values(warehouse.quarantine("compact_raw_history/undated_bars").read(), "close") == [3]
 
 
 def test_jobs_see_the_current_history_of_a_warehouse_in_their_data_folder(spark, inputs):
@@ -64,3 +69,17 @@ def test_jobs_see_the_current_history_of_a_warehouse_in_their_data_folder(spark,
     assert values(latest_performance(spark, inputs.dir), "close_price") == [2]
     purge_date_range(spark, inputs.dir, symbols=["A"], root=inputs.dir)
     assert values(latest_performance(spark, inputs.dir), "close_price") == [1]
+
+
+@pytest.mark.parametrize("loads_per_range", [2, 4096])
+def test_versions_of_a_close_are_joined_up_across_ranges_of_loads(spark, loads_per_range):
+    closes = {1: 5, 2: 5, 3: 5, 4: 6, 5: 5, 9: 5, 10: 7}
+    feed = [feed_bar("A", "2024-01-02", close, load_id) for load_id, close in closes.items()]
+    versions = close_versions(frame(spark, feed, VENDOR_BARS), loads_per_range)
+    assert values(versions, *versions.columns[2:]) == [
+        (1, 5, 1, 4, 3),
+        (2, 6, 4, 5, 1),
+        (3, 5, 5, 10, 2),
+        (4, 7, 10, None, 1),
+    ]
+    assert re.search(r"hashpartitioning\(symbol\S+ report_date\S+ range_no", physical_plan(versions))

@@ -3,6 +3,8 @@ from pyspark.sql import functions as F
 
 from closebook.intervals import Interval
 from closebook.schemas import RAW_BARS
+from closebook.session import scanned_bytes
+from closebook.sources import layouts
 from closebook.sources.changes import delete_interval, replace_interval, replace_keys
 from closebook.sources.folders import Folder
 from closebook.sources.layouts import UNDATED
@@ -51,6 +53,21 @@ def test_files_of_an_interrupted_write_are_never_read_but_listed_as_unused(spark
     assert len(table.unused_folders()) == 1
 
 
+def test_a_replaced_month_of_a_write_that_is_still_in_use_is_listed_as_unused(table):
+    delete_interval(table, "date", Interval("2024-02-01", "2024-02-10"))
+    assert [folder.rpartition("/")[2] for folder in table.unused_folders()] == ["part=202402"]
+    assert table.changed_since(1) == {202402}
+
+
+def test_buckets_grow_with_the_data_and_are_remembered(table, warehouse, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.setattr(layouts, "BUCKET_BYTES", scanned_bytes(table.read()) // 20)
+        warehouse.hashed("grown", "ticker", RAW_BARS).replace(table.read())
+    reopened = warehouse.hashed("grown", "ticker", RAW_BARS)
+    assert reopened.layout.buckets == 32
+    assert values(reopened.find("A"), "close") == [1, 2, 3]
+
+
 def test_a_reader_keeps_the_rows_it_started_with(spark, table):
     earlier = table.read()
     table.replace(frame(spark, [FEBRUARY]))

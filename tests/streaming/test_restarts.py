@@ -15,7 +15,7 @@ from closebook.sources.inputs import FILES_PER_BATCH_SETTING
 from closebook.specs import load_sql
 from closebook.streaming.loads import catch_up_loads, stream_csv_staging
 from tests.support.comparison import assert_same_rows, run_sql
-from tests.support.rows import csv_file, feed_bar, load, values, watchlist
+from tests.support.rows import bar, csv_file, feed_bar, load, values, watchlist
 
 # Each job with the input it follows and a table whose write the test interrupts.
 STREAMS = [
@@ -72,3 +72,13 @@ def test_a_load_replaces_the_bars_that_onboarding_took_from_it(run, inputs):
     inputs.land(vendor_bars=[feed_bar("A", "2024-06-03", 1, load_id=1)])
     run(onboard_symbols)
     assert values(run(catch_up_loads), "close_price") == [1]
+
+
+def test_bars_that_land_after_their_load_are_applied_once(run, inputs, warehouse):
+    stray = feed_bar("A", "2024-01-02", 3, load_id=1)
+    inputs.land(raw_bars=[bar("A", "2024-05-31", 7), bar("A", "2024-06-03", 1)], vendor_bars=[stray])
+    inputs.land(feed_loads=[load(1, "A", "2024-06-01", "2024-06-10")])
+    assert values(run(catch_up_loads), "close_price") == [3, 7]
+    inputs.land(vendor_bars=[feed_bar("A", "2024-06-03", 2, load_id=1)])
+    assert values(run(catch_up_loads), "close_price") == [2, 3, 7]
+    assert values(warehouse.applied_loads.read(), "load_id") == [1]

@@ -125,6 +125,19 @@ def watchlist(*symbols: str | None, list_id: int = 1) -> list[dict]:
     return [{"list_id": list_id, "symbol": symbol} for symbol in symbols]
 
 
+def sessions(exchange: str, days: Sequence[date], zone: str = "UTC") -> list[dict]:
+    """Calendar rows of sessions that end at 16:00."""
+    return [
+        {
+            "exchange_code": exchange,
+            "session_date": on,
+            "closes_at": datetime.fromisoformat(f"{on} 16:00"),
+            "time_zone": zone,
+        }
+        for on in days
+    ]
+
+
 def build_run(run_id: int, start: str, end: str) -> dict:
     return {"run_id": run_id, "interval_start": utc(start), "interval_end": utc(end)}
 
