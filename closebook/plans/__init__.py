@@ -1,7 +1,11 @@
 """Jobs that load, maintain, transform and publish the warehouse's tables."""
 
 from closebook.plans.csv_loads import load_csv_batches, restore_from_archive
-from closebook.plans.database import database_bulk_load, database_report_read
+from closebook.plans.database import (
+    database_bulk_load,
+    database_range_replace,
+    database_report_read,
+)
 from closebook.plans.extract import archive_csv_batches, history_scan, ingest_symbols
 from closebook.plans.history import (
     compact_raw_history,
@@ -16,12 +20,13 @@ from closebook.plans.revisions import (
     point_in_time_metrics,
     preview_load_changes,
 )
-from closebook.plans.schedule import daily_run, resume_daily_schedule
+from closebook.plans.schedule import catch_up_daily_chain, daily_run, resume_daily_schedule
 from closebook.plans.symbols import onboard_symbols, union_symbol_sources
 from closebook.plans.transform import (
     build_symbol_subset,
     build_warehouse,
     closing_metrics,
+    incremental_mart_build,
     restage_without_overlap,
     stage_bars,
     trading_day_frames,
@@ -32,14 +37,17 @@ __all__ = [
     "bar_revision_history",
     "build_symbol_subset",
     "build_warehouse",
+    "catch_up_daily_chain",
     "clear_report_range",
     "closing_metrics",
     "compact_raw_history",
     "daily_run",
     "database_bulk_load",
+    "database_range_replace",
     "database_report_read",
     "export_report",
     "history_scan",
+    "incremental_mart_build",
     "ingest_symbols",
     "load_csv_batches",
     "mart_change_feed",

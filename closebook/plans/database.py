@@ -1,23 +1,28 @@
 """Jobs that keep raw bars or the mart in a relational database.
 
-Each takes a `Database`. Without one it uses the one that `spark.closebook.database` names, or else
-a SQLite file in the warehouse. No server is ever started.
+Each takes a `Database`. Without one it uses the one that `spark.closebook.database` names, or else,
+in a local session only, a SQLite file in the warehouse. No server is ever started.
 """
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.defaults import RUN_DATE
+from closebook.defaults import RELOAD_DAYS, RUN_DATE
 from closebook.functions.prices import is_finite
 from closebook.intervals import Interval
+from closebook.operators.deliveries import fetch_history
+from closebook.plans.publish import stored_mart
 from closebook.plans.transform import closing_metrics
-from closebook.schemas import CLOSING_METRICS, NUMBER_FIELDS, TEXT_WIDTHS
+from closebook.schemas import CLOSING_METRICS, NUMBER_FIELDS, RAW_BARS, TEXT_WIDTHS
 from closebook.session import run_together
 from closebook.sources.database import Database, default_database
-from closebook.sources.inputs import read_input
+from closebook.sources.inputs import read_history, read_input
 from closebook.sources.warehouse import Warehouse
+from closebook.sources.watchlists import Symbols, chosen_symbols
 
 
 def database_bulk_load(
@@ -35,20 +40,45 @@ def database_bulk_load(
     """
     warehouse = Warehouse(spark, root)
     database = database or default_database(warehouse)
-    raw = read_input(spark, data_dir, "raw_bars")
-    too_long = F.lit(False)
-    for name, width in TEXT_WIDTHS.items():
-        too_long |= F.isnotnull(name) & (F.length(name) > width)
-    finite = {name: F.when(is_finite(F.col(name)), F.col(name)) for name in NUMBER_FIELDS}
-    rows = raw.where(~too_long).withColumns(finite)
+    rows, overlong = _fit_to_table(read_history(spark, data_dir))
     run_together(
         spark,
         lambda: database.replace_table(table, rows, TEXT_WIDTHS),
-        lambda: warehouse.quarantine("overlong_bars").replace(raw.where(too_long)),
+        lambda: warehouse.quarantine("overlong_bars").replace(overlong),
     )
     return database.read_back(table, rows)
 
 
+def database_range_replace(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_date: date = RUN_DATE,
+    symbols: Symbols | None = None,
+    database: Database | None = None,
+    table: str = "raw_bars",
+    root: str | None = None,
+) -> DataFrame:
+    """Reload the chosen symbols' last 500 days inside a database; return the table as read back.
+
+    A missing table starts as the raw bars. The batch is loaded beside it, and the database then
+    deletes the range and inserts the batch in one transaction; no other row is sent again. Rows
+    whose text is too long are quarantined, and NaN and infinity are stored as null.
+    """
+    warehouse = Warehouse(spark, root)
+    database = database or default_database(warehouse)
+    if not database.has_table(spark, table):
+        database_bulk_load(spark, data_dir, database=database, table=table, root=warehouse.root)
+
+    chosen, asked = chosen_symbols(spark, data_dir, symbols), Interval.ending(run_date, RELOAD_DAYS)
+    fetched = fetch_history(read_input(spark, data_dir, "vendor_bars"), chosen, asked)
+    bars, overlong = _fit_to_table(fetched.select(*RAW_BARS.names))
+    warehouse.quarantine("overlong_fetched_bars").replace(overlong)
+    storable = chosen.where(F.length("symbol") <= TEXT_WIDTHS["ticker"])
+    database.replace_range(table, asked, storable, bars, TEXT_WIDTHS)
+    return database.read_back(table, bars)
+
+
 def database_report_read(
     spark: SparkSession,
     data_dir: str,
@@ -56,15 +86,28 @@ def database_report_read(
     interval: Interval = Interval(RUN_DATE.replace(day=1), RUN_DATE),
     database: Database | None = None,
     table: str = "closing_metrics",
+    from_stored_mart: bool = False,
     root: str | None = None,
 ) -> DataFrame:
     """Replace the mart in a database and fetch one interval of it.
 
-    This serves readers who only have SQL access. The database filters the interval itself.
+    This serves readers who only have SQL access. The database filters the interval itself. The mart
+    is rebuilt first, unless it is to be sent as it stands, `from_stored_mart`.
     """
     warehouse = Warehouse(spark, root)
     database = database or default_database(warehouse)
-    mart = closing_metrics(spark, data_dir, root=warehouse.root)
+    if not from_stored_mart:
+        closing_metrics(spark, data_dir, root=warehouse.root)
+    mart = stored_mart(warehouse)
     longest_ticker = mart.agg(F.max(F.octet_length("ticker"))).first()[0] or 0
     database.replace_table(table, mart, {"ticker": max(longest_ticker, TEXT_WIDTHS["ticker"])})
     return database.read_interval(spark, table, CLOSING_METRICS, "report_date", interval)
+
+
+def _fit_to_table(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The raw bars that a database table can hold, with finite numbers, and the others."""
+    too_long = F.lit(False)
+    for name, width in TEXT_WIDTHS.items():
+        too_long |= F.isnotnull(name) & (F.length(name) > width)
+    finite = {name: F.when(is_finite(F.col(name)), F.col(name)) for name in NUMBER_FIELDS}
+    return raw.where(~too_long).withColumns(finite), raw.where(too_long)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 
+from closebook.session import is_local
 from closebook.sources.jdbc import JdbcDatabase
 from closebook.sources.sqlite import SqliteDatabase
 from closebook.sources.warehouse import Warehouse
@@ -25,6 +26,8 @@ def open_database(address: str) -> Database:
 
 
 def default_database(warehouse: Warehouse) -> Database:
-    """The database that the session's settings name, or else a file in the warehouse."""
+    """The database that the session's settings name; a local session falls back on a file."""
     address = warehouse.spark.conf.get(DATABASE_SETTING, None)
+    if not is_local(warehouse.spark) and not (address or "").startswith("jdbc:"):
+        raise ValueError(f"on a cluster, set {DATABASE_SETTING} to a JDBC URL")
     return open_database(address or f"{warehouse.root}/database.sqlite")

@@ -3,22 +3,19 @@
 from __future__ import annotations
 
 import itertools
-import logging
 import uuid
-from collections.abc import Iterable, Mapping
-from contextlib import closing
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from closebook.intervals import Interval
 from closebook.schemas import DOUBLE
 from closebook.session import materialize
 
-log = logging.getLogger(__name__)
-
 _BATCH_ROWS = 10_000
 
 
@@ -30,18 +27,56 @@ class JdbcDatabase:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
+    def has_table(self, spark: SparkSession, table: str) -> bool:
+        with self._connect(spark) as connection:
+            catalog = connection.getMetaData()
+            if catalog.storesUpperCaseIdentifiers():
+                table = table.upper()
+            elif catalog.storesLowerCaseIdentifiers():
+                table = table.lower()
+            owner, _, name = table.rpartition(".")
+            found = catalog.getTables(None, owner or connection.getSchema(), name, None)
+            while found.next():
+                if found.getString("TABLE_NAME") == name:
+                    return True
+        return False
+
     def replace_table(self, table: str, rows: DataFrame, text_widths: Mapping[str, int]) -> None:
-        """Drop `table`, create it anew and load each of `rows` exactly once.
+        """Drop `table`, create it anew and give it each of `rows` exactly once.
 
-        A task that is lost just after its commit is run again and inserts its rows twice. The load
-        therefore ends with a row count, and is redone in a slower, safe way if that is wrong.
+        The rows go to a work table first, and the switch is one transaction. Where definitions
+        are transactional, readers see the old table or the new, and a failure leaves the old one.
         """
-        self._load(table, rows, text_widths)
-        count = self._reader(rows.sparkSession).option("query", f"SELECT COUNT(*) n FROM {table}")
-        stored, sent = count.load().first()[0], rows.count()
-        if stored != sent:
-            log.warning("%s holds %d rows after a load of %d and is redone", table, stored, sent)
-            self._refill(table, rows, text_widths)
+        spark = rows.sparkSession
+        columns = ", ".join(
+            f"{self._quoted(spark, column.name)} {_sql_type(column, text_widths)}"
+            for column in rows.schema
+        )
+        with self._work_table(table, rows, text_widths) as loaded:
+            drop = [f"DROP TABLE {table}"] if self.has_table(spark, table) else []
+            create, fill = f"CREATE TABLE {table} ({columns})", f"INSERT INTO {table} {loaded}"
+            self._transaction(spark, *drop, create, fill)
+
+    def replace_range(
+        self,
+        table: str,
+        interval: Interval,
+        symbols: DataFrame,
+        bars: DataFrame,
+        text_widths: Mapping[str, int],
+    ) -> None:
+        """In one transaction, delete an interval of `symbols` from raw bars and insert `bars`."""
+        spark = bars.sparkSession
+        date, ticker, symbol = (self._quoted(spark, name) for name in ("date", "ticker", "symbol"))
+        days = ", ".join(f"'{day}'" for day in interval.days()) or "'never'"
+        with (
+            self._work_table(table, bars, text_widths) as batch,
+            self._work_table(table, symbols, {"symbol": text_widths["ticker"]}) as chosen,
+        ):
+            # Some databases ignore trailing spaces when they compare, unless something follows.
+            of_chosen = f"{ticker} || '.' IN (SELECT {symbol} || '.' FROM ({chosen}) chosen)"
+            delete = f"DELETE FROM {table} WHERE TRIM({date}) IN ({days}) AND {of_chosen}"
+            self._transaction(spark, delete, f"INSERT INTO {table} {batch}")
 
     def read_back(self, table: str, rows: DataFrame) -> DataFrame:
         """The table that `rows` were loaded into, split evenly by their first float column."""
@@ -84,33 +119,51 @@ class JdbcDatabase:
             writer = writer.options(batchsize=_BATCH_ROWS, createTableColumnTypes=types)
             writer.jdbc(self.url, table, "append" if position else "overwrite", dict(self.options))
 
-    def _refill(self, table: str, rows: DataFrame, text_widths: Mapping[str, int]) -> None:
-        """Load numbered rows into a work table, from which the database takes each one once."""
-        spark = rows.sparkSession
-        work_table = f"{table}_{uuid.uuid4().hex[:8]}"
-        numbered = materialize(rows.withColumn("row_id", F.monotonically_increasing_id()))
-        self._load(work_table, numbered, text_widths)
-        columns = ", ".join(self._quoted(spark, name) for name in rows.columns)
-        self._execute(
-            spark,
-            f"DELETE FROM {table}",
-            f"INSERT INTO {table} SELECT {columns} FROM (SELECT DISTINCT * FROM {work_table}) once",
-            f"DROP TABLE {work_table}",
-        )
+    @contextmanager
+    def _work_table(
+        self, beside: str, rows: DataFrame, text_widths: Mapping[str, int]
+    ) -> Iterator[str]:
+        """Load `rows` into a table of this run's own, and give the query that selects them.
 
-    def _execute(self, spark: SparkSession, *statements: str) -> None:
+        A task that is lost just after its commit is run again and inserts its rows twice, so the
+        rows are numbered and the query takes each once.
+        """
+        spark, name = rows.sparkSession, f"{beside}_{uuid.uuid4().hex[:8]}"
+        numbered = materialize(rows.withColumn("row_id", F.monotonically_increasing_id()))
+        columns = ", ".join(self._quoted(spark, column) for column in rows.columns)
+        try:
+            self._load(name, numbered, text_widths)
+            yield f"SELECT {columns} FROM (SELECT DISTINCT * FROM {name}) once"
+        finally:
+            if self.has_table(spark, name):
+                self._transaction(spark, f"DROP TABLE {name}")
+
+    def _transaction(self, spark: SparkSession, *statements: str) -> None:
+        with self._connect(spark) as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
+
+    def _connect(self, spark: SparkSession) -> closing:
         properties = spark._jvm.java.util.Properties()
         properties.putAll(dict(self.options))
-        connect = spark._jvm.java.sql.DriverManager.getConnection
-        with closing(connect(self.url, properties)) as connection:
-            for statement in statements:
-                connection.createStatement().executeUpdate(statement)
+        return closing(spark._jvm.java.sql.DriverManager.getConnection(self.url, properties))
 
     def _quoted(self, spark: SparkSession, column: str) -> str:
         dialects = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
         return dialects.get(self.url).quoteIdentifier(column)
 
 
+def _sql_type(column: StructField, text_widths: Mapping[str, int]) -> str:
+    if column.name in text_widths:
+        return f"VARCHAR({text_widths[column.name]})"
+    return "DOUBLE PRECISION" if column.dataType == DOUBLE else column.dataType.simpleString()
+
+
 def _without_nulls(rows: DataFrame, columns: Iterable[str]) -> list[DataFrame]:
     """Parts of `rows` that leave out each of `columns` where it is null. The first has them all.
 

@@ -7,8 +7,9 @@ their batches in parallel and take turns to insert them.
 from __future__ import annotations
 
 import sqlite3
+import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import closing
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -34,17 +35,54 @@ class SqliteDatabase:
 
     path: str
 
-    def replace_table(self, table: str, rows: DataFrame, text_widths: Mapping[str, int]) -> None:
-        """Drop `table`, create it anew and load each of `rows` exactly once.
+    def has_table(self, spark: SparkSession, table: str) -> bool:
+        if not Path(self.path).exists():
+            return False
+        with self._connect() as connection:
+            return bool(connection.execute(f'PRAGMA table_info("{table}")').fetchall())
 
-        A task writes to row ids of its own, so if it is run again it overwrites its first attempt.
-        """
+    def replace_table(self, table: str, rows: DataFrame, text_widths: Mapping[str, int]) -> None:
+        """Load each of `rows` exactly once into a new table, which then takes the place of `table`."""
+        with self._work_table(rows, text_widths) as loaded:
+            rename = f'ALTER TABLE {loaded} RENAME TO "{table}"'
+            self._transaction(f'DROP TABLE IF EXISTS "{table}"', rename)
+
+    def replace_range(
+        self,
+        table: str,
+        interval: Interval,
+        symbols: DataFrame,
+        bars: DataFrame,
+        text_widths: Mapping[str, int],
+    ) -> None:
+        """In one transaction, delete an interval of `symbols` from raw bars and insert `bars`."""
+        days = ", ".join(f"'{day}'" for day in interval.days())
+        with self._work_table(bars, text_widths) as batch, self._work_table(symbols, {}) as chosen:
+            self._transaction(
+                f'DELETE FROM "{table}" WHERE trim(date) IN ({days}) AND ticker IN {chosen}',
+                f'INSERT INTO "{table}" SELECT * FROM {batch}',
+            )
+
+    @contextmanager
+    def _work_table(self, rows: DataFrame, text_widths: Mapping[str, int]) -> Iterator[str]:
+        """Load `rows` into a table of this run's own, and give its name."""
+        name = f"work_{uuid.uuid4().hex}"
         columns = ", ".join(_definition(column, text_widths) for column in rows.schema)
         Path(self.path).parent.mkdir(parents=True, exist_ok=True)
+        self._transaction(f"CREATE TABLE {name} ({columns})")
+        try:
+            self._load(name, rows)
+            yield name
+        finally:
+            self._transaction(f"DROP TABLE IF EXISTS {name}")
+
+    def _transaction(self, *statements: str) -> None:
         with self._connect() as connection:
-            connection.execute(f'DROP TABLE IF EXISTS "{table}"')
-            connection.execute(f'CREATE TABLE "{table}" ({columns})')
+            for statement in ("BEGIN IMMEDIATE", *statements, "COMMIT"):
+                connection.execute(statement)
 
+    def _load(self, table: str, rows: DataFrame) -> None:
+        """A task writes to row ids of its own, so a second attempt overwrites the first."""
         names = ", ".join(f'"{name}"' for name in rows.columns)
         statement = f'REPLACE INTO "{table}" (rowid, {names}) VALUES (?{", ?" * len(rows.columns)})'
 

@@ -3,17 +3,22 @@
 import math
 import sqlite3
 from contextlib import closing
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from closebook.intervals import Interval
-from closebook.plans.database import database_bulk_load, database_report_read
-from closebook.schemas import RAW_BARS
+from closebook.plans.database import (
+    database_bulk_load,
+    database_range_replace,
+    database_report_read,
+)
+from closebook.schemas import RAW_BARS, TEXT_WIDTHS
 from closebook.sources.database import DATABASE_SETTING, open_database
 from closebook.sources.jdbc import JdbcDatabase
 from tests.support.comparison import assert_same_rows, physical_plan
-from tests.support.rows import bar, history, values
+from tests.support.rows import bar, feed_bar, frame, history, values
 
 JUNE_START = Interval("2024-06-01", "2024-06-03")
 
@@ -87,3 +92,37 @@ def test_the_sqlite_table_has_seven_columns_and_enforces_their_widths(run, sqlit
 def test_a_warehouse_that_is_not_mounted_needs_a_database_server():
     with pytest.raises(ValueError, match=DATABASE_SETTING):
         open_database("hdfs:///warehouse/database.sqlite")
+
+
+@pytest.mark.parametrize("settings", [{}, {DATABASE_SETTING: "/mounted/bars.sqlite"}])
+def test_a_cluster_without_a_jdbc_url_fails_at_once(settings):
+    session = SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn"))
+    with pytest.raises(ValueError, match="JDBC URL"):
+        database_bulk_load(session, "unread", root="unwritten")
+
+
+def test_an_interrupted_load_leaves_the_old_table_whole(spark, database, monkeypatch):
+    old = frame(spark, history("A", [1, 2]))
+    database.replace_table("bars", old, TEXT_WIDTHS)
+    transact = type(database)._transaction
+
+    def stop_before_the_commit(*arguments):
+        switches = any("DROP TABLE" in str(each) for each in arguments[:-1])
+        transact(*arguments, *["a made-up failure"] * switches)
+
+    monkeypatch.setattr(type(database), "_transaction", stop_before_the_commit)
+    with pytest.raises(Exception, match="(?i)syntax error"):
+        database.replace_table("bars", frame(spark, history("B", [3])), TEXT_WIDTHS)
+    assert values(database.read_back("bars", old), "close") == [1, 2]
+
+
+def test_a_range_is_replaced_inside_the_database(run, inputs, database):
+    days = ["2023-02-15", " 2023-02-16", "2024-06-30", "2024-02-30", None]
+    inputs.land(
+        raw_bars=[*(bar("A", on, n) for n, on in enumerate(days, 1)), bar("A ", days[2], 6)],
+        vendor_bars=[feed_bar("A", "2024-01-02", 7, load_id=1)] * 2,
+    )
+    for _ in range(2):
+        stored = run(database_range_replace, symbols=["a", "X" * 21], database=database)
+        assert values(stored, "close") == [1, 4, 5, 6, 7, 7]
+        inputs.land(raw_bars=history("NOT-RELOADED", [8]))
