@@ -1,81 +1,70 @@
 """For every ticker, the others whose returns move most like its own.
 
-A large market is cut into cells of similar profiles by k-means, and each ticker searches only the
-cells nearest to it. How many it needs depends on the data, so that is measured: a fixed-size sample
-of tickers is searched exactly, and the number is chosen to find nearly all of their neighbours.
+Random hyperplanes cut the market into cells of about one block each, and tickers are compared
+within their cell. Similar profiles share a cell more often, so repeated cuts bring them together.
+How many cuts that takes depends on the data, and the search measures it on all tickers as it goes:
+a neighbour that was met only once stands for others that were not met at all (Good, 1953).
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from closebook.joins import join_on_hot_key
 from closebook.operators.daily import read_daily_closes
 from closebook.operators.series import (
-    SERIES_COLUMNS,
-    STRIP_SERIES,
     as_matrix,
+    block_counts,
     day_axis,
     dot_products,
     measure_market,
+    pair_tiles,
     return_profiles,
-    search_tiles,
 )
 from closebook.session import materialize
 
-# The cell centres are sent to every executor, so they are kept to this many numbers (128 MB).
-_MAX_CENTRE_VALUES = 16_000_000
-_TRAINING_PROFILES_PER_CELL = 100
-_SEED = 7
-
+# Smaller cells would cost more to shuffle than they save in arithmetic.
+_SMALLEST_CELL = 128
 _MATCHES = pa.schema({"ticker": pa.string(), "neighbour": pa.string(), "similarity": pa.float64()})
 
 
 @dataclass(frozen=True)
 class Search:
-    """Settings of the search. A market of fewer than `min_cells` cells is searched exactly.
+    """The search ends when a `recall` share of all places hold a neighbour that was met twice.
 
-    By default a cell has as many series as fit in a block.
+    By default a cell has about as many series as fit in a block.
     """
 
     neighbours: int = 5
-    recall: float = 0.97
-    sample_size: int = 500
+    recall: float = 0.92
+    cuts_per_pass: int = 8
     cell_series: int | None = None
-    min_cells: int = 8
 
 
 def nearest_profiles(profiles: DataFrame, search: Search = Search()) -> DataFrame:
     """`ticker, place, neighbour, similarity`. A neighbour may be missed; similarities are exact."""
-    market = materialize(profiles.withColumn("cell", F.lit(0)))
+    market = materialize(profiles)
     size, fitting = measure_market(market)
-    search = replace(search, cell_series=search.cell_series or fitting)
-    if size < search.min_cells * search.cell_series:
-        return _search(market, market, search)
-
-    axis = day_axis(market)
-    centres = _train_centres(market, axis, size, search)
-    members = materialize(_in_nearest_cells(market, axis, centres, 1))
-
-    sample = materialize(market.orderBy(F.xxhash64("ticker")).limit(search.sample_size))
-    ranks = _in_nearest_cells(sample, axis, centres, len(centres)).select("ticker", "cell", "rank")
-    (deepest_rank,) = (
-        _search(sample, market, search)
-        .join(members.selectExpr("ticker AS neighbour", "cell"), "neighbour")
-        .join(ranks, ["ticker", "cell"])
-        .agg(F.percentile("rank", search.recall))
-        .first()
-    )
-    seekers = _in_nearest_cells(market, axis, centres, math.ceil(deepest_rank) + 1)
-    return _search(seekers, members, search)
+    cell_series = search.cell_series or max(fitting, _SMALLEST_CELL)
+    planes = math.ceil(math.log2(max(size / cell_series, 1)))
+    places = size * min(search.neighbours, size - 1)
+    axis, best = day_axis(market), None
+
+    for seed in itertools.count():
+        cells = materialize(_cut_into_cells(market, axis, search.cuts_per_pass, planes, seed))
+        cells = join_on_hot_key(cells, block_counts(cells, "cell", cell_series), ["cell"])
+        met = _best_in_cells(market.hint("merge").join(cells, "ticker"), search.neighbours)
+        best = materialize(_ranked(best.drop("place").union(met) if best else met, search))
+        if best.where("meetings > 1").count() >= search.recall * places:
+            return best.select("ticker", "place", "neighbour", "similarity")
 
 
 def approx_similar_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,14 +76,32 @@ def approx_similar_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_profiles(return_profiles(read_daily_closes(spark, data_dir)))
 
 
-def _search(seekers: DataFrame, members: DataFrame, search: Search) -> DataFrame:
-    """Each seeker's best matches among the members of the cells it was sent to."""
-    neighbours = search.neighbours
+def _cut_into_cells(
+    market: DataFrame, axis: np.ndarray, cuts: int, planes: int, seed: int
+) -> DataFrame:
+    """`ticker, cell` for each cut. A cell is a cut and the side taken of each of its planes."""
+
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        normals = np.random.default_rng(seed).standard_normal((len(axis), cuts * planes))
+        for batch in batches:
+            sides = (as_matrix(batch, axis) @ normals > 0).reshape(len(batch), cuts, planes)
+            cells = (sides @ (1 << np.arange(planes))) * cuts + np.arange(cuts)
+            tickers = batch["ticker"].take(np.repeat(np.arange(len(batch)), cuts))
+            yield pa.record_batch({"ticker": tickers, "cell": cells.ravel()})
+
+    return market.mapInArrow(locate, "ticker string, cell long")
+
+
+def _best_in_cells(members: DataFrame, neighbours: int) -> DataFrame:
+    """Each member's best matches in every tile of its cell, with `meetings` of 1."""
 
     def best_in_tile(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("ticker")
+        views = [tile]
+        if not tile["is_row"].equals(tile["is_column"]):
+            views.append(tile.rename_columns({"is_row": "is_column", "is_column": "is_row"}))
         tickers, matches = tile["ticker"], [_MATCHES.empty_table()]
-        for rows, columns, similarity in dot_products(tile):
+        for rows, columns, similarity in itertools.chain(*map(dot_products, views)):
             # Rounding makes copies of a profile tie exactly, wherever in a matrix they stand.
             similarity = similarity.round(12)
             # One more than asked for, because a ticker may meet itself.
@@ -106,46 +113,17 @@ def _search(seekers: DataFrame, members: DataFrame, search: Search) -> DataFrame
                 similarity[cells] = -np.inf
         return pa.concat_tables(matches).combine_chunks()
 
-    tiles = search_tiles(seekers, members, "cell", search.cell_series)
+    tiles = pair_tiles(members, "cell")
+    matches = tiles.applyInArrow(best_in_tile, "ticker string, neighbour string, similarity double")
+    return matches.where("ticker != neighbour").withColumn("meetings", F.lit(1))
+
+
+def _ranked(matches: DataFrame, search: Search) -> DataFrame:
     best_first = Window.partitionBy("ticker").orderBy(F.desc("similarity"), "neighbour")
     return (
-        tiles.applyInArrow(best_in_tile, "ticker string, neighbour string, similarity double")
-        .where("ticker != neighbour")
+        matches.groupBy("ticker", "neighbour")
+        .agg(F.max("similarity").alias("similarity"), F.sum("meetings").alias("meetings"))
         .withColumn("place", F.row_number().over(best_first))
-        .where(F.col("place") <= neighbours)
-        .select("ticker", F.col("place").cast("long"), "neighbour", "similarity")
-    )
-
-
-def _train_centres(profiles: DataFrame, axis: np.ndarray, size: int, search: Search) -> np.ndarray:
-    cells = min(size // search.cell_series, _MAX_CENTRE_VALUES // len(axis))
-
-    def densify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch({"vector": list(as_matrix(batch, axis))})
-
-    training = profiles.sample(min(1.0, _TRAINING_PROFILES_PER_CELL * cells / size), _SEED)
-    vectors = training.mapInArrow(densify, "vector array<double>")
-    kmeans = KMeans(k=cells, distanceMeasure="cosine", initMode="random", maxIter=8, seed=_SEED)
-    model = kmeans.fit(vectors.select(array_to_vector(F.col("vector")).alias("features")))
-    return np.array(model.clusterCenters())
-
-
-def _in_nearest_cells(
-    profiles: DataFrame, axis: np.ndarray, centres: np.ndarray, count: int
-) -> DataFrame:
-    """Each profile once for each of its `count` nearest cells, with that cell's `rank` from 0."""
-    shared_centres = profiles.sparkSession.sparkContext.broadcast(centres)
-
-    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, STRIP_SERIES):
-                strip = batch.slice(start, STRIP_SERIES)
-                closeness = as_matrix(strip, axis) @ shared_centres.value.T
-                nearest = np.argsort(-closeness, axis=1)[:, :count]
-                yield strip.append_column("cells", pa.array(list(nearest)))
-
-    located = profiles.select(*SERIES_COLUMNS).mapInArrow(
-        locate, "ticker string, days array<int>, values array<double>, cells array<long>"
+        .where(F.col("place") <= search.neighbours)
+        .withColumn("place", F.col("place").cast("long"))
     )
-    return located.select(*SERIES_COLUMNS, F.posexplode("cells").alias("rank", "cell"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from closebook.joins import join_on_hot_key
@@ -10,9 +10,10 @@ from closebook.operators.components import contract_to_stars, with_root
 from closebook.operators.staging import dated
 from closebook.schemas import NUMBER_FIELDS
 from closebook.session import materialize
-from closebook.sources.inputs import read_input
+from closebook.sources.inputs import read_history
 
 _BAR = ["report_date", *NUMBER_FIELDS]
+_HOLDERS_PER_TASK = 256
 
 
 def rename_groups(raw: DataFrame, min_days: int = 20) -> DataFrame:
@@ -37,7 +38,7 @@ def renamed_symbol_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     After a rename the vendor sends the same past bars under the new name, so the security would
     count twice. Tickers are linked by identical bars on 20 days or more.
     """
-    return rename_groups(read_input(spark, data_dir, "raw_bars"))
+    return rename_groups(read_history(spark, data_dir))
 
 
 def _linked_tickers(bars: DataFrame, min_days: int) -> DataFrame:
@@ -45,7 +46,7 @@ def _linked_tickers(bars: DataFrame, min_days: int) -> DataFrame:
 
     Each holder of a bar is first counted against its smallest holder only, which joins up any
     number of plain copies in linear work. Links can then be missing only on bars whose holders
-    still lie in different components, and just those are counted in full.
+    still lie in different components, and just those are searched further.
     """
     shared = materialize(_shared_bars(bars))
     stars = contract_to_stars(_frequent(shared, ["ticker", "hub"], min_days))
@@ -54,11 +55,30 @@ def _linked_tickers(bars: DataFrame, min_days: int) -> DataFrame:
     contenders = materialize(_frequent(disputed, ["ticker"], min_days))
     if contenders.isEmpty():
         return stars
-    disputed = disputed.join(contenders, "ticker")
-    outsiders = disputed.where("root != main_root")
-    outsiders = outsiders.selectExpr(*_BAR, "ticker AS other", "root AS other_root")
-    across = disputed.join(outsiders, _BAR).where("root != other_root")
-    return contract_to_stars(stars.union(_frequent(across, ["ticker", "other"], min_days)))
+    disputed = materialize(disputed.join(contenders, "ticker"))
+    held = disputed.select("ticker", *_BAR)
+    suspected = join_on_hot_key(_suspected_pairs(disputed, min_days), held, ["ticker"])
+    common = suspected.join(held.withColumnRenamed("ticker", "other"), ["other", *_BAR])
+    return contract_to_stars(stars.union(_frequent(common, ["ticker", "other"], min_days)))
+
+
+def _suspected_pairs(disputed: DataFrame, min_days: int) -> DataFrame:
+    """`ticker, other` in different components, among them all that share `min_days` bars.
+
+    A ticker's `min_days - 1` most widely held bars are left out: the rarest of that many shared
+    bars cannot be among them. So a few placeholder bars that everyone holds suggest no pair. The
+    holders of each other bar are split into parts, which meet its outsiders in separate tasks.
+    """
+    commonest_first = Window.partitionBy("ticker").orderBy(F.desc("holders"), *_BAR)
+    ranked = disputed.withColumn("place", F.row_number().over(commonest_first))
+    rare = ranked.where(F.col("place") >= min_days)
+    parts = f"ceil(holders / {_HOLDERS_PER_TASK})"
+    outsiders = rare.where("root != main_root").selectExpr(
+        *_BAR, "ticker AS other", "root AS other_root", f"explode(sequence(0, {parts} - 1)) AS part"
+    )
+    holders = rare.withColumn("part", F.expr(f"pmod(xxhash64(ticker), {parts})"))
+    across = holders.join(outsiders, [*_BAR, "part"]).where("root != other_root")
+    return across.select("ticker", "other").distinct()
 
 
 def _shared_bars(bars: DataFrame) -> DataFrame:
@@ -77,7 +97,9 @@ def _disputed(holdings: DataFrame) -> DataFrame:
     """Holdings of bars held in several components, with `main_root`, the one with most holders."""
     shares = holdings.groupBy(*_BAR, "root").agg(F.count("*").alias("holders"))
     bars = shares.groupBy(*_BAR).agg(
-        F.max(F.struct("holders", "root"))["root"].alias("main_root"), F.count("*").alias("roots")
+        F.max(F.struct("holders", "root"))["root"].alias("main_root"),
+        F.count("*").alias("roots"),
+        F.sum("holders").alias("holders"),
     )
     return join_on_hot_key(holdings, bars.where("roots > 1"), _BAR)
 

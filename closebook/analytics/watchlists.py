@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,15 +13,20 @@ from closebook.operators.daily import read_daily_closes, so_far
 from closebook.operators.series import (
     as_matrix,
     block_counts,
-    distinct_pairs,
+    every_block,
+    own_block,
     pair_tiles,
     return_series,
-    tile_sides,
 )
+from closebook.session import materialize
 from closebook.sources.inputs import read_input
 from closebook.sources.watchlists import cleaned_entries
 
 _LISTS_PER_COPY = 256
+_PAIR = ("ticker_a", "ticker_b")
+_CORRELATIONS = (
+    "ticker_a string, ticker_b string, list_count long, day_count long, correlation double"
+)
 
 # Below this share of the sum of squares, a variance from sums has too few good digits left.
 _CANCELLATION = 1e-4
@@ -43,32 +49,48 @@ def with_series(members: DataFrame, series: DataFrame) -> DataFrame:
 def member_correlations(
     closes: DataFrame, watchlists: DataFrame, min_days: int = 30, block_members: int = 256
 ) -> DataFrame:
-    """Correlate the returns of every two tickers that share a list and `min_days` dates."""
-
-    def correlate(tile: pa.Table) -> pa.Table:
-        returns = as_matrix(tile, absent=np.nan)
-        rows, columns = tile_sides(tile)
-        days, correlation = _pairwise_pearson(returns[rows], returns[columns])
-        row, column = np.nonzero(distinct_pairs(rows, columns) & (days >= min_days))
-        return pa.table(
-            {
-                "one": tile["ticker"].take(rows[row]),
-                "other": tile["ticker"].take(columns[column]),
-                "days": days[row, column].astype(np.int64),
-                "correlation": pa.array(correlation[row, column], from_pandas=True),
-            }
-        )
-
-    members = _members(watchlists)
+    """Correlate the returns of every two tickers that share a list and `min_days` dates.
+
+    Pairs are counted on names alone. Each is then computed once, in a tile of its first list, and
+    series travel only to the lists in which they have such a pair.
+    """
+    tile = ["list_id", "row_block", "column_block"]
+
+    def correlate(series: pa.Table, pairs: pa.Table) -> pa.Table:
+        returns = as_matrix(series, absent=np.nan)
+        tickers = series["ticker"].combine_chunks()
+        one, other = (pc.index_in(pairs[end], tickers).to_numpy() for end in _PAIR)
+        days, correlation = _pearson(returns, one, other, min_days)
+        found = pairs.select([*_PAIR, "list_count"]).append_column("day_count", [days])
+        found = found.append_column("correlation", pa.array(correlation, from_pandas=True))
+        return found.filter(days >= min_days)
+
+    series = materialize(return_series(closes, min_days))
+    members = join_on_hot_key(_members(watchlists), series.select("ticker"), ["ticker"])
     members = join_on_hot_key(members, block_counts(members, "list_id", block_members), ["list_id"])
-    tiles = pair_tiles(with_series(members, return_series(closes, min_days)), "list_id")
-    pairs = tiles.applyInArrow(correlate, "one string, other string, days long, correlation double")
-    return pairs.groupBy(
-        F.least("one", "other").alias("ticker_a"), F.greatest("one", "other").alias("ticker_b")
-    ).agg(
-        F.count("*").alias("list_count"),
-        F.max("days").alias("day_count"),
-        F.max("correlation").alias("correlation"),
+    pairs = materialize(_watched_pairs(members))
+    needed = pairs.select("list_id", "blocks", F.explode(F.array(*_PAIR)).alias("ticker")).distinct()
+    tiles = pair_tiles(with_series(materialize(needed), series), "list_id")
+    return tiles.cogroup(pairs.groupBy(*tile)).applyInArrow(correlate, _CORRELATIONS)
+
+
+def _watched_pairs(members: DataFrame) -> DataFrame:
+    """Each pair with its `list_count`, and the tile in which it meets on its first list."""
+    placed = members.withColumn("block", own_block())
+    seekers = placed.withColumn("partner", every_block()).withColumnRenamed("ticker", "ticker_a")
+    partners = placed.selectExpr("list_id", "block AS partner", "ticker AS ticker_b")
+    tile = F.struct(
+        "list_id",
+        "blocks",
+        F.least("block", "partner").alias("row_block"),
+        F.greatest("block", "partner").alias("column_block"),
+    )
+    return (
+        seekers.join(partners, ["list_id", "partner"])
+        .where("ticker_a < ticker_b")
+        .groupBy(*_PAIR)
+        .agg(F.count("*").alias("list_count"), F.min(tile).alias("tile"))
+        .select(*_PAIR, "list_count", "tile.*")
     )
 
 
@@ -82,15 +104,19 @@ def watchlist_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return member_correlations(read_daily_closes(spark, data_dir), watchlists)
 
 
-def list_indexes(closes: DataFrame, watchlists: DataFrame, base_level: float = 100.0) -> DataFrame:
-    """Compound each list's mean return. A member counts only on days when it has a return."""
+def list_returns(closes: DataFrame, watchlists: DataFrame) -> DataFrame:
+    """Per list and date, the `member_count` that has a return and their `mean_return`."""
     series = with_series(_members(watchlists), return_series(closes))
     returns = series.selectExpr("list_id", "inline(arrays_zip(days, values)) AS (day, change)")
-    days = returns.groupBy("list_id", F.date_from_unix_date("day").alias("report_date")).agg(
-        F.count("*").alias("member_count"), (1 + F.avg("change")).alias("growth")
+    return returns.groupBy("list_id", F.date_from_unix_date("day").alias("report_date")).agg(
+        F.count("*").alias("member_count"), F.avg("change").alias("mean_return")
     )
-    level = base_level * F.product("growth").over(so_far("list_id"))
-    return days.withColumn("index_level", level).drop("growth")
+
+
+def list_indexes(closes: DataFrame, watchlists: DataFrame, base_level: float = 100.0) -> DataFrame:
+    """Compound each list's mean return. A member counts only on days when it has a return."""
+    level = base_level * F.product(1 + F.col("mean_return")).over(so_far("list_id"))
+    return list_returns(closes, watchlists).withColumn("index_level", level).drop("mean_return")
 
 
 def watchlist_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,23 +132,26 @@ def _members(watchlists: DataFrame) -> DataFrame:
     return cleaned_entries(watchlists).withColumnRenamed("symbol", "ticker").distinct()
 
 
-def _pairwise_pearson(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each row of `left` and of `right`: their common days and the correlation on those.
+def _pearson(
+    returns: np.ndarray, one: np.ndarray, other: np.ndarray, min_days: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """For the pairs of rows `one[i]`, `other[i]`: their common days and the correlation on those.
 
     NaN marks an absent day, and a correlation with a constant side.
     """
-    has_x, has_y = np.isfinite(left).astype(float), np.isfinite(right).astype(float)
-    x, y = np.nan_to_num(left), np.nan_to_num(right)
-    days = has_x @ has_y.T
-    sum_x, sum_y = x @ has_y.T, has_x @ y.T
-    squares_x, squares_y = days * ((x * x) @ has_y.T), days * (has_x @ (y * y).T)
+    present, values = np.isfinite(returns).astype(float), np.nan_to_num(returns)
+    days = (present @ present.T)[one, other]
+    sums, squares = values @ present.T, (values * values) @ present.T
+    sum_x, sum_y = sums[one, other], sums[other, one]
+    squares_x, squares_y = days * squares[one, other], days * squares[other, one]
     spread_x, spread_y = squares_x - sum_x**2, squares_y - sum_y**2
+    products = days * (values @ values.T)[one, other]
     with np.errstate(divide="ignore", invalid="ignore"):
-        correlation = (days * (x @ y.T) - sum_x * sum_y) / np.sqrt(spread_x * spread_y)
+        correlation = (products - sum_x * sum_y) / np.sqrt(spread_x * spread_y)
 
     doubtful = (spread_x < _CANCELLATION * squares_x) | (spread_y < _CANCELLATION * squares_y)
-    for row, column in zip(*np.nonzero(doubtful)):
-        both = np.stack([left[row], right[column]])
+    for pair in np.flatnonzero(doubtful & (days >= min_days)):
+        both = returns[[one[pair], other[pair]]]
         both = both[:, np.isfinite(both).all(axis=0)]
-        correlation[row, column] = np.corrcoef(both)[0, 1] if np.ptp(both, axis=1).all() else np.nan
-    return days, np.clip(correlation, -1, 1)
+        correlation[pair] = np.corrcoef(both)[0, 1] if np.ptp(both, axis=1).all() else np.nan
+    return days.astype(np.int64), np.clip(correlation, -1, 1)

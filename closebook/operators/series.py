@@ -80,13 +80,22 @@ def block_counts(members: DataFrame, group: str, block_series: int) -> DataFrame
     return members.groupBy(group).agg(F.ceil(F.count("*") / block_series).alias("blocks"))
 
 
+def own_block() -> Column:
+    """The block of a `ticker` in a group that has `blocks` of them."""
+    return F.pmod(F.xxhash64("ticker"), "blocks")
+
+
+def every_block() -> Column:
+    return F.expr("explode(sequence(0, blocks - 1))")
+
+
 def pair_tiles(series: DataFrame, *group: str) -> GroupedData:
     """Tiles in which every two series of a group meet once. Each carries its group's `blocks`.
 
     A tile's series are marked `is_row` or `is_column`; where a block meets itself, all are both.
     """
-    placed = series.withColumn("block", _own_block("blocks"))
-    sent = placed.withColumn("partner", _every_block("blocks")).selectExpr(
+    placed = series.withColumn("block", own_block())
+    sent = placed.withColumn("partner", every_block()).selectExpr(
         *group,
         *SERIES_COLUMNS,
         "least(block, partner) AS row_block",
@@ -94,30 +103,9 @@ def pair_tiles(series: DataFrame, *group: str) -> GroupedData:
         "block <= partner AS is_row",
         "block >= partner AS is_column",
     )
-    return _as_tiles(sent, *group)
-
-
-def search_tiles(rows: DataFrame, columns: DataFrame, group: str, block_series: int) -> GroupedData:
-    """Tiles in which each series of `rows` meets each series of `columns` in its group once.
-
-    A row per group is broadcast, so the caller must bound their number.
-    """
-    row_counts = block_counts(rows, group, block_series).toDF(group, "row_blocks")
-    column_counts = block_counts(columns, group, block_series).toDF(group, "column_blocks")
-    counts = F.broadcast(row_counts.join(column_counts, group))
-
-    def send(series: DataFrame, own: str, other: str) -> DataFrame:
-        return series.join(counts, group).select(
-            group,
-            *SERIES_COLUMNS,
-            _own_block(f"{own}_blocks").alias(f"{own}_block"),
-            _every_block(f"{other}_blocks").alias(f"{other}_block"),
-            F.lit(True).alias(f"is_{own}"),
-            F.lit(False).alias(f"is_{other}"),
-        )
-
-    sent = send(rows, "row", "column").unionByName(send(columns, "column", "row"))
-    return _as_tiles(sent, group)
+    # Without a shuffle of their own, a group's tiles could all stay in one task of a join.
+    tile = (*group, "row_block", "column_block")
+    return spread(sent, *tile).groupBy(*tile)
 
 
 def tile_sides(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -145,17 +133,3 @@ def _packed(days: DataFrame, *statistics: str) -> DataFrame:
     points = F.expr("collect_list(struct(unix_date(report_date) AS day, value)) AS points")
     packed = days.groupBy("ticker").agg(points, *map(F.expr, statistics))
     return packed.selectExpr("* EXCEPT (points)", "points.day AS days", "points.value AS values")
-
-
-def _as_tiles(sent: DataFrame, *group: str) -> GroupedData:
-    """Without a shuffle of their own, a group's tiles could all stay in one task of a join."""
-    tile = (*group, "row_block", "column_block")
-    return spread(sent, *tile).groupBy(*tile)
-
-
-def _own_block(blocks: str) -> Column:
-    return F.pmod(F.xxhash64("ticker"), blocks)
-
-
-def _every_block(blocks: str) -> Column:
-    return F.expr(f"explode(sequence(0, {blocks} - 1))")

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from closebook.analytics import renames
 from closebook.analytics.clusters import linked_clusters
 from closebook.analytics.neighbours import Search, approx_similar_symbols, nearest_profiles
 from closebook.analytics.renames import rename_groups
@@ -31,7 +32,7 @@ def recall_of(found, data_dir):
 
 
 @pytest.mark.parametrize("data", ["market_dir", "awkward_dir"])
-def test_a_small_market_is_searched_exactly(spark, request, data):
+def test_a_market_that_fits_one_cell_loses_no_neighbour(spark, request, data):
     data_dir = request.getfixturevalue(data)
     assert recall_of(approx_similar_symbols(spark, data_dir), data_dir) == 1
 
@@ -40,7 +41,7 @@ def test_a_small_market_is_searched_exactly(spark, request, data):
 def test_a_search_by_cells_finds_nine_in_ten_neighbours(spark, inputs, sectors, members):
     inputs.land(raw_bars=sector_market(sectors, members))
     profiles = return_profiles(read_daily_closes(spark, inputs.dir))
-    found = nearest_profiles(profiles, Search(sample_size=60, cell_series=25, min_cells=2))
+    found = nearest_profiles(profiles, Search(cell_series=50))
     assert recall_of(found, inputs.dir) >= 0.9
 
 
@@ -79,3 +80,19 @@ def test_renames_are_linked_even_when_passers_by_hold_the_same_bars(spark):
         ("NEW", "NEW", 2),
         ("OLD", "NEW", 2),
     ]
+
+
+def test_placeholder_bars_that_all_hold_count_but_suggest_no_pair(spark, monkeypatch):
+    suspected, find = [], renames._suspected_pairs
+
+    def recording(*arguments):
+        suspected.extend(values(find(*arguments), "ticker", "other"))
+        return find(*arguments)
+
+    monkeypatch.setattr(renames, "_suspected_pairs", recording)
+    monkeypatch.setattr(renames, "_HOLDERS_PER_TASK", 1)
+    bars = [row for n in range(40) for row in history(f"T{n:02}", [1] * 19 + [2 + n // 2])]
+    assert values(rename_groups(frame(spark, bars)), "ticker", "current_ticker") == [
+        (f"T{n:02}", f"T{n - n % 2:02}") for n in range(40)
+    ]
+    assert len(suspected) == 19
