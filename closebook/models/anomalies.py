@@ -2,7 +2,8 @@
 
 Stored history teaches what is normal for each ticker: the median and spread of a few scale-free
 measures of a bar. Medians and quartiles are used because history holds errors of its own. An
-incoming bar scores by the measure that lies farthest out, in robust standard deviations.
+incoming bar scores by the measure that lies farthest out, in robust standard deviations. Its
+distance from the stored price is one more measure, so an error shows even in a load of one bar.
 """
 
 from __future__ import annotations
@@ -10,11 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from closebook.operators.daily import unrounded_daily_bars
+from closebook.functions.prices import is_finite
+from closebook.joins import join_on_hot_key
+from closebook.operators.daily import history_order, so_far, unrounded_daily_bars
 from closebook.operators.feed import with_bar_day
 from closebook.quality.bars import single_bar_faults
 from closebook.schemas import NUMBER_FIELDS
-from closebook.sources.inputs import read_input
+from closebook.sources.inputs import read_history, read_input
 from closebook.sources.warehouse import Warehouse
 
 # The measures, each with the least spread it is given, so that flat histories raise no alarms.
@@ -28,6 +31,8 @@ _QUARTILES = [0.25, 0.5, 0.75]
 _QUARTILE_GAP_OF_NORMAL = 1.349
 # A ticker's own norms and the market's count equally at this many days of history.
 _PRIOR_DAYS = 20
+# Dividends and real jumps also move a price from its stored level, so that gap gets more room.
+_LEAST_STORED_SPREAD = 0.1
 
 
 def learn_norms(raw: DataFrame) -> DataFrame:
@@ -44,11 +49,12 @@ def learn_norms(raw: DataFrame) -> DataFrame:
     return days.groupBy(F.col("ticker").alias("symbol")).agg(F.count("*").alias("days"), *norms)
 
 
-def score_bars(feed: DataFrame, norms: DataFrame) -> DataFrame:
+def score_bars(feed: DataFrame, norms: DataFrame, raw: DataFrame) -> DataFrame:
     """Each distinct bar of each load with its `anomaly_score`, main `reason` and `is_anomaly`.
 
     A bar is compared with its neighbours in the same load, which the vendor adjusted for the same
-    splits. Symbols with little or no history lean on the market's typical norms.
+    splits, and with the level of its symbol in `raw`, allowing for the splits that the feed
+    declares. Symbols with little or no history lean on the market's typical norms.
     """
     key = ["load_id", "symbol", "report_date", *NUMBER_FIELDS]
     fault = F.coalesce(*(F.when(broken, rule) for rule, broken in single_bar_faults().items()))
@@ -61,7 +67,11 @@ def score_bars(feed: DataFrame, norms: DataFrame) -> DataFrame:
         / F.greatest(norm[f"{name}_spread"], F.lit(least_spread))
         for name, least_spread in LEAST_SPREADS.items()
     }
-    bars = bars.join(norms, "symbol", "left").withColumns(distances)
+    drift = norm["price_jump_spread"] * F.sqrt(1 + F.col("days_since_stored"))
+    distances["stored_level"] = _gap_from_stored() / F.greatest(drift, F.lit(_LEAST_STORED_SPREAD))
+    bars = join_on_hot_key(bars, _stored_levels(feed, raw), ["symbol", "report_date"], "left")
+    by_symbol = norms.join(_split_offsets(feed), "symbol", "left")
+    bars = join_on_hot_key(bars, by_symbol, ["symbol"], "left").withColumns(distances)
     farthest = F.greatest(*distances)
     reason = F.coalesce("fault", *(F.when(F.col(name) == farthest, name) for name in distances))
     score = F.least(F.when(F.isnull("fault"), farthest), F.lit(CERTAIN_SCORE))
@@ -80,9 +90,58 @@ def bar_anomaly_scores(spark: SparkSession, data_dir: str, *, root: str | None =
     One row per distinct bar of each load, with its `anomaly_score` and the `reason` that weighs
     most. Bars marked `is_anomaly` are worth holding back from history.
     """
-    norms = learn_norms(read_input(spark, data_dir, "raw_bars"))
-    stored = Warehouse(spark, root).table("models/bar_norms").replace(norms)
-    return score_bars(read_input(spark, data_dir, "vendor_bars"), stored.read())
+    raw = read_history(spark, data_dir)
+    norms = Warehouse(spark, root).table("models/bar_norms").replace(learn_norms(raw))
+    return score_bars(read_input(spark, data_dir, "vendor_bars"), norms.read(), raw)
+
+
+def _stored_levels(feed: DataFrame, raw: DataFrame) -> DataFrame:
+    """Per symbol and day of the feed: `stored_log_close` as of that day, and `days_since_stored`.
+
+    A level is the median of three stored days in a row, since history has errors of its own.
+    """
+    days = with_bar_day(feed).select("symbol", "report_date").dropna().distinct()
+    order = history_order()
+    log_close = F.log("close")
+    before, after = (
+        F.coalesce(F.lag(log_close, step).over(order), F.lag(log_close, -2 * step).over(order))
+        for step in (1, -1)
+    )
+    level = F.coalesce(_median_of_three(before, log_close, after), log_close).alias("level")
+    stored = unrounded_daily_bars(raw).select(
+        F.col("ticker").alias("symbol"), "report_date", F.struct("report_date", level).alias("own")
+    )
+    as_of = Window.partitionBy("symbol").orderBy("report_date")
+    both = stored.unionByName(days, allowMissingColumns=True)
+    latest = both.withColumn("latest", F.max("own").over(as_of)).where("own IS NULL")
+    return latest.selectExpr(
+        "symbol",
+        "report_date",
+        "latest.level AS stored_log_close",
+        "datediff(report_date, latest.report_date) AS days_since_stored",
+    )
+
+
+def _split_offsets(feed: DataFrame) -> DataFrame:
+    """Per symbol, `splits`: the running totals of the logarithms of its declared splits."""
+    ratio = F.col("stock_splits")
+    declared = with_bar_day(feed).where(is_finite(ratio) & (ratio > 0) & F.isnotnull("bar_time"))
+    splits = declared.groupBy("symbol", "report_date").agg(F.log(F.max(ratio)).alias("step"))
+    totals = splits.withColumn("total", F.sum("step").over(so_far("symbol")))
+    return totals.groupBy("symbol").agg(F.collect_list("total").alias("splits"))
+
+
+def _gap_from_stored() -> Column:
+    """How far the close is from the stored level, if either has missed any run of the splits."""
+    totals = F.array_append(F.coalesce("splits", F.array().cast("array<double>")), 0.0)
+    gap = F.col("log_close") - F.col("stored_log_close")
+    gaps = F.transform(totals, lambda one: F.transform(totals, lambda two: F.abs(gap + one - two)))
+    return F.array_min(F.flatten(gaps))
+
+
+def _median_of_three(one: Column, two: Column, three: Column) -> Column:
+    """Null unless all three are there."""
+    return one + two + three - F.least(one, two, three) - F.greatest(one, two, three)
 
 
 def _blended_norms(norms: DataFrame) -> dict[str, Column]:
@@ -100,13 +159,18 @@ def _with_measures(bars: DataFrame, series_key: list[str]) -> DataFrame:
     order = Window.partitionBy(*series_key).orderBy("report_date", *NUMBER_FIELDS)
 
     def jump(name: str) -> Column:
-        """How far a value stands from the nearest of its neighbours.
+        """How far a value stands from the median of the three before it and of the three after.
 
-        A wrong value is far from all of them. The day after it, and a lasting move, are not.
+        A wrong value, or two in a row, is far from both. The days around it, and a lasting move,
+        are near one. A side with fewer bars vouches for a value by the farthest that it has.
         """
         value = F.col(name)
-        neighbours = (F.lag(value, offset).over(order) for offset in (-2, -1, 1, 2))
-        return F.least(*(F.abs(value - neighbour) for neighbour in neighbours))
+        gaps, complete = [], F.lit(False)
+        for direction in (1, -1):
+            side = [F.lag(value, direction * step).over(order) for step in (3, 2, 1)]
+            gaps.append(F.abs(value - F.coalesce(_median_of_three(*side), *side)))
+            complete |= side[0].isNotNull()
+        return F.when(complete, F.least(*gaps))
 
     logs = bars.withColumns({"log_close": F.log("close"), "log_volume": F.log1p("volume")})
     return logs.withColumns(

@@ -7,7 +7,6 @@ eigenvector is the factor's own daily series, and X times that gives the loading
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -19,23 +18,20 @@ from closebook.operators.daily import read_daily_closes
 from closebook.operators.series import as_matrix, day_axis, return_profiles
 from closebook.session import materialize
 
-log = logging.getLogger(__name__)
-
-# The basis is sent to every executor, so it is kept to this many numbers (32 MB).
-MAX_BASIS_VALUES = 4_000_000
+# A pass sends this many vectors, each with a number per day, to every executor.
+VECTORS_PER_PASS = 256
 
 _TOLERANCE = 1e-11
-_MAX_PASSES = 200
 _MATRIX_ROWS = "row long, cells array<double>"
 
 
-def factor_loadings(profiles: DataFrame, max_basis_values: int = MAX_BASIS_VALUES) -> DataFrame:
+def factor_loadings(profiles: DataFrame, vectors_per_pass: int = VECTORS_PER_PASS) -> DataFrame:
     """Each ticker's `loading`, and the share of all variance that the factor explains."""
     profiles = materialize(profiles)
     axis = day_axis(profiles)
     if not len(axis):
         return profiles.selectExpr("ticker", "0D AS loading", "0D AS explained_share")
-    eigenvalue, factor = _leading_direction(profiles, axis, max_basis_values)
+    eigenvalue, factor = _leading_direction(profiles, axis, vectors_per_pass)
     weights = factor / np.sqrt(eigenvalue)
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,26 +58,23 @@ def market_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     return factor_loadings(return_profiles(read_daily_closes(spark, data_dir)))
 
 
-def _leading_direction(
-    profiles: DataFrame, axis: np.ndarray, max_basis_values: int
-) -> tuple[float, np.ndarray]:
-    """The largest eigenvalue of X'X and its eigenvector, by subspace iteration.
+def _leading_direction(profiles: DataFrame, axis: np.ndarray, width: int) -> tuple[float, np.ndarray]:
+    """The largest eigenvalue of X'X and its eigenvector, by a block Krylov iteration.
 
-    A basis that spans all days, as it does by default for up to 2,000 of them, needs one pass.
+    Each pass widens the basis by the images of its newest vectors, until the residual is within
+    tolerance. At the latest that is when the basis spans all days.
     """
-    width = int(np.clip(max_basis_values // len(axis), 1, len(axis)))
-    image = np.random.default_rng(0).standard_normal((len(axis), width))
-    for _ in range(_MAX_PASSES):
-        basis = np.linalg.qr(image).Q
-        image = _gram_times(profiles, axis, basis)
+    basis = image = np.empty((len(axis), 0))
+    newest = np.random.default_rng(0).standard_normal((len(axis), width))
+    while basis.shape[1] < len(axis):
+        fresh = np.linalg.qr(np.hstack([basis, newest])).Q[:, basis.shape[1] :]
+        newest = _gram_times(profiles, axis, fresh)
+        basis, image = np.hstack([basis, fresh]), np.hstack([image, newest])
         eigenvalues, mixes = np.linalg.eigh(basis.T @ image)
         eigenvalue, direction = float(eigenvalues[-1]), basis @ mixes[:, -1]
-        error = np.linalg.norm(image @ mixes[:, -1] / eigenvalue - direction)
-        if error <= _TOLERANCE:
-            break
-    else:
-        log.warning("the factor is only accurate to %.1e after %d passes", error, _MAX_PASSES)
-    return eigenvalue, direction
+        if np.linalg.norm(image @ mixes[:, -1] / eigenvalue - direction) <= _TOLERANCE:
+            return eigenvalue, direction
+    raise ArithmeticError("the leading factor cannot be computed to the required accuracy")
 
 
 def _gram_times(profiles: DataFrame, axis: np.ndarray, basis: np.ndarray) -> np.ndarray:

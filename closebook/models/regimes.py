@@ -2,7 +2,7 @@
 
 Spark reduces all returns to one figure per exchange and day. Each exchange's series, which the
 calendar bounds, is then fitted with a hidden Markov model of two states. Regimes are expected to
-last, so a single wild day does not start one.
+last, so a single wild day does not start one. An exchange that one state explains as well is calm.
 """
 
 from __future__ import annotations
@@ -27,7 +27,11 @@ from closebook.sources.inputs import read_input
 _STRESS_LIMITS = (0.25, 4.0)
 # A day with this many tickers counts half as much as one with very many.
 _THIN_DAY_TICKERS = 10
-_FITTING_PASSES = 30
+# Turbulence means moves at least a quarter larger than on calm days.
+_LEAST_GAP = np.log(1.25)
+_TOLERANCE = 1e-5
+# A fit that has not settled by then never will, and fails the job.
+_HOPELESS_PASSES = 100_000
 
 
 def exchange_stress(closes: DataFrame, listings: DataFrame) -> DataFrame:
@@ -85,23 +89,35 @@ def market_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
 def turbulence_chances(levels: np.ndarray, weights: np.ndarray, switch_chance: float) -> np.ndarray:
     """Each day's chance of being in the higher of two states, by expectation-maximisation.
 
-    A state has its own mean level. Both share a variance, which a day's weight divides.
+    A state has its own mean level. Both share a variance, which a day's weight divides. All chances
+    are zero unless the states lie clearly apart and beat a single state by the Bayesian information
+    criterion.
     """
     # One day's evidence may pay for one switch, but not for the switch back as well.
     limit = -np.log(switch_chance)
+    all_calm = np.zeros(len(levels))
     chances = (levels > levels.mean()).astype(float)
-    for _ in range(_FITTING_PASSES):
+    for _ in range(_HOPELESS_PASSES):
         if np.ptp(chances) == 0:
-            return np.zeros_like(chances)
+            return all_calm
         calm, turbulent = (np.average(levels, weights=weights * p) for p in (1 - chances, chances))
         off_calm, off_turbulent = (weights * (levels - mean) ** 2 for mean in (calm, turbulent))
         variance = np.mean((1 - chances) * off_calm + chances * off_turbulent) + 1e-12
-        evidence = np.exp(np.clip((off_calm - off_turbulent) / (2 * variance), -limit, limit))
+        log_ratios = (off_calm - off_turbulent) / (2 * variance)
+        evidence = np.exp(np.clip(log_ratios, -limit, limit))
         before = _prior_odds(evidence, switch_chance)
-        after = _prior_odds(evidence[::-1], switch_chance)[::-1]
-        odds = before * evidence * after
-        chances = odds / (1 + odds)
-    return chances
+        odds = before * evidence * _prior_odds(evidence[::-1], switch_chance)[::-1]
+        previous, chances = chances, odds / (1 + odds)
+        if np.abs(chances - previous).max() <= _TOLERANCE:
+            break
+    else:
+        raise ArithmeticError("the regimes do not settle")
+
+    two_states = np.logaddexp(0, np.log(before) + log_ratios) - np.log1p(before)
+    two_states -= (off_calm / variance + np.log(variance)) / 2
+    spread = np.mean(weights * (levels - np.average(levels, weights=weights)) ** 2)
+    gain = np.sum(two_states + (1 + np.log(spread)) / 2)
+    return chances if gain > np.log(len(levels)) and turbulent - calm >= _LEAST_GAP else all_calm
 
 
 def _prior_odds(evidence: np.ndarray, switch_chance: float) -> np.ndarray:

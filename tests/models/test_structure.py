@@ -49,10 +49,10 @@ def test_loadings_are_the_leading_eigenvector(spark, request, data):
     assert_leading_factor(market_factor(spark, data_dir), data_dir)
 
 
-def test_a_calendar_too_long_for_one_pass_is_iterated_to_the_same_factor(spark, inputs):
+def test_narrow_passes_are_repeated_until_they_give_the_same_factor(spark, inputs):
     inputs.land(raw_bars=sector_market(sectors=2, members=25))
     profiles = return_profiles(read_daily_closes(spark, inputs.dir))
-    assert_leading_factor(factor_loadings(profiles, max_basis_values=2500), inputs.dir)
+    assert_leading_factor(factor_loadings(profiles, vectors_per_pass=20), inputs.dir)
 
 
 @pytest.mark.parametrize("data", ["market_dir", "awkward_dir"])
@@ -97,6 +97,14 @@ def test_regimes_are_found_under_noise_that_hides_them_on_single_days():
     assert np.mean((turbulence_chances(levels, np.ones(400), 0.01) > 0.5) == truth) > 0.95
 
 
+@pytest.mark.parametrize("tickers", [1, 8, 200])
+def test_noise_of_constant_variance_is_calm(tickers):
+    for seed in range(20):
+        moves = np.abs(np.random.default_rng(seed).normal(size=(300, tickers)))
+        levels = np.log((moves / moves.mean(axis=0)).mean(axis=1).clip(0.25, 4))
+        assert turbulence_chances(levels, np.ones(300), 0.01).max() == 0
+
+
 def test_an_exchange_on_which_nothing_moves_is_calm(spark, inputs):
     inputs.land(raw_bars=history("FLAT", [5] * 10))
     assert values(market_regimes(spark, inputs.dir), "regime") == ["calm"] * 9
@@ -112,7 +120,7 @@ def test_the_usual_moves_of_a_penny_stock_are_no_anomaly(run, inputs):
 def test_planted_vendor_errors_score_high_and_sound_bars_do_not(run, inputs):
     chance = np.random.default_rng(4)
     stored = compounded("A", chance.normal(0, 0.015, 200))
-    closes = (50 * np.cumprod(1 + chance.normal(0, 0.015, 60))).tolist()
+    closes = (stored[-1]["close"] * np.cumprod(1 + chance.normal(0, 0.015, 60))).tolist()
     # These errors are made up for the test.
     errors = {
         10: ("price_jump", dict.fromkeys(PRICE_FIELDS, closes[10] * 100)),
@@ -134,3 +142,24 @@ def test_planted_vendor_errors_score_high_and_sound_bars_do_not(run, inputs):
     assert values(scores.where("is_anomaly"), "symbol", "report_date", "reason") == [
         (symbol, days[n], reason) for symbol in ("A", "UNSEEN") for n, (reason, _) in errors.items()
     ]
+
+
+def test_lone_and_adjacent_wrong_prices_are_flagged_but_not_a_declared_split(run, inputs):
+    days = weekdays(12, "2024-02-12")
+    # The hundredfold prices, in the feed and in the last stored bar of C, are made up for the test.
+    stored = {"A": [50] * 30, "B": [50] * 30, "C": [50] * 29 + [5000]}
+    inputs.land(
+        raw_bars=[row for ticker, closes in stored.items() for row in history(ticker, closes)],
+        vendor_bars=[
+            feed_bar("A", days[0], 5000, load_id=1),
+            *(feed_bar("A", on, 5000, load_id=2) for on in days[:2]),
+            feed_bar("A", days[2], 51, load_id=2),
+            *(feed_bar("NEW", on, 5000 if on in days[5:7] else 50, load_id=3) for on in days),
+            feed_bar("B", days[0], 5, load_id=4, stock_splits=10.0),
+            feed_bar("B", days[1], 5, load_id=5),
+            feed_bar("C", days[0], 50, load_id=6),
+        ],
+    )
+    assert values(run(bar_anomaly_scores).where("is_anomaly"), "load_id", "close") == [
+        (load_id, 5000) for load_id in (1, 2, 2, 3, 3)
+    ]
