@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from closebook.functions.dates import zoned_instant
@@ -14,7 +14,7 @@ from closebook.operators.staging import dated, with_day
 from closebook.operators.weeks import repeated_days
 from closebook.schemas import DAY_KEY, NUMBER_FIELDS, RAW_BARS
 from closebook.session import materialize
-from closebook.sources.inputs import read_input
+from closebook.sources.inputs import read_history, read_input
 from closebook.sources.layouts import ByFlag
 from closebook.sources.warehouse import Warehouse
 
@@ -46,7 +46,7 @@ def validate_raw_bars(spark: SparkSession, data_dir: str, *, root: str | None =
 
     The two kinds go to separate folders in one write, so together they always equal the input.
     """
-    checked = with_broken_rules(read_input(spark, data_dir, "raw_bars"))
+    checked = with_broken_rules(read_history(spark, data_dir))
     table = Warehouse(spark, root).table("checked_bars", layout=ByFlag("quarantined"))
     stored = table.replace(checked).read()
     return stored.groupBy("ticker").agg(
@@ -92,31 +92,40 @@ def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return spikes(read_daily_closes(spark, data_dir))
 
 
-def lasting_jumps(closes: DataFrame, days: int = 5, percent: int = 60) -> DataFrame:
-    """Days from which `days` closes all lie `percent` above the `days` before, or the reverse."""
+def lasting_jumps(closes: DataFrame, percent: int, usual_moves: int, days: int = 5) -> DataFrame:
+    """Days from which `days` closes all lie far above the `days` before, or the reverse.
+
+    Far is at least `percent`, and at least `usual_moves` times the ticker's median daily move.
+    """
     order = history_order()
     earlier, onward = order.rowsBetween(-days, -1), order.rowsBetween(0, days - 1)
 
+    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    closes = closes.withColumn("ratio", F.col("cents") / F.lag("cents").over(order))
+    closes = closes.withColumn("usual_move", F.percentile(F.abs(F.log("ratio")), 0.5).over(whole))
+
     def is_above(upper: WindowSpec, lower: WindowSpec) -> Column:
-        return 100 * F.min("cents").over(upper) >= (100 + percent) * F.max("cents").over(lower)
+        high, low = F.min("cents").over(upper), F.max("cents").over(lower)
+        is_unusual = F.log(high / low) >= usual_moves * F.col("usual_move")
+        return is_unusual & (100 * high >= (100 + percent) * low)
 
     is_complete = F.count("*").over(earlier) + F.count("*").over(onward) == 2 * days
-    rows = closes.withColumns(
-        {
-            "shifts": is_complete & (is_above(onward, earlier) | is_above(earlier, onward)),
-            "ratio": F.col("cents") / F.lag("cents").over(order),
-        }
-    )
+    shifts = is_complete & (is_above(onward, earlier) | is_above(earlier, onward))
+    rows = closes.withColumn("shifts", shifts)
     return rows.where("shifts").select(*DAY_KEY, close_price(), "ratio")
 
 
-def level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+def level_shifts(
+    spark: SparkSession, data_dir: str, *, percent: int = 20, usual_moves: int = 8
+) -> DataFrame:
     """Find lasting jumps in stored closes, the mark of a split that older rows have missed.
 
     Unlike a spike, the price stays on its new level. `ratio` is the close over the one before, so
-    about 0.5 suggests a two-for-one split.
+    about 0.5 suggests a two-for-one split. The levels must lie `percent` apart, and `usual_moves`
+    times the ticker's median daily move, so a quiet ticker shows a small split and a wild one does
+    not show its ordinary days.
     """
-    return lasting_jumps(read_daily_closes(spark, data_dir))
+    return lasting_jumps(read_daily_closes(spark, data_dir), percent, usual_moves)
 
 
 def early_fetches(feed: DataFrame, listings: DataFrame, calendar: DataFrame) -> DataFrame:

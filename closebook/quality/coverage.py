@@ -24,7 +24,7 @@ from closebook.operators.feed import of_symbols
 from closebook.operators.staging import dated, scheduled_days, stage, with_day
 from closebook.operators.weeks import day_copies, ticker_days
 from closebook.schemas import DAY_KEY, PRICE
-from closebook.sources.inputs import read_input
+from closebook.sources.inputs import read_history, read_input, read_report
 from closebook.sources.watchlists import chosen_symbols
 
 _READABLE_NUMBER = r"^-?[0-9]+(\.[0-9]+)?\z"
@@ -65,31 +65,37 @@ def missing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     Tickers without a known exchange cannot be checked.
     """
     return session_gaps(
-        read_input(spark, data_dir, "raw_bars"),
+        read_history(spark, data_dir),
         read_input(spark, data_dir, "listings"),
         read_input(spark, data_dir, "trading_calendar"),
     )
 
 
-def session_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per exchange and day, how many tickers have a bar, out of those whose history spans it.
+def session_coverage(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
+    """Per exchange and day, how many tickers have a bar, out of those that should have one.
 
-    Few `present_tickers` on a session point to a vendor outage or a holiday that the calendar
-    lacks. Any on a day that is no session point to misdated bars.
+    A ticker is active from its first bar until it is delisted or, if it is not, until the day
+    before `run_date`; so an outage shows while it lasts. Few `present_tickers` on a session point
+    to an outage or a holiday that the calendar lacks. Any on another day point to misdated bars.
     """
-    order = history_order()
-    days = ticker_days(dated(read_input(spark, data_dir, "raw_bars")), copies="sum(1)").withColumns(
-        {
-            "is_first": F.lag("copies").over(order).isNull(),
-            "is_last": F.lead("copies").over(order).isNull(),
-        }
+    listings = read_input(spark, data_dir, "listings").where("exchange_code IS NOT NULL")
+    days = ticker_days(dated(read_history(spark, data_dir)), copies="sum(1)")
+    order, day = history_order(), F.col("report_date")
+    days = days.withColumns(
+        {"is_first": F.lag(day).over(order).isNull(), "is_last": F.lead(day).over(order).isNull()}
     )
-    listed = with_exchange(days, read_input(spark, data_dir, "listings"))
-    counts = listed.where("exchange_code IS NOT NULL").groupBy("exchange_code", "report_date")
+    until = F.greatest(day, F.least("delisted_on", F.date_sub(F.lit(run_date), 1)))
+    bar_and_end = F.create_map(F.lit("bar"), day, F.lit("end"), F.when(F.col("is_last"), until))
+    events = days.join(listings, F.col("ticker") == F.col("symbol")).select(
+        "exchange_code",
+        "is_first",
+        F.explode(bar_and_end).alias("event", "report_date"),
+    )
+    counts = events.where(day.isNotNull()).groupBy("exchange_code", "report_date")
     counts = counts.agg(
-        F.count("*").alias("present_tickers"),
-        F.count_if("is_first").alias("starts"),
-        F.count_if("is_last").alias("ends"),
+        F.expr("count_if(event = 'bar') AS present_tickers"),
+        F.expr("count_if(event = 'bar' AND is_first) AS starts"),
+        F.expr("count_if(event = 'end') AS ends"),
     )
     sessions = read_input(spark, data_dir, "trading_calendar").selectExpr(
         "exchange_code", "session_date AS report_date", "true AS is_session"
@@ -97,7 +103,7 @@ def session_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     dates = sessions.join(counts, ["exchange_code", "report_date"], "full").fillna(0).fillna(False)
     active = F.sum(F.expr("starts - ends")).over(so_far("exchange_code")) + F.col("ends")
     spanned = dates.withColumn("active_tickers", active).where("active_tickers > 0")
-    return spanned.drop("starts", "ends")
+    return spanned.where("is_session OR present_tickers > 0").drop("starts", "ends")
 
 
 def staging_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +112,7 @@ def staging_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     A day never staged is missing from the mart, and one staged twice skews the means. Neighbouring
     daily runs share a day, since both ends of an interval count.
     """
-    per_day = day_copies(dated(read_input(spark, data_dir, "raw_bars"))).groupBy("report_date")
+    per_day = day_copies(dated(read_history(spark, data_dir))).groupBy("report_date")
     days = per_day.agg(F.sum("copies").alias("raw_rows"), F.count("*").alias("tickers"))
     runs = scheduled_days(read_input(spark, data_dir, "build_runs")).groupBy("report_date")
     covered = days.join(runs.agg(F.count("*").alias("run_count")), "report_date", "left")
@@ -123,7 +129,7 @@ def staging_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     It compares the mart of append-only staging with the mart of the same days staged once. A bar
     that is staged twice shifts the means of up to 51 later rows, so the harm outlasts the overlap.
     """
-    staged = stage(read_input(spark, data_dir, "raw_bars"))
+    staged = stage(read_history(spark, data_dir))
     run_days = scheduled_days(read_input(spark, data_dir, "build_runs"))
     once = staged.join(run_days, "report_date", "left_semi")
     appended = staged.join(run_days, "report_date")
@@ -143,7 +149,7 @@ def symbol_freshness(spark: SparkSession, data_dir: str, *, run_date: date = RUN
     'no_history', or 'unknown' if the symbol has no exchange.
     """
     last_days = (
-        with_day(read_input(spark, data_dir, "raw_bars"))
+        with_day(read_history(spark, data_dir))
         .where(F.col("report_date") < run_date)
         .groupBy(F.col("ticker").alias("symbol"))
         .agg(F.max("report_date").alias("last_date"))
@@ -202,8 +208,8 @@ def reconcile_report(
     This finds hand edits and figures that history has since corrected. Each ticker and day is
     listed with the first of these problems that applies.
     """
-    report = read_input(spark, data_dir, "report_sheet")
-    return report_problems(report, read_input(spark, data_dir, "raw_bars"), interval)
+    report = read_report(spark, data_dir)
+    return report_problems(report, read_history(spark, data_dir), interval)
 
 
 def _absent_days(raw: DataFrame) -> DataFrame:

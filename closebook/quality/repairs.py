@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from closebook.defaults import RELOAD_DAYS, RUN_DATE
 from closebook.intervals import Interval
 from closebook.operators.daily import feed_closes, history_order, read_daily_closes
-from closebook.operators.weeks import pack_weeks, unpack_weeks
+from closebook.operators.staging import dated
+from closebook.operators.weeks import pack_weeks, ticker_days, unpack_weeks
 from closebook.quality.bars import price_spikes
 from closebook.quality.coverage import missing_sessions, symbol_freshness
 from closebook.session import materialize
-from closebook.sources.inputs import read_input
+from closebook.sources.inputs import pending_loads, read_history, read_input
 
 
 def merge_ranges(wanted: DataFrame, bridge_days: int) -> DataFrame:
@@ -40,7 +41,11 @@ def refetch_requests(
     """List the date ranges to ask the vendor for, so that watched histories become whole.
 
     A range is wanted for a gap, a price spike, a stale end or a symbol without history. A request
-    costs more than a few extra bars, so ranges up to `bridge_days` apart become one.
+    costs more than a few extra bars, so ranges up to `bridge_days` apart become one. Nothing is
+    wanted after a delisting.
+
+    `start_date` and `end_date` mean what they do in `feed_loads`: the vendor leaves the end day out
+    and the load still deletes it. So a request runs on to a day for which no bar is stored.
     """
     lags = materialize(symbol_freshness(spark, data_dir, run_date=run_date))
     reload_start = Interval.ending(run_date, RELOAD_DAYS).start
@@ -55,27 +60,53 @@ def refetch_requests(
     spikes = price_spikes(spark, data_dir)
     spikes = spikes.selectExpr("ticker", "report_date", "report_date", "'spike'")
     wanted = ends.union(gaps).union(spikes).join(lags, "symbol", "left_semi")
-    return merge_ranges(wanted, bridge_days)
+    delistings = read_input(spark, data_dir, "listings").select("symbol", "delisted_on")
+    wanted = wanted.join(delistings, "symbol", "left")
+    wanted = wanted.withColumn("last_day", F.least("last_day", "delisted_on"))
+    wanted = _past_stored_days(wanted.where("first_day <= last_day"), read_history(spark, data_dir))
+    return merge_ranges(wanted, bridge_days).selectExpr(
+        "symbol", "first_day AS start_date", "last_day + 1 AS end_date", "reasons"
+    )
+
+
+def _past_stored_days(wanted: DataFrame, raw: DataFrame) -> DataFrame:
+    """Move each `last_day` on over the stored days that follow it without a break."""
+    days = ticker_days(dated(raw), copies="sum(1)")
+    stretch = F.date_sub("report_date", F.row_number().over(history_order()))
+    stretches = days.withColumn("stretch", stretch).select(
+        F.col("ticker").alias("symbol"),
+        F.date_sub("report_date", 1).alias("last_day"),
+        F.max("report_date").over(Window.partitionBy("ticker", "stretch")).alias("stretch_end"),
+    )
+    followed = wanted.join(stretches, ["symbol", "last_day"], "left")
+    return followed.withColumn("last_day", F.coalesce("stretch_end", "last_day"))
 
 
 def rescalings(
-    closes: DataFrame, feed: DataFrame, min_days: int = 20, tolerance: float = 0.001
+    closes: DataFrame,
+    loads: DataFrame,
+    feed: DataFrame,
+    min_days: int = 20,
+    tolerance: float = 0.001,
 ) -> DataFrame:
     """The loads whose closes are, in the median over `min_days` or more, a multiple of `closes`.
 
-    `seam_date` is the first day that both have, if `closes` go back further, and otherwise null.
+    Only bars inside a load's range count. `seam_date` is the first day that both have, if `closes`
+    go back before that range, and otherwise null.
     """
-    load = ["load_id", "symbol"]
-    delivered = unpack_weeks(pack_weeks(feed_closes(feed), load, new="max(cents)"), load, "new")
-    is_first = F.lag("cents").over(history_order()).isNull()
-    stored = closes.withColumn("is_first", is_first).withColumnRenamed("ticker", "symbol")
+    logged = feed_closes(feed).drop("fetched_at").join(loads, ["load_id", "symbol"])
+    in_range = logged.where("report_date BETWEEN start_date AND end_date")
+    load = ["load_id", "symbol", "start_date"]
+    delivered = unpack_weeks(pack_weeks(in_range, load, new="max(cents)"), load, "new")
+    first_stored = F.min("report_date").over(history_order())
+    stored = closes.withColumn("first_stored", first_stored).withColumnRenamed("ticker", "symbol")
     # Each group has at most one row per calendar day, so an exact median is affordable.
     loads = delivered.join(stored, ["symbol", "report_date"]).groupBy(*load)
     loads = loads.agg(
         F.count("*").alias("common_days"),
         F.expr("median(new / cents) AS ratio"),
-        F.when(~F.bool_or("is_first"), F.min("report_date")).alias("seam_date"),
-    )
+        F.expr("if(min(first_stored) < start_date, min(report_date), NULL) AS seam_date"),
+    ).drop("start_date")
     return loads.where((F.col("common_days") >= min_days) & (F.abs(F.col("ratio") - 1) > tolerance))
 
 
@@ -86,4 +117,4 @@ def load_rescalings(spark: SparkSession, data_dir: str) -> DataFrame:
     the old scale, so the mart would show a move at the seam that never happened.
     """
     feed = read_input(spark, data_dir, "vendor_bars")
-    return rescalings(read_daily_closes(spark, data_dir), feed)
+    return rescalings(read_daily_closes(spark, data_dir), pending_loads(spark, data_dir), feed)

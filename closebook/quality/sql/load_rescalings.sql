@@ -1,6 +1,8 @@
 WITH delivered AS (
-    SELECT load_id, symbol, report_date, (max(close_price) * 100)::BIGINT AS new_cents
+    SELECT load_id, symbol, start_date, report_date, (max(close_price) * 100)::BIGINT AS new_cents
     FROM (${feed_closes})
+    JOIN feed_loads USING (load_id, symbol)
+    WHERE report_date BETWEEN start_date AND end_date
     GROUP BY ALL
 ),
 stored AS (
@@ -9,7 +11,7 @@ stored AS (
     FROM (${daily_closes})
 )
 SELECT load_id, symbol, count(*) AS common_days, median(new_cents / cents) AS ratio,
-       nullif(min(report_date), min(first_stored)) AS seam_date
+       if(min(first_stored) < min(start_date), min(report_date), NULL) AS seam_date
 FROM delivered
 JOIN stored USING (symbol, report_date)
 GROUP BY load_id, symbol

@@ -1,11 +1,12 @@
 WITH days AS (
-    SELECT DISTINCT exchange_code, ticker, report_date
+    SELECT DISTINCT exchange_code, ticker, report_date, delisted_on
     FROM (${raw_with_day})
     JOIN listings ON symbol = ticker
     WHERE report_date IS NOT NULL AND exchange_code IS NOT NULL
 ),
 spans AS (
-    SELECT exchange_code, ticker, min(report_date) AS first_day, max(report_date) AS last_day
+    SELECT exchange_code, ticker, min(report_date) AS first_day,
+           greatest(max(report_date), least(min(delisted_on), DATE '2024-06-29')) AS last_day
     FROM days
     GROUP BY ALL
 ),

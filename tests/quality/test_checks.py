@@ -4,9 +4,11 @@ import math
 from datetime import date
 
 from closebook.operators.daily import daily_closes
-from closebook.quality.bars import RULES, spikes, validate_raw_bars
+from closebook.plans.history import replay_range_loads
+from closebook.quality.bars import RULES, level_shifts, spikes, validate_raw_bars
+from closebook.quality.coverage import missing_sessions, session_coverage
 from closebook.quality.loads import validate_csv_batches
-from closebook.quality.repairs import load_rescalings, merge_ranges
+from closebook.quality.repairs import load_rescalings, merge_ranges, refetch_requests
 from closebook.quality.watchlists import watchlist_problems
 from closebook.schemas import RAW_BARS
 from tests.support.comparison import assert_same_rows
@@ -17,6 +19,8 @@ from tests.support.rows import (
     feed_bar,
     frame,
     history,
+    load,
+    sessions,
     values,
     watchlist,
     weekdays,
@@ -91,7 +95,10 @@ def test_a_reload_after_a_split_leaves_a_seam_unless_it_reaches_the_start(spark,
     days = weekdays(60)
     inputs.land(
         raw_bars=history("A", [100] * 60),
+        feed_loads=[load(n, "A", days[first], days[-1]) for n, first in ((1, 0), (2, 30), (3, 0))],
         vendor_bars=[
+            feed_bar("A", days[5], 50, load_id=2),
+            *(feed_bar("A", on, 25, load_id=404) for on in days),
             *(feed_bar("A", on, 100 if on != days[40] else 1, load_id=1) for on in days),
             *(feed_bar("A", on, 50, load_id=2) for on in days[30:]),
             *(feed_bar("A", on, 50, load_id=3) for on in days),
@@ -99,3 +106,50 @@ def test_a_reload_after_a_split_leaves_a_seam_unless_it_reaches_the_start(spark,
     )
     found = values(load_rescalings(spark, inputs.dir), "load_id", "ratio", "seam_date")
     assert found == [(2, 0.5, days[30]), (3, 0.5, None)]
+
+
+def test_a_three_for_two_split_is_a_shift_unless_the_ticker_is_that_wild(spark, inputs):
+    inputs.land(raw_bars=history("SPLIT", [150, 151] * 4 + [100, 101] * 4))
+    inputs.land(raw_bars=history("WILD", [150, 170] * 4 + [100, 113] * 4))
+    assert values(level_shifts(spark, inputs.dir), "ticker", "report_date") == [
+        ("SPLIT", day("2024-01-11"))
+    ]
+    assert values(level_shifts(spark, inputs.dir, usual_moves=2), "ticker") == ["SPLIT", "WILD"]
+
+
+def test_an_outage_shows_while_it_lasts_and_a_delisting_is_none(spark, inputs):
+    lasts = {"A": 4, "B": 2, "C": 2, "GONE": 1}
+    inputs.land(
+        raw_bars=[row for ticker, count in lasts.items() for row in history(ticker, [1] * count)],
+        listings=[{"symbol": ticker, "exchange_code": "X"} for ticker in "ABC"],
+        trading_calendar=sessions("X", weekdays(10)),
+    )
+    inputs.land(listings=[{"symbol": "GONE", "exchange_code": "X", "delisted_on": date(2024, 1, 1)}])
+    coverage = session_coverage(spark, inputs.dir, run_date=date(2024, 1, 8))
+    assert values(coverage, "report_date", "present_tickers", "active_tickers") == list(
+        zip(weekdays(5), [4, 3, 1, 1, 0], [4, 3, 3, 3, 3])
+    )
+
+
+def test_applying_the_requests_closes_the_gaps_and_opens_none(spark, inputs):
+    days = weekdays(30)
+    inputs.land(
+        raw_bars=[*(bar("A", on, 5) for on in days if on != days[1]), *history("GONE", [5, 5])],
+        watchlists=watchlist("A", "GONE"),
+        listings=[
+            {"symbol": "A", "exchange_code": "X"},
+            {"symbol": "GONE", "exchange_code": "X", "delisted_on": days[17]},
+        ],
+        trading_calendar=sessions("X", days),
+    )
+    inputs.land(raw_bars=[bar("GONE", days[25], 5)])
+    requests = refetch_requests(spark, inputs.dir, run_date=date(2024, 2, 10))
+    asked = values(requests, "symbol", "start_date", "end_date")
+    assert asked == [("A", days[1], date(2024, 1, 6)), ("GONE", days[2], days[18])]
+
+    for load_id, (symbol, start, end) in enumerate(asked):
+        sent = [feed_bar(symbol, on, 5, load_id) for on in days if start <= on < end]
+        inputs.land(feed_loads=[load(load_id, symbol, start, end)], vendor_bars=sent)
+    replay_range_loads(spark, inputs.dir, root=inputs.dir)
+    left = missing_sessions(spark, inputs.dir)
+    assert values(left, "ticker", "first_missing") == [("GONE", days[18])]
