@@ -11,6 +11,7 @@ from closebook.analytics.recursive import (
     trend_swings,
 )
 from closebook.analytics.renames import renamed_symbol_groups
+from closebook.analytics.risk import trend_strategy_backtest, watchlist_value_at_risk
 from closebook.analytics.sketches import approx_feed_counts, approx_return_quantiles
 from closebook.analytics.trailing import (
     multi_window_means,
@@ -46,8 +47,10 @@ __all__ = [
     "split_adjusted_history",
     "top_movers",
     "trailing_volume_metrics",
+    "trend_strategy_backtest",
     "trend_swings",
     "watchlist_correlations",
     "watchlist_index",
+    "watchlist_value_at_risk",
     "yearly_highs_lows",
 ]
