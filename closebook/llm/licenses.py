@@ -36,7 +36,8 @@ _WINNOW_WINDOW = 2
 _FILTER_BITS = 20
 # A place is aligned if this share of a template's fingerprints lies near one diagonal.
 _MIN_FINGERPRINT_SHARE = 0.25
-_MIN_BAND, _MAX_BAND = 4, 64
+# A band is narrower than its template, so that of one notice never takes in the next.
+_MIN_BAND, _MAX_BAND = 2, 64
 # An alignment cell is one integer: score, then matched words, then the first word's column.
 _FIELD_BITS = 20
 _POINT = 1 << 2 * _FIELD_BITS
