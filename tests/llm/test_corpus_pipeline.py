@@ -15,9 +15,9 @@ def folder(spark, tmp_path_factory):
     texts |= {n: "\n".join(prose.lines(9)) for n in range(1, 100, 4)}
     texts |= {100: page, 101: page, 102: "\n".join([*prose.lines(20), page])}
     texts |= {103: paragraph, 104: prose.edited(paragraph, 1), 105: f"{prose.text(80)} {item}"}
-    texts |= {106: prose.text(50_000), 107: None, 108: "", None: prose.text(50)}
+    texts |= {106: prose.text(50_000), 110: None, 111: "", None: prose.text(50)}
     docs = documents(spark, [*texts.items(), (3, texts[3])])
-    labels = [(n, n % 2) for n in range(100)] + [(107, 1), (108, 1), (None, None)]
+    labels = [(n, n % 2) for n in range(100)] + [(110, 1), (111, 1), (None, None)]
 
     folder = tmp_path_factory.mktemp("corpus")
     tables = {
@@ -34,7 +34,7 @@ def test_each_stage_takes_out_what_it_is_for_and_nothing_else(spark, folder):
     losses = {
         "quality_classifier": range(0, 100, 2),
         "line_dedup": [101],
-        "jaccard_join": [3, 104, 108],
+        "jaccard_join": [3, 104, 111],
         "decontamination": [105],
     }
     docs = given = read_table(spark, folder, "documents")
