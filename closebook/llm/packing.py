@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from closebook.llm.arrays import offsets_of, owners_of, ranges, small_batches
 from closebook.llm.corpus import id_and_text
-from closebook.llm.tokens import ID_TYPE, Encoder, read_vocabulary
+from closebook.llm.tokens import ID_TYPE, read_vocabulary, shared_encoder
 from closebook.session import materialize
 
 SEQUENCE_LENGTH = 4096
@@ -34,13 +34,11 @@ def cut_into_pieces(
     and `ids` (little-endian 32-bit). All pieces but a document's last are full. A null or empty
     text is the end id alone. Every row is cut, repeated or not; ids are only passed on.
     """
-    vocabulary = docs.sparkSession.sparkContext.broadcast(read_vocabulary(tokenizer_file))
+    encoder = shared_encoder(docs.sparkSession, read_vocabulary(tokenizer_file))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for batch in small_batches(batches, size=_ENCODED_BYTES):
-            encoder = encoder or Encoder(vocabulary.value)
-            ids, counts = encoder.encode(batch["text"])
+            ids, counts = encoder().encode(batch["text"])
             ended = np.insert(ids, np.cumsum(counts), end_id)
             yield _pieces(batch["doc_id"], ended, counts + 1, capacity)
 

@@ -3,25 +3,24 @@
 from __future__ import annotations
 
 import os
-import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from closebook.llm.arrays import numbered_items, offsets_of
-
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 ID_TYPE = np.dtype("<u4")
 
-_CACHED_WORDS = 800_000
-_WORDS_PER_CALL = 500
-# Latin-1 letters, which normalisation only lowers, then closing punctuation.
-_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;?]*)")
+_CACHED_WORDS = 1_000_000
+_WORDS_PER_CALL = 200
+# Latin-1 letters, which normalisation only lowers, and punctuation that may close a word.
+_LETTERS = "".join(letter for letter in map(chr, [*range(128), *range(192, 256)]) if letter.isalpha())
+_CLOSERS = '!"#$%&()*+,-./:;?'
 _PROBE = "It's  a\tTEST, naïve Œuvre (no. 12)!\n\nÉté… 東京 é don't x<y"
 
 
@@ -34,8 +33,23 @@ def read_vocabulary(path: str | None = None) -> str:
     return Path(path or vocabulary_path()).read_text("utf-8")
 
 
+def shared_encoder(spark: SparkSession, vocabulary: str, **options: bool) -> Callable[[], Encoder]:
+    """A function that gives a task its `Encoder`.
+
+    That lives beside the broadcast vocabulary, so a worker's next task finds the words it has seen.
+    """
+    shared = spark.sparkContext.broadcast({"vocabulary": vocabulary})
+
+    def encoder() -> Encoder:
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["vocabulary"], **options)
+        return shared.value["encoder"]
+
+    return encoder
+
+
 class Encoder:
-    """Gives the tokenizer's own ids, without added special tokens. Make one per task.
+    """Gives the tokenizer's own ids, without added special tokens.
 
     A tokenizer that ignores case and spacing and marks word ends encodes each word by itself. For
     such a one, each distinct word is encoded once and remembered, which is several times faster.
@@ -49,6 +63,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = specials_as_text
+        self._bare_model = Tokenizer(self._tokenizer.model)
         self._known: dict[str, bytes] = {}
         self._ends_word = self._word_end_table()
         self.by_words = bool(self._ends_word.any()) and self._words_are_independent()
@@ -66,36 +81,45 @@ class Encoder:
         return np.fromiter(chain.from_iterable(each), ID_TYPE), counts
 
     def _encode_by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        numbers, n_words, distinct = numbered_items(pc.ascii_split_whitespace(texts))
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
+        """Words that differ only in case or closing punctuation share the work."""
+        lists = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        words = lists.flatten().dictionary_encode()
+        parts = pa.concat_arrays(_stems_and_closers(words.dictionary)).dictionary_encode()
+        ids = self._look_up(parts.dictionary).take(parts.indices)
+        count = len(words.dictionary)
+        spelled = pc.binary_join_element_wise(ids[:count], ids[count:], b"").take(words.indices)
+
+        _, offsets, data = spelled.buffers()
+        bounds = np.frombuffer(offsets, np.int32)[lists.offsets.to_numpy()] // ID_TYPE.itemsize
+        return np.frombuffer(data or b"", ID_TYPE, bounds[-1]), np.diff(bounds).astype(np.int64)
+
+    def _look_up(self, parts: pa.Array) -> pa.Array:
+        """The ids of each of some distinct strings without spaces, as bytes."""
         if len(self._known) > _CACHED_WORDS:
             self._known.clear()
-        self._learn([word for word in words if word not in self._known])
-        spelled = pa.array(list(map(self._known.get, words)), pa.large_binary()).take(numbers)
-        _, offsets, data = spelled.buffers()
-        bounds = np.frombuffer(offsets, np.int64)[offsets_of(n_words)] // ID_TYPE.itemsize
-        return np.frombuffer(data or b"", ID_TYPE, bounds[-1]), np.diff(bounds)
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words. Those that differ only in case or punctuation share the work."""
-        known = self._known
-        plain, others = [], set()
-        for word in words:
-            if parts := _PLAIN_WORD.fullmatch(word):
-                plain.append((word, parts[1].lower(), parts[2]))
-                others.add(parts[2])
-            else:
-                others.add(word)
-
-        stems = list({stem for _, stem, _ in plain if stem not in known})
-        steps = range(0, len(stems), _WORDS_PER_CALL)
-        ids, _ = self._encode([" ".join(stems[at : at + _WORDS_PER_CALL]) for at in steps])
-        self._remember(stems, ids, np.flatnonzero(self._ends_word[ids]) + 1)
-        singles = [word for word in others if word not in known]
-        ids, counts = self._encode(singles)
-        self._remember(singles, ids, np.cumsum(counts))
-        for word, stem, punctuation in plain:
-            known[word] = known[stem] + known[punctuation]
+        ids = pa.array(list(map(self._known.get, _strings(parts))), pa.binary())
+        new = parts.filter(ids.is_null())
+        is_stem = pc.and_(pc.equal(pc.utf8_ltrim(new, _LETTERS), ""), pc.utf8_is_lower(new))
+        self._learn_stems(_strings(new.filter(is_stem)))
+        others = _strings(new.filter(pc.invert(is_stem)))
+        other_ids, counts = self._encode(others)
+        self._remember(others, other_ids, np.cumsum(counts))
+        learned = pa.array(list(map(self._known.get, _strings(new))), pa.binary())
+        return pc.replace_with_mask(ids, ids.is_null(), learned)
+
+    def _learn_stems(self, stems: list[str]) -> None:
+        """Each stem is one word to the model, so many go in one call and part at the word ends.
+
+        Those in ASCII need no preparation and go straight to the model.
+        """
+        for tokenizer, in_ascii in ((self._bare_model, True), (self._tokenizer, False)):
+            own = [stem for stem in stems if stem.isascii() is in_ascii]
+            found: list[int] = []
+            for start in range(0, len(own), _WORDS_PER_CALL):
+                call = [own[start : start + _WORDS_PER_CALL]]
+                found += tokenizer.encode_batch_fast(call, True, add_special_tokens=False)[0].ids
+            ids = np.array(found, ID_TYPE)
+            self._remember(own, ids, np.flatnonzero(self._ends_word[ids]) + 1)
 
     def _remember(self, words: Iterable[str], ids: np.ndarray, ends: np.ndarray) -> None:
         data = ids.tobytes()
@@ -112,3 +136,14 @@ class Encoder:
     def _words_are_independent(self) -> bool:
         by_words, _ = self._encode_by_words(pa.array([_PROBE]))
         return np.array_equal(by_words, self._encode([_PROBE])[0])
+
+
+def _stems_and_closers(words: pa.Array) -> list[pa.Array]:
+    """Words of letters and then punctuation as the lowered letters and the rest; others whole."""
+    stems, closers = pc.ascii_rtrim(words, _CLOSERS), pc.utf8_ltrim(words, _LETTERS)
+    plain = pc.equal(pc.binary_join_element_wise(stems, closers, ""), words)
+    return [pc.if_else(plain, pc.utf8_lower(stems), words), pc.if_else(plain, closers, "")]
+
+
+def _strings(array: pa.Array) -> list[str]:
+    return array.to_numpy(zero_copy_only=False).tolist()
