@@ -2,11 +2,12 @@
 
 1. Identical texts are folded into one, with their number.
 2. The forest's subtrees are shuffled as 64-bit keys. Most texts share none and are finished.
-3. The others are put into blocks of bounded size, close texts mostly into the same one. A crowd
-   of similar texts fills many blocks.
-4. A tile is two blocks, or one by itself, and gets only texts that share a subtree across it. One
+3. A crowd of similar texts is compared with its consensus. Those close to it are provably all
+   linked, so this core is counted and not compared any further.
+4. The texts are put into blocks of bounded size, close ones mostly into the same block.
+5. A tile is two blocks, or one by itself, and gets only texts that share a subtree across it. One
    task searches its tries and verifies what it meets.
-5. A tile reports link counts and a spanning forest, never pairs. Classes are their components.
+6. A tile reports link counts and a spanning forest, never pairs. Classes are their components.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebook.joins import join_on_hot_key
@@ -35,6 +36,8 @@ from closebook.session import materialize, spread
 BLOCK_TEXTS = 512
 # A longer text takes up several places in a block, which bounds a block's bytes as well.
 _BYTES_PER_PLACE = 4096
+# So many texts of a crowd vote on its consensus. The choice affects speed, never a link.
+_MODELS = 5
 
 
 def jaccard_join(
@@ -107,22 +110,23 @@ def _fold_copies(docs: DataFrame, forest: Forest) -> tuple[DataFrame, DataFrame]
     return rows.select("doc_id", "digest"), materialize(texts)
 
 
-def _grouped_texts(docs: DataFrame, texts: DataFrame, forest: Forest, block_texts: int) -> DataFrame:
+def _grouped_texts(
+    docs: DataFrame, texts: DataFrame, forest: Forest, block_texts: int
+) -> DataFrame:
     """The texts that have a copy or a link, with `first_id`, `n_links` and their class's `root`."""
 
     def search(tile: pa.Table) -> pa.Table:
         return _search_tile(tile, forest)
 
-    routes = stored_lookup(_routes(_in_blocks(texts, block_texts)))
+    suspects = _with_cores(docs, _suspects(texts), forest, block_texts)
     travellers = (
-        key_and_text(docs)
-        .join(routes, "key")
-        .dropDuplicates(["key"])
+        _with_texts(docs, _routes(_in_blocks(suspects, block_texts)))
         .select("key.digest", "text", "copies", "block", F.explode("meets").alias("other"))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
     )
     tiles = spread(travellers, "low", "high").groupBy("low", "high")
-    found = materialize(tiles.applyInArrow(search, "digest binary, joins binary, links long"))
+    searched = tiles.applyInArrow(search, "digest binary, joins binary, links long")
+    found = materialize(searched.union(_links_within_cores(suspects)))
 
     links = found.groupBy("digest").agg(F.sum("links").alias("links"))
     n_links = (F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links")
@@ -131,11 +135,10 @@ def _grouped_texts(docs: DataFrame, texts: DataFrame, forest: Forest, block_text
     return materialize(with_root(grouped.where("n_links > 0"), stars, "digest"))
 
 
-def _in_blocks(texts: DataFrame, block_texts: int) -> DataFrame:
-    """The texts that share a subtree with another, each with those `subtrees` and a `block`.
+def _suspects(texts: DataFrame) -> DataFrame:
+    """The texts that share `subtrees` with others, each with the `key` of a row that has it.
 
-    A text follows the lowest-ranked text that it shares a subtree with. The followers of several
-    are bundled to half a block, and a bundle that outgrows a block is split by hash.
+    A text's `leader` is the lowest hash among all those it meets, which close texts mostly share.
     """
     leaves = texts.withColumn("subtree", F.explode("subtrees"))
     shared = (
@@ -144,26 +147,87 @@ def _in_blocks(texts: DataFrame, block_texts: int) -> DataFrame:
         .where("size > 1")
         .drop("size")
     )
-    suspects = materialize(
+    key = F.struct(F.col("first_id").alias("doc_id"), "digest").alias("key")
+    return materialize(
         leaves.join(stored_lookup(shared), "subtree")
-        .groupBy("digest", "first_id", "copies", "places")
+        .groupBy(key, "copies", "places")
         .agg(F.min("leader").alias("leader"), F.collect_list("subtree").alias("subtrees"))
     )
+
+
+def _with_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    return key_and_text(docs).join(stored_lookup(wanted), "key").dropDuplicates(["key"])
+
+
+def _with_cores(
+    docs: DataFrame, suspects: DataFrame, forest: Forest, block_texts: int
+) -> DataFrame:
+    """Add `core`: the leader, for a text in the core of a crowd that outgrows a block, or null.
+
+    The crowd is checked in parts of a block each, and its models go to every part.
+    """
+
+    def check(part: pa.Table) -> pa.Table:
+        inside = forest.in_core(part["text"].combine_chunks(), part["is_model"].to_numpy())
+        return part.filter(inside & part["is_home"].to_numpy()).select(["key", "core"])
+
+    sizes = suspects.groupBy("leader").agg(F.ceil(F.sum("places") / block_texts).alias("parts"))
+    crowds = materialize(sizes.where("parts > 1"))
+    if crowds.isEmpty():
+        return suspects.withColumn("core", F.lit(None).cast("long"))
+
+    members = join_on_hot_key(suspects, crowds, ["leader"])
+    members = members.selectExpr("key", "leader AS core", "parts", "pmod(hash(key), parts) AS home")
+    # Spark applies such a limit in each task before the shuffle, so a crowd does not meet here.
+    rank = F.row_number().over(Window.partitionBy("core").orderBy("key"))
+    firsts = members.withColumn("rank", rank).where(F.col("rank") <= _MODELS)
+    models = firsts.selectExpr("key", "true AS is_model")
+    visits = (
+        _with_texts(docs, members.join(models, "key", "left").fillna({"is_model": False}))
+        .withColumn("part", F.expr("explode(if(is_model, sequence(0, parts - 1), array(home)))"))
+        .withColumn("is_home", F.col("part") == F.col("home"))
+    )
+    parts = spread(visits, "core", "part").groupBy("core", "part")
+    cores = parts.applyInArrow(check, f"key {KEY_TYPE}, core long")
+    return materialize(suspects.join(cores, "key", "left"))
+
+
+def _links_within_cores(suspects: DataFrame) -> DataFrame:
+    members = suspects.where("core IS NOT NULL").select("core", "key.digest", "copies")
+    cores = members.groupBy("core").agg(F.expr("min(digest) AS joins"), F.expr("sum(copies) AS n"))
+    return join_on_hot_key(members, cores, ["core"]).selectExpr("digest", "joins", "n - copies")
+
+
+def _in_blocks(suspects: DataFrame, block_texts: int) -> DataFrame:
+    """Add each text's `block`. A core has blocks of its own.
+
+    The followers of several leaders are bundled to half a block, and a bundle that outgrows a
+    block is split by hash.
+    """
     all_places = suspects.agg(F.sum(F.ceil("places"))).first()[0] or 1
     bundle = F.pmod(F.xxhash64("leader"), F.lit(math.ceil(2 * all_places / block_texts)))
-    bundled = suspects.withColumn("bundle", bundle)
+    bundled = suspects.withColumn("bundle", F.xxhash64(bundle, "core"))
     parts = bundled.groupBy("bundle").agg(F.ceil(F.sum("places") / block_texts).alias("parts"))
-    block = F.xxhash64("bundle", F.pmod(F.hash("digest"), F.col("parts")))
+    block = F.xxhash64("bundle", F.pmod(F.hash("key.digest"), F.col("parts")))
     return join_on_hot_key(bundled, parts, ["bundle"]).withColumn("block", block)
 
 
 def _routes(blocked: DataFrame) -> DataFrame:
-    """For each text, the `key` of a row that has it, its `block` and the blocks that it `meets`."""
-    key = F.struct(F.col("first_id").alias("doc_id"), "digest").alias("key")
-    leaves = blocked.select(key, "copies", "block", F.explode("subtrees").alias("subtree"))
-    reach = leaves.groupBy("subtree").agg(F.array_sort(F.collect_set("block")).alias("blocks"))
+    """For each text, the blocks that it `meets`: those under its subtrees, except its core's."""
+    leaves = blocked.withColumn("subtree", F.explode("subtrees"))
+    reach = (
+        leaves.groupBy("subtree")
+        .agg(F.array_sort(F.collect_set(F.struct("block", "core"))).alias("present"))
+        .withColumn("core", F.explode(F.array_distinct("present.core")))
+        .selectExpr(
+            "subtree",
+            "struct(core) AS side",
+            "filter(present, other -> (other.core = core) IS NOT TRUE).block AS blocks",
+        )
+        .where("size(blocks) > 0")
+    )
     return (
-        join_on_hot_key(leaves, reach, ["subtree"])
+        join_on_hot_key(leaves.withColumn("side", F.struct("core")), reach, ["subtree", "side"])
         .groupBy("key", "copies", "block")
         .agg(F.array_distinct(F.flatten(F.collect_set("blocks"))).alias("meets"))
     )

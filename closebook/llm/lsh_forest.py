@@ -90,6 +90,29 @@ class Forest:
                 break
         return similarities + similarities.T
 
+    def in_core(self, texts: pa.Array, is_model: np.ndarray) -> np.ndarray:
+        """Which texts are so close to the consensus of the models that any two are linked.
+
+        The consensus is the n shingles that most models have. Two texts that lack m and m' of them
+        and have e and e' others share at least n - m - m' shingles, of at most n + e + e'. A text
+        is in the core if it uses up less than half of the slack that the threshold leaves there.
+        """
+        owners, shingles = _distinct_shingles(texts, self.shingle_words)
+        consensus = 2 * np.bincount(shingles, is_model[owners]) > is_model.sum()
+        shared = np.bincount(owners, consensus[shingles])
+        lacking, extra = consensus.sum() - shared, np.bincount(owners) - shared
+        slack = (1 - self.threshold) * consensus.sum()
+        return lacking + self.threshold * extra < slack / 2 - 1e-6
+
+
+def _distinct_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a text and one of its shingles, which are numbered by their words, not by a hash."""
+    words, counts, _ = numbered_items(pc.ascii_split_whitespace(pc.utf8_lower(texts)))
+    windows = Windows(words + 1, counts, width, pad=True)
+    cells = np.sort(owners_of(windows.counts) << 32 | windows.numbers(across_texts=True))
+    cells = cells[np.diff(cells, prepend=-1) > 0]
+    return cells >> 32, cells & 0xFFFFFFFF
+
 
 class _Tries:
     """Prefix tries as sorted labels: a node is a run of labels that share a prefix."""
@@ -111,14 +134,10 @@ class _Tries:
 
 
 class _ShingleSets:
-    """Sets of shingles, told apart by their words. Those that several texts have become bits."""
+    """Exact sets of shingles. Those that several texts have become bits."""
 
     def __init__(self, texts: pa.Array, width: int) -> None:
-        words, counts, _ = numbered_items(pc.ascii_split_whitespace(pc.utf8_lower(texts)))
-        windows = Windows(words + 1, counts, width, pad=True)
-        cells = np.sort(owners_of(windows.counts) << 32 | windows.numbers(across_texts=True))
-        cells = cells[np.diff(cells, prepend=-1) > 0]
-        owners, shingles = cells >> 32, cells & 0xFFFFFFFF
+        owners, shingles = _distinct_shingles(texts, width)
         self._sizes = np.bincount(owners)
 
         shared = np.bincount(shingles) > 1

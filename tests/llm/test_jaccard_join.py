@@ -51,6 +51,17 @@ def test_links_and_classes_equal_brute_force(spark, setting, block_texts, broadc
     assert rows_of(joined) == brute_force(rows)
 
 
+def test_a_tight_crowd_is_counted_without_comparing_its_members(spark, monkeypatch):
+    def refuse(tile, forest):
+        raise AssertionError(f"{len(tile)} texts were compared")
+
+    monkeypatch.setattr("closebook.llm.jaccard_join._search_tile", refuse)
+    prose = Prose(3)
+    text = prose.text(120)
+    docs = documents(spark, [(n, prose.edited(text, 1)) for n in range(3000)])
+    assert rows_of(jaccard_join(docs)) == [(n, 0, 2999) for n in range(3000)]
+
+
 def test_odd_rows(spark):
     prose = Prose(2)
     long, text = prose.text(200_000), prose.text(100)
