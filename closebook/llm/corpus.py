@@ -69,7 +69,7 @@ def _bytes_of(value: Column, kind: DataType) -> Column:
     if isinstance(kind, StructType):
         return sum((_bytes_of(value[field.name], field.dataType) for field in kind), slot)
     if isinstance(kind, ArrayType):
-        items = F.aggregate(value, slot, lambda size, item: size + _bytes_of(item, kind.elementType))
+        items = F.aggregate(value, slot, lambda n, item: n + _bytes_of(item, kind.elementType))
         return slot + F.zeroifnull(items)
     if isinstance(kind, (StringType, BinaryType)):
         return slot + F.zeroifnull(F.octet_length(value))

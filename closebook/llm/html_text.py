@@ -47,7 +47,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """
 
     def rendered(sources: pa.Array) -> pa.Array:
-        return pa.array((render(source.as_py()) for source in sources), pa.string(), size=len(sources))
+        return pa.array([render(source.as_py()).encode() for source in sources], pa.string())
 
     text = F.arrow_udf(rendered, "string")(or_empty(pages["html"]))
     return pages.withColumn("text", text).drop("html")
@@ -169,7 +169,8 @@ def _table_lines(table: Element) -> list[str]:
         pieces, widths = [[] for _ in range(height)], [0] * height
         for cell in row:
             for level, text in enumerate(cell.lines):
-                padding = max(starts[cell.column] - widths[level], _COLUMN_GAP * bool(widths[level]))
+                least = _COLUMN_GAP if widths[level] else 0
+                padding = max(starts[cell.column] - widths[level], least)
                 pieces[level] += [" " * padding, text]
                 widths[level] += padding + _width(text)
         lines += map("".join, pieces)

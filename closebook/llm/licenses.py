@@ -43,6 +43,8 @@ _FIELD_BITS = 20
 _POINT = 1 << 2 * _FIELD_BITS
 _MATCH = 2 * _POINT + (1 << _FIELD_BITS)
 
+_NOTICES = "doc_id long, license string, start long, end long, matched_words long, coverage double"
+
 
 def scan_licenses(
     docs: DataFrame,
@@ -68,8 +70,7 @@ def scan_licenses(
             found = index.notices(batch["text"], min_coverage)
             yield pa.record_batch({"doc_id": batch["doc_id"].take(found.pop("row")), **found})
 
-    schema = "doc_id long, license string, start long, end long, matched_words long, coverage double"
-    return id_and_text(docs).mapInArrow(scan, schema)
+    return id_and_text(docs).mapInArrow(scan, _NOTICES)
 
 
 class TemplateIndex:
@@ -137,7 +138,7 @@ class TemplateIndex:
         templates, diagonals = self._templates[postings], places - self._positions[postings]
         lanes = (templates << 40) + diagonals
         ordered, bands = np.sort(lanes), self._bands[templates]
-        votes = np.searchsorted(ordered, lanes + bands + 1) - np.searchsorted(ordered, lanes - bands)
+        votes = ordered.searchsorted(lanes + bands + 1) - ordered.searchsorted(lanes - bands)
         rows = np.searchsorted(np.cumsum(counts), places, "right")
         backed = np.array([templates, rows, diagonals])[:, votes >= self._votes_needed[templates]]
         return np.unique(backed, axis=1)

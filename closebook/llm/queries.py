@@ -16,6 +16,18 @@ from closebook.llm.personal_data import FORMATS, find_personal_data
 from closebook.llm.quality_classifier import QualityModel, fit_quality_model
 from closebook.llm.quality_rules import judge_documents
 
+__all__ = [
+    "benchmark_leaks",
+    "deduplicated_lines",
+    "license_notices",
+    "packed_documents",
+    "page_texts",
+    "personal_data_spans",
+    "quality_scores",
+    "quality_verdicts",
+    "similar_documents",
+]
+
 GOOD_SCORE = 0.5
 
 

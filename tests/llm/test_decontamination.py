@@ -33,7 +33,8 @@ def test_items_of_all_sizes_are_found_in_documents_of_all_sizes(spark, setting):
     texts = [prompt, prose.text(500)]
     for item in items:
         cut_short = " ".join(item.split()[: 4 + len(shingles(item)) * 4 // 5])
-        for size, passage in zip((0, 20, 300, 5000), (item, cut_short, prose.edited(item, 1), item)):
+        passages = {0: item, 20: cut_short, 300: prose.edited(item, 1), 5000: item}
+        for size, passage in passages.items():
             texts.append(f"{prose.text(size)} «{passage.upper()}», {prose.text(size)}")
     rows, items = list(enumerate(texts)), list(enumerate(items))
     expected = brute_force(rows, items)

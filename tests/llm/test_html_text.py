@@ -58,10 +58,11 @@ def test_only_visible_text_is_emitted(html):
 
 
 TAGS = "p div b a ul ol li table tr td th tbody caption pre h1 dd br select option button".split()
+SOUP = ["{}"] * 8 + [f"<{end}{tag}>" for tag in TAGS for end in ("", "/")]
 
 
 @settings(deadline=None, max_examples=400)
-@given(st.lists(st.sampled_from(["{}"] * 8 + [f"<{end}{tag}>" for tag in TAGS for end in ("", "/")])))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_no_word_is_lost_in_any_soup_of_tags(parts):
     text = render("".join(part.format(f" w{n}w ") for n, part in enumerate(parts)))
     assert all(text.count(f"w{n}w") == 1 for n, part in enumerate(parts) if part == "{}")
@@ -74,10 +75,11 @@ def test_endless_nesting_loses_no_text(opening):
 
 def test_odd_rows(spark):
     long = "<p>word " * 100_000
-    rows = [(1, None), (2, ""), (None, "<p>a"), (3, "b"), (3, "b"), (4, long), (5, "&#" + "9" * 5000)]
+    rows = [(1, None), (2, ""), (None, "<p>a"), (3, "b"), (3, "b"), (4, long)]
+    rows.append((5, "&#" + "9" * 5000))
     pages = documents(spark, rows, names=("page_id", "html"))
     texts = extract_text(pages.withColumn("text", pages.key))
-    expected = ["", "", "a", "b", "b", "\n\n".join(["word"] * 100_000), "�"]
+    expected = ["", "", "a", "b", "b", "\n\n".join(["word"] * 100_000), "\ufffd"]
     assert rows_of(texts, "page_id", "text") == in_order(zip((n for n, _ in rows), expected))
     assert rows_of(extract_text(pages.limit(0)), "page_id", "text") == []
 

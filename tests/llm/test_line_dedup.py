@@ -73,7 +73,8 @@ def test_odd_rows(spark):
     cleaned = remove_repeated_chunks(docs)
     assert cleaned.dtypes == docs.dtypes
     expected = [*same, (9, ""), (9, ""), (9, ""), (10, "")]
-    assert rows_of(cleaned, "doc_id", "text", "spans") == in_order((*r, "my spans") for r in expected)
+    found = rows_of(cleaned, "doc_id", "text", "spans")
+    assert found == in_order((*row, "my spans") for row in expected)
 
 
 def test_no_documents(spark):

@@ -83,7 +83,7 @@ def test_pieces_of_odd_rows_match_the_tokenizer(spark, tokenizer):
 
 def test_shards_stay_close_to_the_fewest_sequences_possible(spark):
     lengths = np.random.default_rng(1).lognormal(6.3, 1, 9000).clip(1, 4096).astype(int)
-    pieces = spark.createDataFrame(pa.table({"length": lengths, "offset": lengths, "serial": lengths}))
+    pieces = spark.createDataFrame(pa.table([lengths] * 3, ["length", "offset", "serial"]))
     filled = filled_lengths(pack_pieces(pieces, pieces_per_shard=3000))
     assert sum(filled) == lengths.sum() and max(filled) <= 4096
     assert len(filled) <= 1.005 * lengths.sum() / 4096

@@ -46,7 +46,8 @@ def learned(texts, found):
 
 
 def test_counts_and_digests_equal_plain_regular_expressions(spark, tmp_path):
-    pieces = [*" .-+@_(😀\n", "a@b.c", "1.2.3.4", "256", "007", "4111 1111-1111 1111", "+1 (555) 010"]
+    pieces = [*" .-+@_(😀\n", "a@b.c", "1.2.3.4", "256", "007"]
+    pieces += ["4111 1111-1111 1111", "+1 (555) 010"]
     chooser = random.Random(1)
     texts = ["".join(chooser.choices(pieces, k=12)) for _ in range(400)]
     texts += [None, "", "a@b.c_d@e.f", "999.1.1.1.1", "0" * 30 + "1.2.3.4", "+4111111111111111"]
@@ -85,7 +86,7 @@ def test_patterns_lead_to_unseen_identifiers_over_several_passes(spark):
 
 def test_copies_and_mixed_patterns_prove_nothing_but_given_seeds_do(spark):
     texts = ["write to a@example.com"] * 50 + ["write to room-1234"]
-    texts += [f"see also {value}" for n in range(20) for value in (f"10.0.0.{n}", f"u{n}@a.example")]
+    texts += [f"see also {each}" for n in range(20) for each in (f"10.0.0.{n}", f"u{n}@a.example")]
     texts += ["see also rfc-9110"] + [f"staff badge E-{n:05}" for n in range(12)]
     known = [("badge", f"E-{n:05}") for n in range(10)] + [(None, "rfc-9110"), ("badge", None)]
     seeds = spark.createDataFrame(known, "kind string, value string")

@@ -33,8 +33,8 @@ def test_it_learns_what_no_linear_model_can():
 
 
 def test_held_out_accuracy(spark, market_dir):
-    scores = quality_scores(spark, market_dir).join(read_table(spark, market_dir, "labels"), "doc_id")
-    rows = scores.collect()
+    labels = read_table(spark, market_dir, "labels")
+    rows = quality_scores(spark, market_dir).join(labels, "doc_id").collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 3 == 1) for row in rows)
     for label in (0, 1):
         right = [row.predicted == label for row in rows if row.held_out and row.quality == label]

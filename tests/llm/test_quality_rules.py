@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from closebook.llm.corpus import read_table
 from closebook.llm.quality_rules import judge_documents
@@ -61,7 +62,8 @@ def test_the_ratio_equals_one_from_unhashed_counts(spark):
 
 def test_untrusted_prose_stays_and_junk_goes(spark):
     prose = Prose()
-    docs = documents(spark, [(n, prose.text(200) if n % 5 else prose.junk(200)) for n in range(600)])
+    texts = [prose.text(200) if n % 5 else prose.junk(200) for n in range(600)]
+    docs = documents(spark, enumerate(texts))
     verdicts = judge_documents(docs, docs.where("doc_id % 5 IN (1, 2)"))
     assert rows_of(verdicts, "doc_id", "kept") == [(n, n % 5 > 0) for n in range(600)]
 
@@ -69,7 +71,7 @@ def test_untrusted_prose_stays_and_junk_goes(spark):
 def test_the_sample_corpus_keeps_its_good_documents(spark, market_dir):
     verdicts = quality_verdicts(spark, market_dir).where("NOT base_failed")
     labelled = verdicts.join(read_table(spark, market_dir, "labels"), "doc_id")
-    kept = dict(labelled.selectExpr("quality", "int(kept)").groupBy("quality").avg("kept").collect())
+    kept = dict(labelled.groupBy("quality").agg(F.expr("avg(int(kept))")).collect())
     assert kept[1] >= 0.99 and kept[0] <= 0.2
 
 
