@@ -69,8 +69,8 @@ def member_correlations(
     members = join_on_hot_key(_members(watchlists), series.select("ticker"), ["ticker"])
     members = join_on_hot_key(members, block_counts(members, "list_id", block_members), ["list_id"])
     pairs = materialize(_watched_pairs(members))
-    needed = pairs.select("list_id", "blocks", F.explode(F.array(*_PAIR)).alias("ticker")).distinct()
-    tiles = pair_tiles(with_series(materialize(needed), series), "list_id")
+    needed = pairs.select("list_id", "blocks", F.explode(F.array(*_PAIR)).alias("ticker"))
+    tiles = pair_tiles(with_series(materialize(needed.distinct()), series), "list_id")
     return tiles.cogroup(pairs.groupBy(*tile)).applyInArrow(correlate, _CORRELATIONS)
 
 

@@ -58,7 +58,9 @@ def market_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     return factor_loadings(return_profiles(read_daily_closes(spark, data_dir)))
 
 
-def _leading_direction(profiles: DataFrame, axis: np.ndarray, width: int) -> tuple[float, np.ndarray]:
+def _leading_direction(
+    profiles: DataFrame, axis: np.ndarray, width: int
+) -> tuple[float, np.ndarray]:
     """The largest eigenvalue of X'X and its eigenvector, by a block Krylov iteration.
 
     Each pass widens the basis by the images of its newest vectors, until the residual is within

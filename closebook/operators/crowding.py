@@ -37,8 +37,9 @@ class Crowding:
         """
         tickers = reduce(DataFrame.union, (table.select("ticker") for table in tables))
         tasks = shuffle_partitions(tickers)
-        sizes = tickers.rollup("ticker").agg(F.expr("count(*) AS size"), F.expr("grouping_id() AS sum"))
-        sizes = sizes.where(F.col("size") > crowded_rows).orderBy(F.desc("sum"), F.desc("size"))
+        is_total, size = F.grouping_id().alias("is_total"), F.count("*").alias("size")
+        sizes = tickers.rollup("ticker").agg(is_total, size).where(F.col("size") > crowded_rows)
+        sizes = sizes.orderBy(F.desc("is_total"), F.desc("size"))
         total, *largest = sizes.take(1 + tasks) or [None]
         return cls(tuple(each.ticker for each in largest if each.size > total.size / tasks))
 

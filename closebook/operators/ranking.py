@@ -21,7 +21,7 @@ def number_rows(rows: DataFrame, group: list[str], order: list[Column]) -> DataF
 def number_lines(lines: DataFrame) -> DataFrame:
     """Add `row_no` to a scan of unsplit files: the line's place if they are read in name order.
 
-    Serials depend on how files are packed into tasks, so they are stored before they are read twice.
+    Serials depend on how files are packed into tasks, so they are stored to be read twice.
     """
     stored = materialize(_chunked(lines, F.col("_metadata.file_name")))
     return _number_chunks(stored, []).drop("group_rows")

@@ -65,7 +65,8 @@ def close_versions(feed: DataFrame, loads_per_range: int = 4096) -> DataFrame:
     """
     day = ["symbol", "report_date"]
     closes = feed_closes(feed).groupBy(*day, "load_id").agg(F.max("cents").alias("cents"))
-    closes = closes.selectExpr("*", f"load_id div {loads_per_range} AS range_no", "1L AS load_count")
+    range_no = F.expr(f"load_id div {loads_per_range}")
+    closes = closes.withColumns({"range_no": range_no, "load_count": F.lit(1)})
     loads = Window.partitionBy(*day).orderBy("load_id")
     return _merge_equal_closes(_merge_equal_closes(closes, [*day, "range_no"]), day).select(
         *day,

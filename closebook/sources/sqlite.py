@@ -42,7 +42,7 @@ class SqliteDatabase:
             return bool(connection.execute(f'PRAGMA table_info("{table}")').fetchall())
 
     def replace_table(self, table: str, rows: DataFrame, text_widths: Mapping[str, int]) -> None:
-        """Load each of `rows` exactly once into a new table, which then takes the place of `table`."""
+        """Load each of `rows` exactly once into a new table, which then replaces `table`."""
         with self._work_table(rows, text_widths) as loaded:
             rename = f'ALTER TABLE {loaded} RENAME TO "{table}"'
             self._transaction(f'DROP TABLE IF EXISTS "{table}"', rename)

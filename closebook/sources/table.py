@@ -87,8 +87,10 @@ class Table:
     def exists(self) -> bool:
         return self.version > 0
 
-    def read(self, partitions: Container[int] | None = None, version: int | None = None) -> DataFrame:
-        """The rows of all partitions or of some, as they are now or were at an earlier `version`."""
+    def read(
+        self, partitions: Container[int] | None = None, version: int | None = None
+    ) -> DataFrame:
+        """The rows of all partitions or of some, now or at a `version`. Later ones do not show."""
         current = self._current() if version is None else self._load(_file_name(version))
         if self.schema is None and current.schema is None:
             raise FileNotFoundError(f"no table at {self.root}")
@@ -107,7 +109,9 @@ class Table:
         """The partitions that `rows` belong to; `rows` needs only the layout's column."""
         return _distinct(rows, self.layout.partition(rows) if self._declared else F.lit(0))
 
-    def cells(self, months: Container[int] | None = None, symbols: DataFrame | None = None) -> Cells:
+    def cells(
+        self, months: Container[int] | None = None, symbols: DataFrame | None = None
+    ) -> Cells:
         """In a table laid out by month, the partitions that can hold these months of `symbols`."""
         layout = self.layout
         if symbols is None or layout.buckets == 1:

@@ -82,4 +82,5 @@ def test_versions_of_a_close_are_joined_up_across_ranges_of_loads(spark, loads_p
         (3, 5, 5, 10, 2),
         (4, 7, 10, None, 1),
     ]
-    assert re.search(r"hashpartitioning\(symbol\S+ report_date\S+ range_no", physical_plan(versions))
+    plan = physical_plan(versions)
+    assert re.search(r"hashpartitioning\(symbol\S+ report_date\S+ range_no", plan)

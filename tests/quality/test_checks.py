@@ -124,7 +124,8 @@ def test_an_outage_shows_while_it_lasts_and_a_delisting_is_none(spark, inputs):
         listings=[{"symbol": ticker, "exchange_code": "X"} for ticker in "ABC"],
         trading_calendar=sessions("X", weekdays(10)),
     )
-    inputs.land(listings=[{"symbol": "GONE", "exchange_code": "X", "delisted_on": date(2024, 1, 1)}])
+    delisted = {"symbol": "GONE", "exchange_code": "X", "delisted_on": date(2024, 1, 1)}
+    inputs.land(listings=[delisted])
     coverage = session_coverage(spark, inputs.dir, run_date=date(2024, 1, 8))
     assert values(coverage, "report_date", "present_tickers", "active_tickers") == list(
         zip(weekdays(5), [4, 3, 1, 1, 0], [4, 3, 3, 3, 3])

@@ -76,8 +76,8 @@ def test_a_load_replaces_the_bars_that_onboarding_took_from_it(run, inputs):
 
 def test_bars_that_land_after_their_load_are_applied_once(run, inputs, warehouse):
     stray = feed_bar("A", "2024-01-02", 3, load_id=1)
-    inputs.land(raw_bars=[bar("A", "2024-05-31", 7), bar("A", "2024-06-03", 1)], vendor_bars=[stray])
-    inputs.land(feed_loads=[load(1, "A", "2024-06-01", "2024-06-10")])
+    inputs.land(raw_bars=[bar("A", "2024-05-31", 7), bar("A", "2024-06-03", 1)])
+    inputs.land(feed_loads=[load(1, "A", "2024-06-01", "2024-06-10")], vendor_bars=[stray])
     assert values(run(catch_up_loads), "close_price") == [3, 7]
     inputs.land(vendor_bars=[feed_bar("A", "2024-06-03", 2, load_id=1)])
     assert values(run(catch_up_loads), "close_price") == [2, 3, 7]
