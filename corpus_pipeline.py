@@ -68,7 +68,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each is stored as Parquet in the shared folder and reread."""
+    """Apply the stages to `documents`. Each is written to the shared folder and reread."""
     rows = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         rows = materialize(stage(spark, rows, sf_dir))
