@@ -1,11 +1,12 @@
 """Quality without a trained classifier: plain counts, and likeness to trusted text.
 
-Likeness is the log-likelihood ratio of two multinomials over hashed words and word pairs (Xie et
+Likeness is the log-likelihood ratio of two multinomials over hashed tokens and their pairs (Xie et
 al., NeurIPS 2023): one counted on trusted documents, the other on the whole raw corpus.
 """
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook.llm.arrays import (
+    Runs,
     Texts,
     Windows,
     byte_class,
@@ -32,6 +34,7 @@ REPEAT_WINDOW = 5
 MAX_REPEAT_PERCENT = 20
 
 BUCKET_BITS = 18
+_PUNCTUATION = byte_class(string.punctuation.encode())
 _SYMBOLS = byte_class(b"#*$%&|<>")
 _MEASURES = (
     "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
@@ -40,7 +43,7 @@ _MEASURES = (
 
 
 def judge_documents(
-    docs: DataFrame, trusted: DataFrame, *, threshold: float = -0.25, smoothing: float = 2.0
+    docs: DataFrame, trusted: DataFrame, *, threshold: float = -0.25, smoothing: float = 20.0
 ) -> DataFrame:
     """One verdict per row of `docs`, given some `trusted` documents to compare them with.
 
@@ -72,7 +75,7 @@ def judge_documents(
 
 
 def count_ngrams(docs: DataFrame) -> np.ndarray:
-    """How many words and word pairs of all the texts fall in each of a fixed number of buckets."""
+    """How many tokens and pairs of all the texts fall in each of a fixed number of buckets."""
     partial = id_and_text(docs).select("text").mapInArrow(_task_counts, "bucket long, uses long")
     totals = partial.groupBy("bucket").agg(F.sum("uses").alias("uses")).toArrow()
     counts = np.zeros(1 << BUCKET_BITS, np.int64)
@@ -91,14 +94,23 @@ def log_ratios(trusted: np.ndarray, raw: np.ndarray, smoothing: float) -> np.nda
 
 
 def _ngram_buckets(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For words and then for word pairs: their buckets, and their count per text."""
-    words = Texts(texts).words()
-    hashes = words.hashes()
-    yield top_bits(hashes, BUCKET_BITS), words.counts
-    pairs = Windows(hashes, words.counts, 2)
+    """For tokens and then for pairs of tokens: their buckets, and their count per text."""
+    tokens = _tokens(Texts(texts))
+    hashes = tokens.hashes()
+    yield top_bits(hashes, BUCKET_BITS), tokens.counts
+    pairs = Windows(hashes, tokens.counts, 2)
     yield top_bits(pairs.hashes(), BUCKET_BITS), pairs.counts
 
 
+def _tokens(texts: Texts) -> Runs:
+    """Words, with runs of punctuation apart, so that a symbol counts whatever word it sticks to."""
+    signs = _PUNCTUATION.take(texts.data)
+    both = texts.runs(signs), texts.runs(~signs & ~is_space(texts.data))
+    starts = np.sort(np.concatenate([runs.starts for runs in both]), kind="stable")
+    ends = np.sort(np.concatenate([runs.ends for runs in both]), kind="stable")
+    return Runs(texts, starts, ends)
+
+
 def _task_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(1 << BUCKET_BITS, np.int64)
     for batch in small_batches(batches):

@@ -47,8 +47,9 @@ def test_counts_of_odd_rows_equal_plain_python(spark):
 
 
 def test_the_ratio_equals_one_from_unhashed_counts(spark):
-    texts = ["a b a c", "a b", "d d d a"]
-    grams = [[*words, *zip(words, words[1:])] for words in map(str.split, texts)]
+    texts = ["a b, a c", "a b", "d!! d!!d a,"]
+    tokens = [re.findall(r"\w+|[,!]+", text) for text in texts]
+    grams = [[*own, *zip(own, own[1:])] for own in tokens]
     trusted, raw = Counter(grams[0]), Counter(sum(grams, []))
     scale = trusted.total() / raw.total()
     expected = [
@@ -56,7 +57,8 @@ def test_the_ratio_equals_one_from_unhashed_counts(spark):
         for own in grams
     ]
     docs = documents(spark, enumerate(texts))
-    found = rows_of(judge_documents(docs, docs.where("doc_id = 0")), "doc_id", "log_ratio")
+    verdicts = judge_documents(docs, docs.where("doc_id = 0"), smoothing=2)
+    found = rows_of(verdicts, "doc_id", "log_ratio")
     assert [ratio for _, ratio in found] == pytest.approx(expected)
 
 
