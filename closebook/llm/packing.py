@@ -10,16 +10,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebook.llm.arrays import offsets_of, owners_of, ranges, small_batches
+from closebook.llm.arrays import owners_of, ranges, small_batches
 from closebook.llm.corpus import id_and_text
-from closebook.llm.tokens import ID_TYPE, read_vocabulary, shared_encoder
+from closebook.llm.tokens import ENCODED_BYTES, as_binary, read_vocabulary, shared_encoder
 from closebook.session import materialize
 
 SEQUENCE_LENGTH = 4096
 
-# Larger than for other kernels, since each slice looks up all its distinct words.
-_ENCODED_BYTES = 4 << 20
-
 
 def cut_into_pieces(
     docs: DataFrame,
@@ -37,7 +34,7 @@ def cut_into_pieces(
     encoder = shared_encoder(docs.sparkSession, read_vocabulary(tokenizer_file))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, size=_ENCODED_BYTES):
+        for batch in small_batches(batches, size=ENCODED_BYTES):
             ids, counts = encoder().encode(batch["text"])
             ended = np.insert(ids, np.cumsum(counts), end_id)
             yield _pieces(batch["doc_id"], ended, counts + 1, capacity)
@@ -81,7 +78,7 @@ def pack_pieces(
 
 
 def join_sequences(packed: DataFrame) -> DataFrame:
-    """From packed pieces to one row per sequence: `ids`, and its pieces' `doc_ids` and `offsets`."""
+    """One row per sequence of packed pieces: its `ids`, and their `doc_ids` and `offsets`."""
     pieces = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     return (
         packed.where("sequence_id IS NOT NULL")
@@ -136,14 +133,12 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int
     per_document = -(-sizes // capacity)
     owners, piece = owners_of(per_document), ranges(0, per_document)
     lengths = np.minimum(sizes[owners] - piece * capacity, capacity)
-    bounds = (offsets_of(lengths) * ID_TYPE.itemsize).astype(np.int32)
-    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(ids)]
     return pa.record_batch(
         {
             "doc_id": doc_ids.take(owners),
             "piece": piece.astype(np.int32),
             "start": piece * capacity,
             "length": lengths,
-            "ids": pa.Array.from_buffers(pa.binary(), len(lengths), buffers),
+            "ids": as_binary(ids, lengths),
         }
     )

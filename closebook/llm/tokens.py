@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterable
-from itertools import chain, pairwise
+from collections.abc import Callable
+from functools import partial
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -13,13 +14,17 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from closebook.llm.arrays import Runs, Texts, offsets_of
+
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 ID_TYPE = np.dtype("<u4")
+# Text to encode at a time: more than for other kernels, since every call looks up all its words.
+ENCODED_BYTES = 2 << 20
 
-_CACHED_WORDS = 1_000_000
+_CACHE_BYTES = 40 << 20
 _WORDS_PER_CALL = 200
 # Latin-1 letters, which normalisation only lowers, and punctuation that may close a word.
-_LETTERS = "".join(letter for letter in map(chr, [*range(128), *range(192, 256)]) if letter.isalpha())
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(128), *range(192, 256)])))
 _CLOSERS = '!"#$%&()*+,-./:;?'
 _PROBE = "It's  a\tTEST, naïve Œuvre (no. 12)!\n\nÉté… 東京 é don't x<y"
 
@@ -64,21 +69,21 @@ class Encoder:
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = specials_as_text
         self._bare_model = Tokenizer(self._tokenizer.model)
-        self._known: dict[str, bytes] = {}
+        self._known = _WordTable()
         self._ends_word = self._word_end_table()
         self.by_words = bool(self._ends_word.any()) and self._words_are_independent()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and their count per text."""
-        return self._encode_by_words(texts) if self.by_words else self._encode(texts.to_pylist())
+        encoded = self._encode_by_words(texts) if self.by_words else self._encode(texts)
+        # Arrow would keep the temporaries' memory for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
+        return encoded
 
-    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        each = [
-            self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-            for text in texts
-        ]
-        counts = np.fromiter(map(len, each), np.int64)
-        return np.fromiter(chain.from_iterable(each), ID_TYPE), counts
+    def _encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        each = [np.array(encode([text])[0].ids, ID_TYPE) for text in _strings(texts)]
+        return np.concatenate([np.empty(0, ID_TYPE), *each]), np.fromiter(map(len, each), np.int64)
 
     def _encode_by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Words that differ only in case or closing punctuation share the work."""
@@ -95,36 +100,32 @@ class Encoder:
 
     def _look_up(self, parts: pa.Array) -> pa.Array:
         """The ids of each of some distinct strings without spaces, as bytes."""
-        if len(self._known) > _CACHED_WORDS:
-            self._known.clear()
-        ids = pa.array(list(map(self._known.get, _strings(parts))), pa.binary())
+        if self._known.nbytes > _CACHE_BYTES:
+            self._known = _WordTable()
+        ids = self._known.get(parts)
         new = parts.filter(ids.is_null())
         is_stem = pc.and_(pc.equal(pc.utf8_ltrim(new, _LETTERS), ""), pc.utf8_is_lower(new))
-        self._learn_stems(_strings(new.filter(is_stem)))
-        others = _strings(new.filter(pc.invert(is_stem)))
-        other_ids, counts = self._encode(others)
-        self._remember(others, other_ids, np.cumsum(counts))
-        learned = pa.array(list(map(self._known.get, _strings(new))), pa.binary())
+        in_ascii = pc.string_is_ascii(new)
+        learned = pa.nulls(len(new), pa.binary())
+        for chosen, encode in (
+            # These need no preparation and go straight to the model.
+            (pc.and_(is_stem, in_ascii), partial(self._encode_stems, self._bare_model)),
+            (pc.and_not(is_stem, in_ascii), partial(self._encode_stems, self._tokenizer)),
+            (pc.invert(is_stem), self._encode),
+        ):
+            found = as_binary(*encode(new.filter(chosen)))
+            learned = pc.replace_with_mask(learned, chosen, found)
+        self._known.add(new, learned)
         return pc.replace_with_mask(ids, ids.is_null(), learned)
 
-    def _learn_stems(self, stems: list[str]) -> None:
-        """Each stem is one word to the model, so many go in one call and part at the word ends.
-
-        Those in ASCII need no preparation and go straight to the model.
-        """
-        for tokenizer, in_ascii in ((self._bare_model, True), (self._tokenizer, False)):
-            own = [stem for stem in stems if stem.isascii() is in_ascii]
-            found: list[int] = []
-            for start in range(0, len(own), _WORDS_PER_CALL):
-                call = [own[start : start + _WORDS_PER_CALL]]
-                found += tokenizer.encode_batch_fast(call, True, add_special_tokens=False)[0].ids
-            ids = np.array(found, ID_TYPE)
-            self._remember(own, ids, np.flatnonzero(self._ends_word[ids]) + 1)
-
-    def _remember(self, words: Iterable[str], ids: np.ndarray, ends: np.ndarray) -> None:
-        data = ids.tobytes()
-        cuts = pairwise([0, *(ends * ID_TYPE.itemsize).tolist()])
-        self._known.update(zip(words, [data[start:end] for start, end in cuts], strict=True))
+    def _encode_stems(self, tokenizer: Tokenizer, stems: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each stem is one word to the model, so many go in one call and part at the word ends."""
+        starts = range(0, len(stems), _WORDS_PER_CALL)
+        calls = ([_strings(stems[start : start + _WORDS_PER_CALL])] for start in starts)
+        encode = partial(tokenizer.encode_batch_fast, add_special_tokens=False)
+        each = (encode(call, is_pretokenized=True)[0].ids for call in calls)
+        ids = np.fromiter(chain.from_iterable(each), ID_TYPE)
+        return ids, np.diff(np.flatnonzero(self._ends_word[ids]), prepend=-1)
 
     def _word_end_table(self) -> np.ndarray:
         tokens = self._tokenizer.get_vocab()
@@ -134,8 +135,46 @@ class Encoder:
         return table
 
     def _words_are_independent(self) -> bool:
-        by_words, _ = self._encode_by_words(pa.array([_PROBE]))
-        return np.array_equal(by_words, self._encode([_PROBE])[0])
+        probe = pa.array([_PROBE])
+        return np.array_equal(self._encode_by_words(probe)[0], self._encode(probe)[0])
+
+
+class _WordTable:
+    """Words and their ids in a few flat arrays, a quarter the size of a dictionary."""
+
+    def __init__(self) -> None:
+        self._words, self._ids = pa.array([""]), pa.array([b""])
+        self._sorted_hashes, self._rows = _hashes(self._words), np.zeros(1, np.int32)
+
+    @property
+    def nbytes(self) -> int:
+        return sum(array.nbytes for array in vars(self).values())
+
+    def get(self, words: pa.Array) -> pa.Array:
+        """Each word's ids, or null. A hash only says where to look; the word itself decides."""
+        rows = self._rows.take(np.searchsorted(self._sorted_hashes, _hashes(words)), mode="clip")
+        return pc.if_else(pc.equal(self._words.take(rows), words), self._ids.take(rows), None)
+
+    def add(self, words: pa.Array, ids: pa.Array) -> None:
+        hashes = _hashes(words)
+        order = np.argsort(hashes)
+        places = np.searchsorted(self._sorted_hashes, hashes[order])
+        self._sorted_hashes = np.insert(self._sorted_hashes, places, hashes[order])
+        self._rows = np.insert(self._rows, places, len(self._words) + order)
+        self._words = pa.concat_arrays([self._words, words])
+        self._ids = pa.concat_arrays([self._ids, ids])
+
+
+def as_binary(ids: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """Consecutive runs of ids as byte strings, without a copy."""
+    bounds = (offsets_of(counts) * ID_TYPE.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(ids)]
+    return pa.Array.from_buffers(pa.binary(), len(counts), buffers)
+
+
+def _hashes(words: pa.Array) -> np.ndarray:
+    texts = Texts(words)
+    return Runs(texts, texts.bounds[:-1], texts.bounds[1:]).hashes()
 
 
 def _stems_and_closers(words: pa.Array) -> list[pa.Array]:
