@@ -14,8 +14,18 @@ BROADCAST_BYTES_SETTING = "spark.closebook.broadcastBytes"
 _BROADCAST_BYTES = 64 << 20
 _HASH_TABLE_BYTES_PER_ROW = 48
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of the corpus. Reading one makes Arrow batches small, unless their size was chosen.
+
+    A batch lies outside the heap several times over, in the executor and in its Python worker, and
+    long texts would fill every batch to Spark's own limit of 64 MB.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
