@@ -9,7 +9,7 @@ from closebook.operators.csv_batches import file_bars
 from closebook.operators.staging import stage, undated
 from closebook.plans.csv_loads import screen_files
 from closebook.plans.extract import apply_to_history
-from closebook.plans.transform import rebuild_symbols, replace_mart, start_warehouse
+from closebook.plans.transform import rebuild_symbols, replace_mart, start_warehouse, transform
 from closebook.schemas import LONG, STAGED_BARS, record
 from closebook.session import materialize, run_together
 from closebook.sources.changes import append_unseen
@@ -25,19 +25,22 @@ def apply_arrivals(warehouse: Warehouse, data_dir: str, arrived: DataFrame) -> N
     """Bring raw history and the mart up to date with new log rows and new bars.
 
     Bars are the rows of `arrived` that have no range. They make their load due again if it was
-    logged before. Every step can be repeated, and the log is written last.
+    logged before. A staging table that mirrors history is kept in step. Every step can be repeated,
+    and the log is written last.
     """
-    history, mart, log = warehouse.raw, warehouse.mart, warehouse.applied_loads
+    history, log = warehouse.raw, warehouse.applied_loads
     logged = arrived.where("start_date IS NOT NULL")
     with_new_bars = log.read().join(arrived.select(*_LOAD_KEY).distinct(), _LOAD_KEY, "left_semi")
     due = materialize(logged.unionByName(with_new_bars))
     if not apply_to_history(warehouse, data_dir, due):
         return
 
-    if mart.exists():
+    if warehouse.staging.source:
+        transform(warehouse)
+    elif warehouse.mart.exists():
         symbols = due.select("symbol").distinct()
         staged = stage(history.read(history.cells(symbols=symbols)))
-        rebuild_symbols(warehouse, staged, symbols, mart.source)
+        rebuild_symbols(warehouse, staged, symbols)
     else:
         replace_mart(warehouse, metrics_of_raw(history.read()))
     append_unseen(log, due)

@@ -102,8 +102,12 @@ def test_work_on_one_symbol_reads_and_rewrites_only_its_partitions(
     check(plans.daily_run, DAYS[1:], symbols=["S7"])
     assert values(warehouse.mart.find("S7"), "close_price") == [7, 70]
 
+    # An empty load takes the bar away, and the next reload puts back just what was staged before.
+    inputs.land(feed_loads=[load(2, "S7", DAYS[2], DAYS[2])])
+    run(catch_up_loads)
     run(plans.purge_date_range, interval=Interval(DAYS[0], DAYS[0]), symbols=["S3"])
-    run(plans.daily_run, symbols=[])
+    run(plans.daily_run, symbols=["S7"])
+    assert values(warehouse.mart.find("S7"), "close_price") == [7, 70]
     assert values(warehouse.mart.find("S3"), "close_price") == [3, 3]
     assert_same_rows(warehouse.staging.read(), stage(warehouse.raw.read()).toArrow())
 
