@@ -102,10 +102,9 @@ def repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFra
         .groupBy("key")
         .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     )
-    data = F.col("text").cast("binary")
-    quoted = F.transform(
-        "spans", lambda span: span.withField("bytes", _between(data, span["start"], span["end"]))
-    )
+    spans = F.col("spans")
+    excerpts = _excerpts(F.col("text"), spans["start"], spans["end"])
+    quoted = F.zip_with(spans, excerpts, lambda span, data: span.withField("bytes", data))
     copies = materialize(keyed.join(stored_lookup(suspects), "key").select("key", F.inline(quoted)))
 
     place = F.struct("key", "start")
@@ -120,20 +119,24 @@ def _filled_lines(texts: Texts) -> Runs:
     return Runs(texts, lines.starts[filled], lines.ends[filled])
 
 
-def _between(data: Column, start: Column, end: Column) -> Column:
-    return F.substring(data, (start + 1).cast("int"), (end - start).cast("int"))
+def _excerpts(text: Column, starts: Column, ends: Column) -> Column:
+    """The text's bytes from each start to its end, or null where the end comes first."""
+
+    def all_from(data: Column) -> Column:
+        def one(start: Column, end: Column) -> Column:
+            place, length = (start + 1).cast("int"), (end - start).cast("int")
+            return F.when(length >= 0, F.substring(data, place, length))
+
+        return F.zip_with(starts, ends, one)
+
+    # As a lambda's variable the bytes are made once; a column would be copied for every excerpt.
+    return F.transform(F.array(text.cast("binary")), all_from)[0]
 
 
 def _without_spans(text: Column, spans: Column) -> Column:
     """The lines of a text that lie outside the sorted byte spans, or null if `spans` is null."""
-    data = text.cast("binary")
     starts = F.array_prepend(F.transform(spans["end"], lambda end: end + 1), F.lit(0).cast("long"))
     ends = F.array_append(
-        F.transform(spans["start"], lambda start: start - 1), F.length(data).cast("long")
-    )
-    kept = F.zip_with(
-        starts,
-        ends,
-        lambda start, end: F.when(start <= end, _between(data, start, end).cast("string")),
+        F.transform(spans["start"], lambda start: start - 1), F.octet_length(text).cast("long")
     )
-    return F.array_join(kept, "\n")
+    return F.array_join(_excerpts(text, starts, ends).cast("array<string>"), "\n")

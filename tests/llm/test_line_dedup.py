@@ -66,7 +66,7 @@ def test_bytes_decide_when_hashes_collide(spark):
 
 
 def test_odd_rows(spark):
-    long = "\n".join(Prose(2).lines(30_000))
+    long = "\n".join(f"line {n} of a long text" for n in range(200_000))
     same = [(1, None), (2, ""), (3, "\n \n\n"), (4, "\n \n\n"), (5, "one line"), (6, "one line")]
     same += [(7, "é\n😀"), (7, "é\n😀"), (None, "x\ny"), (8, long)]
     docs = documents(spark, [*same, (9, "é\n😀"), (9, "é\n😀"), (9, "x\ny"), (10, long)])
