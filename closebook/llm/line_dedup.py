@@ -7,11 +7,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebook.joins import join_on_hot_key
-from closebook.llm.arrays import Runs, Texts, is_space, owners_of, ranges, small_batches
+from closebook.llm.arrays import Runs, Texts, Windows, owners_of, ranges, small_batches
 from closebook.llm.corpus import KEY_TYPE, document_key, key_and_text, stored_lookup
 from closebook.session import materialize
 
@@ -23,36 +23,67 @@ class Chunking:
     A hash rolls over the hashes of the last `window` lines. A chunk ends where it is lower than
     within `radius` lines on both sides. So cuts depend on nearby lines only and survive any shift,
     and chunks average `2 * radius + 1` lines. Stretches without such a minimum, as when a line is
-    repeated, are cut every `max_lines` lines. Only a text of one line has a one-line chunk.
+    repeated, are cut every `max_lines` lines.
+
+    No repeated chunk can span a seam, two lines in a row, that the corpus has only once. The hash
+    starts afresh there, so a passage's edges do not share a chunk with their surroundings. A line
+    of over `paragraph_words` words is a paragraph that was not wrapped, and a chunk of its own too.
     """
 
     window: int = 4
     radius: int = 1
     max_lines: int = 16
+    paragraph_words: int = 50
+
+    def landmarks(self, column: pa.Array) -> dict[str, np.ndarray]:
+        """The seams and paragraphs: the `row` of their text, their `place` there, and a `hash`.
 
-    def chunks(self, column: pa.Array) -> dict[str, np.ndarray]:
-        """The multi-line chunks: the `row` of their text, `start` and `end` byte, and `hash`."""
+        A seam's place is its first line feed, and a paragraph's its first byte.
+        """
         texts = Texts(column)
-        lines = _filled_lines(texts)
-        hashes = lines.hashes()
-        before = ranges(0, lines.counts)
-        after = np.repeat(lines.counts, lines.counts) - before - 1
-
-        opens = (before == 0) | np.roll(self._minima(hashes, before, after), 1)
-        since_opened = ranges(0, np.diff(np.flatnonzero(opens), append=len(opens)))
-        opens |= (since_opened % self.max_lines == 0) & ~np.roll(opens, -1)
-
-        firsts = np.flatnonzero(opens)
-        sizes = np.diff(firsts, append=len(opens))
-        in_order = hashes * (2 * ranges(0, sizes) + 1).view(np.uint64)
-        rows = owners_of(lines.counts)[firsts]
-        found = {
-            "row": rows,
-            "start": lines.starts[firsts] - texts.bounds[rows],
-            "end": lines.ends[firsts + sizes - 1] - texts.bounds[rows],
-            "hash": np.add.reduceat(in_order, firsts).view(np.int64),
+        lines, n_words = _filled_lines(texts)
+        hashes, rows = lines.hashes(), owners_of(lines.counts)
+        seams = Windows(hashes, lines.counts, 2)
+        paragraphs = n_words > self.paragraph_words
+        row = np.concatenate([rows[seams.starts], rows[paragraphs]])
+        places = np.concatenate([lines.ends[seams.starts], lines.starts[paragraphs]])
+        return {
+            "row": row,
+            "place": places - texts.bounds[row],
+            "hash": np.concatenate([seams.hashes(), hashes[paragraphs]]).view(np.int64),
         }
-        return {name: values[sizes > 1] for name, values in found.items()}
+
+    def chunks(
+        self, column: pa.Array, recurring: pa.ListArray | None = None
+    ) -> dict[str, np.ndarray]:
+        """The multi-line chunks and paragraphs: the `row` of their text, `start` and `end` byte.
+
+        `recurring` lists for each text the places of the landmarks that recur; by default all do.
+        """
+        texts = Texts(column)
+        lines, n_words = _filled_lines(texts)
+        recurs = np.full(len(texts.data) + 1, recurring is None)
+        if recurring is not None:
+            owners = owners_of(recurring.value_lengths().to_numpy())
+            recurs[texts.bounds[owners] + recurring.flatten().to_numpy()] = True
+
+        afresh = (ranges(0, lines.counts) == 0) | ~np.roll(recurs[lines.ends], 1)
+        firsts, sizes = _stretches(self._openings(lines.hashes(), afresh))
+        paragraphs = np.flatnonzero((n_words > self.paragraph_words) & recurs[lines.starts])
+        first = np.concatenate([firsts[sizes > 1], paragraphs])
+        last = np.concatenate([(firsts + sizes - 1)[sizes > 1], paragraphs])
+        row = owners_of(lines.counts)[first]
+        origin = texts.bounds[row]
+        return {"row": row, "start": lines.starts[first] - origin, "end": lines.ends[last] - origin}
+
+    def _openings(self, hashes: np.ndarray, afresh: np.ndarray) -> np.ndarray:
+        """The lines that open a chunk, given those at which the rolling hash starts `afresh`."""
+        _, sizes = _stretches(afresh)
+        before = ranges(0, sizes)
+        after = np.repeat(sizes, sizes) - before - 1
+        opens = afresh | np.roll(self._minima(hashes, before, after), 1)
+        since_opened = ranges(0, _stretches(opens)[1])
+        return opens | (since_opened % self.max_lines == 0) & ~np.roll(opens, -1)
 
     def _minima(self, hashes: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.ndarray:
         # Older lines fade by a byte each, so the hash is in step again soon after an edit.
@@ -66,16 +97,16 @@ class Chunking:
 
 
 def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
-    """`docs` with all rows and columns, and with repeats of multi-line chunks cut out of `text`.
+    """`docs` with all rows and columns, and with the repeats of chunks cut out of `text`.
 
     Of chunks with the same bytes, in one document or in many, the first stays: by `doc_id` (nulls
     first), then by the digest of the text, then by position. A chunk goes with its line break.
-    A line that recurs by itself stays, and so may the first and last lines of a repeated passage,
-    which share a chunk with their surroundings. Texts that lose nothing, null ones too, are
-    unchanged. Rows with the same id and text are not repeats of each other and are cut alike.
+    A short line that recurs by itself stays, and so may the edges of a passage whose surroundings
+    recur as well. Texts that lose nothing, null and empty ones too, are unchanged, and no rows give
+    no rows. Rows with the same id and text are not repeats of each other and are cut alike.
     """
     spans = F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans")
-    cuts = stored_lookup(repeated_chunks(docs, chunking).groupBy("key").agg(spans))
+    cuts = stored_lookup(_outermost(repeated_chunks(docs, chunking)).groupBy("key").agg(spans))
     joined = docs.join(cuts, document_key(docs) == cuts["key"], "left")
     shortened = F.coalesce(_without_spans(docs["text"], cuts["spans"]), docs["text"])
     row = F.struct(docs["*"]).withField("text", shortened)
@@ -85,27 +116,31 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
 def repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """The document `key` and the `start` and `end` byte of each chunk that repeats an earlier one.
 
-    Only hashes are shuffled for the whole corpus. Bytes are fetched for the chunks whose hash
-    recurs, and they alone decide. A chunk that is everywhere is reduced within each task first.
+    Only hashes are shuffled for the whole corpus. Chunks are cut where those recur, and their bytes
+    alone decide. A chunk that is everywhere is reduced within each task first.
     """
 
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            found = chunking.landmarks(batch["text"])
+            yield pa.record_batch({"key": batch["key"].take(found.pop("row")), **found})
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            found = chunking.chunks(batch["text"])
+            found = chunking.chunks(batch["text"], batch["places"])
+            found["bytes"] = _quoted(batch["text"], **found)
             yield pa.record_batch({"key": batch["key"].take(found.pop("row")), **found})
 
     keyed = key_and_text(docs)
-    chunks = materialize(keyed.mapInArrow(cut, f"key {KEY_TYPE}, start long, end long, hash long"))
-    recurring = chunks.groupBy("hash").count().where("count > 1").select("hash")
+    landmarks = materialize(keyed.mapInArrow(mark, f"key {KEY_TYPE}, place long, hash long"))
+    recurring = landmarks.groupBy("hash").count().where("count > 1").select("hash")
     suspects = (
-        join_on_hot_key(chunks, recurring, ["hash"])
+        landmarks.join(stored_lookup(recurring), "hash")
         .groupBy("key")
-        .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+        .agg(F.collect_set("place").alias("places"))
     )
-    spans = F.col("spans")
-    excerpts = _excerpts(F.col("text"), spans["start"], spans["end"])
-    quoted = F.zip_with(spans, excerpts, lambda span, data: span.withField("bytes", data))
-    copies = materialize(keyed.join(stored_lookup(suspects), "key").select("key", F.inline(quoted)))
+    schema = f"key {KEY_TYPE}, start long, end long, bytes binary"
+    copies = materialize(keyed.join(stored_lookup(suspects), "key").mapInArrow(cut, schema))
 
     place = F.struct("key", "start")
     firsts = copies.groupBy("bytes").agg(F.min(place).alias("first"))
@@ -113,10 +148,31 @@ def repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFra
     return repeats.select("key", "start", "end")
 
 
-def _filled_lines(texts: Texts) -> Runs:
-    lines = texts.runs(texts.data != ord("\n"))
-    filled = np.logical_or.reduceat(~is_space(texts.data), lines.starts)
-    return Runs(texts, lines.starts[filled], lines.ends[filled])
+def _filled_lines(texts: Texts) -> tuple[Runs, np.ndarray]:
+    """The lines that have words, and how many each has."""
+    lines, words = texts.runs(texts.data != ord("\n")), texts.words().starts
+    n_words = np.searchsorted(words, lines.ends) - np.searchsorted(words, lines.starts)
+    filled = n_words > 0
+    return Runs(texts, lines.starts[filled], lines.ends[filled]), n_words[filled]
+
+
+def _stretches(opens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first line and the number of lines of each stretch, given the lines that open one."""
+    firsts = np.flatnonzero(opens)
+    return firsts, np.diff(firsts, append=len(opens))
+
+
+def _quoted(column: pa.Array, row: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
+    texts = column.cast(pa.binary()).to_pylist()
+    spans = zip(row.tolist(), start.tolist(), end.tolist())
+    return pa.array([texts[text][first:last] for text, first, last in spans], pa.binary())
+
+
+def _outermost(chunks: DataFrame) -> DataFrame:
+    """Each of a document's chunks once, without the paragraphs that lie inside another chunk."""
+    in_order = Window.partitionBy("key").orderBy("start", F.desc("end"))
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return chunks.withColumn("reached", F.zeroifnull(reached)).where("end > reached")
 
 
 def _excerpts(text: Column, starts: Column, ends: Column) -> Column:

@@ -1,3 +1,7 @@
+import re
+from collections import Counter
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 
@@ -6,16 +10,25 @@ from closebook.llm.line_dedup import Chunking, remove_repeated_chunks
 from tests.llm.corpora import Prose, documents, in_order, rows_of
 
 
-def chunks_of(text):
-    found = Chunking().chunks(pa.array([text]))
+def chunks_of(text, places=None):
+    recurring = None if places is None else pa.array([places], pa.list_(pa.int64()))
+    found = Chunking().chunks(pa.array([text]), recurring)
     return list(zip(found["start"].tolist(), found["end"].tolist()))
 
 
+def landmarks_of(text):
+    lines = [line for line in re.finditer(rb".+", text.encode()) if line[0].split()]
+    seams = [(one.end(), (one[0], other[0])) for one, other in pairwise(lines)]
+    return seams + [(line.start(), line[0]) for line in lines if len(line[0].split()) > 50]
+
+
 def one_after_another(texts):
+    uses = Counter(content for text in texts for _, content in landmarks_of(text))
     seen = set()
     for text in texts:
         data, gone = text.encode(), set()
-        for start, end in chunks_of(text):
+        places = [place for place, content in landmarks_of(text) if uses[content] > 1]
+        for start, end in chunks_of(text, places):
             if data[start:end] in seen:
                 gone.update(range(data.count(b"\n", 0, start), data.count(b"\n", 0, end) + 1))
             seen.add(data[start:end])
@@ -46,7 +59,7 @@ def test_it_equals_one_pass_over_the_corpus(spark, setting):
     texts += [texts[7], "\n".join(prose.lines(20))]
     expected = list(enumerate(one_after_another(texts)))
     assert (expected[0][1], expected[60][1], expected[61][1]) == (texts[0], "", texts[61])
-    assert sum(line in expected[11][1] for line in passages[3]) < 10
+    assert not any(line in expected[11][1] for line in passages[3])
 
     docs = documents(spark, enumerate(texts))
     assert rows_of(remove_repeated_chunks(docs), "doc_id", "text") == expected
@@ -54,10 +67,34 @@ def test_it_equals_one_pass_over_the_corpus(spark, setting):
     assert rows_of(remove_repeated_chunks(docs), "doc_id", "text") == expected
 
 
+def test_a_passage_goes_to_its_very_edges_and_its_surroundings_stay(spark):
+    prose = Prose(2)
+    passages = [*(prose.lines(count) for count in (2, 3, 4, 7, 40)), [prose.text(51)]]
+    passages.append([prose.text(60), prose.text(3), prose.text(70)])
+    lone_lines = [prose.lines(1), [prose.text(50)]]
+    texts, expected = [], []
+    for passage in passages + lone_lines:
+        for copy in range(4):
+            above, below = prose.lines(copy), prose.lines(3 - copy)
+            left = [] if copy and passage in passages else passage
+            texts.append("\n".join(above + passage + below))
+            expected.append("\n".join(above + left + below))
+    cleaned = remove_repeated_chunks(documents(spark, enumerate(texts)))
+    assert rows_of(cleaned, "doc_id", "text") == list(enumerate(expected))
+
+
+def test_a_paragraph_goes_even_if_it_first_stood_inside_a_larger_chunk(spark):
+    paragraph = Prose(3).text(80)
+    page = f"a title\n{paragraph}\na footer"
+    docs = documents(spark, [(1, page), (2, page), (3, f"above\n{paragraph}\nbelow")])
+    expected = [(1, page), (2, ""), (3, "above\nbelow")]
+    assert rows_of(remove_repeated_chunks(docs), "doc_id", "text") == expected
+
+
 def test_bytes_decide_when_hashes_collide(spark):
     class Colliding(Chunking):
-        def chunks(self, column):
-            found = super().chunks(column)
+        def landmarks(self, column):
+            found = super().landmarks(column)
             return found | {"hash": np.zeros_like(found["hash"])}
 
     docs = documents(spark, [(1, "a\nb"), (2, "a\nB"), (3, "a\nb")])
