@@ -59,10 +59,46 @@ def find_contamination(
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, rule: Containment = Containment()
+    docs: DataFrame,
+    benchmark: DataFrame,
+    rule: Containment = Containment(),
+    run_words: int | None = None,
 ) -> DataFrame:
-    """The whole rows of `docs` in which `find_contamination` finds nothing."""
-    return without_documents(docs, _matches(docs, benchmark, rule))
+    """The whole rows of `docs` in which `find_contamination` finds nothing.
+
+    With `run_words`, a row also goes if it shares so many consecutive words with any item, however
+    small a part of the item they are.
+    """
+    unwanted = _matches(docs, benchmark, rule).select("key")
+    if run_words is not None:
+        unwanted = unwanted.union(_sharing_a_run(key_and_text(docs), benchmark, run_words))
+    return without_documents(docs, unwanted)
+
+
+def _sharing_a_run(keyed: DataFrame, benchmark: DataFrame, run_words: int) -> DataFrame:
+    """A document's `key` for each run of `run_words` words that it shares with the benchmark.
+
+    Documents are cut into blocks of half a run. Every run covers a whole block, so looking up the
+    blocks' hashes misses none. The documents found that way are verified on their runs' words.
+    """
+    if run_words < 1:
+        raise ValueError(f"a run needs at least one word, not {run_words}")
+    block_words = (run_words + 1) // 2
+    items = _with_words(benchmark.select(or_empty(benchmark["text"]).alias("text")).distinct())
+
+    def having(rows: DataFrame, own: Column, of_items: Column) -> DataFrame:
+        wanted = stored_lookup(items.select(F.explode(of_items).alias("piece")).distinct())
+        pieces = _with_words(rows).select("key", F.explode(own).alias("piece"))
+        return pieces.join(wanted, "piece", "left_semi").select("key")
+
+    blocks = F.transform(
+        F.array_repeat(F.lit(True), F.floor(F.size("words") / block_words).cast("int")),
+        lambda _, place: F.xxhash64(F.slice("words", place * block_words + 1, block_words)),
+    )
+    blocks_anywhere = _shingles(Containment(shingle_words=block_words), F.xxhash64)
+    candidates = stored_lookup(having(keyed, blocks, blocks_anywhere).distinct())
+    runs = _shingles(Containment(shingle_words=run_words), _spelled)
+    return having(keyed.join(candidates, "key"), runs, runs)
 
 
 def _matches(docs: DataFrame, benchmark: DataFrame, rule: Containment) -> DataFrame:

@@ -17,6 +17,9 @@ from closebook.llm.line_dedup import remove_repeated_chunks
 from closebook.llm.queries import GOOD_SCORE, fit_without_held_out, packing_plan
 from closebook.session import materialize
 
+# So many consecutive words of a benchmark item are a leak, whatever share of the item they are.
+LEAKED_RUN_WORDS = 13
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn quality from the labels, and drop the rows whose `text` and `n_chars` score below 0.5.
@@ -49,8 +52,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row that holds a benchmark item. Null and empty texts hold none."""
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    """Drop every row that holds a benchmark item or a long verbatim run of one.
+
+    Runs count because cutting repeated lines can take the middle out of an item and leave its ends.
+    Null and empty texts hold neither.
+    """
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    return drop_contaminated(docs, benchmark, run_words=LEAKED_RUN_WORDS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -51,6 +51,29 @@ def test_each_stage_takes_out_what_it_is_for_and_nothing_else(spark, folder):
     assert rows_of(pack(spark, docs, folder).where("piece = 0"), "doc_id") == in_order(expected)
 
 
+def test_the_ends_of_an_item_whose_inner_lines_were_cut_are_not_packed(spark, folder, tmp_path):
+    # The item and the documents that leak it are made up for the test.
+    prose = Prose(7)
+    first, *inner, last = (prose.text(size) for size in (24, 15, 15, 10))
+    item = "\n".join([first, *inner, last])
+    texts = {n: f"{prose.text(30)} {item} {prose.text(30)}" for n in (200, 201)}
+    added = documents(spark, [*texts.items(), (202, prose.text(60))])
+    added = added.withColumn("n_chars", F.length("text").cast("long"))
+    cut = dict(rows_of(corpus_pipeline.cut_repeated_lines(spark, added, folder), "doc_id", "text"))
+    assert f"{first}\n{last}" in cut[201]
+
+    good = added.select("doc_id", F.lit(1).alias("quality"))
+    tables = {
+        "documents": read_table(spark, folder, "documents").where("doc_id < 100").union(added),
+        "labels": read_table(spark, folder, "labels").union(good),
+        "benchmark": documents(spark, [(1, item)], names=("item_id", "text")),
+    }
+    for name, table in tables.items():
+        table.write.parquet(str(tmp_path / f"{name}.parquet"))
+    packed = corpus_pipeline.run(spark, str(tmp_path))
+    assert rows_of(packed.where("doc_id >= 200"), "doc_id") == [(202,)]
+
+
 def test_no_documents(spark, folder, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         read_table(spark, folder, name).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))

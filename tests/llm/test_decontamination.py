@@ -1,5 +1,7 @@
 import re
 
+import pytest
+
 from closebook.llm.corpus import BROADCAST_BYTES_SETTING
 from closebook.llm.decontamination import drop_contaminated, find_contamination
 from tests.llm.corpora import Prose, documents, in_order, rows_of
@@ -48,6 +50,22 @@ def test_items_of_all_sizes_are_found_in_documents_of_all_sizes(spark, setting):
     assert rows_of(found) == brute_force(rows, long_items)
 
 
+@pytest.mark.parametrize("run_words", [13, 8])
+def test_a_run_is_dropped_wherever_it_lies_and_one_word_less_is_kept(spark, run_words):
+    words = [f"w{n}" for n in range(60)]
+
+    def texts(length):
+        passages = [" ".join(words[start : start + length]) for start in (0, 11, 60 - length)]
+        return ["pad " * n + passage.upper() for n in range(run_words) for passage in passages]
+
+    clean = list(enumerate([*texts(run_words - 1), None, ""]))
+    leaks = [*enumerate(texts(run_words)), (None, "echo, " * run_words)]
+    items = [(1, " ".join(words)), (2, "echo " * run_words + Prose().text(40)), (3, None)]
+    docs = documents(spark, clean + leaks)
+    kept = drop_contaminated(docs, benchmark(spark, items), run_words=run_words)
+    assert kept.dtypes == docs.dtypes and rows_of(kept, "doc_id", "text") == in_order(clean)
+
+
 def test_odd_rows(spark):
     prose = Prose(2)
     item = prose.text(12)
