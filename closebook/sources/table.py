@@ -14,8 +14,8 @@ one writer at a time. Nothing is deleted here; `unused_folders` feeds a retentio
 from __future__ import annotations
 
 import json
-from collections.abc import Container
-from dataclasses import asdict, dataclass, field, replace
+from collections.abc import Container, Iterable, Mapping
+from dataclasses import asdict, dataclass, field, fields, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +32,6 @@ class _Version:
     layout: str | None = None
     schema: dict | None = None
     mark: int | None = None
-    source: int | None = None
     buckets: int | None = None
     partition_of_folder: dict[str, int] = field(default_factory=dict)
 
@@ -40,11 +39,10 @@ class _Version:
 class Table:
     """A stored table. With a declared schema it reads as empty until its first write.
 
-    Writes take three options. `mark` is a rising number, such as a micro-batch id, that is saved
+    Writes take two options. `mark` is a rising number, such as a micro-batch id, that is saved
     with the rows. Repeating the last one skips the write, which makes a repeated step harmless. An
     earlier one means that the writer has lost its progress, and fails. `clustered` says that each
     task already holds rows of few partitions, so the shuffle that keeps files large is left out.
-    `source` is the version of another table that this one mirrors once the write is done.
 
     If it `resizes`, a write of the whole table raises the buckets of `layout` to suit its size.
     """
@@ -69,11 +67,6 @@ class Table:
         """The declared layout, with the buckets that the table was last written in."""
         return self._layout_of(self._current())
 
-    @property
-    def source(self) -> int | None:
-        """The `source` of the last write, if it named one."""
-        return self._current().source
-
     @property
     def version(self) -> int:
         """How many changes the table has seen."""
@@ -87,23 +80,17 @@ class Table:
     def exists(self) -> bool:
         return self.version > 0
 
-    def read(
-        self, partitions: Container[int] | None = None, version: int | None = None
-    ) -> DataFrame:
-        """The rows of all partitions or of some, now or at a `version`. Later ones do not show."""
-        current = self._current() if version is None else self._load(_file_name(version))
+    def read(self, partitions: Container[int] | None = None) -> DataFrame:
+        """The rows of all partitions or of some, as they are now. Later changes do not show."""
+        current = self._current()
         if self.schema is None and current.schema is None:
             raise FileNotFoundError(f"no table at {self.root}")
-        schema = self.schema or StructType.fromJson(current.schema)
-        paths = [
-            f"{self.root}/{folder}"
+        folders = [
+            folder
             for folder, partition in current.partition_of_folder.items()
             if partitions is None or partition in partitions
         ]
-        if not paths:
-            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
-            return self.spark.range(1).select(*nulls).limit(0)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self._rows_in(folders, self.schema or StructType.fromJson(current.schema))
 
     def partitions_of(self, rows: DataFrame) -> set[int]:
         """The partitions that `rows` belong to; `rows` needs only the layout's column."""
@@ -119,14 +106,6 @@ class Table:
         keys = symbols.select(F.col("symbol").alias(layout.key))
         return Cells(months, _distinct(keys, layout.bucket(keys)))
 
-    def changed_since(self, version: int | None) -> set[int] | None:
-        """The partitions written or emptied after `version`; None if they cannot be compared."""
-        if not version:
-            return None
-        then, now = self._load(_file_name(version)), self._current()
-        differing = then.partition_of_folder.items() ^ now.partition_of_folder.items()
-        return {partition for _, partition in differing} if then.layout == now.layout else None
-
     def find(self, value: str | Column) -> DataFrame:
         """The rows whose layout column equals `value`, read from that one partition."""
         wanted = self.spark.range(1).select(F.lit(value).alias(self.layout.column))
@@ -153,7 +132,6 @@ class Table:
         *,
         mark: int | None = None,
         clustered: bool = False,
-        source: int | None = None,
     ) -> Table:
         """In one step, empty `partitions` (by default all) and add `rows` wherever they belong."""
         current = self._current()
@@ -164,23 +142,23 @@ class Table:
                 return self
         if self.schema is not None:
             rows = rows.select(*self.schema.names).to(self.schema)
-        kept = {
-            folder: partition
-            for folder, partition in current.partition_of_folder.items()
-            if partitions is not None and partition not in partitions
-        }
+        whole = partitions is None or not current.number
+        kept, removed = {}, {}
+        for folder, partition in current.partition_of_folder.items():
+            (removed if whole or partition in partitions else kept)[folder] = partition
         layout = self._layout_of(current)
-        if layout and (partitions is None or not current.number):
+        if layout and whole:
             layout = self._declared.sized_for(rows) if self._resizes else self._declared
+        added = self._write(rows, layout, clustered)
         version = _Version(
             number=current.number + 1,
             layout=str(layout),
             schema=rows.schema.jsonValue(),
             mark=current.mark if mark is None else mark,
-            source=source,
             buckets=getattr(layout, "buckets", None),
-            partition_of_folder=kept | self._write(rows, layout, clustered),
+            partition_of_folder=kept | added,
         )
+        self._before_publish(version.number, None if whole else removed, added)
         self._versions.publish_text(_file_name(version.number), json.dumps(asdict(version)))
         return self
 
@@ -198,6 +176,18 @@ class Table:
             folders += [f"{write}/{leaf}" for leaf in leaves] or [write]
         return [f"{self.root}/{folder}" for folder in folders if folder not in used]
 
+    def _before_publish(
+        self, version: int, removed: Mapping[str, int] | None, added: Mapping[str, int]
+    ) -> None:
+        """For subclasses: the folders that a write takes away (None for all) and those it adds."""
+
+    def _rows_in(self, folders: Iterable[str], schema: StructType) -> DataFrame:
+        paths = [f"{self.root}/{folder}" for folder in folders]
+        if not paths:
+            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
+            return self.spark.range(1).select(*nulls).limit(0)
+        return self.spark.read.schema(schema).parquet(*paths)
+
     def _names_in(self, folder: str) -> list[str]:
         return Folder(self.spark, f"{self.root}/{folder}").names()
 
@@ -205,14 +195,12 @@ class Table:
         newest = self._versions.last_name()
         if newest is None:
             return _Version()
-        version = self._load(newest)
+        stored = json.loads(self._versions.read_text(newest))
+        version = _Version(**{each.name: stored.get(each.name) for each in fields(_Version)})
         if self._declared and version.layout != str(self._layout_of(version)):
             raise ValueError(f"{self.root} is laid out by {version.layout}, not {self._declared}")
         return version
 
-    def _load(self, name: str) -> _Version:
-        return _Version(**json.loads(self._versions.read_text(name)))
-
     def _layout_of(self, version: _Version) -> Layout | None:
         if version.buckets and hasattr(self._declared, "buckets"):
             return replace(self._declared, buckets=version.buckets)

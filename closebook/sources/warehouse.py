@@ -9,6 +9,7 @@ from closebook import schemas
 from closebook.intervals import Interval
 from closebook.session import fresh_name, work_folder
 from closebook.sources.archive import BatchArchive
+from closebook.sources.change_log import LoggedTable, StagingTable
 from closebook.sources.layouts import MAX_BUCKETS, ByHash, ByMonth, Layout
 from closebook.sources.table import Table
 
@@ -41,10 +42,10 @@ class Warehouse:
         return self.hashed("batches", "batch_name", schemas.BATCH_BARS)
 
     @property
-    def raw(self) -> Table:
+    def raw(self) -> LoggedTable:
         """The history of all symbols as last loaded: unrounded, with dates as text."""
         layout = ByMonth("date", "ticker", self.buckets_per_month)
-        return self.table("raw", schemas.RAW_HISTORY, layout)
+        return LoggedTable(self.spark, f"{self.root}/raw", schemas.RAW_HISTORY, layout)
 
     @property
     def applied_loads(self) -> Table:
@@ -52,10 +53,11 @@ class Warehouse:
         return self.table("applied_loads", schemas.FEED_LOADS)
 
     @property
-    def staging(self) -> Table:
+    def staging(self) -> StagingTable:
         """Typed and rounded bars, each once, in the same partitions as raw history."""
         layout = ByMonth("report_date", "ticker", self.raw.layout.buckets)
-        return Table(self.spark, f"{self.root}/staging", schemas.STAGED_BARS, layout, resizes=False)
+        root = f"{self.root}/staging"
+        return StagingTable(self.spark, root, schemas.STAGED_BARS, layout, resizes=False)
 
     def own_staging(self, mode: str) -> Table:
         """The staging of a job that does not mirror raw history, kept apart from `staging`."""

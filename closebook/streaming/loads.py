@@ -12,6 +12,7 @@ from closebook.plans.extract import apply_to_history
 from closebook.plans.transform import rebuild_symbols, replace_mart, start_warehouse, transform
 from closebook.schemas import LONG, STAGED_BARS, record
 from closebook.session import materialize, run_together
+from closebook.sources.change_log import mirrored_version
 from closebook.sources.changes import append_unseen
 from closebook.sources.inputs import stream_input
 from closebook.sources.warehouse import Warehouse
@@ -35,7 +36,7 @@ def apply_arrivals(warehouse: Warehouse, data_dir: str, arrived: DataFrame) -> N
     if not apply_to_history(warehouse, data_dir, due):
         return
 
-    if warehouse.staging.source:
+    if mirrored_version(warehouse.staging):
         transform(warehouse)
     elif warehouse.mart.exists():
         symbols = due.select("symbol").distinct()

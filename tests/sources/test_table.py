@@ -5,6 +5,7 @@ from closebook.intervals import Interval
 from closebook.schemas import RAW_BARS
 from closebook.session import scanned_bytes
 from closebook.sources import layouts
+from closebook.sources.change_log import LoggedTable
 from closebook.sources.changes import delete_interval, replace_interval, replace_keys
 from closebook.sources.folders import Folder
 from closebook.sources.layouts import UNDATED
@@ -54,6 +55,7 @@ def test_files_of_an_interrupted_write_are_never_read_but_listed_as_unused(spark
 
 
 def test_a_replaced_month_of_a_write_that_is_still_in_use_is_listed_as_unused(table):
+    table = LoggedTable(table.spark, table.root, table.schema, table.layout)
     delete_interval(table, "date", Interval("2024-02-01", "2024-02-10"))
     assert [folder.rpartition("/")[2] for folder in table.unused_folders()] == ["part=202402"]
     assert table.changed_since(1) == {202402}
