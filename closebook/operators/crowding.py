@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebook.schemas import DAY_KEY
-from closebook.session import shuffle_partitions, spread
+from closebook.session import partitions_to_hold
 
 # Well above a century of daily bars.
 CROWDED_ROWS = 50_000
@@ -36,7 +36,7 @@ class Crowding:
         rows derived from them, and serve as well.
         """
         tickers = reduce(DataFrame.union, (table.select("ticker") for table in tables))
-        tasks = shuffle_partitions(tickers)
+        tasks = partitions_to_hold(tickers)
         is_total, size = F.grouping_id().alias("is_total"), F.count("*").alias("size")
         sizes = tickers.rollup("ticker").agg(is_total, size).where(F.col("size") > crowded_rows)
         sizes = sizes.orderBy(F.desc("is_total"), F.desc("size"))
@@ -50,12 +50,13 @@ class Crowding:
         how many input rows a row stands for, 0 if it is only there to be looked back on.
         """
         whole = closes.selectExpr("*", "bigint(NULL) AS slice", "1L AS copy", "1L AS weight")
+        tasks = partitions_to_hold(closes)
         if not self.tickers:
-            return spread(whole, "ticker")
+            return whole.repartition(tasks, "ticker")
         is_crowded = F.col("ticker").isin(*self.tickers)
         folded = _fold_copies(closes.where(is_crowded), reach)
         sliced = _cut_between_days(folded, reach, max(self.slice_rows, reach))
-        return spread(whole.where(~is_crowded).unionByName(sliced), "ticker", "slice")
+        return whole.where(~is_crowded).unionByName(sliced).repartition(tasks, "ticker", "slice")
 
 
 def _fold_copies(closes: DataFrame, reach: int) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from contextlib import redirect_stdout
 from io import StringIO
 from pathlib import Path
@@ -53,6 +54,12 @@ def physical_plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffles(rows: DataFrame) -> list[tuple[str, int]]:
+    """The keys and the number of partitions of each hash shuffle, inputs first."""
+    plan = re.sub(r"#\d+L?", "", physical_plan(rows))
+    return [(keys, int(n)) for keys, n in re.findall(r"hashpartitioning\((.*), (\d+)\)", plan)]
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     """Names and types, leaving out the zone in which instants are shown."""
     return [(column.name, str(column.type).split(", tz=")[0]) for column in table.schema]
