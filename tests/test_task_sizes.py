@@ -1,9 +1,13 @@
 """A larger input gets more tasks, not larger ones, whatever the session's shuffle partitions."""
 
+from pathlib import Path
+
 import pytest
 
 from closebook import session
+from closebook.plans.extract import archive_csv_batches
 from closebook.quality.coverage import staging_drift
+from closebook.sources import archive
 from closebook.sources.inputs import read_input
 from closebook.specs import load_sql
 from tests.support.comparison import assert_same_rows, run_sql, shuffles
@@ -27,6 +31,11 @@ def large_market(spark, inputs, monkeypatch):
     )
     size = session.scanned_bytes(read_input(spark, inputs.dir, "raw_bars"))
     monkeypatch.setattr(session, "HELD_BYTES_PER_TASK", size // TASKS, raising=False)
+    monkeypatch.setattr(archive, "SHELF_BYTES", size // TASKS, raising=False)
+
+
+def shelves(warehouse):
+    return len(list(Path(warehouse.root, "archive").rglob("*.csv")))
 
 
 def test_drift_is_computed_and_compared_in_tasks_that_follow_the_input(spark, inputs):
@@ -34,3 +43,10 @@ def test_drift_is_computed_and_compared_in_tasks_that_follow_the_input(spark, in
     sized = [keys for keys, tasks in shuffles(drift) if tasks >= TASKS]
     assert sized == ["ticker", "ticker", "ticker, year"]
     assert_same_rows(drift, run_sql(load_sql("staging_drift"), inputs.dir))
+
+
+def test_a_large_archive_is_written_and_read_back_in_small_shelves(run, inputs, warehouse):
+    lines = run(archive_csv_batches)
+    assert shelves(warehouse) > warehouse.buckets
+    assert dict(shuffles(lines))["run, shelf"] >= TASKS
+    assert_same_rows(lines, run_sql(load_sql("archive_csv_batches"), inputs.dir))
