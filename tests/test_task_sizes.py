@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from closebook import session
+from closebook.analytics.trailing import yearly_highs_lows
 from closebook.plans.extract import archive_csv_batches
 from closebook.quality.coverage import staging_drift
 from closebook.sources import archive
@@ -50,3 +51,9 @@ def test_a_large_archive_is_written_and_read_back_in_small_shelves(run, inputs,
     assert shelves(warehouse) > warehouse.buckets
     assert dict(shuffles(lines))["run, shelf"] >= TASKS
     assert_same_rows(lines, run_sql(load_sql("archive_csv_batches"), inputs.dir))
+
+
+def test_yearly_extremes_are_sorted_in_tasks_that_follow_the_input(spark, inputs):
+    extremes = yearly_highs_lows(spark, inputs.dir)
+    assert dict(shuffles(extremes))["ticker"] >= TASKS
+    assert_same_rows(extremes, run_sql(load_sql("yearly_highs_lows"), inputs.dir))
