@@ -6,7 +6,7 @@ import pytest
 
 from closebook import session
 from closebook.analytics.trailing import yearly_highs_lows
-from closebook.plans.extract import archive_csv_batches
+from closebook.plans.extract import archive_csv_batches, ingest_symbols
 from closebook.plans.schedule import daily_run
 from closebook.quality.coverage import staging_drift
 from closebook.sources import archive
@@ -63,3 +63,8 @@ def test_yearly_extremes_are_sorted_in_tasks_that_follow_the_input(spark, inputs
 def test_a_large_daily_run_goes_through_small_shelves(run, inputs, warehouse):
     assert_same_rows(run(daily_run), run_sql(load_sql("daily_run"), inputs.dir))
     assert shelves(warehouse) > warehouse.buckets
+
+
+def test_a_large_reload_goes_through_small_shelves(run, inputs, warehouse):
+    assert_same_rows(run(ingest_symbols), run_sql(load_sql("ingest_symbols"), inputs.dir))
+    assert shelves(warehouse) > warehouse.buckets
