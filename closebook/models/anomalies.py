@@ -11,12 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from closebook.functions.evaluation import computed_once
 from closebook.functions.prices import is_finite
-from closebook.joins import join_on_hot_key
+from closebook.operators.crowding import Crowding
 from closebook.operators.daily import history_order, so_far, unrounded_daily_bars
 from closebook.operators.feed import with_bar_day
 from closebook.quality.bars import single_bar_faults
 from closebook.schemas import NUMBER_FIELDS
+from closebook.session import materialize, partitions_to_hold
 from closebook.sources.inputs import read_history, read_input
 from closebook.sources.warehouse import Warehouse
 
@@ -34,6 +36,10 @@ _PRIOR_DAYS = 20
 # Dividends and real jumps also move a price from its stored level, so that gap gets more room.
 _LEAST_STORED_SPREAD = 0.1
 
+_BAR_KEY = ["load_id", "symbol", "report_date", *NUMBER_FIELDS]
+# A task scores whole lanes. A symbol has one, but a crowded one has its loads dealt over many.
+_LANE = ["symbol", "lane"]
+
 
 def learn_norms(raw: DataFrame) -> DataFrame:
     """Per symbol: its `days` of history, and `<measure>_centre` and `<measure>_spread`.
@@ -45,7 +51,7 @@ def learn_norms(raw: DataFrame) -> DataFrame:
         quartiles = F.percentile_approx(name, _QUARTILES, accuracy=200)
         spread = (quartiles[2] - quartiles[0]) / _QUARTILE_GAP_OF_NORMAL
         norms += [quartiles[1].alias(f"{name}_centre"), spread.alias(f"{name}_spread")]
-    days = _with_measures(unrounded_daily_bars(raw), ["ticker"])
+    days = _with_measures(unrounded_daily_bars(raw, Crowding.of(raw)), ["ticker"])
     return days.groupBy(F.col("ticker").alias("symbol")).agg(F.count("*").alias("days"), *norms)
 
 
@@ -55,11 +61,18 @@ def score_bars(feed: DataFrame, norms: DataFrame, raw: DataFrame) -> DataFrame:
     A bar is compared with its neighbours in the same load, which the vendor adjusted for the same
     splits, and with the level of its symbol in `raw`, allowing for the splits that the feed
     declares. Symbols with little or no history lean on the market's typical norms.
+
+    The feed is shuffled once, and the stored levels and norms are sent to where its bars are.
     """
-    key = ["load_id", "symbol", "report_date", *NUMBER_FIELDS]
+    # A task groups its rows of both tables and then sorts them.
+    tasks = partitions_to_hold(feed.select("symbol").union(raw.select("ticker")), times=2)
+    offered = _in_lanes(feed, tasks)
+    lanes = materialize(offered.select(*_LANE).distinct())
+    # Levels already lie sorted by symbol, so a merge join does not move them.
+    levels = _stored_levels(raw).join(lanes.hint("merge"), "symbol")
+    bars = _with_stored_level(offered, levels, tasks)
     fault = F.coalesce(*(F.when(broken, rule) for rule, broken in single_bar_faults().items()))
-    bars = with_bar_day(feed).groupBy(*key).agg(F.count("*").alias("copies"))
-    bars = _with_measures(bars.withColumn("fault", fault), ["load_id", "symbol", "fault"])
+    bars = _with_measures(bars.withColumn("fault", fault), [*_LANE, "load_id", "fault"])
 
     norm = _blended_norms(norms)
     distances = {
@@ -69,14 +82,14 @@ def score_bars(feed: DataFrame, norms: DataFrame, raw: DataFrame) -> DataFrame:
     }
     drift = norm["price_jump_spread"] * F.sqrt(1 + F.col("days_since_stored"))
     distances["stored_level"] = _gap_from_stored() / F.greatest(drift, F.lit(_LEAST_STORED_SPREAD))
-    bars = join_on_hot_key(bars, _stored_levels(feed, raw), ["symbol", "report_date"], "left")
     by_symbol = norms.join(_split_offsets(feed), "symbol", "left")
-    bars = join_on_hot_key(bars, by_symbol, ["symbol"], "left").withColumns(distances)
+    by_lane = lanes.join(by_symbol, "symbol").repartition(tasks, *_LANE)
+    bars = bars.join(by_lane.hint("merge"), _LANE, "left").withColumns(distances)
     farthest = F.greatest(*distances)
     reason = F.coalesce("fault", *(F.when(F.col(name) == farthest, name) for name in distances))
     score = F.least(F.when(F.isnull("fault"), farthest), F.lit(CERTAIN_SCORE))
     return bars.select(
-        *key,
+        *_BAR_KEY,
         "copies",
         score.alias("anomaly_score"),
         reason.alias("reason"),
@@ -95,12 +108,22 @@ def bar_anomaly_scores(spark: SparkSession, data_dir: str, *, root: str | None =
     return score_bars(read_input(spark, data_dir, "vendor_bars"), norms.read(), raw)
 
 
-def _stored_levels(feed: DataFrame, raw: DataFrame) -> DataFrame:
-    """Per symbol and day of the feed: `stored_log_close` as of that day, and `days_since_stored`.
+def _in_lanes(feed: DataFrame, tasks: int) -> DataFrame:
+    """The feed's bars with their `lane` and `copies`. Only crowded symbols are folded yet."""
+    crowded = Crowding.of(feed.selectExpr("symbol AS ticker")).holds("symbol")
+    bars = with_bar_day(feed).select(*_BAR_KEY)
+    folded = bars.where(crowded).groupBy(*_BAR_KEY).agg(F.count("*").alias("copies"))
+    bars = bars.where(~crowded).withColumn("copies", F.lit(1).cast("long")).union(folded)
+    lane = F.when(crowded, F.pmod(F.xxhash64("load_id"), F.lit(tasks))).otherwise(0)
+    # A lane that Spark knows to be constant would drop out of the keys that later steps share.
+    return bars.withColumn("lane", computed_once(lane))
+
+
+def _stored_levels(raw: DataFrame) -> DataFrame:
+    """Per symbol and stored day, `level`: the median logarithm of three closes in a row.
 
-    A level is the median of three stored days in a row, since history has errors of its own.
+    One close would not do, since history has errors of its own.
     """
-    days = with_bar_day(feed).select("symbol", "report_date").dropna().distinct()
     order = history_order()
     log_close = F.log("close")
     before, after = (
@@ -108,18 +131,21 @@ def _stored_levels(feed: DataFrame, raw: DataFrame) -> DataFrame:
         for step in (1, -1)
     )
     level = F.coalesce(_median_of_three(before, log_close, after), log_close).alias("level")
-    stored = unrounded_daily_bars(raw).select(
-        F.col("ticker").alias("symbol"), "report_date", F.struct("report_date", level).alias("own")
-    )
-    as_of = Window.partitionBy("symbol").orderBy("report_date")
-    both = stored.unionByName(days, allowMissingColumns=True)
-    latest = both.withColumn("latest", F.max("own").over(as_of)).where("own IS NULL")
-    return latest.selectExpr(
-        "symbol",
-        "report_date",
-        "latest.level AS stored_log_close",
-        "datediff(report_date, latest.report_date) AS days_since_stored",
-    )
+    days = unrounded_daily_bars(raw, Crowding.of(raw))
+    return days.select(F.col("ticker").alias("symbol"), "report_date", level)
+
+
+def _with_stored_level(bars: DataFrame, levels: DataFrame, tasks: int) -> DataFrame:
+    """Each distinct bar with `stored_log_close` as of its day, and `days_since_stored`."""
+    both = bars.unionByName(levels, allowMissingColumns=True).repartition(tasks, *_LANE)
+    both = both.groupBy(*_BAR_KEY, "lane", "level").agg(F.sum("copies").alias("copies"))
+    as_of = Window.partitionBy(*_LANE).orderBy("report_date")
+    stored_on = F.max(F.when(F.isnotnull("level"), F.col("report_date"))).over(as_of)
+    latest = {
+        "stored_log_close": F.last("level", ignorenulls=True).over(as_of),
+        "days_since_stored": F.datediff("report_date", stored_on),
+    }
+    return both.withColumns(latest).where("copies IS NOT NULL").drop("level")
 
 
 def _split_offsets(feed: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebook.schemas import DAY_KEY
@@ -43,6 +43,10 @@ class Crowding:
         total, *largest = sizes.take(1 + tasks) or [None]
         return cls(tuple(each.ticker for each in largest if each.size > total.size / tasks))
 
+    def holds(self, ticker: str = "ticker") -> Column:
+        """Whether the column `ticker` names a crowded one; never null."""
+        return F.coalesce(F.col(ticker).isin(*self.tickers or [None]), F.lit(False))
+
     def slices(self, closes: DataFrame, reach: int) -> DataFrame:
         """Partition `ticker, report_date, cents` for windows that look back `reach` rows.
 

@@ -1,18 +1,21 @@
 """A larger input gets more tasks, not larger ones, whatever the session's shuffle partitions."""
 
+import re
 from pathlib import Path
 
 import pytest
 
 from closebook import session
 from closebook.analytics.trailing import yearly_highs_lows
+from closebook.models.anomalies import bar_anomaly_scores
+from closebook.operators.crowding import Crowding
 from closebook.plans.extract import archive_csv_batches, ingest_symbols
 from closebook.plans.schedule import daily_run
 from closebook.quality.coverage import staging_drift
 from closebook.sources import archive
 from closebook.sources.inputs import read_input
 from closebook.specs import load_sql
-from tests.support.comparison import assert_same_rows, run_sql, shuffles
+from tests.support.comparison import assert_same_rows, physical_plan, run_sql, shuffles
 from tests.support.rows import build_run, feed_bar, history, load, watchlist, weekdays
 
 TASKS = 20
@@ -36,6 +39,11 @@ def large_market(spark, inputs, monkeypatch):
     monkeypatch.setattr(archive, "SHELF_BYTES", size // TASKS, raising=False)
 
 
+def times_shuffled(rows, column):
+    carried = re.findall(r"^\(\d+\) Exchange\nInput.*", physical_plan(rows), re.MULTILINE)
+    return sum(f"{column}#" in columns for columns in carried)
+
+
 def shelves(warehouse):
     return len(list(Path(warehouse.root, "archive").rglob("*.csv")))
 
@@ -68,3 +76,16 @@ def test_a_large_daily_run_goes_through_small_shelves(run, inputs, warehouse):
 def test_a_large_reload_goes_through_small_shelves(run, inputs, warehouse):
     assert_same_rows(run(ingest_symbols), run_sql(load_sql("ingest_symbols"), inputs.dir))
     assert shelves(warehouse) > warehouse.buckets
+
+
+def test_scored_bars_are_shuffled_once(run, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert times_shuffled(run(bar_anomaly_scores), "volume") == 1
+
+
+def test_crowded_symbols_get_the_same_scores_as_others(run, inputs, monkeypatch):
+    again = [feed_bar("T1", on, 2 + n % 3, n) for n in range(50, 60) for on in [*weekdays(8), None]]
+    inputs.land(vendor_bars=again * 2, raw_bars=history("T1", [2, 7, 2]))
+    expected = run(bar_anomaly_scores).toArrow()
+    monkeypatch.setattr(Crowding, "of", lambda *tables: Crowding(("T1", "T2")))
+    assert_same_rows(run(bar_anomaly_scores), expected)
