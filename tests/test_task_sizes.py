@@ -10,6 +10,7 @@ from closebook.analytics.trailing import yearly_highs_lows
 from closebook.models.anomalies import bar_anomaly_scores
 from closebook.operators.crowding import Crowding
 from closebook.plans.extract import archive_csv_batches, ingest_symbols
+from closebook.plans.revisions import mart_change_feed
 from closebook.plans.schedule import daily_run
 from closebook.quality.coverage import staging_drift
 from closebook.sources import archive
@@ -89,3 +90,9 @@ def test_crowded_symbols_get_the_same_scores_as_others(run, inputs, monkeypatch)
     expected = run(bar_anomaly_scores).toArrow()
     monkeypatch.setattr(Crowding, "of", lambda *tables: Crowding(("T1", "T2")))
     assert_same_rows(run(bar_anomaly_scores), expected)
+
+
+def test_the_change_feed_compares_its_marts_in_one_shuffle(spark, inputs):
+    changes = mart_change_feed(spark, inputs.dir)
+    assert [keys for keys, _ in shuffles(changes)][-2:] == ["ticker", "ticker, year"]
+    assert_same_rows(changes, run_sql(load_sql("mart_change_feed"), inputs.dir))
