@@ -47,7 +47,7 @@ def linked_clusters(
     market = materialize(profiles)
     size, fitting = measure_market(market)
     blocks = max(math.ceil(size / (block_series or fitting)), 1)
-    tiles = pair_tiles(market.withColumn("blocks", F.lit(blocks)))
+    tiles = pair_tiles(market, blocks=blocks)
     found = materialize(tiles.applyInArrow(summarise, "ticker string, hub string, links long"))
 
     link_counts = found.groupBy("ticker").agg(F.sum("links").alias("link_count"))

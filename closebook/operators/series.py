@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from closebook.functions.prices import clipped
 from closebook.operators.daily import daily_returns
-from closebook.session import spread
+from closebook.session import spread_by_size
 
 SERIES_COLUMNS = ("ticker", "days", "values")
 MIN_PROFILE_RETURNS = 100
@@ -89,11 +89,15 @@ def every_block() -> Column:
     return F.expr("explode(sequence(0, blocks - 1))")
 
 
-def pair_tiles(series: DataFrame, *group: str) -> GroupedData:
+def pair_tiles(series: DataFrame, *group: str, blocks: int | None = None) -> GroupedData:
     """Tiles in which every two series of a group meet once. Each carries its group's `blocks`.
 
     A tile's series are marked `is_row` or `is_column`; where a block meets itself, all are both.
+    For a single group, pass its `blocks` instead. Each tile then has a task of its own, so a task
+    reads two blocks however many tiles there are.
     """
+    if blocks:
+        series = series.withColumn("blocks", F.lit(blocks))
     placed = series.withColumn("block", own_block())
     sent = placed.withColumn("partner", every_block()).selectExpr(
         *group,
@@ -103,9 +107,13 @@ def pair_tiles(series: DataFrame, *group: str) -> GroupedData:
         "block <= partner AS is_row",
         "block >= partner AS is_column",
     )
+    if blocks:
+        number = F.expr("int(column_block * (column_block + 1) div 2 + row_block)")
+        dealt = sent.withColumn("tile", number).repartitionById(blocks * (blocks + 1) // 2, "tile")
+        return dealt.groupBy(*group, "tile")
     # Without a shuffle of their own, a group's tiles could all stay in one task of a join.
     tile = (*group, "row_block", "column_block")
-    return spread(sent, *tile).groupBy(*tile)
+    return spread_by_size(sent, *tile).groupBy(*tile)
 
 
 def tile_sides(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:

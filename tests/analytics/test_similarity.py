@@ -1,15 +1,17 @@
 """Comparisons between tickers give the same result however small the tiles they are cut into."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 
-from closebook.analytics import renames
+from closebook.analytics import clusters, renames
 from closebook.analytics.clusters import linked_clusters
 from closebook.analytics.neighbours import Search, approx_similar_symbols, nearest_profiles
 from closebook.analytics.renames import rename_groups
 from closebook.analytics.watchlists import list_indexes, member_correlations
 from closebook.operators.daily import daily_closes, read_daily_closes
-from closebook.operators.series import return_profiles
+from closebook.operators.series import pair_tiles, return_profiles
 from closebook.sources.inputs import read_input
 from closebook.specs import load_sql
 from tests.support.comparison import assert_same_rows, run_sql
@@ -96,3 +98,19 @@ def test_placeholder_bars_that_all_hold_count_but_suggest_no_pair(spark, monkeyp
         (f"T{n:02}", f"T{n - n % 2:02}") for n in range(40)
     ]
     assert len(suspected) == 19
+
+
+def test_each_tile_of_the_market_has_a_task_of_its_own(spark, monkeypatch):
+    tilings = []
+
+    def recorded(*arguments, **options):
+        tilings.append(pair_tiles(*arguments, **options))
+        return tilings[-1]
+
+    def task_of(tile):
+        return pa.table({"task": [TaskContext.get().partitionId()]})
+
+    monkeypatch.setattr(clusters, "pair_tiles", recorded)
+    alike = spark.range(60).selectExpr("string(id) AS ticker", "array(1) days", "array(1D) values")
+    assert values(linked_clusters(alike, block_series=12), "link_count") == [59] * 60
+    assert values(tilings[0].applyInArrow(task_of, "task long"), "task") == list(range(15))
