@@ -9,6 +9,7 @@ from closebook import session
 from closebook.analytics.trailing import yearly_highs_lows
 from closebook.models.anomalies import bar_anomaly_scores
 from closebook.operators.crowding import Crowding
+from closebook.plans import transform
 from closebook.plans.extract import archive_csv_batches, ingest_symbols
 from closebook.plans.revisions import mart_change_feed
 from closebook.plans.schedule import daily_run
@@ -96,3 +97,16 @@ def test_the_change_feed_compares_its_marts_in_one_shuffle(spark, inputs):
     changes = mart_change_feed(spark, inputs.dir)
     assert [keys for keys, _ in shuffles(changes)][-2:] == ["ticker", "ticker, year"]
     assert_same_rows(changes, run_sql(load_sql("mart_change_feed"), inputs.dir))
+
+
+def test_the_mart_of_appended_staging_is_sorted_in_tasks_that_follow_it(run, inputs, monkeypatch):
+    replace_mart, planned = transform.replace_mart, {}
+
+    def recorded(warehouse, metrics):
+        planned.update(shuffles(metrics))
+        return replace_mart(warehouse, metrics)
+
+    monkeypatch.setattr(transform, "replace_mart", recorded)
+    mart = run(transform.build_warehouse)
+    assert planned["ticker"] >= TASKS
+    assert_same_rows(mart, run_sql(load_sql("build_warehouse"), inputs.dir))
