@@ -1,6 +1,7 @@
 """A larger input gets more tasks, not larger ones, whatever the session's shuffle partitions."""
 
 import re
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
@@ -110,3 +111,32 @@ def test_the_mart_of_appended_staging_is_sorted_in_tasks_that_follow_it(run, inp
     mart = run(transform.build_warehouse)
     assert planned["ticker"] >= TASKS
     assert_same_rows(mart, run_sql(load_sql("build_warehouse"), inputs.dir))
+
+
+def test_a_large_reload_joins_the_feed_in_tasks_that_follow_it(run, inputs, setting, monkeypatch):
+    monkeypatch.setattr(session, "SMALL_TASK_BYTES", 200, raising=False)
+    setting("spark.sql.adaptive.coalescePartitions.minPartitionSize", 1)
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    store, tasks = archive.BatchArchive.store, []
+
+    def recorded(self, batches, bars, on):
+        tasks.append(bars.rdd.getNumPartitions())
+        return store(self, batches, bars, on)
+
+    monkeypatch.setattr(archive.BatchArchive, "store", recorded)
+    assert_same_rows(run(ingest_symbols), run_sql(load_sql("ingest_symbols"), inputs.dir))
+    assert tasks[0] >= TASKS
+
+
+def test_task_sizes_are_restored_when_the_last_overlapping_step_ends(spark, setting):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    with ExitStack() as first, ExitStack() as second:
+        first.enter_context(session.small_tasks(spark))
+        second.enter_context(session.small_tasks(spark))
+        first.close()
+        assert int(spark.conf.get(size)) == session.SMALL_TASK_BYTES
+    assert spark.conf.get(size, None) is None
+    setting(size, "2MB")
+    with session.small_tasks(spark):
+        assert int(spark.conf.get(size)) == 2 << 20
+    assert spark.conf.get(size) == "2MB"
