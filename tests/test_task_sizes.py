@@ -140,3 +140,17 @@ def test_task_sizes_are_restored_when_the_last_overlapping_step_ends(spark, sett
     with session.small_tasks(spark):
         assert int(spark.conf.get(size)) == 2 << 20
     assert spark.conf.get(size) == "2MB"
+
+
+def writing_tasks(table):
+    return len({Path(file).name.split("-")[1] for file in table.read().inputFiles()})
+
+
+def test_a_large_month_is_appended_to_staging_by_several_tasks(run, inputs, warehouse, monkeypatch):
+    for ticker in TICKERS[:3]:
+        inputs.land(raw_bars=[row for n in range(200) for row in history(ticker, [n, n / 7])])
+    monkeypatch.setattr(session, "SMALL_TASK_BYTES", 4000, raising=False)
+    monkeypatch.setattr(session, "HELD_BYTES_PER_TASK", 8000)
+    mart = run(transform.build_warehouse)
+    assert writing_tasks(warehouse.own_staging("appended")) >= 3
+    assert_same_rows(mart, run_sql(load_sql("build_warehouse"), inputs.dir))
