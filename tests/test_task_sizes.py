@@ -154,3 +154,14 @@ def test_a_large_month_is_appended_to_staging_by_several_tasks(run, inputs, ware
     mart = run(transform.build_warehouse)
     assert writing_tasks(warehouse.own_staging("appended")) >= 3
     assert_same_rows(mart, run_sql(load_sql("build_warehouse"), inputs.dir))
+
+
+def test_a_daily_run_stages_a_large_history_in_more_tasks_than_cores(
+    run, inputs, warehouse, setting, monkeypatch
+):
+    inputs.land(raw_bars=history("T0", range(1, 250), start="2022-01-03"))
+    monkeypatch.setattr(session, "SMALL_TASK_BYTES", 8000, raising=False)
+    monkeypatch.setattr(session, "HELD_BYTES_PER_TASK", 8000)
+    setting("spark.sql.files.minPartitionNum", 1)
+    assert_same_rows(run(daily_run), run_sql(load_sql("daily_run"), inputs.dir))
+    assert writing_tasks(warehouse.staging) >= 12
