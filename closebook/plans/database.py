@@ -1,7 +1,7 @@
 """Jobs that keep raw bars or the mart in a relational database.
 
-Each takes a `Database`. Without one it uses the one that `spark.closebook.database` names, or else,
-in a local session only, a SQLite file in the warehouse. No server is ever started.
+Each takes a `Database`. Without one it uses the one that `spark.closebook.database` names, or else
+a SQLite file in the warehouse; see `default_database`. No server is ever started.
 """
 
 from __future__ import annotations

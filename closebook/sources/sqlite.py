@@ -35,6 +35,26 @@ class SqliteDatabase:
 
     path: str
 
+    def locks_out_tasks(self, spark: SparkSession) -> bool:
+        """Whether a task on each core finds the file locked while this process holds its lock."""
+        address = f"{Path(self.path).absolute().as_uri()}?mode=rw"
+
+        def try_to_lock(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            locked = False
+            try:
+                with closing(sqlite3.connect(address, timeout=0, uri=True)) as rival:
+                    rival.execute("BEGIN IMMEDIATE")
+            except sqlite3.OperationalError as error:
+                locked = error.sqlite_errorcode == sqlite3.SQLITE_BUSY
+            yield pa.record_batch({"locked": [locked]})
+
+        cores = spark.sparkContext.defaultParallelism
+        tries = spark.range(cores, numPartitions=cores).mapInArrow(try_to_lock, "locked boolean")
+        Path(self.path).parent.mkdir(parents=True, exist_ok=True)
+        with self._connect() as connection:
+            connection.execute("BEGIN IMMEDIATE")
+            return all(each.locked for each in tries.collect())
+
     def has_table(self, spark: SparkSession, table: str) -> bool:
         if not Path(self.path).exists():
             return False

@@ -17,6 +17,7 @@ from closebook.plans.database import (
 from closebook.schemas import RAW_BARS, TEXT_WIDTHS
 from closebook.sources.database import DATABASE_SETTING, open_database
 from closebook.sources.jdbc import JdbcDatabase
+from closebook.sources.sqlite import SqliteDatabase
 from tests.support.comparison import assert_same_rows, physical_plan
 from tests.support.rows import bar, feed_bar, frame, history, values
 
@@ -126,3 +127,25 @@ def test_a_range_is_replaced_inside_the_database(run, inputs, database):
         stored = run(database_range_replace, symbols=["a", "X" * 21], database=database)
         assert values(stored, "close") == [1, 4, 5, 6, 7, 7]
         inputs.land(raw_bars=history("NOT-RELOADED", [8]))
+
+
+@pytest.fixture
+def cluster(monkeypatch):
+    """Has the session count as a cluster. Its Python tasks do run in processes of their own."""
+    monkeypatch.setattr("closebook.sources.database.is_local", lambda spark: False)
+
+
+def test_a_cluster_loads_into_a_file_in_its_shared_folder(spark, inputs, cluster):
+    inputs.land(raw_bars=history("A", [1, 2]) * 2)
+    assert values(database_bulk_load(spark, inputs.dir), "close") == [1, 1, 2, 2]
+
+
+def test_a_cluster_refuses_a_file_outside_its_shared_folder(run, cluster):
+    with pytest.raises(ValueError, match="JDBC URL"):
+        run(database_bulk_load)
+
+
+def test_a_cluster_refuses_a_file_whose_lock_tasks_do_not_see(spark, inputs, cluster, monkeypatch):
+    monkeypatch.setattr(SqliteDatabase, "_connect", lambda _: closing(sqlite3.connect(":memory:")))
+    with pytest.raises(ValueError, match="working locks"):
+        database_bulk_load(spark, inputs.dir)
