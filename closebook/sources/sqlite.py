@@ -25,6 +25,7 @@ from closebook.session import on_all_cores
 
 # `monotonically_increasing_id` gives each task a range of this many ids.
 _IDS_PER_TASK = 2**33
+_IN_IDS = "rowid >= ? AND rowid < ?"
 _BATCH_ROWS = 10_000
 _LOCK_WAIT_SECONDS = 3600
 
@@ -75,13 +76,26 @@ class SqliteDatabase:
         bars: DataFrame,
         text_widths: Mapping[str, int],
     ) -> None:
-        """In one transaction, delete an interval of `symbols` from raw bars and insert `bars`."""
+        """In one transaction, delete an interval of `symbols` from raw bars and insert `bars`.
+
+        SQLite holds the ids of the rows that a statement deletes, so each takes one range of ids.
+        The new rows keep their loading tasks' ranges, so that many tasks read them back.
+        """
         days = ", ".join(f"'{day}'" for day in interval.days())
-        with self._work_table(bars, text_widths) as batch, self._work_table(symbols, {}) as chosen:
-            self._transaction(
-                f'DELETE FROM "{table}" WHERE trim(date) IN ({days}) AND ticker IN {chosen}',
-                f'INSERT INTO "{table}" SELECT * FROM {batch}',
-            )
+        names = ", ".join(f'"{name}"' for name in bars.columns)
+        with (
+            self._work_table(bars, text_widths) as batch,
+            self._work_table(symbols, {}) as chosen,
+            self._connect() as connection,
+        ):
+            replaced = f"trim(date) IN ({days}) AND ticker IN {chosen}"
+            insert = f'INSERT INTO "{table}" (rowid, {names}) SELECT rowid + ?, * FROM {batch}'
+            connection.execute("BEGIN IMMEDIATE")
+            ranges = _id_ranges(connection, table)
+            first_free = ranges[-1][1] if ranges else 0
+            connection.executemany(f'DELETE FROM "{table}" WHERE {_IN_IDS} AND {replaced}', ranges)
+            connection.execute(insert, [first_free])
+            connection.commit()
 
     @contextmanager
     def _work_table(self, rows: DataFrame, text_widths: Mapping[str, int]) -> Iterator[str]:
@@ -131,16 +145,15 @@ class SqliteDatabase:
     def _read(self, spark: SparkSession, table: str, schema: StructType, where: str) -> DataFrame:
         """Each reading task takes the row ids of one loading task."""
         with self._connect() as connection:
-            (last_id,) = connection.execute(f'SELECT max(rowid) FROM "{table}"').fetchone()
-        tasks = (last_id or 0) // _IDS_PER_TASK + 1
-        query = f'SELECT * FROM "{table}" WHERE rowid >= ? AND rowid < ? AND {where}'
+            ranges = _id_ranges(connection, table) or [(0, 0)]
+        tasks = len(ranges)
+        query = f'SELECT * FROM "{table}" WHERE {_IN_IDS} AND {where}'
         arrow_schema = to_arrow_schema(_stored(schema))
 
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             with self._connect() as connection:
                 for task in (task for batch in batches for task in batch["id"].to_pylist()):
-                    first_id = task * _IDS_PER_TASK
-                    cursor = connection.execute(query, (first_id, first_id + _IDS_PER_TASK))
+                    cursor = connection.execute(query, ranges[task])
                     while records := cursor.fetchmany(_BATCH_ROWS):
                         yield pa.record_batch(list(zip(*records)), schema=arrow_schema)
 
@@ -151,6 +164,16 @@ class SqliteDatabase:
         return closing(sqlite3.connect(self.path, timeout=_LOCK_WAIT_SECONDS))
 
 
+def _id_ranges(connection: sqlite3.Connection, table: str) -> list[tuple[int, int]]:
+    """The row ids of each loading task that still has rows in `table`; the end is exclusive."""
+    query = f'SELECT min(rowid) FROM "{table}" WHERE rowid >= ?'
+    ranges, end = [], -(2**63)
+    while (row_id := connection.execute(query, [end]).fetchone()[0]) is not None:
+        end = (row_id // _IDS_PER_TASK + 1) * _IDS_PER_TASK
+        ranges.append((end - _IDS_PER_TASK, end))
+    return ranges
+
+
 def _definition(column: StructField, text_widths: Mapping[str, int]) -> str:
     name = f'"{column.name}"'
     if width := text_widths.get(column.name):

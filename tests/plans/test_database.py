@@ -149,3 +149,16 @@ def test_a_cluster_refuses_a_file_whose_lock_tasks_do_not_see(spark, inputs, clu
     monkeypatch.setattr(SqliteDatabase, "_connect", lambda _: closing(sqlite3.connect(":memory:")))
     with pytest.raises(ValueError, match="working locks"):
         database_bulk_load(spark, inputs.dir)
+
+
+def test_a_cluster_replaces_a_range_and_reads_the_batch_back_in_several_tasks(
+    spark, inputs, cluster
+):
+    inputs.land(
+        raw_bars=[bar("A", "2023-02-15", 1), bar("A", "2024-01-03", 2)],
+        vendor_bars=[feed_bar("A", "2024-01-02", 7, load_id=1)] * 20,
+    )
+    stored = database_range_replace(spark, inputs.dir, symbols=["A"])
+    assert values(stored, "close") == [1, *[7] * 20]
+    batch = stored.withColumn("task", F.spark_partition_id()).where("close = 7")
+    assert len(set(values(batch, "task"))) > 1
