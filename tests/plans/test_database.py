@@ -162,3 +162,9 @@ def test_a_cluster_replaces_a_range_and_reads_the_batch_back_in_several_tasks(
     assert values(stored, "close") == [1, *[7] * 20]
     batch = stored.withColumn("task", F.spark_partition_id()).where("close = 7")
     assert len(set(values(batch, "task"))) > 1
+
+
+def test_a_cluster_keeps_the_mart_in_a_file_in_its_shared_folder(spark, inputs, cluster):
+    inputs.land(raw_bars=history("A", [1, 3, 9], start="2024-05-31"))
+    report = database_report_read(spark, inputs.dir, interval=JUNE_START)
+    assert values(report, "close_price", "close_price__dod_delta") == [(3, 2)]
