@@ -47,14 +47,14 @@ class Crowding:
         """Whether the column `ticker` names a crowded one; never null."""
         return F.coalesce(F.col(ticker).isin(*self.tickers or [None]), F.lit(False))
 
-    def slices(self, closes: DataFrame, reach: int) -> DataFrame:
+    def slices(self, closes: DataFrame, reach: int, tasks: int | None = None) -> DataFrame:
         """Partition `ticker, report_date, cents` for windows that look back `reach` rows.
 
         Adds each row's `slice`, a `copy` number that orders equal rows, and a `weight`:
         how many input rows a row stands for, 0 if it is only there to be looked back on.
         """
         whole = closes.selectExpr("*", "bigint(NULL) AS slice", "1L AS copy", "1L AS weight")
-        tasks = partitions_to_hold(closes)
+        tasks = tasks or partitions_to_hold(closes)
         if not self.tickers:
             return whole.repartition(tasks, "ticker")
         is_crowded = F.col("ticker").isin(*self.tickers)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from closebook.functions import day_sets
 from closebook.functions.prices import from_cents, to_cents
 from closebook.joins import join_on_hot_key
-from closebook.operators.closing import changed_days, compute_metrics
+from closebook.operators.closing import changed_days, compute_metrics, paired_metrics
 from closebook.operators.crowding import Crowding
 from closebook.operators.daily import feed_closes
 from closebook.operators.feed import as_raw_bars, of_symbols, with_bar_day
@@ -53,8 +53,8 @@ def mart_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     before = of_symbols(stored, symbols)
     applied = Warehouse(spark, data_dir).applied_loads.read()
     after = after_loads(before, loads, delivered_bars(feed, loads), applied)
-    crowding = Crowding.of(before, of_symbols(as_raw_bars(feed), symbols))
-    return changed_days(*(compute_metrics(stage(bars), crowding) for bars in (before, after)))
+    crowding = Crowding.of(stored, as_raw_bars(feed))
+    return changed_days(*paired_metrics(stage(before), stage(after), crowding))
 
 
 def close_versions(feed: DataFrame, loads_per_range: int = 4096) -> DataFrame:

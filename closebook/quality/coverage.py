@@ -11,7 +11,7 @@ from closebook.defaults import REPORT_INTERVAL, RUN_DATE
 from closebook.functions import day_sets
 from closebook.functions.dates import parse_exact_day
 from closebook.intervals import Interval
-from closebook.operators.closing import changed_days, compute_metrics
+from closebook.operators.closing import changed_days, paired_metrics
 from closebook.operators.crowding import Crowding
 from closebook.operators.daily import (
     close_price,
@@ -134,7 +134,7 @@ def staging_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     once = staged.join(run_days, "report_date", "left_semi")
     appended = staged.join(run_days, "report_date")
     crowding = Crowding.of(appended)
-    distorted = changed_days(compute_metrics(once, crowding), compute_metrics(appended, crowding))
+    distorted = changed_days(*paired_metrics(once, appended, crowding))
     return distorted.groupBy("ticker").agg(
         F.count("*").alias("distorted_days"),
         F.min("report_date").alias("first_date"),

@@ -165,3 +165,25 @@ def test_a_daily_run_stages_a_large_history_in_more_tasks_than_cores(
     setting("spark.sql.files.minPartitionNum", 1)
     assert_same_rows(run(daily_run), run_sql(load_sql("daily_run"), inputs.dir))
     assert writing_tasks(warehouse.staging) >= 12
+
+
+def rows_in_last_shuffle(rows):
+    rows.collect()
+    last_stage = rows._jdf.queryExecution().executedPlan().executedPlan().plan()
+    return int(str(last_stage.collectLeaves().head().getRuntimeStatistics().rowCount().get()))
+
+
+@pytest.mark.parametrize("crowded", [(), ("T0", "T1")])
+def test_the_change_feed_does_not_shuffle_unchanged_mart_days(spark, inputs, monkeypatch, crowded):
+    inputs.land(raw_bars=history("T0", range(1, 2001), start="2010-01-04"))
+    # Withdrawn days move the equal days after them into other slices.
+    inputs.land(
+        raw_bars=history("T1", [5] * 200, start="2010-01-04"),
+        feed_loads=[load(99, "T1", "2010-01-04", "2010-01-20")],
+    )
+    monkeypatch.setattr(session, "HELD_BYTES_PER_TASK", 50_000)
+    monkeypatch.setattr(Crowding, "of", lambda *tables: Crowding(crowded, slice_rows=60))
+    changes = mart_change_feed(spark, inputs.dir)
+    assert times_shuffled(changes, "is_new") == 1
+    assert rows_in_last_shuffle(changes) < 1000
+    assert_same_rows(changes, run_sql(load_sql("mart_change_feed"), inputs.dir))
