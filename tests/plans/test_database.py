@@ -15,6 +15,7 @@ from closebook.plans.database import (
     database_report_read,
 )
 from closebook.schemas import RAW_BARS, TEXT_WIDTHS
+from closebook.session import SHARED_FOLDER_SETTING
 from closebook.sources.database import DATABASE_SETTING, open_database
 from closebook.sources.jdbc import JdbcDatabase
 from closebook.sources.sqlite import SqliteDatabase
@@ -168,3 +169,30 @@ def test_a_cluster_keeps_the_mart_in_a_file_in_its_shared_folder(spark, inputs,
     inputs.land(raw_bars=history("A", [1, 3, 9], start="2024-05-31"))
     report = database_report_read(spark, inputs.dir, interval=JUNE_START)
     assert values(report, "close_price", "close_price__dod_delta") == [(3, 2)]
+
+
+@pytest.fixture
+def folder_set_in_code(spark, monkeypatch):
+    """Has only the context know the shared folder, as after `setCheckpointDir`."""
+    get = spark.conf.get
+
+    def get_without_folder(name, *default):
+        return None if name == SHARED_FOLDER_SETTING else get(name, *default)
+
+    monkeypatch.setattr(spark.conf, "get", get_without_folder)
+
+
+def test_a_cluster_keeps_the_mart_in_a_shared_folder_that_was_set_in_code(
+    spark, inputs, cluster, folder_set_in_code
+):
+    inputs.land(raw_bars=history("A", [1, 3, 9], start="2024-05-31"))
+    report = database_report_read(spark, inputs.dir, interval=JUNE_START)
+    assert values(report, "close_price", "close_price__dod_delta") == [(3, 2)]
+
+
+def test_a_cluster_refuses_a_file_named_elsewhere_although_its_warehouse_is_shared(
+    spark, inputs, cluster, sqlite, setting
+):
+    setting(DATABASE_SETTING, sqlite.path)
+    with pytest.raises(ValueError, match="JDBC URL"):
+        database_report_read(spark, inputs.dir)
